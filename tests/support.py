@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillcast.sources.schemas import INPUT_SCHEMAS
+from tillcast.sources.store import StoredTable
 
 
 def utc(text: str) -> datetime:
@@ -57,6 +58,20 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def stored_folder(spark: SparkSession, path: str) -> Path:
+    """The folder of a stored table that consists of one commit."""
+    (commit,) = StoredTable(spark, path, StructType()).commits()
+    return Path(commit.folder)
+
+
+def stored(spark: SparkSession, path: str) -> DataFrame:
+    """A job's output, read from its files without knowing its schema."""
+    folder = stored_folder(spark, path)
+    if any(folder.rglob("*.csv")):
+        return spark.read.csv(str(folder), header=True, inferSchema=True, multiLine=True, escape='"')
+    return spark.read.parquet(str(folder))
+
+
 def run_sql(data_dir: str, sql: str, **frames: pd.DataFrame | pa.Table) -> pd.DataFrame:
     """Run SQL in DuckDB over a folder of input tables and any further ``frames``."""
     with duckdb.connect() as connection:

@@ -19,6 +19,10 @@ _HOUR_KEY = ["site_id", "times"]
 TAIL_ROWS = features.WARM_UP_ROWS + 24
 
 
+def _earliest(hours: DataFrame, name: str) -> DataFrame:
+    return hours.groupBy("site_id").agg(F.min("times").alias(name))
+
+
 class FeatureStore(ABC):
     """Recomputes a site's feature rows from its earliest new hour on.
 
@@ -40,19 +44,19 @@ class FeatureStore(ABC):
         self.ledger.append_unseen(features.distinct_hours(hours), _HOUR_KEY, near="times")
         number = self.ledger.last_commit()
         arrived = self.ledger.written(after=self.tails.last_commit())
-        changes = arrived.groupBy("site_id").agg(F.min("times").alias("changed_from"))
-        context = self._with_context(arrived, changes) if self.tails.last_commit() else arrived
+        context = self._with_context(arrived) if self.tails.last_commit() else arrived
 
+        changes = _earliest(self.ledger.written(after=self.table.last_commit()), "changed_from")
         feature_rows = features.training_features(context).join(changes, "site_id")
         self.table.upsert(self.rows_to_store(feature_rows), number)
-        # The tails go last: until they are written, a rerun sees these hours as new.
-        first = context.groupBy("site_id").agg(F.min("times").alias("times"))
-        ends = context.join(first, _HOUR_KEY).unionByName(last_rows(context, "site_id", TAIL_ROWS))
+        # The tails go last: until they are written, a rerun finds the context of these hours.
+        first_hours = context.join(_earliest(context, "times"), _HOUR_KEY)
+        ends = first_hours.unionByName(last_rows(context, "site_id", TAIL_ROWS))
         self.tails.upsert(features.distinct_hours(ends), number)
 
-    def _with_context(self, arrived: DataFrame, changes: DataFrame) -> DataFrame:
+    def _with_context(self, arrived: DataFrame) -> DataFrame:
         """The arrived hours with their site's tail or, if any came late, with all its hours."""
-        tails = self.tails.read().join(changes, "site_id")
+        tails = self.tails.read().join(_earliest(arrived, "changed_from"), "site_id")
         late = checkpoint(tails.where("times > changed_from").select("site_id").distinct())
         context = tails.drop("changed_from").unionByName(arrived)
         if not late.isEmpty():

@@ -49,6 +49,11 @@ def has_hot_site(history: DataFrame) -> bool:
     return has_hot_key(history, "site_id", SEGMENT_ROWS)
 
 
+def segment_period() -> Column:
+    """Numbers stretches of time in which a site has at most ``SEGMENT_ROWS`` distinct hours."""
+    return F.floor(clock.epoch_hour("times") / SEGMENT_ROWS)
+
+
 def distinct_hours(history: DataFrame) -> DataFrame:
     """One row per site and hour. Copies are dropped in each task before anything is shuffled."""
     return history.dropDuplicates(["site_id", "times"])
@@ -106,8 +111,7 @@ def windowed_hours(history: DataFrame, split: bool | None = None) -> DataFrame:
         numbered = number_rows(hours, ["site_id"], "times")
         windowed = with_weather_windows(numbered, ["site_id"])
     else:
-        period = F.floor(clock.epoch_hour("times") / SEGMENT_ROWS)
-        numbered = number_rows(distinct_hours(history), ["site_id"], "times", bucket=period)
+        numbered = number_rows(distinct_hours(history), ["site_id"], "times", segment_period())
         segments = overlapping_segments(numbered, SEGMENT_ROWS, WARM_UP_ROWS)
         windowed = with_weather_windows(segments, ["site_id", "segment"]).where("NOT is_overlap")
     return windowed.selectExpr(*history.columns, "group_first AS origin", *WINDOW_COLUMNS)

@@ -72,7 +72,7 @@ def demand_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's typical and high prices, to judge the steps that split sales into units."""
+    """Each location's typical and high prices, to check the steps that split sales into units."""
     return profiles.price_quantiles(sales.distinct_sales(Inputs(spark, data_dir)["export_rows"]))
 
 

@@ -1,5 +1,6 @@
 """Parquet and CSV files with declared schemas."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,11 @@ class MissingColumnError(ValueError):
     """A table lacks a declared column, which Spark would otherwise read as all nulls."""
 
 
+def escape_glob(text: str) -> str:
+    """A pattern that matches just this text. Spark takes every path that it reads for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)
+
+
 def require_columns(path: str, schema: StructType, found: Iterable[str]) -> None:
     """Stop unless every declared column is among those found."""
     missing = sorted(set(schema.names) - set(found))

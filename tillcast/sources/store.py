@@ -113,7 +113,8 @@ class StoredTable:
         return self._scan(later).selectExpr(*self.schema.names)
 
     def _finished(self) -> list[Commit]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/commit_no=*/*/_SUCCESS")
+        pattern = f"{files.escape_glob(self.path)}/commit_no=*/write=*/_SUCCESS"
+        markers = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
         file_system = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
         commits = []
         for status in file_system.globStatus(markers) or []:
@@ -140,7 +141,7 @@ class StoredTable:
         if not commits:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        folders = [commit.folder for commit in commits]
+        folders = [files.escape_glob(commit.folder) for commit in commits]
         if self.csv:
             return reader.options(**files.csv_read_options(self.schema)).csv(folders)
         return reader.parquet(*folders)
