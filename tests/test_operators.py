@@ -44,15 +44,15 @@ def test_hourly_demand_of_one_afternoon(spark):
         ("1/15/2025, 3:00:00 PM", "JA-01", -1),
         ("1/15/2025, 3:45:00 PM", "RAJA", 500),
     )
-    hourly = demand.hourly_demand(demand.tally_exports(rows), site(spark, "ja"))
+    hourly = demand.hourly_demand(rows, site(spark, "ja"))
     assert tuples(hourly) == list(zip([1] * 5, hours(utc("2025-01-15 10:00"), 5), [2, 2, 0, 6, 5]))
 
 
 def test_other_sales_rules(spark):
     rules = sales.SalesRules("tail", "Asia/Kolkata", price_steps=(1, 2, 3), unit_minutes=20)
-    tally = demand.tally_exports(exports(spark, ("1/1/2025, 6:00:00 AM", "A", 9)), rules)
+    rows = exports(spark, ("1/1/2025, 6:00:00 AM", "A", 9))
     expected = [(1, utc("2025-01-01 00:00"), 2), (1, utc("2025-01-01 01:00"), 2)]
-    assert tuples(demand.hourly_demand(tally, site(spark, "a"))) == expected
+    assert tuples(demand.hourly_demand(rows, site(spark, "a"), rules)) == expected
     with pytest.raises(ValueError):
         sales.SalesRules(unit_minutes=7)
 

@@ -9,7 +9,7 @@ from tillcast.functions import clock
 from tillcast.models import linear
 from tillcast.operators import features
 from tillcast.operators.ordering import last_rows
-from tillcast.runtime import broadcast_if_small, checkpoint
+from tillcast.runtime import broadcast_if_small, checkpoint, concurrently
 from tillcast.sources.schemas import INPUT_SCHEMAS
 from tillcast.sources.store import StoredTable
 
@@ -43,16 +43,22 @@ class FeatureStore(ABC):
         """Take in hours. A late one takes its place and corrects the rows after it."""
         self.ledger.append_unseen(features.distinct_hours(hours), _HOUR_KEY, near="times")
         number = self.ledger.last_commit()
-        arrived = self.ledger.written(after=self.tails.last_commit())
-        context = self._with_context(arrived) if self.tails.last_commit() else arrived
-
-        changes = _earliest(self.ledger.written(after=self.table.last_commit()), "changed_from")
-        feature_rows = features.training_features(context).join(changes, "site_id")
-        self.table.upsert(self.rows_to_store(feature_rows), number)
-        # The tails go last: until they are written, a rerun finds the context of these hours.
-        first_hours = context.join(_earliest(context, "times"), _HOUR_KEY)
-        ends = first_hours.unionByName(last_rows(context, "site_id", TAIL_ROWS))
-        self.tails.upsert(features.distinct_hours(ends), number)
+        applied = self.table.last_commit()
+        settled = min(applied, self.tails.last_commit())
+        arrived = self.ledger.written(after=settled)
+        context = self._with_context(arrived) if settled else arrived
+
+        def store_rows() -> None:
+            changes = _earliest(self.ledger.written(after=applied), "changed_from")
+            feature_rows = features.training_features(context).join(changes, "site_id")
+            self.table.upsert(self.rows_to_store(feature_rows), number)
+
+        def store_tails() -> None:
+            first_hours = context.join(_earliest(context, "times"), _HOUR_KEY)
+            ends = first_hours.unionByName(last_rows(context, "site_id", TAIL_ROWS))
+            self.tails.upsert(features.distinct_hours(ends), number)
+
+        concurrently(self.table.spark, store_rows, store_tails)
 
     def _with_context(self, arrived: DataFrame) -> DataFrame:
         """The arrived hours with their site's tail or, if any came late, with all its hours."""

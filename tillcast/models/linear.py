@@ -90,35 +90,40 @@ def to_saved(models: DataFrame, saved_at: datetime) -> DataFrame:
     )
 
 
-def _sum_of_entries(name: str) -> str:
-    """SQL that adds up the entries of a saved model for one feature name."""
-    entry = f"IF(entry.feature = {name}, coalesce(entry.coeff, 0D), 0D)"
-    return f"aggregate(coeffs, 0D, (total, entry) -> total + {entry})"
+def _with_totals(saved: DataFrame) -> DataFrame:
+    """Replace ``coeffs`` by ``totals``, a map from each name to the sum of its usable entries."""
+    model = ["site_id", "origin", "intercept"]
+    usable = "IF(feature IS NOT NULL AND total IS NOT NULL, struct(feature, total), NULL)"
+    return (
+        saved.repartition("site_id")
+        .select(*model, F.explode_outer("coeffs").alias("entry"))
+        .groupBy(*model, "entry.feature")
+        .agg(F.sum("entry.coeff").alias("total"))
+        .groupBy(*model)
+        .agg(F.expr(f"map_from_entries(collect_list({usable}))").alias("totals"))
+    )
 
 
 def from_saved(saved: DataFrame) -> DataFrame:
     """Saved models as fitted ones. Absent and null entries weigh 0; unknown ones are ignored."""
-    weights = f"transform({_FEATURE_NAMES}, name -> {_sum_of_entries('name')})"
-    return saved.withColumn("weights", F.expr(weights)).drop("coeffs")
+    weights = f"transform({_FEATURE_NAMES}, name -> coalesce(totals[name], 0D))"
+    return _with_totals(saved).withColumn("weights", F.expr(weights)).drop("totals")
 
 
 def audit_saved(saved: DataFrame) -> DataFrame:
     """One row per saved model and feature name, marked ``ok``, ``missing`` or ``unknown``."""
-    usable = "filter(coeffs, entry -> entry.feature IS NOT NULL AND entry.coeff IS NOT NULL)"
-    status = (
-        F.when(F.col("feature_no").isNull(), "unknown")
-        .when(F.expr("array_contains(coeffs.feature, feature)"), "ok")
-        .otherwise("missing")
-    )
+    total = F.expr("totals[feature]")
+    feature_no = F.expr(f"int(nullif(array_position({_FEATURE_NAMES}, feature), 0))")
+    status = F.when(feature_no.isNull(), "unknown").when(total.isNull(), "missing").otherwise("ok")
+    names = F.expr(f"explode(array_union({_FEATURE_NAMES}, map_keys(totals)))")
     return (
-        saved.withColumn("coeffs", F.expr(usable))
-        .withColumn("feature", F.expr(f"explode(array_union({_FEATURE_NAMES}, coeffs.feature))"))
-        .withColumn("feature_no", F.expr(f"nullif(array_position({_FEATURE_NAMES}, feature), 0)"))
+        _with_totals(saved)
+        .withColumn("feature", names)
         .select(
             "site_id",
             "feature",
-            F.col("feature_no").cast("int"),
-            F.expr(_sum_of_entries("feature")).alias("coeff"),
+            feature_no.alias("feature_no"),
+            F.coalesce(total, F.lit(0.0)).alias("coeff"),
             status.alias("entry_status"),
             "intercept",
         )

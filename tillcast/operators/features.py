@@ -5,13 +5,15 @@ calendar indicators, which are expanded only where a table is written or a model
 """
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions import clock
 from tillcast.functions.flags import FLAGS
-from tillcast.operators.ordering import has_hot_key, number_rows, overlapping_segments
+from tillcast.operators.ordering import has_hot_key, last_rows, number_rows, overlapping_segments
+from tillcast.runtime import broadcast_if_small, checkpoint, spread
 
 COVARIATES = ["temp_vals", "precip_vals", "trend", *FLAGS]
 HOUR_COLUMNS = ["site_id", "times", "sales", *COVARIATES]
@@ -19,6 +21,7 @@ HOUR_COLUMNS = ["site_id", "times", "sales", *COVARIATES]
 # Lags and trailing means look back this many rows. Rows before the longest is full are warm-up.
 WINDOW_SIZES = (1, 4, 8, 24, 168)
 WARM_UP_ROWS = max(WINDOW_SIZES)
+_BUILT_FROM_BLOCKS_OF = {1: (1, 4), 4: (8, 24), 24: (168,)}
 _WINDOWED = {"temp": "temp_vals", "rain": "precip_vals"}
 WINDOW_COLUMNS = [
     f"{name}_{kind}{size}" for size in WINDOW_SIZES for kind in ("roll", "lag") for name in _WINDOWED
@@ -59,27 +62,46 @@ def distinct_hours(history: DataFrame) -> DataFrame:
     return history.dropDuplicates(["site_id", "times"])
 
 
+def latest_hours(history: DataFrame, sites: DataFrame, until: Column, count: int) -> DataFrame:
+    """The last ``count`` distinct hours by ``until``, complete for each of the given sites.
+
+    Nearly every site has that many within a week more than they take without gaps. Older history
+    is shuffled only for the few that do not, so the cost hardly grows with its length.
+    """
+    since = clock.plus_hours(until, -(count + 7 * 24))
+    recent = history.where((F.col("times") > since) & (F.col("times") <= until))
+    well_filled = distinct_hours(recent).groupBy("site_id").count().where(F.col("count") >= count)
+    sparse = checkpoint(sites.select("site_id").join(well_filled, "site_id", "left_anti"))
+    older = history.where(F.col("times") <= since)
+    needed = recent.unionByName(older.join(broadcast_if_small(sparse), "site_id", "left_semi"))
+    return last_rows(distinct_hours(needed), "site_id", count)
+
+
 def with_weather_windows(hours: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Add the 20 lags and trailing means within each ``series`` of distinct, complete hours.
+    """Add the 20 lags and trailing means within each ``series`` of distinct hours.
 
-    Windows count rows, so they cross gaps, and they are null until they are full.
+    Windows count rows, so they cross gaps, and a mean is null unless all its values exist.
+
+    Spark would add up a sliding frame anew for every row. Each mean is instead the mean of a few
+    lagged shorter ones, which is several times faster. Unlike with a running total, no value
+    leaves a rounding error in windows that it is not part of. All levels share one sort.
     """
-    ordered = f"PARTITION BY {', '.join(series)} ORDER BY times"
-    direct, from_daily_means = [], []
-    for name, column in _WINDOWED.items():
-        for size in WINDOW_SIZES:
-            lag = f"lag({column}, {size}) OVER ({ordered})"
-            direct.append(f"{lag} AS {name}_lag{size}")
-            if size <= 24:
-                frame = f"{ordered} ROWS BETWEEN {size} PRECEDING AND 1 PRECEDING"
-                mean = lag if size == 1 else f"sum({column}) OVER ({frame}) / {size}"
-                direct.append(f"IF({lag} IS NULL, NULL, {mean}) AS {name}_roll{size}")
-            else:
-                # Spark adds up a sliding frame anew for every row. Seven daily means cost a 24th
-                # of that, and unlike a running total they carry no rounding error along.
-                days = [f"lag({name}_roll24, {n}) OVER ({ordered})" for n in range(0, size, 24)]
-                from_daily_means.append(f"({' + '.join(days)}) / {len(days)} AS {name}_roll{size}")
-    return hours.selectExpr("*", *direct).selectExpr("*", *from_daily_means)
+
+    def lag(column: str, rows: int) -> str:
+        ordered = f"PARTITION BY {', '.join(series)} ORDER BY times"
+        return f"lag({column}, {rows}) OVER ({ordered})" if rows else column
+
+    for block, sizes in _BUILT_FROM_BLOCKS_OF.items():
+        added = []
+        for (name, column), size in product(_WINDOWED.items(), sizes):
+            blocks = [
+                lag(column, start + 1) if block == 1 else lag(f"{name}_roll{block}", start)
+                for start in range(0, size, block)
+            ]
+            added.append(f"({' + '.join(blocks)}) / {len(blocks)} AS {name}_roll{size}")
+            added.append(f"{lag(column, size)} AS {name}_lag{size}")
+        hours = hours.selectExpr("*", *added)
+    return hours
 
 
 def with_time_features(hours: DataFrame) -> DataFrame:
@@ -107,14 +129,18 @@ def windowed_hours(history: DataFrame, split: bool | None = None) -> DataFrame:
     segments, which takes two more shuffles but gives no task more than ``SEGMENT_ROWS`` of it.
     """
     if not (has_hot_site(history) if split is None else split):
-        hours = distinct_hours(history.repartition("site_id"))
-        numbered = number_rows(hours, ["site_id"], "times")
-        windowed = with_weather_windows(numbered, ["site_id"])
+        in_order = Window.partitionBy("site_id").orderBy("times")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        hours = spread(history, "site_id").withColumns(
+            {"previous": F.lag("times").over(in_order), "origin": F.min("times").over(whole)}
+        )
+        windowed = with_weather_windows(hours.where("NOT times <=> previous"), ["site_id"])
     else:
         numbered = number_rows(distinct_hours(history), ["site_id"], "times", segment_period())
         segments = overlapping_segments(numbered, SEGMENT_ROWS, WARM_UP_ROWS)
+        segments = segments.withColumnRenamed("group_first", "origin")
         windowed = with_weather_windows(segments, ["site_id", "segment"]).where("NOT is_overlap")
-    return windowed.selectExpr(*history.columns, "group_first AS origin", *WINDOW_COLUMNS)
+    return windowed.selectExpr(*history.columns, "origin", *WINDOW_COLUMNS)
 
 
 def training_features(history: DataFrame, split: bool | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from tillcast.functions import clock, geo
 from tillcast.functions.values import nan_to_null
 from tillcast.operators.ranges import range_join
 from tillcast.operators.weather import WEATHER_COLUMNS
-from tillcast.runtime import checkpoint
+from tillcast.runtime import broadcast_if_small, checkpoint
 
 # The level, in metres, and the name of the grid parameter behind each weather column.
 GRID_PARAMETERS = {
@@ -114,8 +114,9 @@ def read_cells(steps: DataFrame, choices: DataFrame) -> DataFrame:
 
     A cell is reduced to one row per step before it is handed to all who chose it.
     """
+    chosen = broadcast_if_small(choices.select(*RUN_CELL))
     series = (
-        with_measures(steps.join(choices.select(*RUN_CELL).distinct(), RUN_CELL, "left_semi"))
+        with_measures(steps.join(chosen, RUN_CELL, "left_semi"))
         .groupBy(*RUN_CELL, "times")
         .agg(*merged_measures())
     )

@@ -11,8 +11,8 @@ from tillcast.functions import clock
 from tillcast.functions.flags import BASE_SCENARIO
 from tillcast.functions.values import all_present
 from tillcast.operators import features, grid, trends
-from tillcast.operators.ordering import last_rows
 from tillcast.operators.weather import WEATHER_COLUMNS
+from tillcast.runtime import concurrently, spread
 
 HORIZON_HOURS = 96
 
@@ -36,12 +36,6 @@ def horizon_end(as_of: Column | str) -> Column:
     return clock.plus_hours(clock.nearest_hour(as_of), HORIZON_HOURS)
 
 
-def recent_hours(history: DataFrame, as_of: Column) -> DataFrame:
-    """Each site's last distinct hours by ``as_of``: as many as a window can reach back."""
-    known = features.distinct_hours(history.where(F.col("times") <= as_of))
-    return last_rows(known, "site_id", features.WARM_UP_ROWS)
-
-
 def continue_series(past: DataFrame, ahead: DataFrame, series: Sequence[str]) -> DataFrame:
     """Complete the covariates and windows of the hours ``ahead`` from the hours before them.
 
@@ -56,7 +50,8 @@ def continue_series(past: DataFrame, ahead: DataFrame, series: Sequence[str]) ->
         allowMissingColumns=True,
     )
     so_far = Window.partitionBy(*series).orderBy("times").rowsBetween(Window.unboundedPreceding, 0)
-    carried = hours.withColumn("trend", F.last("trend", ignorenulls=True).over(so_far))
+    last_trend = F.last("trend", ignorenulls=True).over(so_far)
+    carried = spread(hours, *series).withColumn("trend", last_trend)
     return (
         features.with_weather_windows(carried, series)
         .where(F.col("is_ahead") & features.is_warmed_up())
@@ -73,9 +68,12 @@ def future_hours(sources: ForecastSources, as_of: datetime) -> DataFrame:
     start = clock.instant(as_of)
     times = F.col("times")
     in_horizon = (times > start) & (times <= horizon_end(start)) & (times == clock.hour_start(times))
-    weather = grid.point_forecast(sources.grid, sources.sites, as_of).where(in_horizon)
+    weather, past = concurrently(
+        sources.sites.sparkSession,
+        lambda: grid.point_forecast(sources.grid, sources.sites, as_of).where(in_horizon),
+        lambda: features.latest_hours(sources.history, sources.sites, start, features.WARM_UP_ROWS),
+    )
     trend = trends.site_fresh_trends(sources.sites, sources.interest, as_of, sources.trend_period)
-    past = recent_hours(sources.history, start)
     return continue_series(past, weather.join(trend, "site_id"), ["site_id"])
 
 

@@ -85,7 +85,7 @@ def error_bands(scored: DataFrame) -> DataFrame:
 
 def feature_bins(features: DataFrame, bins: int = 255) -> DataFrame:
     """The cut points that divide each continuous feature into equally filled bins."""
-    shares = ", ".join(f"{cut}D / {bins}" for cut in range(1, bins))
+    shares = ", ".join(f"{cut / bins}D" for cut in range(1, bins))
     sketches = [
         f"percentile_approx({name}, array({shares}), {2 * QUANTILE_ACCURACY}) AS {name}"
         for name in CONTINUOUS_FEATURES

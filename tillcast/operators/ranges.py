@@ -23,7 +23,7 @@ def range_join(
     Left to itself Spark would compare every point with every range. Here each range picks a tile
     width close to its own extent and lists the few tiles that it touches; each point is listed
     once per width in use. An equi-join on the tile then brings together only near neighbours,
-    and one very wide range costs no more rows than a narrow one.
+    and one very wide range costs no more rows than a narrow one. ``ranges`` is read twice.
     """
     proper = " AND ".join(f"{low} <= {high}" for low, high in axes.values())
     extents = ", ".join(f"double({high}) - double({low})" for low, high in axes.values())

@@ -13,7 +13,8 @@ from tillcast.functions.text import format_iso_time
 from tillcast.operators import features, grid, horizon, trends
 from tillcast.operators.horizon import ForecastSources
 from tillcast.operators.ranges import range_join
-from tillcast.runtime import checkpoint, spread
+from tillcast.operators.weather import WEATHER_COLUMNS
+from tillcast.runtime import bounds_of, checkpoint, concurrently, spread
 
 SITUATION_KEY = ["site_id", "situation"]
 
@@ -43,7 +44,7 @@ def situate_requests(requests: DataFrame, sources: ForecastSources) -> tuple[Dat
 
     Requests of an unknown site, or without any weather forecast, have none and are left out.
     """
-    first, last = _period_of(requests)
+    first, last = bounds_of(requests, "requested_at")
     steps = sources.grid.where(
         (F.col("run_time") <= last)
         & F.col("times").between(first, clock.plus_hours(last, grid.WEATHER_HOURS))
@@ -53,33 +54,35 @@ def situate_requests(requests: DataFrame, sources: ForecastSources) -> tuple[Dat
         .join(sources.sites.select("site_id", "bbox", "keyword"), "site_id")
         .withColumn("moment", F.unix_micros("requested_at"))
     )
+    situated, in_reach = concurrently(
+        requests.sparkSession,
+        lambda: checkpoint(_situate(calls, steps, sources)),
+        lambda: checkpoint(_hours_in_reach(calls, sources.history, first, last)),
+    )
+
+    situations = checkpoint(spread(situated.select(*SITUATION_KEY).distinct(), "situation"))
+    ahead = grid.read_cells(steps, situations.select(*SITUATION_KEY, "situation.*")).where(
+        F.expr("times > hour AND times <= horizon_end")
+        & (F.col("times") == clock.hour_start("times"))
+    )
+    moments = situations.withColumn("moment", F.unix_micros("situation.hour"))
+    past = range_join(moments, in_reach, _DURING, keys=["site_id"])
+    return situated, horizon.continue_series(past, ahead, SITUATION_KEY)
+
+
+def _situate(calls: DataFrame, steps: DataFrame, sources: ForecastSources) -> DataFrame:
     situation = F.struct(
         clock.hour_start("requested_at").alias("hour"),
         horizon.horizon_end("requested_at").alias("horizon_end"),
         *grid.RUN_CELL,
         "fresh_trend",
     )
-    situated = checkpoint(
+    return (
         _choose_cells(calls, steps)
         .join(_choose_trends(calls, sources), "request_id", "left")
         .select("request_id", "site_id", situation.alias("situation"))
     )
 
-    situations = spread(situated.select(*SITUATION_KEY).distinct(), *SITUATION_KEY)
-    ahead = grid.read_cells(steps, situations.select(*SITUATION_KEY, "situation.*")).where(
-        F.expr("times > hour AND times <= horizon_end")
-        & (F.col("times") == clock.hour_start("times"))
-    )
-    past = _look_back(situations, sources.history, first, last)
-    return situated, horizon.continue_series(past, ahead, SITUATION_KEY)
-
-
-def _period_of(requests: DataFrame) -> tuple[Column, Column]:
-    """The first and last request time as literals, which every scan can be narrowed by."""
-    moment = F.unix_micros("requested_at")
-    first, last = requests.agg(F.min(moment), F.max(moment)).first()
-    return F.timestamp_micros(F.lit(first or 0)), F.timestamp_micros(F.lit(last or 0))
-
 
 def _valid_until_replaced(rows: DataFrame, key: str, since: str, by_row: int = 1) -> DataFrame:
     """Make each row valid from ``since`` until its key has ``by_row`` newer rows."""
@@ -91,19 +94,16 @@ def _valid_until_replaced(rows: DataFrame, key: str, since: str, by_row: int = 1
 def _choose_cells(calls: DataFrame, steps: DataFrame) -> DataFrame:
     """Each call's newest run with a step in its box and weather range, and the nearest such cell.
 
-    A step serves calls made up to ``WEATHER_HOURS`` before it. The steps of a run and cell are
-    merged into periods of service, usually one, so a call meets only the runs live at its time.
+    A step serves the calls made up to ``WEATHER_HOURS`` before it. Steps that are no further apart
+    than that serve one unbroken period, so a call meets only the few runs live at its time.
     """
     reach = grid.WEATHER_HOURS * clock.HOUR_MICROS
-    openers = f"filter(steps, (step, i) -> i = 0 OR step - steps[i - 1] > {reach})"
-    closers = f"filter(steps, (step, i) -> i = size(steps) - 1 OR steps[i + 1] - step > {reach})"
-    periods = (
-        steps.groupBy(*grid.RUN_CELL, "lat", "lon")
-        .agg(F.sort_array(F.collect_set(F.unix_micros("times"))).alias("steps"))
-        .selectExpr("*", f"inline(arrays_zip({openers}, {closers})) AS (opener, valid_to)")
-        .withColumn("valid_from", F.expr(f"greatest(unix_micros(run_time), opener - {reach})"))
+    step = F.unix_micros("times")
+    periods = steps.groupBy(*grid.RUN_CELL, "lat", "lon", F.floor(step / reach)).agg(
+        F.greatest(F.unix_micros("run_time"), F.min(step) - reach).alias("valid_from"),
+        F.max(step).alias("valid_to"),
     )
-    offers = (
+    offers = checkpoint(
         grid.cells_in_boxes(periods, calls)
         .groupBy("bbox", "valid_from", "valid_to")
         .agg(F.min(grid.cell_preference()).alias("cell"))
@@ -123,13 +123,14 @@ def _choose_trends(calls: DataFrame, sources: ForecastSources) -> DataFrame:
     return range_join(calls, current, _DURING, keys=["keyword"]).select("request_id", "fresh_trend")
 
 
-def _look_back(situations: DataFrame, history: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Give each situation the history rows that its windows can reach.
-
-    Of all that came before the first request, only one window's length per site is kept.
-    """
+def _hours_in_reach(calls: DataFrame, history: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The calling sites' stored hours, each valid for as long as a window can reach back to it."""
+    callers = calls.select("site_id").distinct()
+    before = features.latest_hours(history, callers, first, features.WARM_UP_ROWS)
     meanwhile = history.where((F.col("times") > first) & (F.col("times") <= last))
-    hours = horizon.recent_hours(history, first).unionByName(features.distinct_hours(meanwhile))
-    in_reach = _valid_until_replaced(hours, "site_id", "times", features.WARM_UP_ROWS)
-    moments = situations.withColumn("moment", F.unix_micros("situation.hour"))
-    return range_join(moments, in_reach, _DURING, keys=["site_id"])
+    hours = (
+        before.unionByName(features.distinct_hours(meanwhile))
+        .join(callers, "site_id", "left_semi")
+        .select("site_id", "times", *WEATHER_COLUMNS, "trend")
+    )
+    return _valid_until_replaced(hours, "site_id", "times", features.WARM_UP_ROWS)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.jobs import extracts
 from tillcast.operators import alignment, calendars, demand, features, grid, trends, weather
 from tillcast.plans.dates import FORECAST_AS_OF, WEATHER_HISTORY_END
-from tillcast.runtime import checkpoint, new_workspace
+from tillcast.runtime import new_workspace
 from tillcast.sources.inputs import Inputs
 
 
@@ -93,8 +93,7 @@ def rule_flag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _demand_and_sources(data: Inputs) -> tuple[DataFrame, alignment.CovariateSources]:
     sources = alignment.CovariateSources(*(data[name] for name in alignment.COVARIATE_TABLES))
-    tally = checkpoint(demand.tally_exports(data["export_rows"]))
-    return demand.hourly_demand(tally, sources.sites), sources
+    return demand.hourly_demand(data["export_rows"], sources.sites), sources
 
 
 def aligned_hours(spark: SparkSession, data_dir: str) -> DataFrame:

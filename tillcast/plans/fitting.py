@@ -7,7 +7,7 @@ from tillcast.jobs import training
 from tillcast.models import backtest, comparison, holdout, linear, selection, trees
 from tillcast.operators.features import training_features
 from tillcast.plans.dates import RETRAINING_MONDAYS
-from tillcast.runtime import checkpoint, new_workspace
+from tillcast.runtime import new_workspace
 from tillcast.sources.inputs import Inputs
 
 
@@ -58,7 +58,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares model's errors for each site in each of the ten random holdouts."""
-    marked = checkpoint(holdout.trainable(holdout.random_holdouts(_history(spark, data_dir))))
+    marked = holdout.trainable(holdout.random_holdouts(_history(spark, data_dir)))
     return comparison.linear_metrics(marked, holdout.DEFAULT_REPEATS, ["linear"]).drop("model_name")
 
 

@@ -9,8 +9,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 T = TypeVar("T")
 
@@ -25,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has the statistics that let scans skip old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A forecast alone generates more classes than the default cache holds, and a stream repeats it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -81,6 +84,21 @@ def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(keys) if keys.count() <= max_rows else keys
 
 
+def bounds_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """Find a column's least and greatest value, as literals that other scans can be narrowed by."""
+    is_time = isinstance(rows.schema[column].dataType, TimestampType)
+    value = F.unix_micros(column) if is_time else F.col(column)
+    least, greatest = map(F.lit, rows.agg(F.min(value), F.max(value)).first())
+    if is_time:
+        return F.timestamp_micros(least), F.timestamp_micros(greatest)
+    return least, greatest
+
+
+def in_range_of(rows: DataFrame, column: str) -> Column:
+    """A filter on ``column`` that spans its values in ``rows``."""
+    return F.col(column).between(*bounds_of(rows, column))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions before a step that multiplies them.
 

@@ -13,10 +13,11 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.runtime import in_range_of
 from tillcast.sources import files
 
 # Reading a keyed table merges its deltas, so an upsert folds them in once there are this many.
@@ -154,9 +155,3 @@ def publish(
     table = StoredTable(rows.sparkSession, path, rows.schema, csv=csv, partition_by=partition_by)
     table.replace(rows)
     return table
-
-
-def in_range_of(rows: DataFrame, column: str) -> Column:
-    """A filter on ``column`` that spans its values in ``rows`` and reaches a Parquet scan."""
-    least, greatest = rows.agg(F.min(column)).scalar(), rows.agg(F.max(column)).scalar()
-    return F.col(column).between(least, greatest)

@@ -19,9 +19,9 @@ from tillcast.incremental.features import DailyErrorStore, WeatherWindowStore
 from tillcast.incremental.weather import PointForecastStore, WeatherStore
 from tillcast.models import forecast, linear
 from tillcast.operators.horizon import FORECAST_TABLES, ForecastSources
-from tillcast.runtime import checkpoint
+from tillcast.runtime import checkpoint, in_range_of
 from tillcast.sources.inputs import Inputs
-from tillcast.sources.store import StoredTable, in_range_of
+from tillcast.sources.store import StoredTable
 
 
 @dataclass(frozen=True)
