@@ -9,6 +9,7 @@ from tillcast.functions import clock
 from tillcast.models import linear
 from tillcast.operators import features
 from tillcast.operators.ordering import last_rows
+from tillcast.operators.segments import join_by_site
 from tillcast.runtime import broadcast_if_small, checkpoint, concurrently
 from tillcast.sources.schemas import INPUT_SCHEMAS
 from tillcast.sources.store import StoredTable
@@ -50,7 +51,7 @@ class FeatureStore(ABC):
 
         def store_rows() -> None:
             changes = _earliest(self.ledger.written(after=applied), "changed_from")
-            feature_rows = features.training_features(context).join(changes, "site_id")
+            feature_rows = join_by_site(features.training_features(context), changes)
             self.table.upsert(self.rows_to_store(feature_rows), number)
 
         def store_tails() -> None:

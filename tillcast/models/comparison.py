@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillcast.models import holdout, linear, summaries, trees
 from tillcast.models.metrics import HOLDOUT_METRICS, holdout_metrics
+from tillcast.operators.segments import join_by_site
 from tillcast.runtime import checkpoint, concurrently
 
 MODEL_NAMES = (*linear.LINEAR_MODELS, *trees.ENSEMBLES)
@@ -26,7 +27,7 @@ def linear_metrics(marked: DataFrame, repeats: int, kinds: Sequence[str]) -> Dat
     models = linear.solve_models(summaries.summarise(marked, training_sets), kinds).selectExpr(
         "site_id", "model_name", "sample_no AS repeat_no", "intercept", "weights"
     )
-    scored = marked.join(models, "site_id").withColumns(
+    scored = join_by_site(marked, models).withColumns(
         {"prediction": linear.prediction(), "is_test": holdout.is_held_out(F.col("repeat_no"))}
     )
     return holdout_metrics(scored, _FIT_KEY)

@@ -20,6 +20,7 @@ from tillcast.operators.features import (
     INDICATORS,
     with_time_features,
 )
+from tillcast.operators.segments import join_by_site
 
 LINEAR_MODELS = {"linear": fit_least_squares, "ridge": fit_ridge, "mean": fit_mean}
 
@@ -64,7 +65,7 @@ def score(hours: DataFrame, models: DataFrame) -> DataFrame:
     Elapsed time is counted from the model's own origin, as it was in training.
     """
     parameters = models.select("site_id", "origin", "intercept", "weights")
-    rows = with_time_features(hours.drop("origin").join(parameters, "site_id"))
+    rows = with_time_features(join_by_site(hours.drop("origin"), parameters))
     return rows.withColumn("prediction", prediction()).drop("intercept", "weights")
 
 
@@ -90,40 +91,37 @@ def to_saved(models: DataFrame, saved_at: datetime) -> DataFrame:
     )
 
 
-def _with_totals(saved: DataFrame) -> DataFrame:
-    """Replace ``coeffs`` by ``totals``, a map from each name to the sum of its usable entries."""
-    model = ["site_id", "origin", "intercept"]
-    usable = "IF(feature IS NOT NULL AND total IS NOT NULL, struct(feature, total), NULL)"
-    return (
-        saved.repartition("site_id")
-        .select(*model, F.explode_outer("coeffs").alias("entry"))
-        .groupBy(*model, "entry.feature")
-        .agg(F.sum("entry.coeff").alias("total"))
-        .groupBy(*model)
-        .agg(F.expr(f"map_from_entries(collect_list({usable}))").alias("totals"))
-    )
-
-
 def from_saved(saved: DataFrame) -> DataFrame:
-    """Saved models as fitted ones. Absent and null entries weigh 0; unknown ones are ignored."""
-    weights = f"transform({_FEATURE_NAMES}, name -> coalesce(totals[name], 0D))"
-    return _with_totals(saved).withColumn("weights", F.expr(weights)).drop("totals")
+    """Saved models as fitted ones.
+
+    A feature's entries add up. Absent and null entries weigh 0, and unknown names are ignored.
+    """
+    model = ["site_id", "origin", "intercept"]
+    entries = saved.select(*model, F.inline_outer("coeffs"))
+    totals = entries.groupBy(*model).pivot("feature", FEATURES).sum("coeff")
+    weights = ", ".join(f"coalesce({name}, 0D)" for name in FEATURES)
+    return totals.selectExpr(*model, f"array({weights}) AS weights")
 
 
 def audit_saved(saved: DataFrame) -> DataFrame:
     """One row per saved model and feature name, marked ``ok``, ``missing`` or ``unknown``."""
-    total = F.expr("totals[feature]")
+    blanks = f"transform({_FEATURE_NAMES}, name -> struct(name AS feature, double(NULL) AS coeff))"
     feature_no = F.expr(f"int(nullif(array_position({_FEATURE_NAMES}, feature), 0))")
-    status = F.when(feature_no.isNull(), "unknown").when(total.isNull(), "missing").otherwise("ok")
-    names = F.expr(f"explode(array_union({_FEATURE_NAMES}, map_keys(totals)))")
+    status = (
+        F.when(F.col("feature_no").isNull(), "unknown")
+        .when(F.col("total").isNull(), "missing")
+        .otherwise("ok")
+    )
     return (
-        _with_totals(saved)
-        .withColumn("feature", names)
+        saved.selectExpr("site_id", "intercept", f"inline(concat(coeffs, {blanks}))")
+        .groupBy("site_id", "intercept", "feature")
+        .agg(F.sum("coeff").alias("total"), feature_no.alias("feature_no"))
+        .where("feature_no IS NOT NULL OR (feature IS NOT NULL AND total IS NOT NULL)")
         .select(
             "site_id",
             "feature",
-            feature_no.alias("feature_no"),
-            F.coalesce(total, F.lit(0.0)).alias("coeff"),
+            "feature_no",
+            F.coalesce("total", F.lit(0.0)).alias("coeff"),
             status.alias("entry_status"),
             "intercept",
         )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import clock
 from tillcast.functions.flags import FLAGS
-from tillcast.operators.ordering import has_hot_key, last_rows, number_rows, overlapping_segments
+from tillcast.operators.ordering import last_rows
+from tillcast.operators.segments import segment_key, split_hot_sites, whole_sites
 from tillcast.runtime import broadcast_if_small, checkpoint, spread
 
 COVARIATES = ["temp_vals", "precip_vals", "trend", *FLAGS]
@@ -43,19 +44,6 @@ TRAINING_TABLE_SCHEMA = "site_id bigint NOT NULL, times timestamp NOT NULL, sale
     ", ".join(f"{f} {'int' if f in FLAGS + INDICATOR_COLUMNS else 'double'}" for f in FEATURES)
 )
 
-# The most rows of one site that a task sorts: about five and a half years of hours.
-SEGMENT_ROWS = 50_000
-
-
-def has_hot_site(history: DataFrame) -> bool:
-    """Whether some site has too many rows, copies included, to leave them to one task."""
-    return has_hot_key(history, "site_id", SEGMENT_ROWS)
-
-
-def segment_period() -> Column:
-    """Numbers stretches of time in which a site has at most ``SEGMENT_ROWS`` distinct hours."""
-    return F.floor(clock.epoch_hour("times") / SEGMENT_ROWS)
-
 
 def distinct_hours(history: DataFrame) -> DataFrame:
     """One row per site and hour. Copies are dropped in each task before anything is shuffled."""
@@ -121,32 +109,31 @@ def is_warmed_up() -> Column:
     return F.col(f"temp_lag{WARM_UP_ROWS}").isNotNull()
 
 
-def windowed_hours(history: DataFrame, split: bool | None = None) -> DataFrame:
+def windowed_hours(history: DataFrame, may_be_hot: bool = True) -> DataFrame:
     """Every distinct hour with its weather windows and its site's first hour as ``origin``.
 
-    Unless ``split`` says so, a count decides whether sites are split. If not, the history is
-    shuffled once, by site. If so, copies are dropped first and each site is cut into overlapping
-    segments, which takes two more shuffles but gives no task more than ``SEGMENT_ROWS`` of it.
+    One shuffle and one sort serve to drop copies and to compute all windows. A caller who knows
+    that no site can be hot may save the count that looks for one.
     """
-    if not (has_hot_site(history) if split is None else split):
-        in_order = Window.partitionBy("site_id").orderBy("times")
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        hours = spread(history, "site_id").withColumns(
-            {"previous": F.lag("times").over(in_order), "origin": F.min("times").over(whole)}
-        )
-        windowed = with_weather_windows(hours.where("NOT times <=> previous"), ["site_id"])
-    else:
-        numbered = number_rows(distinct_hours(history), ["site_id"], "times", segment_period())
-        segments = overlapping_segments(numbered, SEGMENT_ROWS, WARM_UP_ROWS)
-        segments = segments.withColumnRenamed("group_first", "origin")
-        windowed = with_weather_windows(segments, ["site_id", "segment"]).where("NOT is_overlap")
-    return windowed.selectExpr(*history.columns, "origin", *WINDOW_COLUMNS)
-
-
-def training_features(history: DataFrame, split: bool | None = None) -> DataFrame:
+    hours = split_hot_sites(history, WARM_UP_ROWS) if may_be_hot else whole_sites(history)
+    key = segment_key(hours)
+    in_order = Window.partitionBy(*key).orderBy("times")
+    first_hour = F.min("times").over(
+        in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    ordered = spread(hours, *key).withColumns(
+        {"previous": F.lag("times").over(in_order), "origin": F.coalesce("site_start", first_hour)}
+    )
+    windowed = with_weather_windows(ordered.where("NOT times <=> previous"), key)
+    return windowed.where("NOT is_overlap").selectExpr(
+        *history.columns, *WINDOW_COLUMNS, "origin", *key[1:]
+    )
+
+
+def training_features(history: DataFrame, may_be_hot: bool = True) -> DataFrame:
     """Compact feature rows, with ``origin``, for each site's hours after its warm-up."""
-    hours = windowed_hours(history, split).where(is_warmed_up())
-    return with_time_features(hours).selectExpr(*FEATURE_ROW_COLUMNS, "origin")
+    hours = with_time_features(windowed_hours(history, may_be_hot).where(is_warmed_up()))
+    return hours.selectExpr(*FEATURE_ROW_COLUMNS, "origin", *segment_key(hours)[1:])
 
 
 def indicator_expressions() -> list[str]:

@@ -6,11 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def has_hot_key(rows: DataFrame, key: str, max_rows: int) -> bool:
-    """Whether some key has more than ``max_rows`` rows. Runs a job over that one column."""
-    return not rows.groupBy(key).count().where(F.col("count") > max_rows).isEmpty()
-
-
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: str, bucket: Column | None = None
 ) -> DataFrame:
@@ -52,18 +47,6 @@ def number_rows(
     )
 
 
-def overlapping_segments(numbered: DataFrame, length: int, overlap: int) -> DataFrame:
-    """Cut numbered rows into segments that each begin with the ``overlap`` rows before them.
-
-    Adds ``segment`` and ``is_overlap``. A window that looks back at most ``overlap`` rows gives
-    the same values within a segment as over the whole group.
-    """
-    own = f"(row_no - 1) div {length}"
-    reached = f"(row_no - 1 + {overlap}) div {length}"
-    segments = numbered.withColumn("segment", F.expr(f"explode(sequence({own}, {reached}))"))
-    return segments.withColumn("is_overlap", F.expr(f"segment > {own}"))
-
-
 def last_rows(rows: DataFrame, key: str, count: int) -> DataFrame:
     """Each key's ``count`` latest rows by ``times``.
 

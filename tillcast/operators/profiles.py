@@ -14,6 +14,9 @@ from tillcast.operators.sales import EXPORT_COLUMNS
 
 # A quantile sketch is off by at most one part in this many of the rows, by rank.
 QUANTILE_ACCURACY = 1_000
+# A KLL sketch of this size is off by about 0.04 percent of the rows, a tenth of one bin.
+BIN_SKETCH_SIZE = 8_192
+_MERGE_GROUPS = 256
 # 2^14 registers count distinct values with a standard error of 0.8 percent.
 DISTINCT_PRECISION = 14
 
@@ -84,15 +87,22 @@ def error_bands(scored: DataFrame) -> DataFrame:
 
 
 def feature_bins(features: DataFrame, bins: int = 255) -> DataFrame:
-    """The cut points that divide each continuous feature into equally filled bins."""
+    """The cut points that divide each continuous feature into equally filled bins.
+
+    All rows form one group here, so the sketches are merged in two steps rather than in one task.
+    """
+    partial = features.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
+        F.count("*").alias("n_rows"),
+        *(F.expr(f"kll_sketch_agg_double({f}, {BIN_SKETCH_SIZE}) AS {f}") for f in CONTINUOUS_FEATURES),
+    )
+    merged = partial.selectExpr(
+        "sum(n_rows) AS n_rows", *(f"kll_merge_agg_double({f}) AS {f}" for f in CONTINUOUS_FEATURES)
+    )
     shares = ", ".join(f"{cut / bins}D" for cut in range(1, bins))
-    sketches = [
-        f"percentile_approx({name}, array({shares}), {2 * QUANTILE_ACCURACY}) AS {name}"
-        for name in CONTINUOUS_FEATURES
-    ]
+    cuts = f"kll_sketch_get_quantile_double(sketch, array({shares}))"
     return (
-        features.selectExpr("count(*) AS n_rows", *sketches)
-        .unpivot("n_rows", CONTINUOUS_FEATURES, "feature", "cuts")
-        .selectExpr("feature", "n_rows", "posexplode(cuts) AS (position, cut_value)")
+        merged.where("n_rows > 0")
+        .unpivot("n_rows", CONTINUOUS_FEATURES, "feature", "sketch")
+        .selectExpr("feature", "n_rows", f"posexplode({cuts}) AS (position, cut_value)")
         .selectExpr("feature", "position + 1 AS cut_no", "n_rows", "cut_value")
     )

@@ -26,7 +26,8 @@ def training_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features of each site's stored hours after its warm-up, in compact form."""
-    return features.training_features(_history(spark, data_dir)).drop("origin")
+    rows = features.training_features(_history(spark, data_dir))
+    return rows.selectExpr(*features.FEATURE_ROW_COLUMNS)
 
 
 def calendar_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
