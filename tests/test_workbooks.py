@@ -4,13 +4,14 @@ import html
 import io
 import re
 import zipfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.odd_tables import AS_OF
-from tests.support import arrow_table, assert_same, frame, run_sql, stored, to_pandas, tuples
-from tillcast.jobs import ingest
+from tests.odd_tables import AS_OF, hours
+from tests.support import arrow_table, assert_same, frame, run_sql, stored, to_pandas, tuples, utc
+from tillcast.jobs import ingest, single_site
 from tillcast.plans import sales, sales_sql
 from tillcast.sources import workbooks
 from tillcast.sources.inputs import Inputs
@@ -149,11 +150,40 @@ def test_demand_from_the_table_and_from_a_folder(spark, sample_dir, sample_files
         (folder / name).write_bytes(content)
     assert_same(ingest.workbook_demand(Inputs(spark, sample_dir), output, str(folder)), expected)
 
-    rejected = stored(spark, f"{output}/rejected_workbooks").where("reason = 'unreadable'")
-    assert {row.file_name for row in rejected.collect()} == {
+    rejected = stored(spark, f"{output}/rejected_workbooks")
+    assert_same(sales.workbook_rejects(spark, sample_dir), rejected)
+    assert {row.file_name for row in rejected.where("reason = 'unreadable'").collect()} == {
         name
         for name, content in sample_files.items()
         if "Details" in name and not zipfile.is_zipfile(io.BytesIO(content))
     }
     rejects = run_sql(sample_dir, sales_sql.EXPORT_REJECTS, export_rows=sample_rows)
     assert_same(stored(spark, f"{output}/quarantine"), rejects.drop(columns=["n_copies", "first_file"]))
+
+
+def test_one_site_from_a_folder_of_loose_files(spark, tmp_path):
+    sold = [
+        ("5/1/2025, 3:10:00 AM", "JA-01", 5),
+        ("5/8/2025, 3:58:00 AM", "WEB", 26),
+        ("5/8/2025, 3:30:00 AM", "RAJA", 5),
+        ("5/9/2025, 9:00:00 AM", "JA-01", 5),
+    ]
+    rows = [text_cells(" Date ", " APD ", " Price ")]
+    rows += [f"{text_cells(at, till)}<c><v>{price}</v></c>" for at, till, price in sold]
+    (tmp_path / "Details.xlsx").write_bytes(workbook("".join(f"<row>{r}</row>" for r in rows)))
+    (tmp_path / "trends.csv").write_text("times,trend\n2025-04-27,40\n2025-05-04,60\n2025-05-11,9")
+    for name, header, values in (
+        ("weather", "temp_vals,precip_vals", "7.5,0.0"),
+        ("promotions", "si_promo,pr_promo,ha_promo", "False,True,False"),
+        ("opening_hours", "k_open,g_open", "True,False"),
+        ("construction", "const", "False"),
+    ):
+        listed = hours(datetime(2025, 5, 1), 170 if name == "weather" else 300)
+        lines = [f"times,{header}", *(f"{hour},{values}" for hour in listed)]
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+
+    table = single_site.training_table(Inputs(spark, str(tmp_path)), f"{tmp_path}/out", "^ja|web")
+    assert tuples(table.select("times", "sales", "trend", "pr_promo", "temp_roll168")) == [
+        (utc("2025-05-08 00:00"), 1, 60, 1, 7.5),
+        (utc("2025-05-08 01:00"), 2, 60, 1, 7.5),
+    ]

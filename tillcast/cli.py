@@ -5,7 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from tillcast.jobs import extracts, forecasting, ingest, training, updates
+from tillcast.jobs import extracts, forecasting, ingest, single_site, training, updates
 from tillcast.models.comparison import MODEL_NAMES
 from tillcast.operators.sales import SalesRules
 from tillcast.runtime import build_session
@@ -22,6 +22,7 @@ JOBS = {
     "hourly-demand": ingest.hourly_demand,
     "workbook-demand": ingest.workbook_demand,
     "training-table": training.training_table,
+    "site-training-table": single_site.training_table,
     "training-csv": training.training_csv,
     "train": training.train_and_save,
     "compare-models": training.compare_models,
@@ -60,9 +61,12 @@ _OPTIONS = {
     "seed": {"type": int, "help": "seed of the holdouts and ensembles"},
     "full_size": {"action": "store_true", "help": "fit the ensembles at their full size"},
     "workbook_folder": {"help": "read the sales exports from the .xlsx files in this folder"},
+    "table_path": {"metavar": "PATH", "help": "learn from this table, not from the site history"},
+    "location": {"help": "regular expression for the site's till locations"},
+    "site_id": {"type": int, "help": "number to give the site"},
     "rules": {"type": SalesRules, "metavar": "TEXT", "help": "what the names of exports contain"},
 }
-_FLAGS = {"rules": "--name-part"}
+_FLAGS = {"rules": "--name-part", "table_path": "--training-table"}
 
 
 def _table_location(text: str) -> tuple[str, str]:

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from tillcast.models import holdout, linear, summaries, trees
 from tillcast.models.metrics import HOLDOUT_METRICS, holdout_metrics
 from tillcast.operators.segments import join_by_site
-from tillcast.runtime import checkpoint, concurrently
+from tillcast.runtime import MAX_CONCURRENT_ACTIONS, checkpoint, concurrently
 
 MODEL_NAMES = (*linear.LINEAR_MODELS, *trees.ENSEMBLES)
 
 # A comparison fits every ensemble once per repeat, so by default it uses small ones.
-SMALL_ENSEMBLES = {name: replace(full, trees=10, depth=4) for name, full in trees.ENSEMBLES.items()}
-
-_FIT_KEY = ["site_id", "model_name", "repeat_no"]
+SMALL_ENSEMBLES = {name: replace(full, trees=6, depth=5) for name, full in trees.ENSEMBLES.items()}
 
 
 def linear_metrics(marked: DataFrame, repeats: int, kinds: Sequence[str]) -> DataFrame:
@@ -30,17 +28,7 @@ def linear_metrics(marked: DataFrame, repeats: int, kinds: Sequence[str]) -> Dat
     scored = join_by_site(marked, models).withColumns(
         {"prediction": linear.prediction(), "is_test": holdout.is_held_out(F.col("repeat_no"))}
     )
-    return holdout_metrics(scored, _FIT_KEY)
-
-
-def estimator_metrics(
-    marked: DataFrame, repeat_no: int, estimators: Mapping[str, Estimator]
-) -> DataFrame:
-    """Holdout metrics per site and MLlib estimator for one repeat."""
-    scored = trees.predict_holdout(
-        marked.withColumn("is_test", holdout.is_held_out(repeat_no)), estimators
-    )
-    return checkpoint(holdout_metrics(scored.withColumn("repeat_no", F.lit(repeat_no)), _FIT_KEY))
+    return holdout_metrics(scored, ["site_id", "model_name", "repeat_no"])
 
 
 def compare_models(
@@ -48,14 +36,24 @@ def compare_models(
 ) -> DataFrame:
     """Per site and model, the mean of each holdout metric over the repeats of ``marked``.
 
-    ``kinds`` names linear models; ``estimators`` may be any MLlib regressors.
+    ``kinds`` names linear models; ``estimators`` may be any MLlib regressors. The repeats run side
+    by side, since one fit leaves the cluster idle between its many short jobs.
     """
     if not kinds and not estimators:
         raise ValueError("There is no model to compare")
-    rows = checkpoint(holdout.trainable(marked))
+    rows = holdout.trainable(marked)
     evaluations = [lambda: checkpoint(linear_metrics(rows, repeats, kinds))] if kinds else []
     if estimators:
-        evaluations += [partial(estimator_metrics, rows, no + 1, estimators) for no in range(repeats)]
+        stored = checkpoint(rows)
+
+        def evaluate(repeat_no: int) -> DataFrame:
+            split = stored.withColumn("is_test", holdout.is_held_out(repeat_no))
+            scored = trees.predict_holdout(split, estimators, min(repeats, MAX_CONCURRENT_ACTIONS))
+            metrics = holdout_metrics(scored, ["site_id", "model_name"])
+            return checkpoint(metrics.withColumn("repeat_no", F.lit(repeat_no)))
+
+        evaluations += [partial(evaluate, repeat_no) for repeat_no in range(1, repeats + 1)]
+
     per_repeat = reduce(DataFrame.unionByName, concurrently(rows.sparkSession, *evaluations))
     return per_repeat.groupBy("site_id", "model_name").agg(
         F.count("*").cast("int").alias("n_repeats"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.jobs import extracts
 from tillcast.operators import alignment, calendars, demand, features, grid, trends, weather
+from tillcast.operators.spine import time_spans
 from tillcast.plans.dates import FORECAST_AS_OF, WEATHER_HISTORY_END
 from tillcast.runtime import new_workspace
 from tillcast.sources.inputs import Inputs
@@ -20,6 +21,12 @@ def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.hourly_weather(Inputs(spark, data_dir)["station_readings"])
 
 
+def station_time_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's first and last reading, which bound the training period of its sites."""
+    readings = weather.used_readings(Inputs(spark, data_dir)["station_readings"])
+    return time_spans(readings, "station_id")
+
+
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station outages that take hours out of training."""
     data = Inputs(spark, data_dir)

@@ -61,6 +61,10 @@ FROM ({observations_of("FROM station_readings")})
 WHERE times BETWEEN TIMESTAMP '2025-11-16 12:00:00' - INTERVAL 300 DAY
                 AND TIMESTAMP '2025-11-16 12:00:00'"""
 
+STATION_TIME_SPANS = f"""
+SELECT station_id, min(times) AS first_time, max(times) AS last_time
+FROM ({observations_of("FROM station_readings")}) GROUP BY station_id"""
+
 WEATHER_GAPS = f"""
 SELECT station_id, min(times) AS gap_start, max(times) AS gap_end, count(*) AS n_hours,
        (SELECT count(*) FROM sites WHERE sites.station_id = gaps.station_id) AS n_sites

@@ -29,6 +29,13 @@ def exports_to_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.exports_to_forecast(data, new_workspace(spark), FORECAST_AS_OF)
 
 
+def hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly predictions behind each site's daily forecast, for planning shifts."""
+    data = Inputs(spark, data_dir)
+    hours = forecast.hourly_forecast(_sources(data), _models(data), FORECAST_AS_OF)
+    return hours.select("site_id", "times", "prediction")
+
+
 def future_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's feature rows for the next four days."""
     return horizon.future_features(_sources(Inputs(spark, data_dir)), FORECAST_AS_OF)

@@ -76,6 +76,8 @@ _FUTURE = _future_features_for(DAILY_CALLS)
 
 FUTURE_FEATURES = f"SELECT * EXCLUDE (call_id) FROM ({_FUTURE})"
 
+HOURLY_FORECAST = f"SELECT site_id, times, prediction FROM ({_scored(_FUTURE)})"
+
 DAILY_FORECAST_JOB = f"SELECT * EXCLUDE (call_id) FROM ({_daily(_scored(_FUTURE))})"
 
 FORECAST_REPORT = _reports(DAILY_FORECAST_JOB, "site_id")

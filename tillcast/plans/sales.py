@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.jobs import ingest
 from tillcast.operators import demand, locations, profiles, sales
 from tillcast.runtime import new_workspace
+from tillcast.sources import workbooks
 from tillcast.sources.inputs import Inputs
 
 # One site's tills, every location, and web shops with second and third tills.
@@ -26,6 +27,12 @@ def workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_workbooks(Inputs(spark, data_dir), new_workspace(spark))
 
 
+def workbook_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export workbooks that give no rows, and why, so that they can be asked for again."""
+    files = Inputs(spark, data_dir)["export_workbooks"].where(sales.is_export())
+    return workbooks.rejected_workbooks(workbooks.unpack_workbooks(files))
+
+
 def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export files with their sizes and time spans, numbered by first sale."""
     return sales.export_manifest(Inputs(spark, data_dir)["export_rows"])

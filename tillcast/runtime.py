@@ -17,7 +17,7 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
-MAX_CONCURRENT_ACTIONS = 10
+MAX_CONCURRENT_ACTIONS = 12
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",

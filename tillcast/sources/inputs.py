@@ -1,6 +1,6 @@
 """Where a job finds its input tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -13,13 +13,35 @@ from tillcast.sources.schemas import INPUT_SCHEMAS, UPSERT_KEYS
 from tillcast.sources.store import StoredTable
 
 
-@dataclass(frozen=True)
-class Inputs:
-    """The input tables, each ``<folder>/<name>.parquet`` unless ``locations`` names another place.
+def read_table(spark: SparkSession, path: str, ddl: str, key: Sequence[str] = ()) -> DataFrame:
+    """Read a table with a declared schema.
 
-    A location that ends in ``.parquet`` or ``.csv`` is a file, a folder of files or a glob in
-    that format. Any other location is a table that another job has stored.
+    A path that ends in ``.parquet`` or ``.csv`` is a file, a folder of files or a glob in that
+    format. Any other path is a table that a job has stored, and perhaps upserts by ``key``.
     """
+    path, schema = path.rstrip("/"), StructType.fromDDL(ddl)
+    if path.endswith(".parquet"):
+        return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    if path.endswith(".csv"):
+        return files.read_csv(spark, path, schema)
+    stored = StoredTable(spark, path, schema, key)
+    if not (commits := stored.commits()):
+        raise FileNotFoundError(f"{path} holds no finished table")
+    newest = spark.read.parquet(files.escape_glob(commits[-1].folder))
+    files.require_columns(path, schema, newest.columns)
+    return stored.read()
+
+
+def read_checked(spark: SparkSession, path: str, ddl: str, key: Sequence[str] = ()) -> DataFrame:
+    """Like ``read_table``, but also look into Parquet files and stop if they lack a column."""
+    if path.rstrip("/").endswith(".parquet"):
+        files.require_columns(path, StructType.fromDDL(ddl), spark.read.parquet(path).columns)
+    return read_table(spark, path, ddl, key)
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """The input tables, each ``<folder>/<name>.parquet`` unless ``locations`` has another path."""
 
     spark: SparkSession
     folder: str
@@ -34,36 +56,24 @@ class Inputs:
         """The path of a table."""
         return self.locations.get(name, f"{self.folder}/{name}.parquet").rstrip("/")
 
+    def _source(self, name: str) -> tuple:
+        return self.spark, self.location(name), INPUT_SCHEMAS[name], UPSERT_KEYS.get(name, ())
+
     def __getitem__(self, name: str) -> DataFrame:
         """Read a table with its declared schema."""
-        path, schema = self.location(name), _schema(name)
-        if path.endswith(".parquet"):
-            return self.spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
-        if path.endswith(".csv"):
-            return files.read_csv(self.spark, path, schema)
-        stored = StoredTable(self.spark, path, schema, UPSERT_KEYS.get(name, ()))
-        if not stored.last_commit():
-            raise FileNotFoundError(f"{path} holds no finished table")
-        newest = stored.commits()[-1].folder
-        files.require_columns(path, schema, self.spark.read.parquet(newest).columns)
-        return stored.read()
+        return read_table(*self._source(name))
 
     def checked(self, *names: str) -> list[DataFrame]:
         """Read tables after making sure that each has all its declared columns.
 
         Jobs start with this, so that they stop before they have written anything.
         """
-        return concurrently(self.spark, *(partial(self._checked, name) for name in names))
-
-    def _checked(self, name: str) -> DataFrame:
-        path = self.location(name)
-        if path.endswith(".parquet"):
-            files.require_columns(path, _schema(name), self.spark.read.parquet(path).columns)
-        return self[name]
+        reads = (partial(read_checked, *self._source(name)) for name in names)
+        return concurrently(self.spark, *reads)
 
     def stream(self, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
         """Read a table's files as they arrive. A backlog is worked off in bounded batches."""
-        path, schema = self.location(name), _schema(name)
+        path, schema = self.location(name), StructType.fromDDL(INPUT_SCHEMAS[name])
         reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
         # By default Spark skips a file whose time stamp is a week older than the newest one's.
         reader = reader.option("maxFileAge", "36500d")
@@ -72,7 +82,3 @@ class Inputs:
         if path.endswith(".csv"):
             return reader.options(**files.csv_read_options(schema)).csv(pattern)
         return reader.parquet(pattern)
-
-
-def _schema(name: str) -> StructType:
-    return StructType.fromDDL(INPUT_SCHEMAS[name])
