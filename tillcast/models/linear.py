@@ -22,6 +22,7 @@ from tillcast.operators.features import (
 )
 from tillcast.operators.segments import join_by_site
 
+MODEL_COLUMNS = ["site_id", "origin", "intercept", "weights"]
 LINEAR_MODELS = {"linear": fit_least_squares, "ridge": fit_ridge, "mean": fit_mean}
 
 _FEATURE_NAMES = f"array({', '.join(map(repr, FEATURES))})"
@@ -59,14 +60,17 @@ def prediction() -> Column:
     return F.expr(" + ".join(terms))
 
 
-def score(hours: DataFrame, models: DataFrame) -> DataFrame:
-    """Add a ``prediction`` to the windowed hours of every site that has a fitted model.
+def with_prediction(paired: DataFrame) -> DataFrame:
+    """Add a ``prediction`` to windowed hours that each carry their model's columns.
 
     Elapsed time is counted from the model's own origin, as it was in training.
     """
-    parameters = models.select("site_id", "origin", "intercept", "weights")
-    rows = with_time_features(join_by_site(hours.drop("origin"), parameters))
-    return rows.withColumn("prediction", prediction()).drop("intercept", "weights")
+    return with_time_features(paired).withColumn("prediction", prediction()).drop("intercept", "weights")
+
+
+def score(hours: DataFrame, models: DataFrame) -> DataFrame:
+    """Add a ``prediction`` to the windowed hours of every site that has a fitted model."""
+    return with_prediction(join_by_site(hours.drop("origin"), models.select(*MODEL_COLUMNS)))
 
 
 def _named_weights() -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.runtime import broadcast_if_small, checkpoint
+
 
 def location_matches(pattern: str) -> Column:
     """Whether the upper-cased regular expression occurs anywhere in the unchanged ``apd``."""
@@ -30,12 +32,14 @@ def match_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
     A join on ``contains`` would compare every location with every site. Instead each location
     lists its substrings, only of the few lengths that codes have, and these are equi-joined to
     the codes. A null code matches nothing and an empty one everything.
+
+    The pairs are computed at once and measured, so that sales can be joined to them in place.
     """
     codes = sites.where(F.col("apd_code").isNotNull())
     codes = codes.select("site_id", F.upper("apd_code").alias("code"))
     code_lengths = codes.agg(F.collect_set(F.length("code"))).scalar()
     substrings = "transform(sequence(1, length(apd) - size + 1), at -> substring(apd, at, size))"
-    return (
+    pairs = (
         rows.select("apd")
         .distinct()
         .select("apd", code_lengths.alias("sizes"))
@@ -45,6 +49,7 @@ def match_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
         .join(codes, "code")
         .select("apd", "site_id")
     )
+    return broadcast_if_small(checkpoint(pairs))
 
 
 def location_map(sales: DataFrame, sites: DataFrame) -> DataFrame:

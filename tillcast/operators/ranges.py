@@ -41,5 +41,6 @@ def range_join(
         points = points.withColumn(tile, F.expr(f"floor({axis} / tile_width)"))
 
     inside = " AND ".join(f"{axis} BETWEEN {low} AND {high}" for axis, (low, high) in axes.items())
-    pairs = points.join(ranges, [*keys, "tile_width", *tiles]).where(inside)
+    # Spark's size estimates overlook that both sides were multiplied, so neither is broadcast.
+    pairs = points.join(ranges.hint("merge"), [*keys, "tile_width", *tiles]).where(inside)
     return pairs.drop("tile_width", *tiles)

@@ -14,7 +14,7 @@ from tillcast.operators import features, grid, horizon, trends
 from tillcast.operators.horizon import ForecastSources
 from tillcast.operators.ranges import range_join
 from tillcast.operators.weather import WEATHER_COLUMNS
-from tillcast.runtime import bounds_of, checkpoint, concurrently, spread
+from tillcast.runtime import bounds_of, checkpoint, concurrently
 
 SITUATION_KEY = ["site_id", "situation"]
 
@@ -60,7 +60,7 @@ def situate_requests(requests: DataFrame, sources: ForecastSources) -> tuple[Dat
         lambda: checkpoint(_hours_in_reach(calls, sources.history, first, last)),
     )
 
-    situations = checkpoint(spread(situated.select(*SITUATION_KEY).distinct(), "situation"))
+    situations = situated.select(*SITUATION_KEY).distinct()
     ahead = grid.read_cells(steps, situations.select(*SITUATION_KEY, "situation.*")).where(
         F.expr("times > hour AND times <= horizon_end")
         & (F.col("times") == clock.hour_start("times"))

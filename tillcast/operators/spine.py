@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.clock import epoch_hour, from_epoch_hour
 from tillcast.runtime import spread
 
-# A span is generated in pieces, so a stray date centuries away never builds one huge array.
+# A series is handled in pieces, so neither a long one nor a stray date centuries away makes a
+# huge task or array.
 PIECE_HOURS = 4_096
 
 
@@ -19,11 +20,8 @@ def _pieces(rows: DataFrame, first_hour: Column, last_hour: Column) -> DataFrame
 
 def _hours(pieces: DataFrame) -> DataFrame:
     hours = F.expr(f"sequence(piece_start, least(piece_start + {PIECE_HOURS - 1}, span_end))")
-    return (
-        pieces.withColumn("spine_hour", F.explode(hours))
-        .withColumn("times", from_epoch_hour(F.col("spine_hour")))
-        .drop("span_end", "piece_start", "spine_hour")
-    )
+    numbered = pieces.withColumn("spine_hour", F.explode(hours))
+    return numbered.withColumn("times", from_epoch_hour(F.col("spine_hour")))
 
 
 def time_spans(rows: DataFrame, key: str) -> DataFrame:
@@ -42,19 +40,25 @@ def hourly_spine(spans: DataFrame, key: str) -> DataFrame:
     return _hours(spread(pieces, key, "piece_start")).select(key, "times")
 
 
-def fill_gaps(hourly: DataFrame, key: str, fill: Mapping[str, object]) -> DataFrame:
-    """Add the hours missing between each key's first and last, with the values in ``fill``.
+def with_next_hour(hourly: DataFrame, key: str) -> DataFrame:
+    """To rows that are distinct by key and numbered ``hour``, add the key's ``next_hour``, or null.
 
-    ``hourly`` is already reduced to one row per key and hour. However many raw rows a key had,
-    its window therefore holds at most 8,784 narrow rows a year.
+    Each piece of a series is sorted by itself. Only the first and last row of every piece meet
+    in one task, to bridge the pieces.
     """
-    hour = epoch_hour("filled_at")
-    next_hour = F.lead(hour).over(Window.partitionBy(key).orderBy("filled_at"))
-    runs = hourly.withColumnRenamed("times", "filled_at")
-    runs = runs.withColumn("run_end", F.coalesce(next_hour - 1, hour))
-    is_filled = F.col("times") == F.col("filled_at")
-    values = [
-        F.when(is_filled, F.col(name)).otherwise(F.lit(value)).alias(name)
-        for name, value in fill.items()
-    ]
-    return _hours(_pieces(runs, hour, F.col("run_end"))).select(key, "times", *values)
+    piece = Window.partitionBy(key, F.floor(F.col("hour") / PIECE_HOURS)).orderBy("hour")
+    linked = hourly.withColumns(
+        {"next_hour": F.lead("hour").over(piece), "is_first": F.lag("hour").over(piece).isNull()}
+    ).withColumn("is_last", F.col("next_hour").isNull())
+    across_pieces = F.lead("hour").over(Window.partitionBy(key).orderBy("hour"))
+    bridged = linked.where("is_first OR is_last").withColumn("next_hour", across_pieces)
+    return linked.where("NOT is_last").union(bridged.where("is_last")).drop("is_first", "is_last")
+
+
+def fill_gaps(hourly: DataFrame, key: str, fill: Mapping[str, object]) -> DataFrame:
+    """Add the hours missing between each key's first and last, with the values in ``fill``."""
+    runs = with_next_hour(hourly.select(key, epoch_hour("times").alias("hour"), *fill), key)
+    hours = _hours(_pieces(runs, F.col("hour"), F.expr("coalesce(next_hour - 1, hour)")))
+    is_given = F.col("spine_hour") == F.col("hour")
+    values = [F.when(is_given, F.col(name)).otherwise(value).alias(name) for name, value in fill.items()]
+    return hours.select(key, "times", *values)

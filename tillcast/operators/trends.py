@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions import clock
@@ -15,6 +15,11 @@ Period = tuple[date, date]
 TREND_PERIOD: Period = (date(2025, 1, 1), date(2025, 12, 31))
 
 
+def _starts_within(period: Period) -> Column:
+    first, last = period
+    return F.expr(f"period_start BETWEEN DATE'{first}' AND DATE'{last}'")
+
+
 def newest_fetch(interest: DataFrame) -> DataFrame:
     """The distinct rows of each keyword's latest fetch.
 
@@ -32,7 +37,7 @@ def trend_series(interest: DataFrame, period: Period = TREND_PERIOD) -> DataFram
     """Each keyword's current samples within ``period``, dated 00:00 UTC. Partial weeks stay."""
     return (
         newest_fetch(interest)
-        .where(F.col("period_start").between(*period))
+        .where(_starts_within(period))
         .select(
             "keyword",
             clock.day_start("period_start").alias("times"),
@@ -71,7 +76,7 @@ def hourly_trend(samples: DataFrame) -> DataFrame:
 def fresh_trends(interest: DataFrame, period: Period = TREND_PERIOD) -> DataFrame:
     """One row per keyword and fetch: ``fresh_trend`` is its latest usable value, or null."""
     value = nan_to_null("interest")
-    is_usable = value.isNotNull() & F.col("period_start").between(*period)
+    is_usable = value.isNotNull() & _starts_within(period)
     return interest.groupBy("keyword", "fetched_at").agg(
         F.max_by(value, F.when(is_usable, F.col("period_start"))).alias("fresh_trend")
     )

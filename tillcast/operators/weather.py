@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import clock
 from tillcast.functions.values import all_present, nan_to_null
-from tillcast.operators.spine import fill_gaps
+from tillcast.operators.spine import fill_gaps, time_spans, with_next_hour
 
 # The weather columns and the station parameters that they are read from.
 STATION_PARAMETERS = {"temp_vals": "Air temperature", "precip_vals": "Precipitation intensity"}
@@ -55,31 +55,22 @@ def hourly_weather(readings: DataFrame) -> DataFrame:
 def weather_gaps(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Each run of hours in which a station lacks a value, and how many sites lose those hours.
 
-    A gap lies between two complete hours or at an end of the station's span, so it is found
-    without making a row for every missing hour.
+    A gap lies between two complete hours, so it is found without making a row for each missing
+    one. The hours just outside a station's span count as complete, to close gaps at its ends.
     """
-    hours = hourly_means(readings).select(
-        "station_id",
-        clock.epoch_hour("times").alias("hour"),
-        all_present(WEATHER_COLUMNS).alias("is_complete"),
+    complete = hourly_means(readings).where(all_present(WEATHER_COLUMNS))
+    outside = F.array(clock.epoch_hour("first_time") - 1, clock.epoch_hour("last_time") + 1)
+    posts = complete.select("station_id", clock.epoch_hour("times").alias("hour")).union(
+        time_spans(used_readings(readings), "station_id").select("station_id", F.explode(outside))
     )
-    ordered = Window.partitionBy("station_id").orderBy("hour")
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    hour, is_complete = F.col("hour"), F.col("is_complete")
-    after_last_complete = F.max(F.when(is_complete, hour + 1)).over(earlier)
-    is_last = F.lead("hour").over(ordered).isNull()
-    gaps = hours.select(
-        "station_id",
-        F.coalesce(after_last_complete, F.min("hour").over(earlier), hour).alias("first_hour"),
-        F.when(is_complete, hour - 1).when(is_last, hour).alias("last_hour"),
-    ).where("first_hour <= last_hour")
+    gaps = with_next_hour(posts, "station_id").where("next_hour > hour + 1")
 
     served = sites.groupBy("station_id").agg(F.count("*").alias("n_sites"))
     return gaps.join(served, "station_id", "left").select(
         "station_id",
-        clock.from_epoch_hour(F.col("first_hour")).alias("gap_start"),
-        clock.from_epoch_hour(F.col("last_hour")).alias("gap_end"),
-        F.expr("last_hour - first_hour + 1").alias("n_hours"),
+        clock.from_epoch_hour(F.col("hour") + 1).alias("gap_start"),
+        clock.from_epoch_hour(F.col("next_hour") - 1).alias("gap_end"),
+        F.expr("next_hour - hour - 1").alias("n_hours"),
         F.coalesce("n_sites", F.lit(0)).alias("n_sites"),
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import TimestampType
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 MAX_CONCURRENT_ACTIONS = 12
 
 SESSION_SETTINGS = {
@@ -51,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that executors share")
         folder = _own_temporary_folder()
     if context.getCheckpointDir() is None:
@@ -59,6 +59,10 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def _own_temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="tillcast-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -76,12 +80,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a table of fixed-width keys for broadcast if a count shows that it is small.
+def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a table of numbers, times and text for broadcast if it measures small enough.
 
-    A larger table is left to a shuffle join. Counting runs the plan, so pass stored rows.
+    A larger table is left to a shuffle join. Measuring runs the plan, so pass stored rows.
     """
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in keys.dtypes if kind == "string"]
+    row_bytes = " + ".join([str(8 + 8 * len(keys.columns)), *texts])
+    (size,) = keys.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return F.broadcast(keys) if size <= max_bytes else keys
 
 
 def bounds_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
@@ -103,9 +110,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions before a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, and would give a small table to one task.
+    A local session that sets no number of partitions gets one per core.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
+    if _is_local(spark) and spark.conf.get(setting, None) is None:
+        return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(int(spark.conf.get(setting)), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
