@@ -50,8 +50,7 @@ _OPTIONS = {
     "as_of": {"type": datetime.fromisoformat, "help": "time of the forecast; UTC without an offset"},
     "end": {"type": datetime.fromisoformat, "help": "last time to include; UTC without an offset"},
     "saved_at": {"type": datetime.fromisoformat, "help": "time to record with the models"},
-    "first_day": {"type": date.fromisoformat, "help": "first date of the series"},
-    "last_day": {"type": date.fromisoformat, "help": "last date of the series"},
+    "trend_period": {"type": date.fromisoformat, "nargs": 2, "help": "first and last date of the trends"},
     "days": {"type": int, "help": "length of the weather history"},
     "hours_ahead": {"type": int, "help": "length of the weather forecast"},
     "rows": {"type": int, "help": "number of latest hours per site"},

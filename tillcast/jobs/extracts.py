@@ -1,6 +1,6 @@
-"""CSV extracts of observed weather, forecast weather, search interest and calendars."""
+"""Extracts of observed weather, forecast weather and search interest, and rule-made calendars."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,14 +56,11 @@ def point_forecast(
 
 
 def search_trend(
-    inputs: Inputs,
-    output: str,
-    first_day: date = trends.TREND_PERIOD[0],
-    last_day: date = trends.TREND_PERIOD[1],
+    inputs: Inputs, output: str, trend_period: trends.Period = trends.TREND_PERIOD
 ) -> DataFrame:
     """Write each keyword's current trend series."""
     (interest,) = inputs.checked("search_interest")
-    series = trends.trend_series(interest, (first_day, last_day))
+    series = trends.trend_series(interest, trend_period)
     in_order = series.sortWithinPartitions("keyword", "times")
     return publish(in_order, f"{output}/search_trends", csv=True).read()
 

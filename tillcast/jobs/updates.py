@@ -10,6 +10,7 @@ from tillcast.incremental.models import MAX_MODEL_AGE_HOURS, ModelStore
 from tillcast.incremental.trends import TrendStore
 from tillcast.incremental.weather import WeatherStore
 from tillcast.operators.sales import DEFAULT_RULES, SalesRules
+from tillcast.operators.trends import TREND_PERIOD, Period
 from tillcast.sources.inputs import Inputs
 
 
@@ -28,9 +29,9 @@ def merge_weather(inputs: Inputs, output: str) -> DataFrame:
     return store.hourly.read()
 
 
-def merge_trends(inputs: Inputs, output: str) -> DataFrame:
+def merge_trends(inputs: Inputs, output: str, trend_period: Period = TREND_PERIOD) -> DataFrame:
     """Replace the series of every keyword that was fetched again."""
-    store = TrendStore(inputs.spark, output)
+    store = TrendStore(inputs.spark, output, trend_period)
     store.merge(*inputs.checked("search_interest"))
     return store.read()
 

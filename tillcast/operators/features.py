@@ -22,6 +22,7 @@ HOUR_COLUMNS = ["site_id", "times", "sales", *COVARIATES]
 # Lags and trailing means look back this many rows. Rows before the longest is full are warm-up.
 WINDOW_SIZES = (1, 4, 8, 24, 168)
 WARM_UP_ROWS = max(WINDOW_SIZES)
+# Which shorter mean each size is put together from.
 _BUILT_FROM_BLOCKS_OF = {1: (1, 4), 4: (8, 24), 24: (168,)}
 _WINDOWED = {"temp": "temp_vals", "rain": "precip_vals"}
 WINDOW_COLUMNS = [
@@ -53,8 +54,8 @@ def distinct_hours(history: DataFrame) -> DataFrame:
 def latest_hours(history: DataFrame, sites: DataFrame, until: Column, count: int) -> DataFrame:
     """The last ``count`` distinct hours by ``until``, complete for each of the given sites.
 
-    Nearly every site has that many within a week more than they take without gaps. Older history
-    is shuffled only for the few that do not, so the cost hardly grows with its length.
+    For nearly every site they lie within the last ``count`` hours plus a week. Older history is
+    shuffled only for the few other sites, so the cost hardly grows with its length.
     """
     since = clock.plus_hours(until, -(count + 7 * 24))
     recent = history.where((F.col("times") > since) & (F.col("times") <= until))

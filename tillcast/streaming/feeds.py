@@ -19,6 +19,8 @@ from tillcast.incremental.features import DailyErrorStore, WeatherWindowStore
 from tillcast.incremental.weather import PointForecastStore, WeatherStore
 from tillcast.models import forecast, linear
 from tillcast.operators.horizon import FORECAST_TABLES, ForecastSources
+from tillcast.operators.sales import DEFAULT_RULES, SalesRules
+from tillcast.operators.trends import TREND_PERIOD, Period
 from tillcast.runtime import checkpoint, in_range_of
 from tillcast.sources.inputs import Inputs
 from tillcast.sources.store import StoredTable
@@ -52,15 +54,15 @@ class Feed:
         return self.read()
 
 
-def new_sales(inputs: Inputs, output: str) -> Feed:
+def new_sales(inputs: Inputs, output: str, rules: SalesRules = DEFAULT_RULES) -> Feed:
     """Append each sale once, and quarantine those without a usable time."""
-    ledger = SalesLedger(inputs.spark, output)
+    ledger = SalesLedger(inputs.spark, output, rules)
     return Feed(inputs.stream("export_rows"), output, ledger.merge, ledger.accepted.read)
 
 
-def hourly_demand(inputs: Inputs, output: str) -> Feed:
+def hourly_demand(inputs: Inputs, output: str, rules: SalesRules = DEFAULT_RULES) -> Feed:
     """Keep the units of every site and hour with a sale."""
-    store = DemandStore(inputs["sites"], output, zero_hours=False)
+    store = DemandStore(inputs["sites"], output, rules, zero_hours=False)
     return Feed(inputs.stream("export_rows"), output, store.merge, store.hourly.read)
 
 
@@ -88,7 +90,7 @@ def daily_error(inputs: Inputs, output: str) -> Feed:
     return Feed(inputs.stream("site_history"), output, store.merge, store.table.read)
 
 
-def request_answers(inputs: Inputs, output: str) -> Feed:
+def request_answers(inputs: Inputs, output: str, trend_period: Period = TREND_PERIOD) -> Feed:
     """Append one plain-text forecast per request. Each batch reads the other tables afresh."""
     schema = "request_id bigint, site_id bigint, n_days int, report string"
     answers = StoredTable(inputs.spark, f"{output}/answers", schema)
@@ -97,7 +99,7 @@ def request_answers(inputs: Inputs, output: str) -> Feed:
         if answers.last_commit():
             answered = answers.read().where(in_range_of(requests, "request_id"))
             requests = checkpoint(requests.join(answered, "request_id", "left_anti"))
-        sources = ForecastSources(*(inputs[name] for name in FORECAST_TABLES))
+        sources = ForecastSources(*(inputs[name] for name in FORECAST_TABLES), trend_period)
         models = linear.from_saved(inputs["saved_models"])
         answers.append(forecast.answer_requests(requests, sources, models))
 
