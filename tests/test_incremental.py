@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.odd_tables import AS_OF
 from tests.stops import stopped_at
 from tests.support import assert_same, run_sql, tuples, utc
+from tillcast.incremental import lookups
 from tillcast.incremental.demand import DemandStore
 from tillcast.incremental.features import DailyErrorStore, TrainingTableStore
 from tillcast.incremental.models import ModelStore
@@ -15,6 +16,7 @@ from tillcast.models import linear
 from tillcast.operators import features
 from tillcast.plans import covariates_sql, forecasts_sql, sales_sql
 from tillcast.sources.inputs import Inputs
+from tillcast.sources.store import publish
 
 
 @pytest.fixture
@@ -28,6 +30,14 @@ def thirds(rows):
     return [rows.where(part == number) for number in range(3)]
 
 
+@pytest.mark.parametrize("is_small", [True, False])
+def test_unseen_rows_are_found_with_and_without_a_broadcast(spark, tmp_path, monkeypatch, is_small):
+    monkeypatch.setattr(lookups, "is_small", lambda hashes: is_small)
+    table, delivery = publish(spark.range(0, 100, 2), str(tmp_path)), spark.range(10, 30, 5)
+    assert tuples(lookups.unseen(table, delivery, ["id"], near="id")) == [(15,), (25,)]
+    assert lookups.possible_matches(table, delivery, ["id"], near="id").count() == (2 if is_small else 8)
+
+
 def test_demand_survives_a_stop_that_another_delivery_follows(data, odd_dir, tmp_path):
     first, second, third = thirds(data["export_rows"])
     store = DemandStore(data["sites"], str(tmp_path))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions import clock
+from tillcast.incremental.lookups import unseen
 from tillcast.models import linear
 from tillcast.operators import features
 from tillcast.operators.ordering import last_rows
@@ -42,7 +43,7 @@ class FeatureStore(ABC):
 
     def merge(self, hours: DataFrame) -> None:
         """Take in hours. A late one takes its place and corrects the rows after it."""
-        self.ledger.append_unseen(features.distinct_hours(hours), _HOUR_KEY, near="times")
+        self.ledger.append(features.distinct_hours(unseen(self.ledger, hours, _HOUR_KEY, near="times")))
         number = self.ledger.last_commit()
         applied = self.table.last_commit()
         settled = min(applied, self.tails.last_commit())

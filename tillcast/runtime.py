@@ -80,15 +80,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a table of numbers, times and text for broadcast if it measures small enough.
+def is_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a table of numbers, times and text is small enough to broadcast.
 
-    A larger table is left to a shuffle join. Measuring runs the plan, so pass stored rows.
+    Measuring runs the plan, so pass stored rows.
     """
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in keys.dtypes if kind == "string"]
     row_bytes = " + ".join([str(8 + 8 * len(keys.columns)), *texts])
     (size,) = keys.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return F.broadcast(keys) if size <= max_bytes else keys
+    return size <= max_bytes
+
+
+def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a table for broadcast if it ``is_small``. A larger one is left to a shuffle join."""
+    return F.broadcast(keys) if is_small(keys, max_bytes) else keys
 
 
 def bounds_of(rows: DataFrame, column: str) -> tuple[Column, Column]:

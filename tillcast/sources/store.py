@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.runtime import in_range_of
 from tillcast.sources import files
 
 # Reading a keyed table merges its deltas, so an upsert folds them in once there are this many.
@@ -85,17 +84,6 @@ class StoredTable:
             kept = self.read().join(rows, self.key, "left_anti")
             self.replace(kept.unionByName(rows.select(*self.schema.names)), number)
 
-    def append_unseen(self, rows: DataFrame, identity: Sequence[str], near: str | None) -> None:
-        """Add the rows whose ``identity`` is not stored yet.
-
-        ``near`` names a column that the identity determines. Only stored rows within its range
-        in ``rows`` are compared, so files of other periods are skipped by their statistics.
-        """
-        if self.last_commit():
-            stored = self.read().where(in_range_of(rows, near)) if near else self.read()
-            rows = rows.join(stored, list(identity), "left_anti")
-        self.append(rows)
-
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing them when later commits arrive."""
         commits = self.commits()

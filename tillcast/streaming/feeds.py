@@ -16,12 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.incremental.demand import DemandStore, SalesLedger
 from tillcast.incremental.features import DailyErrorStore, WeatherWindowStore
+from tillcast.incremental.lookups import unseen
 from tillcast.incremental.weather import PointForecastStore, WeatherStore
 from tillcast.models import forecast, linear
 from tillcast.operators.horizon import FORECAST_TABLES, ForecastSources
 from tillcast.operators.sales import DEFAULT_RULES, SalesRules
 from tillcast.operators.trends import TREND_PERIOD, Period
-from tillcast.runtime import checkpoint, in_range_of
+from tillcast.runtime import checkpoint
 from tillcast.sources.inputs import Inputs
 from tillcast.sources.store import StoredTable
 
@@ -95,10 +96,8 @@ def request_answers(inputs: Inputs, output: str, trend_period: Period = TREND_PE
     schema = "request_id bigint, site_id bigint, n_days int, report string"
     answers = StoredTable(inputs.spark, f"{output}/answers", schema)
 
-    def answer(requests: DataFrame) -> None:
-        if answers.last_commit():
-            answered = answers.read().where(in_range_of(requests, "request_id"))
-            requests = checkpoint(requests.join(answered, "request_id", "left_anti"))
+    def answer(batch: DataFrame) -> None:
+        requests = checkpoint(unseen(answers, batch, ["request_id"], near="request_id"))
         sources = ForecastSources(*(inputs[name] for name in FORECAST_TABLES), trend_period)
         models = linear.from_saved(inputs["saved_models"])
         answers.append(forecast.answer_requests(requests, sources, models))
