@@ -12,6 +12,7 @@ from tillcast.incremental.features import DailyErrorStore, TrainingTableStore
 from tillcast.incremental.models import ModelStore
 from tillcast.incremental.trends import TrendStore
 from tillcast.incremental.weather import WeatherStore
+from tillcast.jobs import training
 from tillcast.models import linear
 from tillcast.operators import features
 from tillcast.plans import covariates_sql, forecasts_sql, sales_sql
@@ -76,12 +77,13 @@ def test_old_and_repeated_fetches_change_no_trend(spark, data, odd_dir, tmp_path
     assert_same(store.read().drop("fetched_at"), run_sql(odd_dir, covariates_sql.SEARCH_TREND_JOB))
 
 
-def test_hours_in_order_are_each_written_once(spark, data, tmp_path):
+@pytest.mark.parametrize("unwritten", ["tails", "training_table"])
+def test_hours_in_order_are_each_written_once(spark, data, tmp_path, unwritten):
     history, times = data["site_history"], F.col("times")
     store = TrainingTableStore(spark, str(tmp_path))
     store.merge(history.where(times < utc("2025-10-20 13:00")))
     overlapping = history.where(times.between(utc("2025-10-19"), utc("2025-10-30")))
-    with stopped_at("tails"):
+    with stopped_at(unwritten):
         store.merge(overlapping)
     store.merge(overlapping)
     store.merge(history.where(times > utc("2025-10-30")))
@@ -96,6 +98,8 @@ def test_an_hour_before_the_origin_corrects_the_whole_site(spark, data, tmp_path
     store.merge(history.where(~is_early))
     store.merge(history.where(is_early))
     assert_same(store.table.read(), features.to_training_table(features.training_features(history)))
+    from_store = training.train_and_save(data, f"{tmp_path}/a", table_path=store.table.path)
+    assert_same(from_store, training.train_and_save(data, f"{tmp_path}/b"), rtol=1e-6, atol=1e-7)
 
 
 def test_a_day_that_comes_in_two_deliveries_is_summed_whole(data, odd_dir, tmp_path):

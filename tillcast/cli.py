@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -111,6 +112,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillcast").setLevel(logging.INFO)
     command, output = options.pop("command"), options.pop("output")
     inputs = Inputs(build_session(), options.pop("input"), dict(options.pop("table")))
     if command in STREAMS:

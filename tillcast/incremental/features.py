@@ -9,14 +9,13 @@ from tillcast.functions import clock
 from tillcast.incremental.lookups import unseen
 from tillcast.models import linear
 from tillcast.operators import features
+from tillcast.operators.features import HOUR_KEY
 from tillcast.operators.ordering import last_rows
 from tillcast.operators.segments import join_by_site
 from tillcast.runtime import broadcast_if_small, checkpoint, concurrently
 from tillcast.sources.schemas import INPUT_SCHEMAS
 from tillcast.sources.store import StoredTable
 
-_HOUR_KEY = ["site_id", "times"]
-
 # Enough to recompute the windows of a site's whole last day.
 TAIL_ROWS = features.WARM_UP_ROWS + 24
 
@@ -43,9 +42,10 @@ class FeatureStore(ABC):
 
     def merge(self, hours: DataFrame) -> None:
         """Take in hours. A late one takes its place and corrects the rows after it."""
-        self.ledger.append(features.distinct_hours(unseen(self.ledger, hours, _HOUR_KEY, near="times")))
+        self.ledger.append(features.distinct_hours(unseen(self.ledger, hours, HOUR_KEY, near="times")))
         number = self.ledger.last_commit()
         applied = self.table.last_commit()
+        # After a stop, either table may be behind the other.
         settled = min(applied, self.tails.last_commit())
         arrived = self.ledger.written(after=settled)
         context = self._with_context(arrived) if settled else arrived
@@ -56,7 +56,7 @@ class FeatureStore(ABC):
             self.table.upsert(self.rows_to_store(feature_rows), number)
 
         def store_tails() -> None:
-            first_hours = context.join(_earliest(context, "times"), _HOUR_KEY)
+            first_hours = context.join(_earliest(context, "times"), HOUR_KEY)
             ends = first_hours.unionByName(last_rows(context, "site_id", TAIL_ROWS))
             self.tails.upsert(features.distinct_hours(ends), number)
 
@@ -79,7 +79,7 @@ class TrainingTableStore(FeatureStore):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = features.TRAINING_TABLE_SCHEMA
-        super().__init__(spark, path, StoredTable(spark, f"{path}/training_table", schema, _HOUR_KEY))
+        super().__init__(spark, path, StoredTable(spark, f"{path}/training_table", schema, HOUR_KEY))
 
     def rows_to_store(self, feature_rows: DataFrame) -> DataFrame:
         return features.to_training_table(feature_rows.where("times >= changed_from"))
@@ -91,7 +91,7 @@ class WeatherWindowStore(FeatureStore):
     def __init__(self, spark: SparkSession, path: str) -> None:
         windows = ", ".join(f"{name} double" for name in features.WINDOW_COLUMNS)
         schema = f"site_id bigint, times timestamp, {windows}"
-        super().__init__(spark, path, StoredTable(spark, f"{path}/windows", schema, _HOUR_KEY))
+        super().__init__(spark, path, StoredTable(spark, f"{path}/windows", schema, HOUR_KEY))
 
     def rows_to_store(self, feature_rows: DataFrame) -> DataFrame:
         return feature_rows.where("times >= changed_from")

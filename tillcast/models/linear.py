@@ -21,6 +21,7 @@ from tillcast.operators.features import (
     with_time_features,
 )
 from tillcast.operators.segments import join_by_site
+from tillcast.runtime import spread
 
 MODEL_COLUMNS = ["site_id", "origin", "intercept", "weights"]
 LINEAR_MODELS = {"linear": fit_least_squares, "ridge": fit_ridge, "mean": fit_mean}
@@ -101,7 +102,7 @@ def from_saved(saved: DataFrame) -> DataFrame:
     A feature's entries add up. Absent and null entries weigh 0, and unknown names are ignored.
     """
     model = ["site_id", "origin", "intercept"]
-    entries = saved.select(*model, F.inline_outer("coeffs"))
+    entries = spread(saved, "site_id").select(*model, F.inline_outer("coeffs"))
     totals = entries.groupBy(*model).pivot("feature", FEATURES).sum("coeff")
     weights = ", ".join(f"coalesce({name}, 0D)" for name in FEATURES)
     return totals.selectExpr(*model, f"array({weights}) AS weights")

@@ -52,7 +52,7 @@ def _ridge_test_mse(samples: dict[int, Sample], groups: Iterable[str]) -> float:
 
 def _first_within(errors: dict[str, float], share: float, margin: float = 0.0) -> str:
     least = min(errors.values())
-    return min(errors, key=lambda name: errors[name] - least > max(share * least, margin))
+    return next(name for name, error in errors.items() if error - least <= max(share * least, margin))
 
 
 def best_model(marked: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from tillcast.operators.segments import segment_key, split_hot_sites, whole_site
 from tillcast.runtime import broadcast_if_small, checkpoint, spread
 
 COVARIATES = ["temp_vals", "precip_vals", "trend", *FLAGS]
-HOUR_COLUMNS = ["site_id", "times", "sales", *COVARIATES]
+HOUR_KEY = ["site_id", "times"]
+HOUR_COLUMNS = [*HOUR_KEY, "sales", *COVARIATES]
 
 # Lags and trailing means look back this many rows. Rows before the longest is full are warm-up.
 WINDOW_SIZES = (1, 4, 8, 24, 168)
@@ -39,7 +40,7 @@ INDICATOR_COLUMNS = [name for levels in INDICATORS.values() for name in levels]
 
 FEATURES = [*COVARIATES, "hours_open", *INDICATOR_COLUMNS, *WINDOW_COLUMNS]
 COMPACT_FEATURES = [*COVARIATES, "hours_open", *INDICATORS, *WINDOW_COLUMNS]
-FEATURE_ROW_COLUMNS = ["site_id", "times", "sales", *COMPACT_FEATURES]
+FEATURE_ROW_COLUMNS = [*HOUR_KEY, "sales", *COMPACT_FEATURES]
 
 TRAINING_TABLE_SCHEMA = "site_id bigint NOT NULL, times timestamp NOT NULL, sales bigint, " + (
     ", ".join(f"{f} {'int' if f in FLAGS + INDICATOR_COLUMNS else 'double'}" for f in FEATURES)
@@ -48,7 +49,7 @@ TRAINING_TABLE_SCHEMA = "site_id bigint NOT NULL, times timestamp NOT NULL, sale
 
 def distinct_hours(history: DataFrame) -> DataFrame:
     """One row per site and hour. Copies are dropped in each task before anything is shuffled."""
-    return history.dropDuplicates(["site_id", "times"])
+    return history.dropDuplicates(HOUR_KEY)
 
 
 def latest_hours(history: DataFrame, sites: DataFrame, until: Column, count: int) -> DataFrame:

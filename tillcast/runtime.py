@@ -19,6 +19,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_CONCURRENT_ACTIONS = 12
 
+_PARTITION_SETTINGS = (
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+    "spark.sql.shuffle.partitions",
+)
+_SPARK_DEFAULT_PARTITIONS = 200
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -115,12 +121,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions before a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, and would give a small table to one task.
-    A local session that sets no number of partitions gets one per core.
+    If the session sets no number of partitions, every core gets one.
     """
-    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
-    if _is_local(spark) and spark.conf.get(setting, None) is None:
-        return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
-    return rows.repartition(int(spark.conf.get(setting)), *keys)
+    spark = rows.sparkSession
+    configured = [spark.conf.get(setting, None) for setting in _PARTITION_SETTINGS]
+    cores = spark.sparkContext.defaultParallelism
+    fallback = cores if _is_local(spark) else max(cores, _SPARK_DEFAULT_PARTITIONS)
+    return rows.repartition(int(next(filter(None, configured), fallback)), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -46,4 +46,4 @@ INPUT_SCHEMAS = {
 }
 
 # Inputs that another job may keep up to date by key.
-UPSERT_KEYS = {"saved_models": ("site_id",)}
+UPSERT_KEYS = {"saved_models": ("site_id",), "site_history": ("site_id", "times")}

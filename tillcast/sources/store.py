@@ -9,6 +9,7 @@ that it is about to change. No file is renamed or deleted, so this also holds on
 A table takes one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from tillcast.sources import files
 
+log = logging.getLogger(__name__)
+
 # Reading a keyed table merges its deltas, so an upsert folds them in once there are this many.
 MAX_DELTAS = 32
 
@@ -124,6 +127,7 @@ class StoredTable:
             writer.options(**files.CSV_WRITE_OPTIONS).csv(folder)
         else:
             writer.parquet(folder)
+        log.info("Committed %s", folder)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType(list(self.schema)).add("commit_no", "long")
