@@ -26,17 +26,22 @@ def sales_per_pattern(sales: DataFrame, patterns: Sequence[str]) -> DataFrame:
     )
 
 
-def match_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """Pair the distinct locations in ``rows`` with every site whose upper-cased code is in them.
+def site_codes(sites: DataFrame) -> DataFrame:
+    """Each site's upper-cased ``code``. A site without one matches nothing and is left out."""
+    return sites.where(F.col("apd_code").isNotNull()).select("site_id", F.upper("apd_code").alias("code"))
 
-    A join on ``contains`` would compare every location with every site. Instead each location
+
+def match_codes(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """Pair the distinct locations in ``rows`` with every distinct site ``code`` that is in them.
+
+    A join on ``contains`` would compare every location with every code. Instead each location
     lists its substrings, only of the few lengths that codes have, and these are equi-joined to
-    the codes. A null code matches nothing and an empty one everything.
+    the codes. An empty code matches everything. Many sites may share a code, so callers add up by
+    code before they join ``site_codes``.
 
     The pairs are computed at once and measured, so that sales can be joined to them in place.
     """
-    codes = sites.where(F.col("apd_code").isNotNull())
-    codes = codes.select("site_id", F.upper("apd_code").alias("code"))
+    codes = site_codes(sites)
     code_lengths = codes.agg(F.collect_set(F.length("code"))).scalar()
     substrings = "transform(sequence(1, length(apd) - size + 1), at -> substring(apd, at, size))"
     pairs = (
@@ -46,15 +51,14 @@ def match_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
         .select("apd", F.explode("sizes").alias("size"))
         .where("size <= length(apd)")
         .selectExpr("apd", f"explode(array_distinct({substrings})) AS code")
-        .join(codes, "code")
-        .select("apd", "site_id")
+        .join(codes, "code", "left_semi")
     )
     return broadcast_if_small(checkpoint(pairs))
 
 
 def location_map(sales: DataFrame, sites: DataFrame) -> DataFrame:
     """Every location with its sites, or with a null site, and its numbers of sites and sales."""
-    matches = match_sites(sales, sites)
+    matches = match_codes(sales, sites).join(site_codes(sites), "code")
     site_counts = matches.groupBy("apd").agg(F.count("site_id").alias("n_sites"))
     return (
         sales_per_location(sales)

@@ -38,7 +38,7 @@ def csv_read_options(schema: StructType) -> dict[str, str]:
     options = {**_CSV_DIALECT, "mode": "FAILFAST", "enforceSchema": "false"}
     if any(isinstance(field.dataType, StringType) for field in schema):
         # Text may span lines. Naming another null marker keeps "" apart from an absent value.
-        options.update(multiLine="true", nullValue="\0")
+        options.update(multiLine="true", nullValue="\0null\0")
     return options
 
 
