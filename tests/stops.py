@@ -12,7 +12,7 @@ from tillcast.sources.store import StoredTable
 @contextmanager
 def stopped_at(table_name: str, after_writing: bool = False) -> Iterator[None]:
     """Expect the block to be stopped when it commits to the table of that name."""
-    commit = StoredTable._commit
+    commit = StoredTable._write
 
     def commit_or_stop(table: StoredTable, *arguments) -> None:
         is_chosen = table.path.endswith(f"/{table_name}")
@@ -21,6 +21,6 @@ def stopped_at(table_name: str, after_writing: bool = False) -> Iterator[None]:
         if is_chosen:
             raise RuntimeError("stopped on purpose")
 
-    with mock.patch.object(StoredTable, "_commit", commit_or_stop):
+    with mock.patch.object(StoredTable, "_write", commit_or_stop):
         with pytest.raises(Exception, match="stopped on purpose"):
             yield

@@ -25,6 +25,11 @@ def data(spark, odd_dir) -> Inputs:
     return Inputs(spark, odd_dir)
 
 
+@pytest.fixture(autouse=True)
+def frequent_folds(monkeypatch) -> None:
+    monkeypatch.setattr("tillcast.sources.store.FOLD_SIZE", 3)
+
+
 def thirds(rows):
     """Three deliveries that each reach over the whole period."""
     part = F.pmod(F.xxhash64(*rows.columns), F.lit(3))

@@ -51,20 +51,26 @@ def test_a_commit_number_is_used_once(spark, tmp_path):
     assert tuples(table.written(after=10)) == [(2, "next")]
 
 
-def test_upserts_replace_whole_keys_and_are_folded_in(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_DELTAS", 2)
-    table, expected = StoredTable(spark, str(tmp_path), PAIR, key=["key"]), []
+@pytest.mark.parametrize("key", [[], ["key"]])
+def test_folding_keeps_the_rows_and_leaves_few_commits(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(store, "FOLD_SIZE", 2)
+    table, expected = StoredTable(spark, str(tmp_path), PAIR, key), []
     for rows in (
         [(1, "a"), (1, "b"), (2, "c"), (3, "d")],
         [(1, "e"), (4, "f")],
         [(1, "g"), (1, "h")],
         [(2, "i")],
         [],
+        [(4, "j")],
+        [(2, "k")],
     ):
-        table.upsert(frame(spark, PAIR, rows))
-        expected = sorted([row for row in expected if row[0] not in dict(rows)] + rows)
+        table.append(frame(spark, PAIR, rows))
+        table.fold()
+        expected = sorted([row for row in expected if not key or row[0] not in dict(rows)] + rows)
         assert tuples(table.read()) == expected
-    assert len(table.commits()) == 2
+    assert [(commit.since, commit.number) for commit in table.commits()] == [(1, 1), (2, 4), (5, 6), (7, 7)]
+    assert len(table.superseded()) == 5
+    assert tuples(table.written(after=6)) == [(2, "k")]
 
 
 def test_a_path_may_hold_spaces_and_glob_characters(spark, tmp_path):

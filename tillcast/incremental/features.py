@@ -53,14 +53,16 @@ class FeatureStore(ABC):
         def store_rows() -> None:
             changes = _earliest(self.ledger.written(after=applied), "changed_from")
             feature_rows = join_by_site(features.training_features(context), changes)
-            self.table.upsert(self.rows_to_store(feature_rows), number)
+            self.table.append(self.rows_to_store(feature_rows), number)
 
         def store_tails() -> None:
             first_hours = context.join(_earliest(context, "times"), HOUR_KEY)
             ends = first_hours.unionByName(last_rows(context, "site_id", TAIL_ROWS))
-            self.tails.upsert(features.distinct_hours(ends), number)
+            self.tails.append(features.distinct_hours(ends), number)
 
         concurrently(self.table.spark, store_rows, store_tails)
+        for table in (self.table, self.tails, self.ledger):
+            table.fold()
 
     def _with_context(self, arrived: DataFrame) -> DataFrame:
         """The arrived hours with their site's tail or, if any came late, with all its hours."""

@@ -33,4 +33,5 @@ class ModelStore:
         now = clock.instant(as_of)
         current = self.table.read().where(F.col("saved_at") >= clock.plus_hours(now, -max_age_hours))
         due = history.where(F.col("times") <= now).join(current, "site_id", "left_anti")
-        self.table.upsert(linear.to_saved(linear.fit_models(training_features(due)), as_of))
+        self.table.append(linear.to_saved(linear.fit_models(training_features(due)), as_of))
+        self.table.fold()

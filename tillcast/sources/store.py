@@ -1,7 +1,8 @@
 """Tables that jobs write: a folder of numbered commits, each written once and never changed.
 
-    <table>/commit_no=1/write=full-3fa2c9d1/     a whole table; replaces all earlier commits
-    <table>/commit_no=2/write=delta-9b01e7aa/    rows added to, or replacing some of, those above
+    <table>/commit_no=1/write=full-3fa2c9d1/       a whole table; replaces all earlier commits
+    <table>/commit_no=2/write=since2-9b01e7aa/     rows added to, or replacing some of, those above
+    <table>/commit_no=16/write=since2-52c0d4e8/    commits 2 to 16 folded into one
 
 A commit counts once Spark has left its ``_SUCCESS`` marker. Readers therefore see the old table
 or the new one and never a part, a stopped write is simply ignored, and a job may read the table
@@ -10,6 +11,7 @@ A table takes one writer at a time.
 """
 
 import logging
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -22,18 +24,29 @@ from tillcast.sources import files
 
 log = logging.getLogger(__name__)
 
-# Reading a keyed table merges its deltas, so an upsert folds them in once there are this many.
-MAX_DELTAS = 32
+# Commits are folded this many at a time, then this many folds at a time, and so on.
+FOLD_SIZE = 16
+
+_MARKER = re.compile(r"(commit_no=(\d+)/write=(?:full|since(\d+))-\w+)/_SUCCESS$")
 
 
 class Commit(NamedTuple):
-    """One finished write."""
+    """One finished write. It stands for the commits ``since`` to ``number``; a full one since 0."""
 
     number: int
-    is_full: bool
+    since: int
     folder: str
 
 
+def _live(finished: Sequence[Commit]) -> list[Commit]:
+    """The commits that no other one stands for, oldest first."""
+    live: list[Commit] = []
+    for commit in sorted(finished, key=lambda commit: (-commit.number, commit.since)):
+        if not live or commit.number < live[-1].since:
+            live.append(commit)
+    return live[::-1]
+
+
 class StoredTable:
     """A table on shared storage that changes atomically.
 
@@ -58,49 +71,55 @@ class StoredTable:
 
     def commits(self) -> list[Commit]:
         """The finished commits that make up the table now, oldest first."""
-        finished = self._finished()
-        start = max((i for i, commit in enumerate(finished) if commit.is_full), default=0)
-        return finished[start:]
+        return _live(self._finished())
 
     def superseded(self) -> list[str]:
-        """Folders that no reader needs any more, for a retention policy to clear away."""
-        live = self.commits()
-        return [commit.folder for commit in self._finished() if live and commit < live[0]]
+        """Folders that no new reader needs, for a retention policy to clear away."""
+        finished = self._finished()
+        return sorted(commit.folder for commit in set(finished) - set(_live(finished)))
 
     def last_commit(self) -> int:
         """The number of the newest finished commit, or 0 if there is none."""
         return max((commit.number for commit in self._finished()), default=0)
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, "full", number)
+        """Make ``rows`` the whole table. Naming a ``number`` that is already committed does nothing."""
+        last = self.last_commit()
+        if (number := number or last + 1) > last:
+            self._write(rows, number, "full")
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add rows. Naming a ``number`` that is already committed does nothing."""
-        self._commit(rows, "delta", number)
-
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Replace the stored rows of every key in ``rows``, usually by writing only those."""
-        if len(self.commits()) <= MAX_DELTAS:
-            self.append(rows, number)
-        else:
-            kept = self.read().join(rows, self.key, "left_anti")
-            self.replace(kept.unionByName(rows.select(*self.schema.names)), number)
+        """Add rows, or upsert them if the table has a key. ``number`` is as in ``replace``."""
+        last = self.last_commit()
+        if (number := number or last + 1) > last:
+            self._write(rows, number, f"since{number}")
+
+    def fold(self) -> None:
+        """Rewrite the latest commits as one if it is their turn, so that readers never face many.
+
+        A row is rewritten once per level of folding, and the first, usually largest, commit never.
+        ``written`` cannot tell folded commits apart, so fold only when its callers have caught up.
+        """
+        later = self.commits()[1:]
+        span = 1
+        while later and later[-1].number % (span * FOLD_SIZE) == 0:
+            span *= FOLD_SIZE
+        due = [commit for commit in later if commit.number > later[-1].number - span]
+        if len(due) > 1:
+            self._write(self._newest_rows(due), due[-1].number, f"since{due[0].since}")
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing them when later commits arrive."""
         commits = self.commits()
         if not self.key or len(commits) < 2:
-            return self._scan(commits).selectExpr(*self.schema.names)
-        base, deltas = self._scan(commits[:1]), self._scan(commits[1:])
-        kept = base.join(deltas.select(*self.key), self.key, "left_anti")
-        if len(commits) > 2:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit_no"))
-            deltas = deltas.withColumn("age", F.rank().over(newest_first)).where("age = 1")
-        return kept.selectExpr(*self.schema.names).union(deltas.selectExpr(*self.schema.names))
+            return self._newest_rows(commits)
+        # The first commit is only filtered by the later keys; it is not sorted along with them.
+        replaced = self._scan(commits[1:]).select(*self.key)
+        kept = self._newest_rows(commits[:1]).join(replaced, self.key, "left_anti")
+        return self._newest_rows(commits[1:]).unionByName(kept)
 
     def written(self, after: int = 0) -> DataFrame:
-        """Every row of the commits later than ``after``, whether replaced since or not."""
+        """The rows of the commits later than ``after``, including any that were replaced since."""
         later = [commit for commit in self.commits() if commit.number > after]
         return self._scan(later).selectExpr(*self.schema.names)
 
@@ -110,17 +129,12 @@ class StoredTable:
         file_system = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
         commits = []
         for status in file_system.globStatus(markers) or []:
-            numbered, write, _ = status.getPath().toString().split("/")[-3:]
-            number = int(numbered.removeprefix("commit_no="))
-            is_full = write.startswith("write=full")
-            commits.append(Commit(number, is_full, f"{self.path}/{numbered}/{write}"))
-        return sorted(commits)
+            folder, number, since = _MARKER.search(status.getPath().toString()).groups()
+            commits.append(Commit(int(number), int(since or 0), f"{self.path}/{folder}"))
+        return commits
 
-    def _commit(self, rows: DataFrame, kind: str, number: int | None) -> None:
-        last = self.last_commit()
-        if number is not None and number <= last:
-            return
-        folder = f"{self.path}/commit_no={number or last + 1}/write={kind}-{uuid.uuid4().hex[:8]}"
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        folder = f"{self.path}/commit_no={number}/write={kind}-{uuid.uuid4().hex[:8]}"
         writer = rows.selectExpr(*self.schema.names).write.partitionBy(*self.partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if self.csv:
@@ -129,6 +143,13 @@ class StoredTable:
             writer.parquet(folder)
         log.info("Committed %s", folder)
 
+    def _newest_rows(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = self._scan(commits)
+        if self.key and len(commits) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit_no"))
+            rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
+        return rows.selectExpr(*self.schema.names)
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType(list(self.schema)).add("commit_no", "long")
         if not commits:

@@ -101,5 +101,6 @@ def request_answers(inputs: Inputs, output: str, trend_period: Period = TREND_PE
         sources = ForecastSources(*(inputs[name] for name in FORECAST_TABLES), trend_period)
         models = linear.from_saved(inputs["saved_models"])
         answers.append(forecast.answer_requests(requests, sources, models))
+        answers.fold()
 
     return Feed(inputs.stream("forecast_requests"), output, answer, answers.read)
