@@ -118,7 +118,7 @@ def in_range_of(rows: DataFrame, column: str) -> Column:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all shuffle partitions before a step that multiplies them.
+    """Hash rows over all shuffle partitions before a step that multiplies them or is slow per row.
 
     Adaptive execution sizes tasks by their input, and would give a small table to one task.
     If the session sets no number of partitions, every core gets one.
