@@ -15,8 +15,8 @@ from tillcast.sources.inputs import Inputs
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows: DataFrame) -> str:
-        rows.explain("formatted")
+    def explain(rows: DataFrame, mode: str = "formatted") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -43,10 +43,14 @@ def test_a_fit_shuffles_the_history_once_and_then_only_summaries(plan_of, data):
 
 
 def test_exports_are_filtered_in_the_scan_and_their_dates_parsed_once(plan_of, data):
-    plan = plan_of(demand.hourly_demand(data["export_rows"], data["sites"]))
+    hourly = demand.hourly_demand(data["export_rows"], data["sites"])
+    plan = plan_of(hourly)
     assert "StringContains(file_name,Details)" in plan
     assert "received_at" not in plan
-    assert plan.count("gettimestamp(") == 1
+    # Gap filling has two branches. That they share their input shows only in the executed plan.
+    hourly.collect()
+    executed = plan_of(hourly, "simple").split("== Initial Plan ==")[0]
+    assert executed.count("gettimestamp(") == 1 and "ReusedExchange" in executed
 
 
 def test_the_time_range_of_a_forecast_reaches_the_grid_scan(plan_of, data):
