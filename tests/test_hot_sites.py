@@ -26,6 +26,7 @@ def test_no_segment_exceeds_its_size_and_overlap(spark, odd_dir, monkeypatch):
         (history.history_features, 70),
         (history.weather_trailing_means, 300),
         (forecasts.saved_model_scores, 300),
+        (forecasts.request_forecasts, 70),
         (fitting.mean_baseline_holdout, 70),
         (fitting.linear_holdout_metrics, 300),
         (fitting.best_model_per_site, 70),

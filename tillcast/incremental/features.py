@@ -10,9 +10,10 @@ from tillcast.incremental.lookups import unseen
 from tillcast.models import linear
 from tillcast.operators import features
 from tillcast.operators.features import HOUR_KEY
+from tillcast.operators.joins import join_site_lookup
 from tillcast.operators.ordering import last_rows
 from tillcast.operators.segments import join_by_site
-from tillcast.runtime import broadcast_if_small, checkpoint, concurrently
+from tillcast.runtime import checkpoint, concurrently
 from tillcast.sources.schemas import INPUT_SCHEMAS
 from tillcast.sources.store import StoredTable
 
@@ -70,9 +71,8 @@ class FeatureStore(ABC):
         late = checkpoint(tails.where("times > changed_from").select("site_id").distinct())
         context = tails.drop("changed_from").unionByName(arrived)
         if not late.isEmpty():
-            late = broadcast_if_small(late)
-            whole = self.ledger.read().join(late, "site_id", "left_semi")
-            context = context.join(late, "site_id", "left_anti").unionByName(whole)
+            whole = join_site_lookup(self.ledger.read(), late, "left_semi")
+            context = join_site_lookup(context, late, "left_anti").unionByName(whole)
         return checkpoint(context)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions import clock
 from tillcast.models import linear
 from tillcast.operators.features import training_features
+from tillcast.operators.joins import join_site_lookup
 from tillcast.sources.schemas import INPUT_SCHEMAS, UPSERT_KEYS
 from tillcast.sources.store import StoredTable
 
@@ -32,6 +33,6 @@ class ModelStore:
         """Refit the sites whose model is missing or too old, on their hours up to ``as_of``."""
         now = clock.instant(as_of)
         current = self.table.read().where(F.col("saved_at") >= clock.plus_hours(now, -max_age_hours))
-        due = history.where(F.col("times") <= now).join(current, "site_id", "left_anti")
+        due = join_site_lookup(history.where(F.col("times") <= now), current.select("site_id"), "left_anti")
         self.table.append(linear.to_saved(linear.fit_models(training_features(due)), as_of))
         self.table.fold()

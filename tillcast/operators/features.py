@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import clock
 from tillcast.functions.flags import FLAGS
+from tillcast.operators.joins import join_site_lookup
 from tillcast.operators.ordering import last_rows
 from tillcast.operators.segments import segment_key, split_hot_sites, whole_sites
-from tillcast.runtime import broadcast_if_small, checkpoint, spread
+from tillcast.runtime import checkpoint, spread
 
 COVARIATES = ["temp_vals", "precip_vals", "trend", *FLAGS]
 HOUR_KEY = ["site_id", "times"]
@@ -63,7 +64,7 @@ def latest_hours(history: DataFrame, sites: DataFrame, until: Column, count: int
     well_filled = distinct_hours(recent).groupBy("site_id").count().where(F.col("count") >= count)
     sparse = checkpoint(sites.select("site_id").join(well_filled, "site_id", "left_anti"))
     older = history.where(F.col("times") <= since)
-    needed = recent.unionByName(older.join(broadcast_if_small(sparse), "site_id", "left_semi"))
+    needed = recent.unionByName(join_site_lookup(older, sparse, "left_semi"))
     return last_rows(distinct_hours(needed), "site_id", count)
 
 
@@ -162,8 +163,8 @@ def from_training_table(table: DataFrame) -> DataFrame:
 
 def calendar_indicators(history: DataFrame) -> DataFrame:
     """Every distinct hour with its ISO week, ``hours_open`` and the 43 indicators."""
-    origins = history.groupBy("site_id").agg(F.min("times").alias("origin"))
-    hours = with_time_features(distinct_hours(history).join(origins, "site_id"))
+    origins = checkpoint(history.groupBy("site_id").agg(F.min("times").alias("origin")))
+    hours = with_time_features(join_site_lookup(distinct_hours(history), origins))
     return hours.withColumn("iso_week", clock.iso_week_of("times")).selectExpr(
         "site_id", "times", "iso_week", "hours_open", *indicator_expressions()
     )

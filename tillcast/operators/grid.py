@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import clock, geo
 from tillcast.functions.values import nan_to_null
+from tillcast.operators.joins import salted_join
 from tillcast.operators.ranges import range_join
 from tillcast.operators.weather import WEATHER_COLUMNS
 from tillcast.runtime import broadcast_if_small, checkpoint
@@ -83,7 +84,7 @@ def nearest_cells(grid: DataFrame, sites: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        sites.join(nearest, "bbox", "left")
+        salted_join(sites, nearest, ["bbox"], "site_id", "left")
         .withColumns(geo.box_edges(F.col("bbox")))
         .select(
             "site_id",
@@ -105,7 +106,7 @@ def choose_cells(steps: DataFrame, sites: DataFrame) -> DataFrame:
     cells = steps.select(*RUN_CELL, "lat", "lon").distinct()
     choice = F.min(F.struct(cell_preference().alias("cell"), "lat", "lon"))
     chosen = cells_in_boxes(cells, sites).groupBy("bbox").agg(choice.alias("choice"))
-    per_site = sites.join(chosen, "bbox").select("site_id", "choice.*")
+    per_site = salted_join(sites, chosen, ["bbox"], "site_id").select("site_id", "choice.*")
     return checkpoint(per_site.select("site_id", "cell.*", "lat", "lon").drop("age"))
 
 
@@ -120,7 +121,7 @@ def read_cells(steps: DataFrame, choices: DataFrame) -> DataFrame:
         .groupBy(*RUN_CELL, "times")
         .agg(*merged_measures())
     )
-    return choices.join(series, RUN_CELL)
+    return salted_join(choices, series, RUN_CELL, "site_id", fan_out=WEATHER_HOURS)
 
 
 def point_forecast(

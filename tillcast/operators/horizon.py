@@ -68,12 +68,12 @@ def future_hours(sources: ForecastSources, as_of: datetime) -> DataFrame:
     start = clock.instant(as_of)
     times = F.col("times")
     in_horizon = (times > start) & (times <= horizon_end(start)) & (times == clock.hour_start(times))
-    weather, past = concurrently(
+    weather, past, trend = concurrently(
         sources.sites.sparkSession,
         lambda: grid.point_forecast(sources.grid, sources.sites, as_of).where(in_horizon),
         lambda: features.latest_hours(sources.history, sources.sites, start, features.WARM_UP_ROWS),
+        lambda: trends.site_fresh_trends(sources.sites, sources.interest, as_of, sources.trend_period),
     )
-    trend = trends.site_fresh_trends(sources.sites, sources.interest, as_of, sources.trend_period)
     return continue_series(past, weather.join(trend, "site_id"), ["site_id"])
 
 

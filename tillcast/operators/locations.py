@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.joins import salted_join
 from tillcast.runtime import broadcast_if_small, checkpoint
 
 
@@ -31,13 +32,18 @@ def site_codes(sites: DataFrame) -> DataFrame:
     return sites.where(F.col("apd_code").isNotNull()).select("site_id", F.upper("apd_code").alias("code"))
 
 
+def to_sites(per_code: DataFrame, sites: DataFrame, rows_per_code: int = 1) -> DataFrame:
+    """Hand the rows of each ``code``, about ``rows_per_code`` of them, to every site that has it."""
+    return salted_join(site_codes(sites), per_code, ["code"], "site_id", fan_out=rows_per_code).drop("code")
+
+
 def match_codes(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """Pair the distinct locations in ``rows`` with every distinct site ``code`` that is in them.
 
     A join on ``contains`` would compare every location with every code. Instead each location
     lists its substrings, only of the few lengths that codes have, and these are equi-joined to
     the codes. An empty code matches everything. Many sites may share a code, so callers add up by
-    code before they join ``site_codes``.
+    code before they hand the totals ``to_sites``.
 
     The pairs are computed at once and measured, so that sales can be joined to them in place.
     """
@@ -58,11 +64,14 @@ def match_codes(rows: DataFrame, sites: DataFrame) -> DataFrame:
 
 def location_map(sales: DataFrame, sites: DataFrame) -> DataFrame:
     """Every location with its sites, or with a null site, and its numbers of sites and sales."""
-    matches = match_codes(sales, sites).join(site_codes(sites), "code")
-    site_counts = matches.groupBy("apd").agg(F.count("site_id").alias("n_sites"))
-    return (
-        sales_per_location(sales)
-        .join(site_counts, "apd", "left")
-        .join(matches, "apd", "left")
-        .select("apd", "site_id", F.coalesce("n_sites", F.lit(0)).alias("n_sites"), "n_sales")
+    locations = checkpoint(sales_per_location(sales))
+    matches = match_codes(locations, sites)
+    site_counts = (
+        matches.join(site_codes(sites).groupBy("code").count(), "code")
+        .groupBy("apd")
+        .agg(F.sum("count").alias("n_sites"))
     )
+    matched = to_sites(locations.join(site_counts, "apd").join(matches, "apd"), sites)
+    unmatched = locations.join(matches, "apd", "left_anti").withColumn("n_sites", F.lit(0))
+    mapped = matched.unionByName(unmatched, allowMissingColumns=True)
+    return mapped.select("apd", "site_id", "n_sites", "n_sales")

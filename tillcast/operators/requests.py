@@ -5,6 +5,8 @@ horizon, the run and cell of its weather, and its fresh trend. A site has a hand
 an hour however often it calls, and each is forecast only once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tillcast.functions.text import format_iso_time
 from tillcast.operators import features, grid, horizon, trends
 from tillcast.operators.horizon import ForecastSources
 from tillcast.operators.ranges import range_join
+from tillcast.operators.segments import segment_key, split_hot_sites
 from tillcast.operators.weather import WEATHER_COLUMNS
 from tillcast.runtime import bounds_of, checkpoint, concurrently
 
@@ -57,7 +60,7 @@ def situate_requests(requests: DataFrame, sources: ForecastSources) -> tuple[Dat
     situated, in_reach = concurrently(
         requests.sparkSession,
         lambda: checkpoint(_situate(calls, steps, sources)),
-        lambda: checkpoint(_hours_in_reach(calls, sources.history, first, last)),
+        lambda: checkpoint(_while_in_reach(_callers_hours(calls, sources.history, first, last))),
     )
 
     situations = situated.select(*SITUATION_KEY).distinct()
@@ -84,10 +87,10 @@ def _situate(calls: DataFrame, steps: DataFrame, sources: ForecastSources) -> Da
     )
 
 
-def _valid_until_replaced(rows: DataFrame, key: str, since: str, by_row: int = 1) -> DataFrame:
+def _valid_until_replaced(rows: DataFrame, key: Sequence[str], since: str, by_row: int = 1) -> DataFrame:
     """Make each row valid from ``since`` until its key has ``by_row`` newer rows."""
     start = F.unix_micros(since)
-    replaced = F.lead(start, by_row, _END_OF_TIME).over(Window.partitionBy(key).orderBy(since))
+    replaced = F.lead(start, by_row, _END_OF_TIME).over(Window.partitionBy(*key).orderBy(since))
     return rows.withColumns({"valid_from": start, "valid_to": replaced - 1})
 
 
@@ -119,18 +122,27 @@ def _choose_cells(calls: DataFrame, steps: DataFrame) -> DataFrame:
 def _choose_trends(calls: DataFrame, sources: ForecastSources) -> DataFrame:
     """Each call's ``fresh_trend``, from the newest fetch of its keyword at the time."""
     fetches = trends.fresh_trends(sources.interest, sources.trend_period)
-    current = _valid_until_replaced(fetches, "keyword", "fetched_at")
+    current = _valid_until_replaced(fetches, ["keyword"], "fetched_at")
     return range_join(calls, current, _DURING, keys=["keyword"]).select("request_id", "fresh_trend")
 
 
-def _hours_in_reach(calls: DataFrame, history: DataFrame, first: Column, last: Column) -> DataFrame:
-    """The calling sites' stored hours, each valid for as long as a window can reach back to it."""
+def _callers_hours(calls: DataFrame, history: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The calling sites' stored hours that a call from ``first`` to ``last`` may look back to."""
     callers = calls.select("site_id").distinct()
     before = features.latest_hours(history, callers, first, features.WARM_UP_ROWS)
     meanwhile = history.where((F.col("times") > first) & (F.col("times") <= last))
-    hours = (
+    return checkpoint(
         before.unionByName(features.distinct_hours(meanwhile))
         .join(callers, "site_id", "left_semi")
         .select("site_id", "times", *WEATHER_COLUMNS, "trend")
     )
-    return _valid_until_replaced(hours, "site_id", "times", features.WARM_UP_ROWS)
+
+
+def _while_in_reach(hours: DataFrame) -> DataFrame:
+    """Make each hour valid for as long as a window can reach back to it."""
+    split = split_hot_sites(hours, features.WARM_UP_ROWS)
+    valid = _valid_until_replaced(split, segment_key(split), "times", features.WARM_UP_ROWS)
+    if "segment" not in split.columns:
+        return valid.select(*hours.columns, "valid_from", "valid_to")
+    # An hour near the end of a segment has a copy in the next one, which sees when it drops out.
+    return valid.groupBy(*hours.columns, "valid_from").agg(F.min("valid_to").alias("valid_to"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import clock
 from tillcast.functions.values import nan_to_null
+from tillcast.operators.joins import salted_join
 from tillcast.runtime import spread
 
 Period = tuple[date, date]
@@ -92,7 +93,7 @@ def site_fresh_trends(
         .groupBy("keyword")
         .agg(F.max_by("fresh_trend", "fetched_at").alias("fresh_trend"))
     )
-    return sites.join(newest, "keyword", "left").select("site_id", "fresh_trend")
+    return salted_join(sites, newest, ["keyword"], "site_id", "left").select("site_id", "fresh_trend")
 
 
 def latest_trend(
