@@ -4,7 +4,7 @@ A fitted model is a row with an ``intercept`` and ``weights``, an array in the o
 ``FEATURES``. A saved model names its coefficients instead, so it does not depend on that order.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -49,18 +49,24 @@ def fit_models(features: DataFrame, kind: str = "linear") -> DataFrame:
     return solve_models(summaries.summarise(features), [kind]).drop("sample_no", "model_name")
 
 
-def prediction() -> Column:
-    """The value of a row's model for its compact features. It is neither rounded nor clipped."""
-    terms = ["intercept"]
+def weighted_sum(names: Collection[str]) -> Column:
+    """What the named features add to a row's prediction. Name all indicators of a part, or none."""
+    terms = []
     for name in COMPACT_FEATURES:
         if name in INDICATORS:
             first_indicator, first_level = next(iter(INDICATORS[name].items()))
-            terms.append(f"get(weights, {name} + {FEATURES.index(first_indicator) - first_level})")
-        else:
+            if first_indicator in names:
+                terms.append(f"get(weights, {name} + {FEATURES.index(first_indicator) - first_level})")
+        elif name in names:
             terms.append(f"get(weights, {FEATURES.index(name)}) * {name}")
     return F.expr(" + ".join(terms))
 
 
+def prediction() -> Column:
+    """The value of a row's model for its compact features. It is neither rounded nor clipped."""
+    return F.col("intercept") + weighted_sum(FEATURES)
+
+
 def with_prediction(paired: DataFrame) -> DataFrame:
     """Add a ``prediction`` to windowed hours that each carry their model's columns.
 
@@ -96,31 +102,40 @@ def to_saved(models: DataFrame, saved_at: datetime) -> DataFrame:
     )
 
 
+def _totals_by_name(saved: DataFrame) -> DataFrame:
+    """Per model, the ``total`` of the entries of each feature and of each other name that it lists.
+
+    The total is null where there is no usable entry, and ``feature_no`` for an unknown name.
+    """
+    blanks = f"transform({_FEATURE_NAMES}, name -> struct(name AS feature, double(NULL) AS coeff))"
+    feature_no = F.expr(f"int(nullif(array_position({_FEATURE_NAMES}, feature), 0))")
+    return (
+        spread(saved, "site_id")
+        .selectExpr("site_id", "origin", "intercept", f"inline(concat(coeffs, {blanks}))")
+        .groupBy("site_id", "origin", "intercept", "feature")
+        .agg(F.sum("coeff").alias("total"), feature_no.alias("feature_no"))
+    )
+
+
 def from_saved(saved: DataFrame) -> DataFrame:
     """Saved models as fitted ones.
 
     A feature's entries add up. Absent and null entries weigh 0, and unknown names are ignored.
     """
-    model = ["site_id", "origin", "intercept"]
-    entries = spread(saved, "site_id").select(*model, F.inline_outer("coeffs"))
-    totals = entries.groupBy(*model).pivot("feature", FEATURES).sum("coeff")
-    weights = ", ".join(f"coalesce({name}, 0D)" for name in FEATURES)
-    return totals.selectExpr(*model, f"array({weights}) AS weights")
+    weights = "sort_array(collect_list(struct(feature_no, coalesce(total, 0D) AS weight))).weight"
+    known = _totals_by_name(saved).where("feature_no IS NOT NULL")
+    return known.groupBy("site_id", "origin", "intercept").agg(F.expr(weights).alias("weights"))
 
 
 def audit_saved(saved: DataFrame) -> DataFrame:
     """One row per saved model and feature name, marked ``ok``, ``missing`` or ``unknown``."""
-    blanks = f"transform({_FEATURE_NAMES}, name -> struct(name AS feature, double(NULL) AS coeff))"
-    feature_no = F.expr(f"int(nullif(array_position({_FEATURE_NAMES}, feature), 0))")
     status = (
         F.when(F.col("feature_no").isNull(), "unknown")
         .when(F.col("total").isNull(), "missing")
         .otherwise("ok")
     )
     return (
-        saved.selectExpr("site_id", "intercept", f"inline(concat(coeffs, {blanks}))")
-        .groupBy("site_id", "intercept", "feature")
-        .agg(F.sum("coeff").alias("total"), feature_no.alias("feature_no"))
+        _totals_by_name(saved)
         .where("feature_no IS NOT NULL OR (feature IS NOT NULL AND total IS NOT NULL)")
         .select(
             "site_id",
