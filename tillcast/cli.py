@@ -28,6 +28,7 @@ JOBS = {
     "train": training.train_and_save,
     "compare-models": training.compare_models,
     "forecast": forecasting.daily_forecast,
+    "explain-forecast": forecasting.explain_forecast,
     "backtest": forecasting.recent_backtest,
     "exports-to-forecast": forecasting.exports_to_forecast,
     "merge-demand": updates.merge_demand,

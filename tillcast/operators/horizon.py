@@ -60,17 +60,24 @@ def continue_series(past: DataFrame, ahead: DataFrame, series: Sequence[str]) ->
     )
 
 
+def weather_ahead(sources: ForecastSources, as_of: datetime) -> DataFrame:
+    """Each site's whole hours after ``as_of`` to the end of the horizon that have both weather values."""
+    start = clock.instant(as_of)
+    times = F.col("times")
+    in_horizon = (times > start) & (times <= horizon_end(start)) & (times == clock.hour_start(times))
+    forecast = grid.point_forecast(sources.grid, sources.sites, as_of)
+    return forecast.where(in_horizon & all_present(WEATHER_COLUMNS))
+
+
 def future_hours(sources: ForecastSources, as_of: datetime) -> DataFrame:
     """Each site's hours after ``as_of`` to the end of the horizon, with covariates and windows.
 
     Only history, runs and fetches that existed at ``as_of`` are used.
     """
     start = clock.instant(as_of)
-    times = F.col("times")
-    in_horizon = (times > start) & (times <= horizon_end(start)) & (times == clock.hour_start(times))
     weather, past, trend = concurrently(
         sources.sites.sparkSession,
-        lambda: grid.point_forecast(sources.grid, sources.sites, as_of).where(in_horizon),
+        lambda: weather_ahead(sources, as_of),
         lambda: features.latest_hours(sources.history, sources.sites, start, features.WARM_UP_ROWS),
         lambda: trends.site_fresh_trends(sources.sites, sources.interest, as_of, sources.trend_period),
     )

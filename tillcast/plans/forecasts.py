@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.jobs import forecasting
-from tillcast.models import backtest, forecast, linear, metrics
+from tillcast.models import backtest, diagnostics, forecast, linear, metrics
 from tillcast.operators import features, horizon, profiles, requests
 from tillcast.plans.dates import FORECAST_AS_OF
 from tillcast.runtime import new_workspace
@@ -60,6 +60,18 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_accuracy(_sources(data), _models(data), FORECAST_AS_OF)
 
 
+def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours can be forecast for each site, and which input it lacks for the others."""
+    data = Inputs(spark, data_dir)
+    return diagnostics.forecast_coverage(_sources(data), data["saved_models"], FORECAST_AS_OF)
+
+
+def forecast_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What weather, promotions and the other feature groups each add to every daily forecast."""
+    data = Inputs(spark, data_dir)
+    return diagnostics.forecast_contributions(_sources(data), _models(data), FORECAST_AS_OF)
+
+
 def request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast request's horizon and the range of weather that it needs."""
     return requests.request_windows(Inputs(spark, data_dir)["forecast_requests"])
@@ -88,6 +100,12 @@ def saved_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.error_table(saved_model_scores(spark, data_dir))
 
 
+def saved_model_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each saved model predicts its site's hours better than the sales of a week earlier do."""
+    data = Inputs(spark, data_dir)
+    return diagnostics.skill_over_last_week(data["site_history"], _models(data))
+
+
 def approx_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band around each saved model's hourly predictions that holds nine in ten actuals."""
     return profiles.error_bands(saved_model_scores(spark, data_dir))

@@ -1,6 +1,7 @@
 """The forecast and backtest queries in DuckDB's SQL."""
 
 from tillcast.plans.covariates_sql import (
+    AS_OF,
     ASSUMED_FLAGS,
     CONSTRUCTION_HOLDS,
     DAILY_CALLS,
@@ -23,6 +24,9 @@ _NEAREST_HOUR = """date_trunc('hour', as_of) + to_hours((
     as_of - date_trunc('hour', as_of) > INTERVAL 30 MINUTE
     OR (as_of - date_trunc('hour', as_of) = INTERVAL 30 MINUTE AND hour(as_of) % 2 = 1))::INTEGER)"""
 
+_IN_HORIZON = f"""
+times > as_of AND times <= {_NEAREST_HOUR} + INTERVAL 96 HOUR AND times = date_trunc('hour', times)"""
+
 _REQUEST_CALLS = """
 SELECT DISTINCT request_id AS call_id, site_id, requested_at AT TIME ZONE 'UTC' AS as_of
 FROM forecast_requests"""
@@ -37,8 +41,7 @@ def _future_features_for(calls: str) -> str:
         UNION ALL
         SELECT call_id, as_of, site_id, times, temp_vals, precip_vals
         FROM ({point_forecast_for(calls)})
-        WHERE times > as_of AND times <= {_NEAREST_HOUR} + INTERVAL 96 HOUR
-          AND times = date_trunc('hour', times) AND temp_vals + precip_vals IS NOT NULL
+        WHERE {_IN_HORIZON} AND temp_vals + precip_vals IS NOT NULL
     ) JOIN (SELECT call_id, trend FROM ({latest_trend_for(calls)})) USING (call_id)"""
     return f"SELECT * EXCLUDE (as_of) FROM ({features_of(hours, 'call_id')}) WHERE times > as_of"
 
@@ -108,6 +111,51 @@ SELECT site_id, forecast_date, (forecast_date - DATE '2025-10-24')::INTEGER AS l
        n_hours, n_matched, predicted, actual, abs(predicted - actual) AS abs_error
 FROM ({_daily(_FORECAST_AND_SALES, _MATCHED)})"""
 
+FORECAST_COVERAGE = f"""
+WITH past AS (
+    SELECT site_id, count(*) AS n_past FROM ({SITE_HOURS}) WHERE times <= {AS_OF} GROUP BY site_id
+), weather AS (
+    SELECT site_id, count(temp_vals + precip_vals) AS n_weather FROM ({point_forecast_for(DAILY_CALLS)})
+    WHERE {_IN_HORIZON} GROUP BY site_id
+), predicted AS (
+    SELECT site_id, count(*) AS n_predicted FROM ({HOURLY_FORECAST}) GROUP BY site_id
+)
+SELECT site_id,
+       CASE WHEN site_id NOT IN (SELECT site_id FROM saved_models) THEN 'no_model'
+            WHEN weather_hours = 0 THEN 'no_weather' WHEN history_shortfall > 0 THEN 'short_history'
+            WHEN weather_hours < 96 THEN 'partial_weather' ELSE 'ok' END AS coverage,
+       history_shortfall, weather_hours, forecast_hours
+FROM (SELECT site_id, greatest(168 - coalesce(n_past, 0), 0)::INTEGER AS history_shortfall,
+             coalesce(n_weather, 0)::INTEGER AS weather_hours,
+             coalesce(n_predicted, 0)::INTEGER AS forecast_hours
+      FROM sites LEFT JOIN past USING (site_id) LEFT JOIN weather USING (site_id)
+      LEFT JOIN predicted USING (site_id))"""
+
+# Each feature group with a pattern for the names of its features.
+_GROUP_PATTERNS = {
+    "calendar": r"(wd|m|h)_\d+",
+    "weather": r"(temp|rain|precip)_.+",
+    "trend": "trend",
+    "promotions": ".+_promo",
+    "opening": "[kg]_open",
+    "construction": "const",
+    "elapsed": "hours_open",
+}
+_GROUP_TOTALS = "".join(
+    f", sum(list_sum([t.term FOR t IN terms IF t.name SIMILAR TO '{pattern}'])) AS {group}"
+    for group, pattern in _GROUP_PATTERNS.items()
+)
+_FEATURE_BY_NAME = " ".join(f"WHEN '{name}' THEN {value}" for name, value in _FEATURE_VALUES.items())
+_HOURS_WITH_TERMS = f"""
+SELECT *, [{{'name': e.feature, 'term': e.coeff * CASE e.feature {_FEATURE_BY_NAME} END}} FOR e IN coeffs]
+    AS terms
+FROM ({_scored(_FUTURE)}) JOIN saved_models USING (site_id)"""
+
+FORECAST_CONTRIBUTIONS = f"""
+SELECT site_id, forecast_date, forecast, feature_group, coalesce(total, 0) AS contribution
+FROM ({_daily(_HOURS_WITH_TERMS, ", sum(intercept) AS intercept" + _GROUP_TOTALS)})
+UNPIVOT INCLUDE NULLS (total FOR feature_group IN (intercept, {", ".join(_GROUP_PATTERNS)}))"""
+
 REQUEST_WINDOWS = f"""
 SELECT call_id AS request_id, {_NEAREST_HOUR} AS horizon_start,
        horizon_start + INTERVAL 96 HOUR AS horizon_end,
@@ -155,6 +203,13 @@ FROM (SELECT site_id, 'daily' AS grain, actual, predicted FROM ({DAILY_ERRORS})
       UNION ALL SELECT site_id, 'hourly', sales, prediction FROM ({SAVED_MODEL_SCORES}))
 GROUP BY site_id, grain"""
 
+SAVED_MODEL_SKILL = f"""
+SELECT s.site_id, count(*) AS n_hours, avg((prediction - s.sales) ** 2) AS model_mse,
+       avg((earlier.sales - s.sales) ** 2) AS last_week_mse, 1 - model_mse / nullif(last_week_mse, 0) AS skill
+FROM ({SAVED_MODEL_SCORES}) s
+JOIN ({SITE_HOURS}) earlier ON earlier.site_id = s.site_id AND earlier.times = s.times - INTERVAL 7 DAY
+GROUP BY s.site_id"""
+
 RECENT_BACKTEST_JOB = f"""
 SELECT site_id, times::DATE AS sale_date, sum(sales)::BIGINT AS actual,
        sum(prediction) AS predicted, count(*)::INTEGER AS n_hours
