@@ -1,6 +1,7 @@
 """Stored tables, input locations and CSV files."""
 
 import math
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -132,3 +133,9 @@ def test_unknown_and_absent_inputs_are_refused(spark, tmp_path):
         Inputs(spark, str(tmp_path), {"saved_model": "x"})
     with pytest.raises(FileNotFoundError):
         Inputs(spark, str(tmp_path), {"saved_models": str(tmp_path)})["saved_models"]
+
+
+def test_every_short_text_of_special_characters_survives_csv(spark, tmp_path):
+    texts = ["".join(letters) for size in range(5) for letters in product('\0",\\\n\r a', repeat=size)]
+    rows = frame(spark, "text string, text_no int", [(text, no) for no, text in enumerate([None, *texts])])
+    assert tuples(publish(rows, str(tmp_path), csv=True).read()) == tuples(rows)

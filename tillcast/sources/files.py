@@ -39,6 +39,8 @@ def csv_read_options(schema: StructType) -> dict[str, str]:
     if any(isinstance(field.dataType, StringType) for field in schema):
         # Text may span lines. Naming another null marker keeps "" apart from an absent value.
         options.update(multiLine="true", nullValue="\0null\0")
+        # Left unset, this is the NUL character, which would then vanish from quoted text.
+        options.update(charToEscapeQuoteEscaping='"')
     return options
 
 
