@@ -3,13 +3,14 @@
 import math
 from itertools import product
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, frame, tuples, utc
 from tillcast.operators import calendars
-from tillcast.sources import store
+from tillcast.sources import files, store
 from tillcast.sources.files import MissingColumnError
 from tillcast.sources.inputs import Inputs
 from tillcast.sources.store import StoredTable, publish
@@ -128,6 +129,24 @@ def test_a_missing_column_stops_the_job(spark, tmp_path, small_dir):
         Inputs(spark, small_dir, wrong_table).checked("sites", "construction_calendar")
 
 
+def test_opening_a_table_does_not_look_into_superseded_commits(spark, tmp_path):
+    # The markers are made up for the test: a long past, and a folder marker of an object store.
+    for number in range(1, 501):
+        folder = tmp_path / f"commit_no={number}" / "write=full-old"
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    (tmp_path / "commit_no=7_$folder$").touch()
+    table = StoredTable(spark, str(tmp_path), PAIR)
+    table.replace(frame(spark, PAIR, [(1, "a")]))
+    table.append(frame(spark, PAIR, [(2, "b")]))
+
+    with mock.patch.object(files, "find", wraps=files.find) as find:
+        assert tuples(table.read()) == [(1, "a"), (2, "b")]
+    opened = [call.args[1].rpartition("commit_no=")[2] for call in find.call_args_list]
+    assert opened == ["*", "502/write=*/_SUCCESS", "501/write=*/_SUCCESS"]
+    assert len(table.superseded()) == 500
+
+
 def test_unknown_and_absent_inputs_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="saved_model"):
         Inputs(spark, str(tmp_path), {"saved_model": "x"})

@@ -26,6 +26,18 @@ def escape_glob(text: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)
 
 
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, on any file system that the session can reach."""
+    hadoop = spark._jvm.org.apache.hadoop
+    glob = hadoop.fs.Path(pattern)
+    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
+    if not found:
+        return []
+    # As one text, the paths take one call to the JVM rather than several each.
+    paths = spark._jvm.scala.Predef.genericWrapArray(hadoop.fs.FileUtil.stat2Paths(found))
+    return paths.mkString("\0").split("\0")
+
+
 def require_columns(path: str, schema: StructType, found: Iterable[str]) -> None:
     """Stop unless every declared column is among those found."""
     missing = sorted(set(schema.names) - set(found))

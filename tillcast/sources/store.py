@@ -11,9 +11,10 @@ A table takes one writer at a time.
 """
 
 import logging
+import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,15 +39,6 @@ class Commit(NamedTuple):
     folder: str
 
 
-def _live(finished: Sequence[Commit]) -> list[Commit]:
-    """The commits that no other one stands for, oldest first."""
-    live: list[Commit] = []
-    for commit in sorted(finished, key=lambda commit: (-commit.number, commit.since)):
-        if not live or commit.number < live[-1].since:
-            live.append(commit)
-    return live[::-1]
-
-
 class StoredTable:
     """A table on shared storage that changes atomically.
 
@@ -71,16 +63,17 @@ class StoredTable:
 
     def commits(self) -> list[Commit]:
         """The finished commits that make up the table now, oldest first."""
-        return _live(self._finished())
+        return sorted(self._live_from_newest())
 
     def superseded(self) -> list[str]:
         """Folders that no new reader needs, for a retention policy to clear away."""
-        finished = self._finished()
-        return sorted(commit.folder for commit in set(finished) - set(_live(finished)))
+        # In this order, a commit that finishes meanwhile is never taken for a superseded one.
+        finished = set(self._finished())
+        return sorted(commit.folder for commit in finished - set(self.commits()))
 
     def last_commit(self) -> int:
         """The number of the newest finished commit, or 0 if there is none."""
-        return max((commit.number for commit in self._finished()), default=0)
+        return next((commit.number for commit in self._live_from_newest()), 0)
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the whole table. Naming a ``number`` that is already committed does nothing."""
@@ -123,13 +116,22 @@ class StoredTable:
         later = [commit for commit in self.commits() if commit.number > after]
         return self._scan(later).selectExpr(*self.schema.names)
 
-    def _finished(self) -> list[Commit]:
-        pattern = f"{files.escape_glob(self.path)}/commit_no=*/write=*/_SUCCESS"
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        file_system = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def _live_from_newest(self) -> Iterator[Commit]:
+        """The commits that no other one stands for. The folders of the others are not opened."""
+        folders = files.find(self.spark, f"{files.escape_glob(self.path)}/commit_no=*")
+        numbers = filter(str.isdecimal, (folder.rpartition("=")[2] for folder in folders))
+        covered_from = math.inf
+        for number in sorted(map(int, numbers), reverse=True):
+            if number < covered_from and (finished := self._finished(number)):
+                widest = min(finished, key=lambda commit: commit.since)
+                covered_from = widest.since
+                yield widest
+
+    def _finished(self, commit_no: int | str = "*") -> list[Commit]:
+        pattern = f"{files.escape_glob(self.path)}/commit_no={commit_no}/write=*/_SUCCESS"
         commits = []
-        for status in file_system.globStatus(markers) or []:
-            folder, number, since = _MARKER.search(status.getPath().toString()).groups()
+        for marker in files.find(self.spark, pattern):
+            folder, number, since = _MARKER.search(marker).groups()
             commits.append(Commit(int(number), int(since or 0), f"{self.path}/{folder}"))
         return commits
 
