@@ -9,10 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import decontamination, language, mixing, secret_scan, toxicity
+from tillcast.llm import (
+    decontamination,
+    jaccard_join,
+    language,
+    mixing,
+    neighbours,
+    ngram_model,
+    personal_data,
+    quality,
+    secret_scan,
+    toxicity,
+)
+from tillcast.llm.personal_labelers import BASE_KINDS
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC_SCORE = 0.7
+GOOD_SCORE = 0.5
+QUERY_EVERY = 50
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,8 +90,62 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_leaks(docs, benchmark)
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors by cosine, among all, of every vector whose id is divisible by 50."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, k=5)
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets."""
     spans = secret_scan.compile_rules().spans("text")
     found = read_table(spark, folder, "documents").select("doc_id", spans.alias("spans"))
     return _span_report(found, [rule.kind for rule in secret_scan.BASE_RULES])
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability, learned without the seventh that is marked ``held_out``."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, 7)
+    model = ngram_model.fit_ngram_model(docs.where(~held_out))
+    return ngram_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it is linked to."""
+    return jaccard_join.similarity_classes(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, learned without the labels of the fifth that is marked ``held_out``.
+
+    Documents have no URL, so their source is the host and their language the section within it.
+    """
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, 5)
+    classifier = quality.fit_text_classifier(docs, read_table(spark, folder, "labels").where(~held_out))
+    scores = quality.score_quality(docs.selectExpr("doc_id", "text", "source AS host", "lang AS path"), classifier)
+    return scores.withColumns({"held_out": held_out, "keep": F.col("score") >= GOOD_SCORE})
+
+
+def page_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page's quality, from its text outside the tags and from its URL's host and first folder."""
+    docs, labels, pages = (read_table(spark, folder, name) for name in ("documents", "labels", "pages"))
+    markup = r"(?is)<(head|script|style|nav)\b.*?(?:</\1>|\z)|<[^<>]*+>"
+    texts = pages.select(
+        F.col("page_id").alias("doc_id"), F.regexp_replace("html", markup, "\n").alias("text"), *quality.site_of("url")
+    )
+    scores = quality.score_quality(texts, quality.fit_text_classifier(docs, labels))
+    return scores.withColumnRenamed("doc_id", "page_id").withColumn("keep", F.col("score") >= GOOD_SCORE)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    return _span_report(found, [kind.name for kind in BASE_KINDS])
