@@ -271,7 +271,8 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
         .select(
             "doc_id",
             "n_tokens",
-            (F.col("n_tokens") - n_rare + F.col("known")).alias("n_known"),
+            # The end of a text is known to any model that has seen one.
+            (F.col("n_tokens") - int(model.n_tokens == 0) - n_rare + F.col("known")).alias("n_known"),
             (F.col("frequent") + rare_score).alias("unigram_score"),
             (within_rare - F.col("cost") * COST_UNIT).alias("score"),
         )
