@@ -81,6 +81,13 @@ def test_a_stray_date_stretches_a_series_without_losing_an_hour(spark):
     assert spine.hourly_spine(spine.time_spans(hourly, "key"), "key").distinct().count() == length
 
 
+def test_a_gap_of_centuries_is_filled_by_all_tasks(spark):
+    first, last = utc("2025-01-01"), utc("2925-01-01")
+    filled = spine.fill_gaps(frame(spark, "key int, times timestamp", [(1, first), (1, last)]), "key", {})
+    per_task = [count for _, count in filled.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == (last - first).days * 24 + 1 and max(per_task) < sum(per_task) / 4
+
+
 def test_hourly_weather_skips_nulls_and_leaves_outages_null(spark):
     values = {"00:00": 2, "00:10": None, "00:50": 4, "02:00": 9}
     rows = [(1, utc(f"2025-01-01 {at}"), "Air temperature", v, AS_OF) for at, v in values.items()]

@@ -40,11 +40,11 @@ def hourly_spine(spans: DataFrame, key: str) -> DataFrame:
     return _hours(spread(pieces, key, "piece_start")).select(key, "times")
 
 
-def with_next_hour(hourly: DataFrame, key: str) -> DataFrame:
-    """To rows that are distinct by key and numbered ``hour``, add the key's ``next_hour``, or null.
+def _linked_hours(hourly: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``next_hour`` lies in their own piece of the series, and the others.
 
-    Each piece of a series is sorted by itself. Only the first and last row of every piece meet
-    in one task, to bridge the pieces.
+    Each piece is sorted by itself. Only the first and last row of every piece meet in one task,
+    to bridge the pieces.
     """
     piece = Window.partitionBy(key, F.floor(F.col("hour") / PIECE_HOURS)).orderBy("hour")
     linked = hourly.withColumns(
@@ -52,13 +52,24 @@ def with_next_hour(hourly: DataFrame, key: str) -> DataFrame:
     ).withColumn("is_last", F.col("next_hour").isNull())
     across_pieces = F.lead("hour").over(Window.partitionBy(key).orderBy("hour"))
     bridged = linked.where("is_first OR is_last").withColumn("next_hour", across_pieces)
-    return linked.where("NOT is_last").union(bridged.where("is_last")).drop("is_first", "is_last")
+    return linked.where("NOT is_last"), bridged.where("is_last")
+
+
+def with_next_hour(hourly: DataFrame, key: str) -> DataFrame:
+    """To rows that are distinct by key and numbered ``hour``, add the key's ``next_hour``, or null."""
+    inner, last = _linked_hours(hourly, key)
+    return inner.union(last).drop("is_first", "is_last")
 
 
 def fill_gaps(hourly: DataFrame, key: str, fill: Mapping[str, object]) -> DataFrame:
-    """Add the hours missing between each key's first and last, with the values in ``fill``."""
-    runs = with_next_hour(hourly.select(key, epoch_hour("times").alias("hour"), *fill), key)
-    hours = _hours(_pieces(runs, F.col("hour"), F.expr("coalesce(next_hour - 1, hour)")))
+    """Add the hours missing between each key's first and last, with the values in ``fill``.
+
+    A gap within a piece is filled where it is found. One that leaves its piece may be of any length,
+    so its pieces are generated by different tasks.
+    """
+    linked = _linked_hours(hourly.select(key, epoch_hour("times").alias("hour"), *fill), key)
+    inner, last = (_pieces(runs, F.col("hour"), F.expr("coalesce(next_hour - 1, hour)")) for runs in linked)
+    hours = _hours(inner.union(spread(last, key, "piece_start")))
     is_given = F.col("spine_hour") == F.col("hour")
     values = [F.when(is_given, F.col(name)).otherwise(value).alias(name) for name, value in fill.items()]
     return hours.select(key, "times", *values)
