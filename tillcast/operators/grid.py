@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions import clock, geo
 from tillcast.functions.values import nan_to_null
 from tillcast.operators.joins import salted_join
-from tillcast.operators.ranges import range_join
+from tillcast.operators.nearest import nearest_in_boxes
 from tillcast.operators.weather import WEATHER_COLUMNS
 from tillcast.runtime import broadcast_if_small, checkpoint
 
@@ -57,13 +57,6 @@ def latest_run(steps: DataFrame) -> DataFrame:
     )
 
 
-def cells_in_boxes(cells: DataFrame, sites: DataFrame) -> DataFrame:
-    """Pair rows with a ``lat`` and ``lon`` with each distinct ``bbox`` around them; adds ``dist2``."""
-    boxes = sites.select("bbox").distinct().withColumns(geo.box_edges(F.col("bbox")))
-    pairs = range_join(cells, boxes, {"lat": ("lat_min", "lat_max"), "lon": ("lon_min", "lon_max")})
-    return pairs.withColumn("dist2", geo.squared_distance_to_centre()).drop(*geo.BOX_EDGES)
-
-
 def cell_preference() -> Column:
     """Sorts the newest run first, then the nearest cell, then the lowest row and column."""
     age = -F.unix_micros("run_time")
@@ -73,27 +66,22 @@ def cell_preference() -> Column:
 def nearest_cells(grid: DataFrame, sites: DataFrame) -> DataFrame:
     """Every site with its box centre, the cell nearest to it and ``ok``, ``no_cell`` or ``bad_box``."""
     cells = grid.select("grid_row", "grid_col", "lat", "lon").distinct()
-    nearest = (
-        cells_in_boxes(cells, sites)
-        .groupBy("bbox")
-        .agg(F.min(F.struct("dist2", "grid_row", "grid_col")).alias("cell"))
-    )
     status = (
         F.when(F.col("lon_min").isNull(), "bad_box")
-        .when(F.col("cell").isNull(), "no_cell")
+        .when(F.col("grid_row").isNull(), "no_cell")
         .otherwise("ok")
     )
     return (
-        salted_join(sites, nearest, ["bbox"], "site_id", "left")
+        salted_join(sites, nearest_in_boxes(cells, sites), ["bbox"], "site_id", "left")
         .withColumns(geo.box_edges(F.col("bbox")))
         .select(
             "site_id",
             status.alias("box_status"),
             geo.box_centre("lat").alias("centre_lat"),
             geo.box_centre("lon").alias("centre_lon"),
-            "cell.grid_row",
-            "cell.grid_col",
-            "cell.dist2",
+            "grid_row",
+            "grid_col",
+            "dist2",
         )
     )
 
@@ -105,7 +93,7 @@ def choose_cells(steps: DataFrame, sites: DataFrame) -> DataFrame:
     """
     cells = steps.select(*RUN_CELL, "lat", "lon").distinct()
     choice = F.min(F.struct(cell_preference().alias("cell"), "lat", "lon"))
-    chosen = cells_in_boxes(cells, sites).groupBy("bbox").agg(choice.alias("choice"))
+    chosen = nearest_in_boxes(cells, sites, ["run_time"]).groupBy("bbox").agg(choice.alias("choice"))
     per_site = salted_join(sites, chosen, ["bbox"], "site_id").select("site_id", "choice.*")
     return checkpoint(per_site.select("site_id", "cell.*", "lat", "lon").drop("age"))
 

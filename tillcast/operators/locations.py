@@ -57,7 +57,7 @@ def match_codes(rows: DataFrame, sites: DataFrame) -> DataFrame:
         .select("apd", F.explode("sizes").alias("size"))
         .where("size <= length(apd)")
         .selectExpr("apd", f"explode(array_distinct({substrings})) AS code")
-        .join(codes, "code", "left_semi")
+        .join(broadcast_if_small(codes.select("code")), "code", "left_semi")
     )
     return broadcast_if_small(checkpoint(pairs))
 

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.joins import salted_join
+
 # Tile widths are powers of this number, so a range covers at most five tiles along each axis.
 TILE_BASE = 4
 SMALLEST_TILE = TILE_BASE**-3
@@ -15,6 +17,7 @@ def range_join(
     ranges: DataFrame,
     axes: Mapping[str, tuple[str, str]],
     keys: Sequence[str] = (),
+    salt_by: str | None = None,
 ) -> DataFrame:
     """Pair each point with the ranges that contain it, ends included, and agree on ``keys``.
 
@@ -24,6 +27,9 @@ def range_join(
     width close to its own extent and lists the few tiles that it touches; each point is listed
     once per width in use. An equi-join on the tile then brings together only near neighbours,
     and one very wide range costs no more rows than a narrow one. ``ranges`` is read twice.
+
+    Where many rows of one side can share a key and tile, ``salt_by`` names a column of that side
+    which varies among them. Such tiles are then divided among several tasks.
     """
     proper = " AND ".join(f"{low} <= {high}" for low, high in axes.values())
     extents = ", ".join(f"double({high}) - double({low})" for low, high in axes.values())
@@ -42,5 +48,10 @@ def range_join(
 
     inside = " AND ".join(f"{axis} BETWEEN {low} AND {high}" for axis, (low, high) in axes.items())
     # Spark's size estimates overlook that both sides were multiplied, so neither is broadcast.
-    pairs = points.join(ranges.hint("merge"), [*keys, "tile_width", *tiles]).where(inside)
-    return pairs.drop("tile_width", *tiles)
+    ranges, shared = ranges.hint("merge"), [*keys, "tile_width", *tiles]
+    if salt_by:
+        crowded, other = (points, ranges) if salt_by in points.columns else (ranges, points)
+        pairs = salted_join(crowded, other, shared, salt_by)
+    else:
+        pairs = points.join(ranges, shared)
+    return pairs.where(inside).drop("tile_width", *tiles)

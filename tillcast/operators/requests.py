@@ -14,6 +14,8 @@ from tillcast.functions import clock
 from tillcast.functions.text import format_iso_time
 from tillcast.operators import features, grid, horizon, trends
 from tillcast.operators.horizon import ForecastSources
+from tillcast.operators.joins import salted_join
+from tillcast.operators.nearest import nearest_in_boxes
 from tillcast.operators.ranges import range_join
 from tillcast.operators.segments import segment_key, split_hot_sites
 from tillcast.operators.weather import WEATHER_COLUMNS
@@ -52,11 +54,9 @@ def situate_requests(requests: DataFrame, sources: ForecastSources) -> tuple[Dat
         (F.col("run_time") <= last)
         & F.col("times").between(first, clock.plus_hours(last, grid.WEATHER_HOURS))
     )
-    calls = checkpoint(
-        distinct_requests(requests)
-        .join(sources.sites.select("site_id", "bbox", "keyword"), "site_id")
-        .withColumn("moment", F.unix_micros("requested_at"))
-    )
+    timed = distinct_requests(requests).withColumn("moment", F.unix_micros("requested_at"))
+    callers = sources.sites.select("site_id", "bbox", "keyword")
+    calls = checkpoint(salted_join(timed, callers, ["site_id"], "request_id"))
     situated, in_reach = concurrently(
         requests.sparkSession,
         lambda: checkpoint(_situate(calls, steps, sources)),
@@ -69,7 +69,7 @@ def situate_requests(requests: DataFrame, sources: ForecastSources) -> tuple[Dat
         & (F.col("times") == clock.hour_start("times"))
     )
     moments = situations.withColumn("moment", F.unix_micros("situation.hour"))
-    past = range_join(moments, in_reach, _DURING, keys=["site_id"])
+    past = range_join(moments, in_reach, _DURING, keys=["site_id"], salt_by="situation")
     return situated, horizon.continue_series(past, ahead, SITUATION_KEY)
 
 
@@ -102,17 +102,17 @@ def _choose_cells(calls: DataFrame, steps: DataFrame) -> DataFrame:
     """
     reach = grid.WEATHER_HOURS * clock.HOUR_MICROS
     step = F.unix_micros("times")
-    periods = steps.groupBy(*grid.RUN_CELL, "lat", "lon", F.floor(step / reach)).agg(
+    periods = steps.groupBy(*grid.RUN_CELL, "lat", "lon", F.floor(step / reach).alias("stretch")).agg(
         F.greatest(F.unix_micros("run_time"), F.min(step) - reach).alias("valid_from"),
         F.max(step).alias("valid_to"),
     )
     offers = checkpoint(
-        grid.cells_in_boxes(periods, calls)
+        nearest_in_boxes(periods, calls, ["run_time", "valid_from", "valid_to"])
         .groupBy("bbox", "valid_from", "valid_to")
         .agg(F.min(grid.cell_preference()).alias("cell"))
     )
     return (
-        range_join(calls, offers, _DURING, keys=["bbox"])
+        range_join(calls, offers, _DURING, keys=["bbox"], salt_by="request_id")
         .groupBy("request_id", "site_id", "requested_at")
         .agg(F.min("cell").alias("cell"))
         .select("request_id", "site_id", "requested_at", "cell.*")
@@ -123,7 +123,8 @@ def _choose_trends(calls: DataFrame, sources: ForecastSources) -> DataFrame:
     """Each call's ``fresh_trend``, from the newest fetch of its keyword at the time."""
     fetches = trends.fresh_trends(sources.interest, sources.trend_period)
     current = _valid_until_replaced(fetches, ["keyword"], "fetched_at")
-    return range_join(calls, current, _DURING, keys=["keyword"]).select("request_id", "fresh_trend")
+    answered = range_join(calls, checkpoint(current), _DURING, keys=["keyword"], salt_by="request_id")
+    return answered.select("request_id", "fresh_trend")
 
 
 def _callers_hours(calls: DataFrame, history: DataFrame, first: Column, last: Column) -> DataFrame:
