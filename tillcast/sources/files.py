@@ -1,12 +1,22 @@
 """Parquet and CSV files with declared schemas."""
 
+import csv
+import io
 import re
-from collections.abc import Iterable
-
+import uuid
+from collections.abc import Iterable, Sequence
+from contextlib import closing
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillcast.runtime import spread
+
 _CSV_DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
 
 CSV_WRITE_OPTIONS = {
@@ -38,6 +48,16 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return paths.mkString("\0").split("\0")
 
 
+def write_new(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system, draft = target.getFileSystem(spark._jsc.hadoopConfiguration()), target.suffix(f".{uuid.uuid4().hex}")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not system.rename(draft, target):
+        raise OSError(f"{path} could not be written")
+
+
 def require_columns(path: str, schema: StructType, found: Iterable[str]) -> None:
     """Stop unless every declared column is among those found."""
     missing = sorted(set(schema.names) - set(found))
@@ -45,6 +65,55 @@ def require_columns(path: str, schema: StructType, found: Iterable[str]) -> None
         raise MissingColumnError(f"{path} lacks the columns {', '.join(missing)}")
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The URIs of the files that Spark reads for a path."""
+    return spark.read.format("binaryFile").load(path).inputFiles()
+
+
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which a task opens what Spark calls ``uri``. Local files are memory-mapped."""
+    system, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return fs.LocalFileSystem(use_mmap=True) if isinstance(system, fs.LocalFileSystem) else system, path
+
+
+def _folder_columns(uri: str) -> list[str]:
+    return re.findall("/([^/=]+)=[^/]*(?=/)", uri)
+
+
+def _own_columns(uri: str, is_csv: bool) -> list[str]:
+    """The columns in a file's header or footer; none if the task cannot read it."""
+    try:
+        system, path = arrow_location(uri)
+        if not is_csv:
+            return pq.read_schema(path, filesystem=system).names
+        with io.TextIOWrapper(system.open_input_stream(path), "utf-8-sig", newline="") as lines:
+            return next(csv.reader(lines), [])
+    except (OSError, ValueError, pa.ArrowException):
+        return []
+
+
+def require_columns_in_each(spark: SparkSession, uris: Sequence[str], schema: StructType, is_csv: bool) -> None:
+    """Stop if any one of the files lacks a declared column. Spark itself looks at only one file's columns.
+
+    Tasks read the headers or footers. Spark's reader then has the last word on each file that they could
+    not vouch for, so the check also holds on a file system that only Spark can open.
+    """
+
+    def is_complete(files: pa.Array) -> pa.Array:
+        found = ([*_own_columns(uri, is_csv), *_folder_columns(uri)] for uri in files.to_pylist())
+        return pa.array(map(set(schema.names).issubset, found), pa.bool_())
+
+    if len(uris) > 1:
+        listed = spread(spark.createDataFrame(pa.table({"uri": uris})), "uri")
+        # Marked like this, the filter stays behind the shuffle that spreads the files.
+        vouched = F.arrow_udf(is_complete, "boolean").asNondeterministic()
+        uris = [uri for (uri,) in listed.where(~vouched("uri")).collect()]
+    for uri in uris:
+        reader = spark.read.format("csv").options(**_CSV_DIALECT) if is_csv else spark.read.format("parquet")
+        if columns := reader.load(escape_glob(unquote(uri))).columns:
+            require_columns(unquote(uri), schema, [*columns, *_folder_columns(uri)])
+
+
 def csv_read_options(schema: StructType) -> dict[str, str]:
     """Strict options under which whatever was written with ``CSV_WRITE_OPTIONS`` comes back."""
     options = {**_CSV_DIALECT, "mode": "FAILFAST", "enforceSchema": "false"}
@@ -59,11 +128,12 @@ def csv_read_options(schema: StructType) -> dict[str, str]:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files that share a header, whose columns may come in any order.
 
-    Time text without a zone is UTC. A missing column stops the job at once; an unreadable value,
-    or an empty one in a ``NOT NULL`` column, stops it when that value is read.
+    Time text without a zone is UTC. A column that any file lacks stops the job at once; an unreadable
+    value, or an empty one in a ``NOT NULL`` column, stops it when that value is read.
     """
     header = spark.read.options(**_CSV_DIALECT).csv(path).columns
     require_columns(path, schema, header)
+    require_columns_in_each(spark, data_files(spark, path), schema, is_csv=True)
     layout = StructType(
         [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
     )

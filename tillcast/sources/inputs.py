@@ -1,10 +1,11 @@
 """Where a job finds its input tables."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.runtime import concurrently
@@ -12,14 +13,20 @@ from tillcast.sources import files
 from tillcast.sources.schemas import INPUT_SCHEMAS, UPSERT_KEYS
 from tillcast.sources.store import StoredTable
 
+_FILE_COLUMN = "source_file"
 
-def read_table(spark: SparkSession, path: str, ddl: str, key: Sequence[str] = ()) -> DataFrame:
+
+def _declared(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()) -> DataFrame:
     """Read a table with a declared schema.
 
-    A path that ends in ``.parquet`` or ``.csv`` is a file, a folder of files or a glob in that
-    format. Any other path is a table that a job has stored, and perhaps upserts by ``key``.
+    A path that ends in ``.parquet`` or ``.csv`` is a file, a folder of files or a glob in that format.
+    Any other path is a table that a job has stored, in either format, and perhaps upserts by ``key``.
     """
-    path, schema = path.rstrip("/"), StructType.fromDDL(ddl)
+    path, schema = path.rstrip("/"), _declared(schema)
     if path.endswith(".parquet"):
         return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
     if path.endswith(".csv"):
@@ -27,16 +34,20 @@ def read_table(spark: SparkSession, path: str, ddl: str, key: Sequence[str] = ()
     stored = StoredTable(spark, path, schema, key)
     if not (commits := stored.commits()):
         raise FileNotFoundError(f"{path} holds no finished table")
-    newest = spark.read.parquet(files.escape_glob(commits[-1].folder))
-    files.require_columns(path, schema, newest.columns)
+    newest = files.escape_glob(commits[-1].folder)
+    # A table in CSV is only ever replaced, so its newest commit is all of it.
+    if any(uri.endswith(".csv") for uri in files.data_files(spark, newest)):
+        return files.read_csv(spark, newest, schema)
+    files.require_columns(path, schema, spark.read.parquet(newest).columns)
     return stored.read()
 
 
-def read_checked(spark: SparkSession, path: str, ddl: str, key: Sequence[str] = ()) -> DataFrame:
-    """Like ``read_table``, but also look into Parquet files and stop if they lack a column."""
+def read_checked(spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()) -> DataFrame:
+    """Like ``read_table``, but also look into every Parquet file and stop if one lacks a column."""
+    rows = read_table(spark, path, schema, key)
     if path.rstrip("/").endswith(".parquet"):
-        files.require_columns(path, StructType.fromDDL(ddl), spark.read.parquet(path).columns)
-    return read_table(spark, path, ddl, key)
+        files.require_columns_in_each(spark, rows.inputFiles(), rows.schema, is_csv=False)
+    return rows
 
 
 @dataclass(frozen=True)
@@ -46,6 +57,7 @@ class Inputs:
     spark: SparkSession
     folder: str
     locations: Mapping[str, str] = field(default_factory=dict)
+    needed: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         unknown = sorted(set(self.locations) - set(INPUT_SCHEMAS))
@@ -56,8 +68,18 @@ class Inputs:
         """The path of a table."""
         return self.locations.get(name, f"{self.folder}/{name}.parquet").rstrip("/")
 
+    def with_tables(self, **locations: str) -> "Inputs":
+        """The same inputs with some tables read from elsewhere."""
+        return replace(self, locations={**self.locations, **locations})
+
+    def needing(self, **columns: Sequence[str]) -> "Inputs":
+        """The same inputs with only the given columns of some tables required and read."""
+        return replace(self, needed={**self.needed, **columns})
+
     def _source(self, name: str) -> tuple:
-        return self.spark, self.location(name), INPUT_SCHEMAS[name], UPSERT_KEYS.get(name, ())
+        schema = _declared(INPUT_SCHEMAS[name])
+        needed = StructType([schema[column] for column in self.needed.get(name, schema.names)])
+        return self.spark, self.location(name), needed, UPSERT_KEYS.get(name, ())
 
     def __getitem__(self, name: str) -> DataFrame:
         """Read a table with its declared schema."""
@@ -72,13 +94,21 @@ class Inputs:
         return concurrently(self.spark, *reads)
 
     def stream(self, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
-        """Read a table's files as they arrive. A backlog is worked off in bounded batches."""
-        path, schema = self.location(name), StructType.fromDDL(INPUT_SCHEMAS[name])
+        """Read a table's files as they arrive, for ``checked_batch``. A backlog comes in bounded batches."""
+        path, schema = self.location(name), _declared(INPUT_SCHEMAS[name])
         reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
         # By default Spark skips a file whose time stamp is a week older than the newest one's.
         reader = reader.option("maxFileAge", "36500d")
         # A stream takes a folder or a glob. This glob matches the path, even if it is one file.
         pattern = f"{path[:-1]}[{path[-1]}]"
-        if path.endswith(".csv"):
-            return reader.options(**files.csv_read_options(schema)).csv(pattern)
-        return reader.parquet(pattern)
+        is_csv = path.endswith(".csv")
+        rows = reader.options(**files.csv_read_options(schema)).csv(pattern) if is_csv else reader.parquet(pattern)
+        return rows.withColumn(_FILE_COLUMN, F.struct("_metadata.file_path", F.lit(is_csv).alias("is_csv")))
+
+
+def checked_batch(batch: DataFrame) -> DataFrame:
+    """The rows of one batch of ``Inputs.stream``, once each of its files is known to have all columns."""
+    rows, sources = batch.drop(_FILE_COLUMN), batch.select(f"{_FILE_COLUMN}.*").distinct().collect()
+    uris, is_csv = [source.file_path for source in sources], any(source.is_csv for source in sources)
+    files.require_columns_in_each(batch.sparkSession, uris, rows.schema, is_csv)
+    return rows

@@ -14,6 +14,9 @@ INPUT_SCHEMAS = {
     "export_workbooks": """
         file_name string NOT NULL, received_at timestamp NOT NULL, file_bytes binary NOT NULL
     """,
+    "archive_workbooks": """
+        file_name string NOT NULL, received_at timestamp NOT NULL, file_bytes binary NOT NULL
+    """,
     "station_readings": """
         station_id bigint NOT NULL, times timestamp NOT NULL, param_name string NOT NULL,
         reading double, fetched_at timestamp NOT NULL

@@ -6,13 +6,18 @@
 
 A commit counts once Spark has left its ``_SUCCESS`` marker. Readers therefore see the old table
 or the new one and never a part, a stopped write is simply ignored, and a job may read the table
-that it is about to change. No file is renamed or deleted, so this also holds on object stores.
+that it is about to change. No data file is renamed or deleted, so this also holds on object stores.
 A table takes one writer at a time.
+
+For readers outside this library, every commit is followed by a ``_manifest-*.json`` in the
+table's folder. The one whose name sorts last gives the ``format``, ``key`` and current ``folders``.
 """
 
+import json
 import logging
 import math
 import re
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -28,6 +33,7 @@ log = logging.getLogger(__name__)
 # Commits are folded this many at a time, then this many folds at a time, and so on.
 FOLD_SIZE = 16
 
+_REMOVED = "is_removed"
 _MARKER = re.compile(r"(commit_no=(\d+)/write=(?:full|since(\d+))-\w+)/_SUCCESS$")
 
 
@@ -43,6 +49,9 @@ class StoredTable:
     """A table on shared storage that changes atomically.
 
     With a ``key``, a commit's rows replace all earlier rows that have the same key.
+
+    ``part`` is SQL for a whole number, such as a row's day. Each commit then has a subfolder for every
+    value, and a reader who wants only some of them opens no others.
     """
 
     def __init__(
@@ -53,13 +62,15 @@ class StoredTable:
         key: Sequence[str] = (),
         csv: bool = False,
         partition_by: Sequence[str] = (),
+        part: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.csv = csv
-        self.partition_by = list(partition_by)
+        self.partition_by = [*partition_by, "part"] if part else list(partition_by)
+        self.part = part
 
     def commits(self) -> list[Commit]:
         """The finished commits that make up the table now, oldest first."""
@@ -79,11 +90,13 @@ class StoredTable:
         """Make ``rows`` the whole table. Naming a ``number`` that is already committed does nothing."""
         last = self.last_commit()
         if (number := number or last + 1) > last:
-            self._write(rows, number, "full")
+            self._write(rows.selectExpr(*self.schema.names), number, "full")
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add rows, or upsert them if the table has a key. ``number`` is as in ``replace``."""
-        last = self.last_commit()
+    def append(self, rows: DataFrame, number: int | None = None, removed: DataFrame | None = None) -> None:
+        """Add rows, or with a key upsert them and hide those of ``removed``. ``number`` is as in ``replace``."""
+        last, rows = self.last_commit(), rows.selectExpr(*self.schema.names)
+        if removed is not None:
+            rows = rows.unionByName(removed.select(*self.key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
         if (number := number or last + 1) > last:
             self._write(rows, number, f"since{number}")
 
@@ -101,20 +114,34 @@ class StoredTable:
         if len(due) > 1:
             self._write(self._newest_rows(due), due[-1].number, f"since{due[0].since}")
 
-    def read(self) -> DataFrame:
-        """The current rows. The result keeps showing them when later commits arrive."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those in the parts where ``near`` has rows. Later commits do not show."""
         commits = self.commits()
-        if not self.key or len(commits) < 2:
-            return self._newest_rows(commits)
-        # The first commit is only filtered by the later keys; it is not sorted along with them.
-        replaced = self._scan(commits[1:]).select(*self.key)
-        kept = self._newest_rows(commits[:1]).join(replaced, self.key, "left_anti")
-        return self._newest_rows(commits[1:]).unionByName(kept)
+        if self.part and near is not None:
+            commits = self._parts(commits, near)
+        first, later = commits[:1], commits[1:]
+        if self.key and later and not self.part:
+            # The first commit is only filtered by the later keys; it is not sorted along with them.
+            kept = self._newest_rows(first).join(self._scan(later).select(*self.key), self.key, "left_anti")
+            return self._shown(self._newest_rows(later).unionByName(kept))
+        return self._shown(self._newest_rows(commits))
 
     def written(self, after: int = 0) -> DataFrame:
         """The rows of the commits later than ``after``, including any that were replaced since."""
-        later = [commit for commit in self.commits() if commit.number > after]
-        return self._scan(later).selectExpr(*self.schema.names)
+        return self._shown(self._scan([commit for commit in self.commits() if commit.number > after]))
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return (rows.where(F.isnull(_REMOVED)) if self.key else rows).selectExpr(*self.schema.names)
+
+    def _parts(self, commits: Sequence[Commit], near: DataFrame) -> list[Commit]:
+        """The commits' subfolders for the parts of some rows. There are at most as many as calendar days."""
+        wanted = {f"part={part}" for (part,) in near.selectExpr(self.part).distinct().collect()}
+        return [
+            commit._replace(folder=folder)
+            for commit in commits
+            for folder in files.find(self.spark, f"{files.escape_glob(commit.folder)}/part=*")
+            if folder.rpartition("/")[2] in wanted
+        ]
 
     def _live_from_newest(self) -> Iterator[Commit]:
         """The commits that no other one stands for. The folders of the others are not opened."""
@@ -137,23 +164,35 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         folder = f"{self.path}/commit_no={number}/write={kind}-{uuid.uuid4().hex[:8]}"
-        writer = rows.selectExpr(*self.schema.names).write.partitionBy(*self.partition_by)
+        if self.part:
+            rows = rows.withColumn("part", F.expr(self.part)).hint("rebalance", "part")
+        writer = rows.write.partitionBy(*self.partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if self.csv:
             writer.options(**files.CSV_WRITE_OPTIONS).csv(folder)
         else:
             writer.parquet(folder)
         log.info("Committed %s", folder)
+        self._write_manifest(number)
+
+    def _write_manifest(self, number: int) -> None:
+        folders = [commit.folder.removeprefix(f"{self.path}/") for commit in self.commits()]
+        manifest = {"format": "csv" if self.csv else "parquet", "key": self.key, "folders": folders}
+        # A fold has the number of the last commit that it covers, so the time tells the two apart.
+        name = f"_manifest-{number:010d}-{time.time_ns()}.json"
+        files.write_new(self.spark, f"{self.path}/{name}", json.dumps(manifest))
 
     def _newest_rows(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self._scan(commits)
         if self.key and len(commits) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit_no"))
             rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
-        return rows.selectExpr(*self.schema.names)
+        return rows.selectExpr(*self.schema.names, *([_REMOVED] if self.key else []))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType(list(self.schema)).add("commit_no", "long")
+        if self.key:
+            schema.add(_REMOVED, "boolean")
         if not commits:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)

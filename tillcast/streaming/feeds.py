@@ -23,7 +23,7 @@ from tillcast.operators.horizon import FORECAST_TABLES, ForecastSources
 from tillcast.operators.sales import DEFAULT_RULES, SalesRules
 from tillcast.operators.trends import TREND_PERIOD, Period
 from tillcast.runtime import checkpoint
-from tillcast.sources.inputs import Inputs
+from tillcast.sources.inputs import Inputs, checked_batch
 from tillcast.sources.store import StoredTable
 
 
@@ -43,7 +43,7 @@ class Feed:
         """Look for files ``every`` so often, such as ``"5 minutes"``; or stop once none is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.rows.writeStream.foreachBatch(lambda batch, _batch_id: self.merge(batch))
+            self.rows.writeStream.foreachBatch(lambda batch, _batch_id: self.merge(checked_batch(batch)))
             .option("checkpointLocation", f"{self.output}/progress")
             .trigger(**trigger)
             .start()
