@@ -2,48 +2,68 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions import clock
-from tillcast.incremental.lookups import unseen
+from tillcast.incremental.lookups import by_days, unseen
 from tillcast.models import linear
 from tillcast.operators import features
 from tillcast.operators.features import HOUR_KEY
 from tillcast.operators.joins import join_site_lookup
 from tillcast.operators.ordering import last_rows
-from tillcast.operators.segments import join_by_site
+from tillcast.operators.segments import segment_key, split_hot_sites
+from tillcast.operators.spine import time_spans
 from tillcast.runtime import checkpoint, concurrently
 from tillcast.sources.schemas import INPUT_SCHEMAS
 from tillcast.sources.store import StoredTable
 
-# Enough to recompute the windows of a site's whole last day.
+# Enough to recompute the windows of a whole day.
 TAIL_ROWS = features.WARM_UP_ROWS + 24
+# Unless a site has long gaps, that many rows lie within this many hours.
+NEARBY_HOURS = TAIL_ROWS + 7 * 24
 
 
-def _earliest(hours: DataFrame, name: str) -> DataFrame:
-    return hours.groupBy("site_id").agg(F.min("times").alias(name))
+def _first_hours(hours: DataFrame) -> DataFrame:
+    return hours.join(hours.groupBy("site_id").agg(F.min("times").alias("times")), HOUR_KEY)
+
+
+def _in_reach_of_news(hours: DataFrame, news: DataFrame) -> DataFrame:
+    """The keys of those ``hours`` that are among ``news`` or have one of them within their windows."""
+    marks = hours.select(*HOUR_KEY, F.lit(False).alias("is_new")).union(news.select(*HOUR_KEY, F.lit(True)))
+    marked = split_hot_sites(marks.groupBy(*HOUR_KEY).agg(F.max("is_new").alias("is_new")), features.WARM_UP_ROWS)
+    in_order = Window.partitionBy(*segment_key(marked)).orderBy("times")
+    counted = marked.withColumn("so_far", F.count_if("is_new").over(in_order))
+    is_reached = F.col("so_far") > F.lag("so_far", features.WARM_UP_ROWS + 1, 0).over(in_order)
+    return counted.withColumn("is_reached", is_reached).where("is_reached AND NOT is_overlap").select(*HOUR_KEY)
 
 
 class FeatureStore(ABC):
-    """Recomputes a site's feature rows from its earliest new hour on.
+    """Recomputes the feature rows that new hours can change: their own, and the 168 after each.
 
-    ``tails`` holds each site's first hour and its last ``TAIL_ROWS``. That is all that hours
-    arriving in order need, so the ledger is read back only for sites that got a late hour.
+    ``tails`` holds each site's first hour and its last ``TAIL_ROWS``. That is all that hours arriving
+    in order need. For a late hour the ledger's weeks around it are read, and a site's whole ledger only
+    if those hold too few rows, or if the table ``counts_from_origin`` and the origin has moved.
     """
 
+    counts_from_origin = False
+
     def __init__(self, spark: SparkSession, path: str, table: StoredTable) -> None:
         self.table = table
-        self.ledger = StoredTable(spark, f"{path}/hours", INPUT_SCHEMAS["site_history"])
+        self.ledger = StoredTable(spark, f"{path}/hours", INPUT_SCHEMAS["site_history"], part=by_days("times", 7))
         self.tails = StoredTable(spark, f"{path}/tails", self.ledger.schema, key=["site_id"])
 
     @abstractmethod
     def rows_to_store(self, feature_rows: DataFrame) -> DataFrame:
-        """The table's changed rows, from feature rows that carry their site's ``changed_from``."""
+        """The table's rows for some feature rows."""
+
+    def keys_of(self, hours: DataFrame) -> DataFrame:
+        """The keys of the table's rows to which some site hours contribute."""
+        return hours
 
     def merge(self, hours: DataFrame) -> None:
         """Take in hours. A late one takes its place and corrects the rows after it."""
-        self.ledger.append(features.distinct_hours(unseen(self.ledger, hours, HOUR_KEY, near="times")))
+        self.ledger.append(features.distinct_hours(unseen(self.ledger, hours, HOUR_KEY)))
         number = self.ledger.last_commit()
         applied = self.table.last_commit()
         # After a stop, either table may be behind the other.
@@ -52,39 +72,63 @@ class FeatureStore(ABC):
         context = self._with_context(arrived) if settled else arrived
 
         def store_rows() -> None:
-            changes = _earliest(self.ledger.written(after=applied), "changed_from")
-            feature_rows = join_by_site(features.training_features(context), changes)
-            self.table.append(self.rows_to_store(feature_rows), number)
+            rows = self.rows_to_store(features.training_features(context))
+            if applied:
+                changed = self._changed_hours(context, self.ledger.written(after=applied))
+                rows = rows.join(self.keys_of(changed), self.table.key, "left_semi")
+            self.table.append(rows, number)
 
         def store_tails() -> None:
-            first_hours = context.join(_earliest(context, "times"), HOUR_KEY)
-            ends = first_hours.unionByName(last_rows(context, "site_id", TAIL_ROWS))
+            ends = _first_hours(context).unionByName(last_rows(context, "site_id", TAIL_ROWS))
             self.tails.append(features.distinct_hours(ends), number)
 
         concurrently(self.table.spark, store_rows, store_tails)
         for table in (self.table, self.tails, self.ledger):
             table.fold()
 
+    def _changed_hours(self, context: DataFrame, news: DataFrame) -> DataFrame:
+        if self.counts_from_origin:
+            moved = checkpoint(_first_hours(context).join(news, HOUR_KEY, "left_semi").select("site_id"))
+            news = news.unionByName(join_site_lookup(context, moved, "left_semi"))
+        return _in_reach_of_news(context, news)
+
     def _with_context(self, arrived: DataFrame) -> DataFrame:
-        """The arrived hours with their site's tail or, if any came late, with all its hours."""
-        tails = self.tails.read().join(_earliest(arrived, "changed_from"), "site_id")
-        late = checkpoint(tails.where("times > changed_from").select("site_id").distinct())
-        context = tails.drop("changed_from").unionByName(arrived)
+        """The arrived hours with their sites' tails, and with the stored hours around any late ones."""
+        tails = checkpoint(self.tails.read().join(time_spans(arrived, "site_id"), "site_id"))
+        spans = tails.groupBy("site_id", "first_time", "last_time").agg(
+            F.min("times").alias("origin"), F.max("times").alias("newest")
+        )
+        late = checkpoint(spans.where("newest >= first_time"))
+        context = tails.select(*arrived.columns).union(arrived)
         if not late.isEmpty():
-            whole = join_site_lookup(self.ledger.read(), late, "left_semi")
-            context = join_site_lookup(context, late, "left_anti").unionByName(whole)
+            context = features.distinct_hours(context.unionByName(self._around(late)))
         return checkpoint(context)
 
+    def _around(self, late: DataFrame) -> DataFrame:
+        """Each site's stored hours from ``TAIL_ROWS`` before its ``first_time`` to as many after its ``last_time``."""
+        since, until = clock.plus_hours("first_time", -NEARBY_HOURS), clock.plus_hours("last_time", NEARBY_HOURS)
+        days = F.sequence(clock.epoch_hour(since), clock.epoch_hour(until) + 24, F.lit(24))
+        period = late.select(F.explode(days).alias("hour")).select(clock.from_epoch_hour(F.col("hour")).alias("times"))
+        nearby = join_site_lookup(self.ledger.read(period), late).where(F.col("times").between(since, until))
+        has_start = (F.expr("count_if(times < first_time)") >= TAIL_ROWS) | (F.col("origin") >= since)
+        has_end = (F.expr("count_if(times > last_time)") >= TAIL_ROWS) | (F.col("newest") <= until)
+        is_enough = has_start & has_end & (F.expr("origin < first_time") | F.lit(not self.counts_from_origin))
+        short = checkpoint(nearby.groupBy(*late.columns).agg(is_enough.alias("is_enough")).where("NOT is_enough"))
+        nearby = nearby.select(*self.ledger.schema.names)
+        return nearby if short.isEmpty() else nearby.union(join_site_lookup(self.ledger.read(), short, "left_semi"))
+
 
 class TrainingTableStore(FeatureStore):
     """The training table. Hours that arrive in order leave all stored rows untouched."""
 
+    counts_from_origin = True
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = features.TRAINING_TABLE_SCHEMA
         super().__init__(spark, path, StoredTable(spark, f"{path}/training_table", schema, HOUR_KEY))
 
     def rows_to_store(self, feature_rows: DataFrame) -> DataFrame:
-        return features.to_training_table(feature_rows.where("times >= changed_from"))
+        return features.to_training_table(feature_rows)
 
 
 class WeatherWindowStore(FeatureStore):
@@ -96,7 +140,7 @@ class WeatherWindowStore(FeatureStore):
         super().__init__(spark, path, StoredTable(spark, f"{path}/windows", schema, HOUR_KEY))
 
     def rows_to_store(self, feature_rows: DataFrame) -> DataFrame:
-        return feature_rows.where("times >= changed_from")
+        return feature_rows
 
 
 class DailyErrorStore(FeatureStore):
@@ -110,10 +154,12 @@ class DailyErrorStore(FeatureStore):
         super().__init__(spark, path, table)
         self.models = models
 
+    def keys_of(self, hours: DataFrame) -> DataFrame:
+        return hours.select("site_id", clock.date_of("times").alias("sale_date"))
+
     def rows_to_store(self, feature_rows: DataFrame) -> DataFrame:
-        whole_days = feature_rows.where(clock.date_of("times") >= clock.date_of("changed_from"))
         return (
-            linear.score(whole_days, self.models)
+            linear.score(feature_rows, self.models)
             .groupBy("site_id", clock.date_of("times").alias("sale_date"))
             .agg(
                 F.count("*").cast("int").alias("n_hours"),
