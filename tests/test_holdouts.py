@@ -5,16 +5,18 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from tests import brute_force as plain
-from tests.odd_tables import site_hours
-from tests.support import assert_same, frame, to_pandas, utc
-from tillcast.jobs import training
-from tillcast.models import comparison, holdout, trees
-from tillcast.plans import fitting
-from tillcast.runtime import concurrently
+from tests.odd_tables import AS_OF, site_hours
+from tests.support import assert_same, frame, run_sql, stored, to_pandas, utc
+from tillcast.jobs import best_model, forecasting, training
+from tillcast.models import comparison, forecast, holdout, linear, trees
+from tillcast.operators import features, horizon
+from tillcast.plans import fitting, forecasts_sql
+from tillcast.runtime import checkpoint, concurrently
 from tillcast.sources.inputs import Inputs
 
 KEY = ["site_id", "times"]
@@ -101,6 +103,8 @@ def test_the_loss_curve_starts_at_the_mean_and_falls(ensembles, sample_dir):
     assert curve.train_mse[0] == pytest.approx(plain.mse(train.sales, train.sales.mean()))
     assert curve.test_mse[0] == pytest.approx(plain.mse(test.sales, train.sales.mean()))
     assert curve.train_mse.is_monotonic_decreasing
+    # At rate 0.3, a tree leaves at least 0.7 of every residual that it finds.
+    assert (curve.train_mse / curve.train_mse.shift()).min() >= 0.49
     assert curve.index[curve.is_best].tolist() == [curve.test_mse.idxmin()]
     assert curve.test_mse.min() <= 0.5 * curve.test_mse[0]
 
@@ -135,12 +139,103 @@ def test_any_mllib_regressor_can_be_compared(spark, odd_dir):
     assert_same(compared, pd.DataFrame(expected))
 
 
-def test_all_seven_models_are_compared_and_six_beat_the_mean(spark, sample_dir, tmp_path):
-    compared = to_pandas(training.compare_models(Inputs(spark, sample_dir), str(tmp_path), repeats=2))
-    assert set(compared.n_repeats) == {2} and set(compared.groupby("site_id").size()) == {7}
+def test_all_seven_models_are_compared_as_their_own_holdouts_fit_them(spark, sample_dir, tmp_path, ensembles):
+    compared = to_pandas(training.compare_models(Inputs(spark, sample_dir), str(tmp_path), repeats=1))
+    assert set(compared.groupby("site_id").size()) == {7}
     assert np.isfinite(compared.drop(columns="model_name")).all().all()
     errors = compared.groupby("model_name").hourly_test_mse.sum()
-    assert (errors.drop("mean") <= 0.5 * errors["mean"]).all()
+    assert (errors.drop("mean") <= 0.4 * errors["mean"]).all() and errors["histogram_boosting"] < errors["linear"]
+    for name, query in zip(trees.ENSEMBLES, FULL_SIZE_QUERIES, strict=True):
+        expected = [
+            {"site_id": site_id, "model_name": name, "n_repeats": 1, **plain.holdout_metrics(site)}
+            for site_id, site in ensembles[query].groupby("site_id")
+        ]
+        assert_same(compared[compared.model_name == name], pd.DataFrame(expected), rtol=1e-6)
+
+
+def test_the_ready_made_comparison_asks_for_ten_repeats_of_the_full_ensembles(spark, small_dir, monkeypatch):
+    asked = {}
+
+    def record(marked, repeats, kinds, estimators):
+        asked.update(estimators, repeats=repeats)
+        return spark.range(0)
+
+    monkeypatch.setattr(comparison, "compare_models", record)
+    fitting.model_comparison_job(spark, small_dir)
+    forest = asked.pop("forest")
+    assert (asked.pop("repeats"), forest.getNumTrees(), forest.getMaxDepth()) == (10, 100, 6)
+    sizes = {name: (e.settings["maxIter"] - 1, e.settings["maxDepth"], 2 * e.settings["stepSize"]) for name, e in asked.items()}
+    assert sizes == {"boosted_trees": (100, 6, 0.3), "slow_boosting": (150, 4, 0.06), "histogram_boosting": (100, 5, 0.1)}
+
+
+@pytest.mark.parametrize("depth", [2, 6])
+def test_boosting_equals_shrunken_trees_on_the_residuals_of_the_mean(spark, depth):
+    rows = spark.range(3000, numPartitions=3).selectExpr(
+        "id", *(f"pmod(hash(id, {n}), 8) AS x{n}" for n in range(3)), "x0 * x1 - x2 + sin(id) + 500 AS label"
+    )
+    examples = checkpoint(VectorAssembler(inputCols=["x0", "x1", "x2"], outputCol="features").transform(rows))
+    boosted = trees.Boosting(trees=3, depth=depth, learning_rate=0.3).estimator().fit(examples).transform(examples)
+
+    stepwise = examples.withColumn("total", F.lit(examples.agg(F.avg("label")).first()[0]))
+    for _ in range(3):
+        residuals = stepwise.withColumn("residual", F.expr("label - total"))
+        stepped = DecisionTreeRegressor(labelCol="residual", maxDepth=depth).fit(residuals).transform(residuals)
+        stepwise = stepped.withColumn("total", F.expr("total + 0.3 * prediction")).drop("prediction")
+    assert_same(boosted.select("id", "prediction"), stepwise.selectExpr("id", "total AS prediction"), atol=1e-4)
+
+
+def test_trees_are_the_same_whatever_the_repeats_and_the_parallelism(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(trees, "MIN_TASK_ROWS", 300)
+
+    def first_repeat(repeats: int, partitions: int):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        history = Inputs(session, odd_dir)["site_history"].repartition(partitions)
+        marked = holdout.trainable(holdout.random_holdouts(history, repeats))
+        examples, *_ = trees.to_examples(marked, [holdout.is_held_out(no + 1) for no in range(repeats)])
+        return trees.fit_and_predict(examples, trees.Forest(trees=6, depth=4).estimator())
+
+    assert_same(first_repeat(1, 2), first_repeat(10, 7))
+
+
+def test_a_forest_takes_about_one_job_per_level(spark, odd_dir):
+    (examples,) = trees.to_examples(holdout.first_holdout(Inputs(spark, odd_dir)["site_history"]), [F.lit(False)])
+
+    def fit() -> None:
+        spark.sparkContext.setJobGroup("forest", "a forest's fit")
+        trees.ENSEMBLES["forest"].estimator().fit(examples)
+
+    concurrently(spark, fit)
+    assert 6 <= len(spark.sparkContext.statusTracker().getJobIdsForGroup("forest")) <= 6 + 4
+
+
+def test_each_site_is_forecast_by_the_model_that_tested_better(spark, sample_dir, tmp_path):
+    data = Inputs(spark, sample_dir)
+    found = to_pandas(best_model.best_model_forecast(data, str(tmp_path), AS_OF))
+    known = plain.feature_rows(sample_dir).query("times <= '2025-10-24 10:20'")
+    ahead = run_sql(sample_dir, forecasts_sql.FUTURE_FEATURES)
+    splits = {site_id: parts for site_id, *parts in plain.latest_splits(known)}
+    assert_same(found[KEY], ahead[ahead.site_id.isin(splits)][KEY])
+
+    sites = found.drop_duplicates("site_id").set_index("site_id")
+    assert ((sites.model_name == "linear") == (sites.linear_mse <= sites.boosting_mse)).all()
+    assert set(sites.model_name) == {"linear", "histogram_boosting"}
+    by_mean = sum(plain.mse(splits[site][1].sales, splits[site][0].sales.mean()) for site in sites.index)
+    assert sites.boosting_mse.sum() <= 0.5 * by_mean
+    followed = found.merge(plain.feature_rows(sample_dir)[[*KEY, "sales"]])
+    means = followed.site_id.map(known.groupby("site_id").sales.mean())
+    assert plain.mse(followed.sales, followed.prediction) <= 0.5 * plain.mse(followed.sales, means)
+
+    lines = linear.fit_models(features.training_features(training.known_by(data["site_history"], AS_OF)))
+    by_line = to_pandas(forecast.hourly_forecast(horizon.ForecastSources(*data.checked(*horizon.FORECAST_TABLES)), lines, AS_OF))
+    linear_rows = found[found.model_name == "linear"][[*KEY, "prediction"]]
+    assert_same(linear_rows, linear_rows[KEY].merge(by_line)[[*KEY, "prediction"]], atol=1e-5)
+    days = stored(spark, f"{forecasting.folder_for(str(tmp_path), AS_OF)}/best_daily_forecast")
+    assert set(to_pandas(days).site_id) == set(sites.index)
+
+
+def test_no_model_is_chosen_without_history(spark, empty_dir):
+    assert fitting.best_model_forecast_job(spark, empty_dir).isEmpty()
 
 
 def test_an_unknown_model_is_refused(spark, small_dir, tmp_path):

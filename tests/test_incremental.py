@@ -3,20 +3,21 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.odd_tables import AS_OF
+from tests.odd_tables import AS_OF, site_hours
 from tests.stops import stopped_at
-from tests.support import assert_same, frame, run_sql, tuples, utc
+from tests.support import assert_same, frame, run_sql, to_pandas, tuples, utc
 from tillcast.incremental import lookups
 from tillcast.incremental.demand import DemandStore
-from tillcast.incremental.features import DailyErrorStore, TrainingTableStore
+from tillcast.incremental.features import DailyErrorStore, TrainingTableStore, WeatherWindowStore
 from tillcast.incremental.models import ModelStore
 from tillcast.incremental.spans import stored_spans
+from tillcast.incremental.training import RefreshedTrainingTable
 from tillcast.incremental.trends import TrendStore
 from tillcast.incremental.weather import WeatherStore
 from tillcast.jobs import training
 from tillcast.models import linear
-from tillcast.operators import features
-from tillcast.plans import covariates_sql, forecasts_sql, sales_sql
+from tillcast.operators import alignment, features
+from tillcast.plans import covariates_sql, forecasts_sql, history_sql, replays, sales_sql
 from tillcast.sources.inputs import Inputs
 from tillcast.sources.store import StoredTable, publish
 
@@ -37,6 +38,17 @@ def thirds(rows):
     return [rows.where(part == number) for number in range(3)]
 
 
+def damage(folder, but_for=()) -> None:
+    """Spoil a table's files, but for those of some parts, so that a test fails if they are opened."""
+    for file in folder.rglob("*.parquet"):
+        if file.parent.name not in {f"part={part}" for part in but_for}:
+            file.write_bytes(b"damaged")
+
+
+def day_no(text: str) -> int:
+    return (utc(text) - utc("1970-01-01")).days
+
+
 @pytest.mark.parametrize("is_small", [True, False])
 def test_unseen_rows_are_found_with_and_without_a_broadcast(spark, tmp_path, monkeypatch, is_small):
     monkeypatch.setattr(lookups, "is_small", lambda hashes: is_small)
@@ -53,9 +65,7 @@ def test_spans_follow_their_table_without_reading_a_commit_twice(spark, tmp_path
     for _ in range(2):
         assert tuples(stored_spans(table, "site_id")) == [(1, april, may), (2, may, may)]
 
-    # The damage is made up for the test: reading the first commit again would now fail.
-    for file in (tmp_path / "hours").rglob("*.parquet"):
-        file.write_bytes(b"damaged")
+    damage(tmp_path / "hours")
     table.append(frame(spark, schema, [(1, march)]))
     table.append(frame(spark, schema, [(3, june)]))
     table.fold()
@@ -147,3 +157,69 @@ def test_retraining_again_or_after_a_stop_changes_no_model(spark, data, tmp_path
     store.start_from(data["saved_models"])
     store.retrain(data["site_history"].withColumn("sales", F.col("sales") + 1), AS_OF)
     assert tuples(store.table.read()) == retrained != tuples(data["saved_models"])
+
+
+def test_a_delivery_opens_only_the_ledger_files_of_its_own_days(data, odd_dir, tmp_path):
+    rows = data["export_rows"]
+    on_two_days = F.col("date_text").rlike("^10/(12|28)/2025, ..:..:.. PM").eqNullSafe(True)
+    store = DemandStore(data["sites"], str(tmp_path))
+    store.merge(rows.where(~on_two_days | (F.col("receipt_no") % 2 == 0)))
+    damage(tmp_path / "sales", but_for=[day_no("2025-10-12"), day_no("2025-10-28")])
+    damage(tmp_path / "quarantine")
+    store.merge(rows.where(on_two_days))
+    assert_same(store.hourly.read(), run_sql(odd_dir, sales_sql.HOURLY_DEMAND))
+
+
+def test_a_late_hour_reads_the_weeks_around_it_and_rewrites_169_windows(spark, tmp_path):
+    history = frame(spark, "site_history", site_hours(1, utc("2025-01-01"), 3000))
+    is_late, week = F.col("times") == utc("2025-02-20 12:00"), day_no("2025-02-20") // 7
+    store = WeatherWindowStore(spark, str(tmp_path))
+    store.merge(history.where(~is_late))
+    damage(tmp_path / "hours", but_for=range(week - 3, week + 4))
+    store.merge(history.where(is_late))
+    assert store.table.written(after=1).count() == 169
+    assert_same(store.table.read(), features.training_features(history).select(*store.table.schema.names))
+
+
+def test_a_late_hour_of_a_site_with_long_gaps_finds_its_neighbours(spark, tmp_path):
+    rows = site_hours(1, utc("2025-01-01"), 800, gap_share=0.7)
+    store = TrainingTableStore(spark, str(tmp_path))
+    store.merge(frame(spark, "site_history", rows[:300] + rows[301:]))
+    store.merge(frame(spark, "site_history", [rows[300]]))
+    expected = features.training_features(frame(spark, "site_history", rows))
+    assert_same(store.table.read(), features.to_training_table(expected))
+
+
+def test_a_refresh_survives_a_stop_and_removes_what_no_longer_qualifies(data, odd_dir, tmp_path):
+    sources = alignment.CovariateSources(*data.checked(*alignment.COVARIATE_TABLES))
+    exports, is_early = data["export_rows"], F.col("fetched_at") < utc("2025-11-01")
+    store = RefreshedTrainingTable(sources.sites, alignment.recorded_flags(sources), str(tmp_path))
+    store.merge(exports, sources.readings.where(is_early), sources.interest)
+    voided = sources.readings.where(F.col("times").between(utc("2025-10-27"), utc("2025-10-28")))
+    readings = sources.readings.union(
+        voided.withColumns({"reading": F.lit(None).cast("double"), "fetched_at": F.lit(utc("2025-12-01"))})
+    )
+    before = store.table.read().count()
+    with stopped_at("training_table"):
+        store.merge(exports.limit(0), readings.where(~is_early), sources.interest.limit(0))
+    store.merge(exports.limit(0), readings.limit(0), sources.interest.limit(0))
+    caught_up = store.table.last_commit()
+    store.merge(exports, readings.limit(0), sources.interest)
+
+    expected = run_sql(odd_dir, history_sql.TRAINING_TABLE_JOB, station_readings=readings.toArrow())
+    assert len(expected) < before and store.table.last_commit() == caught_up + 1
+    as_input = training.read_training_table(data.spark, store.table.path)
+    assert_same(features.from_training_table(as_input).drop("origin"), expected)
+
+
+def test_a_refresh_marks_what_it_did_to_each_row(spark, sample_dir):
+    data, cut = Inputs(spark, sample_dir), utc("2025-11-01")
+    arrivals = {"export_rows": "received_at", "station_readings": "fetched_at", "search_interest": "fetched_at"}
+    early = {name: data[name].where(F.col(column) < cut).toArrow() for name, column in arrivals.items()}
+    first, final = (
+        run_sql(sample_dir, history_sql.TRAINING_TABLE_JOB, **tables).set_index(features.HOUR_KEY)
+        for tables in (early, {})
+    )
+    change = (final - first.reindex(final.index)).abs().max(axis=1)
+    final["change_kind"] = (change > 1e-6).map({True: "updated", False: "unchanged"}).mask(change.isna(), "inserted")
+    assert_same(to_pandas(replays.training_table_refresh_job(spark, sample_dir)), final.reset_index())

@@ -11,8 +11,8 @@ import pytest
 
 from tests.odd_tables import AS_OF, hours
 from tests.support import arrow_table, assert_same, frame, run_sql, stored, to_pandas, tuples, utc
-from tillcast.jobs import ingest, single_site
-from tillcast.plans import sales, sales_sql
+from tillcast.jobs import ingest, single_site, training
+from tillcast.plans import covariates_sql, history, history_sql, sales, sales_sql
 from tillcast.sources import workbooks
 from tillcast.sources.inputs import Inputs
 
@@ -97,7 +97,7 @@ def test_unusable_workbooks_give_a_reason_and_affect_no_other(spark):
     }
 
 
-def rows_by_regex(name: str, content: bytes) -> list[tuple]:
+def rows_by_regex(name: str, content: bytes, receipt_type: type = int) -> list[tuple]:
     """A second, crude reader that is good enough for the sample workbooks."""
     if "Details" not in name or not zipfile.is_zipfile(io.BytesIO(content)):
         return []
@@ -105,7 +105,8 @@ def rows_by_regex(name: str, content: bytes) -> list[tuple]:
     xml = {part: package.read(part).decode() for part in package.namelist()}
     tab = re.search('r:id="(.*?)"', xml["xl/workbook.xml"])[1]
     sheet = re.search(f'Id="{tab}".*?Target="(.*?)"', xml["xl/_rels/workbook.xml.rels"])[1]
-    shared = re.findall("<t[^>]*>(.*?)</t>", xml.get("xl/sharedStrings.xml", ""), re.S)
+    shared = re.findall("<si>(.*?)</si>", xml.get("xl/sharedStrings.xml", ""), re.S)
+    shared = [re.sub("<.*?>", "", item) for item in shared]
     rows = {}
     cells = re.findall(r'<c r="([A-Z]+)(\d+)"(?: t="(\w+)")?>(.*?)</c>', xml[f"xl/{sheet}"], re.S)
     for column, row_no, kind, body in cells:
@@ -118,7 +119,7 @@ def rows_by_regex(name: str, content: bytes) -> list[tuple]:
     result = []
     for row_no, row in rows.items():
         receipt, day, apd, price, remark = (row.get(columns.get(h)) for h in workbooks.HEADERS)
-        receipt = int(receipt) if isinstance(receipt, float) else None
+        receipt = receipt_type(receipt) if isinstance(receipt, float) else None
         price = price if isinstance(price, float) else None
         result.append((name, row_no, receipt, day or None, apd or None, price, remark or None))
     return result
@@ -161,6 +162,24 @@ def test_demand_from_the_table_and_from_a_folder(spark, sample_dir, sample_files
     assert_same(stored(spark, f"{output}/quarantine"), rejects.drop(columns=["n_copies", "first_file"]))
 
 
+def test_a_training_table_from_both_workbook_tables_and_from_a_folder(spark, sample_dir, tmp_path):
+    rows, folder = [], tmp_path / "inbox"
+    folder.mkdir()
+    for table in training.WORKBOOK_TABLES:
+        for file in pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist():
+            rows += rows_by_regex(file["file_name"], file["file_bytes"], float)
+            (folder / f"{table} {file['file_name']}").write_bytes(file["file_bytes"])
+    assert any(receipt and receipt % 1 for _, _, receipt, *_ in rows)
+    exports = arrow_table(ROW.replace("bigint", "double"), rows)
+    expected = run_sql(sample_dir, history_sql.TRAINING_TABLE_JOB, export_rows=exports)
+    assert len(expected) > 0
+    assert_same(history.workbook_training_table_job(spark, sample_dir), expected)
+
+    training.workbook_training_table(Inputs(spark, sample_dir), f"{tmp_path}/out", str(folder))
+    aligned = run_sql(sample_dir, covariates_sql.ALIGNED_HOURS, export_rows=exports)
+    assert_same(stored(spark, f"{tmp_path}/out/aligned_hours"), aligned)
+
+
 def test_one_site_from_a_folder_of_loose_files(spark, tmp_path):
     sold = [
         ("5/1/2025, 3:10:00 AM", "JA-01", 5),

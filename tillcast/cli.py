@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from tillcast.jobs import extracts, forecasting, ingest, single_site, training, updates
+from tillcast.jobs import best_model, extracts, forecasting, ingest, single_site, training, updates
 from tillcast.models.comparison import MODEL_NAMES
 from tillcast.operators.sales import SalesRules
 from tillcast.runtime import build_session
@@ -23,6 +23,7 @@ JOBS = {
     "hourly-demand": ingest.hourly_demand,
     "workbook-demand": ingest.workbook_demand,
     "training-table": training.training_table,
+    "workbook-training-table": training.workbook_training_table,
     "site-training-table": single_site.training_table,
     "training-csv": training.training_csv,
     "train": training.train_and_save,
@@ -31,10 +32,15 @@ JOBS = {
     "explain-forecast": forecasting.explain_forecast,
     "backtest": forecasting.recent_backtest,
     "exports-to-forecast": forecasting.exports_to_forecast,
+    "csv-handover": forecasting.csv_handover,
+    "choose-models": best_model.choose_models,
+    "forecast-with-chosen": best_model.forecast_with_chosen,
+    "best-model-forecast": best_model.best_model_forecast,
     "merge-demand": updates.merge_demand,
     "merge-weather": updates.merge_weather,
     "merge-trends": updates.merge_trends,
     "append-features": updates.append_features,
+    "refresh-training-table": updates.refresh_training_table,
     "retrain": updates.retrain_models,
 }
 STREAMS = {
@@ -49,7 +55,7 @@ STREAMS = {
 
 # How each parameter of a job is given on the command line. Defaults stay with the job.
 _OPTIONS = {
-    "as_of": {"type": datetime.fromisoformat, "help": "time of the forecast; UTC without an offset"},
+    "as_of": {"type": datetime.fromisoformat, "help": "use what was known then; UTC without an offset"},
     "end": {"type": datetime.fromisoformat, "help": "last time to include; UTC without an offset"},
     "saved_at": {"type": datetime.fromisoformat, "help": "time to record with the models"},
     "trend_period": {"type": date.fromisoformat, "nargs": 2, "help": "first and last date of the trends"},
@@ -60,9 +66,12 @@ _OPTIONS = {
     "models": {"nargs": "+", "choices": MODEL_NAMES, "help": "models to compare"},
     "repeats": {"type": int, "help": "number of random holdouts"},
     "seed": {"type": int, "help": "seed of the holdouts and ensembles"},
-    "full_size": {"action": "store_true", "help": "fit the ensembles at their full size"},
+    "csv": {"action": "store_true", "help": "write the training table as CSV"},
+    "stations": {"type": int, "nargs": "+", "help": "only these weather stations"},
+    "keywords": {"nargs": "+", "help": "only these search terms"},
+    "boxes": {"nargs": "+", "help": "forecast these boxes, each lon_min,lat_min,lon_max,lat_max, not the sites"},
     "workbook_folder": {"help": "read the sales exports from the .xlsx files in this folder"},
-    "table_path": {"metavar": "PATH", "help": "learn from this table, not from the site history"},
+    "table_path": {"metavar": "PATH", "help": "read this training table, not the site history"},
     "location": {"help": "regular expression for the site's till locations"},
     "site_id": {"type": int, "help": "number to give the site"},
     "rules": {"type": SalesRules, "metavar": "TEXT", "help": "what the names of exports contain"},

@@ -1,5 +1,6 @@
 """Extracts of observed weather, forecast weather and search interest, and rule-made calendars."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,17 @@ from tillcast.sources.store import publish
 WEATHER_HISTORY_DAYS = 300
 
 
+def _only(rows: DataFrame, column: str, chosen: Sequence) -> DataFrame:
+    """The rows with one of the chosen values, or all rows if none is chosen."""
+    return rows.where(F.col(column).isin(*chosen)) if chosen else rows
+
+
 def station_weather(
-    inputs: Inputs, output: str, end: datetime, days: int = WEATHER_HISTORY_DAYS
+    inputs: Inputs, output: str, end: datetime, days: int = WEATHER_HISTORY_DAYS, stations: Sequence[int] = ()
 ) -> DataFrame:
     """Write each station's recent temperature and precipitation, and report its time span."""
     (readings,) = inputs.checked("station_readings")
-    recent = weather.used_readings(weather.recent_readings(readings, end, days))
+    recent = weather.used_readings(weather.recent_readings(_only(readings, "station_id", stations), end, days))
     # Rebalancing gives a station one file, and splits it only if that would be very large.
     observations = weather.station_observations(recent).hint("rebalance", "station_id")
     in_order = observations.sortWithinPartitions("station_id", "times")
@@ -33,10 +39,21 @@ def station_weather(
 
 
 def point_forecast(
-    inputs: Inputs, output: str, as_of: datetime, hours_ahead: int = grid.WEATHER_HOURS
+    inputs: Inputs,
+    output: str,
+    as_of: datetime,
+    hours_ahead: int = grid.WEATHER_HOURS,
+    boxes: Sequence[str] = (),
 ) -> DataFrame:
-    """Write each site's weather forecast, and report the grid point that it was read at, if any."""
-    runs, sites = inputs.checked("forecast_grid", "sites")
+    """Write each site's weather forecast, and report the grid point that it was read at, if any.
+
+    ``boxes`` take the place of the sites, numbered from 1.
+    """
+    (runs,) = inputs.checked("forecast_grid")
+    if boxes:
+        sites = inputs.spark.createDataFrame(list(enumerate(boxes, 1)), "site_id bigint, bbox string")
+    else:
+        (sites,) = inputs.checked("sites")
     steps = grid.steps_ahead(runs, as_of, hours_ahead)
     choices = grid.choose_cells(steps, sites)
     forecast = (
@@ -56,11 +73,14 @@ def point_forecast(
 
 
 def search_trend(
-    inputs: Inputs, output: str, trend_period: trends.Period = trends.TREND_PERIOD
+    inputs: Inputs,
+    output: str,
+    trend_period: trends.Period = trends.TREND_PERIOD,
+    keywords: Sequence[str] = (),
 ) -> DataFrame:
     """Write each keyword's current trend series."""
     (interest,) = inputs.checked("search_interest")
-    series = trends.trend_series(interest, trend_period)
+    series = trends.trend_series(_only(interest, "keyword", keywords), trend_period)
     in_order = series.sortWithinPartitions("keyword", "times")
     return publish(in_order, f"{output}/search_trends", csv=True).read()
 

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from tillcast.incremental.demand import DemandStore
 from tillcast.incremental.features import TrainingTableStore
 from tillcast.incremental.models import MAX_MODEL_AGE_HOURS, ModelStore
+from tillcast.incremental.training import RefreshedTrainingTable
 from tillcast.incremental.trends import TrendStore
 from tillcast.incremental.weather import WeatherStore
+from tillcast.operators.alignment import COVARIATE_TABLES, CovariateSources, recorded_flags
 from tillcast.operators.sales import DEFAULT_RULES, SalesRules
 from tillcast.operators.trends import TREND_PERIOD, Period
 from tillcast.sources.inputs import Inputs
@@ -43,6 +45,17 @@ def append_features(inputs: Inputs, output: str) -> DataFrame:
     return store.table.read()
 
 
+def refresh_training_table(
+    inputs: Inputs, output: str, rules: SalesRules = DEFAULT_RULES, trend_period: Period = TREND_PERIOD
+) -> DataFrame:
+    """Carry new and late exports, weather corrections and trend fetches through to the training table."""
+    export_rows, *tables = inputs.checked("export_rows", *COVARIATE_TABLES)
+    sources = CovariateSources(*tables)
+    store = RefreshedTrainingTable(sources.sites, recorded_flags(sources), output, rules, trend_period)
+    store.merge(export_rows, sources.readings, sources.interest)
+    return store.table.read()
+
+
 def retrain_models(
     inputs: Inputs, output: str, as_of: datetime, max_age_hours: int = MAX_MODEL_AGE_HOURS
 ) -> DataFrame:

@@ -1,7 +1,6 @@
 """Comparing regressors over repeated random holdouts, which all of them share."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.ml import Estimator
@@ -11,13 +10,10 @@ from pyspark.sql import functions as F
 from tillcast.models import holdout, linear, summaries, trees
 from tillcast.models.metrics import HOLDOUT_METRICS, holdout_metrics
 from tillcast.operators.segments import join_by_site
-from tillcast.runtime import MAX_CONCURRENT_ACTIONS, checkpoint, concurrently
+from tillcast.runtime import checkpoint, concurrently
 
 MODEL_NAMES = (*linear.LINEAR_MODELS, *trees.ENSEMBLES)
 
-# A comparison fits every ensemble once per repeat, so by default it uses small ones.
-SMALL_ENSEMBLES = {name: replace(full, trees=6, depth=5) for name, full in trees.ENSEMBLES.items()}
-
 
 def linear_metrics(marked: DataFrame, repeats: int, kinds: Sequence[str]) -> DataFrame:
     """Holdout metrics per site, linear model and repeat. One pass fits them all; one scores."""
@@ -36,23 +32,21 @@ def compare_models(
 ) -> DataFrame:
     """Per site and model, the mean of each holdout metric over the repeats of ``marked``.
 
-    ``kinds`` names linear models; ``estimators`` may be any MLlib regressors. The repeats run side
-    by side, since one fit leaves the cluster idle between its many short jobs.
+    ``kinds`` names linear models; ``estimators`` may be any MLlib regressors. All fits read one stored
+    copy of the rows. They run side by side, since one leaves the cluster idle between its many short jobs.
     """
     if not kinds and not estimators:
         raise ValueError("There is no model to compare")
-    rows = holdout.trainable(marked)
-    evaluations = [lambda: checkpoint(linear_metrics(rows, repeats, kinds))] if kinds else []
-    if estimators:
-        stored = checkpoint(rows)
+    rows = checkpoint(holdout.trainable(marked))
 
-        def evaluate(repeat_no: int) -> DataFrame:
-            split = stored.withColumn("is_test", holdout.is_held_out(repeat_no))
-            scored = trees.predict_holdout(split, estimators, min(repeats, MAX_CONCURRENT_ACTIONS))
-            metrics = holdout_metrics(scored, ["site_id", "model_name"])
-            return checkpoint(metrics.withColumn("repeat_no", F.lit(repeat_no)))
+    def evaluate(name: str, repeat_no: int, examples: DataFrame) -> DataFrame:
+        metrics = holdout_metrics(trees.fit_and_predict(examples, estimators[name]), ["site_id"])
+        return checkpoint(metrics).withColumns({"model_name": F.lit(name), "repeat_no": F.lit(repeat_no)})
 
-        evaluations += [partial(evaluate, repeat_no) for repeat_no in range(1, repeats + 1)]
+    evaluations = [lambda: checkpoint(linear_metrics(rows, repeats, kinds))] if kinds else []
+    if estimators:
+        views = trees.to_examples(rows, [holdout.is_held_out(no + 1) for no in range(repeats)])
+        evaluations += [partial(evaluate, name, *view) for name in estimators for view in enumerate(views, 1)]
 
     per_repeat = reduce(DataFrame.unionByName, concurrently(rows.sparkSession, *evaluations))
     return per_repeat.groupBy("site_id", "model_name").agg(

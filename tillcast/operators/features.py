@@ -14,7 +14,7 @@ from tillcast.functions import clock
 from tillcast.functions.flags import FLAGS
 from tillcast.operators.joins import join_site_lookup
 from tillcast.operators.ordering import last_rows
-from tillcast.operators.segments import segment_key, split_hot_sites, whole_sites
+from tillcast.operators.segments import segment_key, split_hot_sites
 from tillcast.runtime import checkpoint, spread
 
 COVARIATES = ["temp_vals", "precip_vals", "trend", *FLAGS]
@@ -112,13 +112,12 @@ def is_warmed_up() -> Column:
     return F.col(f"temp_lag{WARM_UP_ROWS}").isNotNull()
 
 
-def windowed_hours(history: DataFrame, may_be_hot: bool = True) -> DataFrame:
+def windowed_hours(history: DataFrame) -> DataFrame:
     """Every distinct hour with its weather windows and its site's first hour as ``origin``.
 
-    One shuffle and one sort serve to drop copies and to compute all windows. A caller who knows
-    that no site can be hot may save the count that looks for one.
+    One shuffle and one sort serve to drop copies and to compute all windows.
     """
-    hours = split_hot_sites(history, WARM_UP_ROWS) if may_be_hot else whole_sites(history)
+    hours = split_hot_sites(history, WARM_UP_ROWS)
     key = segment_key(hours)
     in_order = Window.partitionBy(*key).orderBy("times")
     first_hour = F.min("times").over(
@@ -133,9 +132,9 @@ def windowed_hours(history: DataFrame, may_be_hot: bool = True) -> DataFrame:
     )
 
 
-def training_features(history: DataFrame, may_be_hot: bool = True) -> DataFrame:
+def training_features(history: DataFrame) -> DataFrame:
     """Compact feature rows, with ``origin``, for each site's hours after its warm-up."""
-    hours = with_time_features(windowed_hours(history, may_be_hot).where(is_warmed_up()))
+    hours = with_time_features(windowed_hours(history).where(is_warmed_up()))
     return hours.selectExpr(*FEATURE_ROW_COLUMNS, "origin", *segment_key(hours)[1:])
 
 

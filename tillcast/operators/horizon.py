@@ -18,6 +18,8 @@ HORIZON_HOURS = 96
 
 # The input tables of ``ForecastSources``, in the order of its fields.
 FORECAST_TABLES = ("site_history", "sites", "forecast_grid", "search_interest")
+# All that a forecast reads of the history.
+HISTORY_COLUMNS = ("site_id", "times", *WEATHER_COLUMNS, "trend")
 
 
 @dataclass(frozen=True)
@@ -69,16 +71,21 @@ def weather_ahead(sources: ForecastSources, as_of: datetime) -> DataFrame:
     return forecast.where(in_horizon & all_present(WEATHER_COLUMNS))
 
 
-def future_hours(sources: ForecastSources, as_of: datetime) -> DataFrame:
+def history_tails(sources: ForecastSources, as_of: datetime) -> DataFrame:
+    """Each site's last hours by ``as_of``, as many as a window can reach back to."""
+    return features.latest_hours(sources.history, sources.sites, clock.instant(as_of), features.WARM_UP_ROWS)
+
+
+def future_hours(sources: ForecastSources, as_of: datetime, tails: DataFrame | None = None) -> DataFrame:
     """Each site's hours after ``as_of`` to the end of the horizon, with covariates and windows.
 
-    Only history, runs and fetches that existed at ``as_of`` are used.
+    Only history, runs and fetches that existed at ``as_of`` are used. A caller who has stored the
+    ``history_tails`` passes them, and the history is not read again.
     """
-    start = clock.instant(as_of)
     weather, past, trend = concurrently(
         sources.sites.sparkSession,
         lambda: weather_ahead(sources, as_of),
-        lambda: features.latest_hours(sources.history, sources.sites, start, features.WARM_UP_ROWS),
+        lambda: history_tails(sources, as_of) if tails is None else tails,
         lambda: trends.site_fresh_trends(sources.sites, sources.interest, as_of, sources.trend_period),
     )
     return continue_series(past, weather.join(trend, "site_id"), ["site_id"])

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.jobs import training
+from tillcast.jobs import best_model, training
 from tillcast.models import backtest, comparison, holdout, linear, selection, trees
 from tillcast.operators.features import training_features
-from tillcast.plans.dates import RETRAINING_MONDAYS
-from tillcast.runtime import new_workspace
+from tillcast.plans.dates import FORECAST_AS_OF, RETRAINING_MONDAYS
+from tillcast.runtime import checkpoint, new_workspace
 from tillcast.sources.inputs import Inputs
 
 
@@ -30,6 +30,11 @@ def model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.compare_models(Inputs(spark, data_dir), new_workspace(spark))
 
 
+def best_model_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's hours ahead, predicted by least squares or boosted trees, whichever tested better."""
+    return best_model.best_model_forecast(Inputs(spark, data_dir), new_workspace(spark), FORECAST_AS_OF)
+
+
 def linear_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour's fitted value and residual under its site's least-squares model."""
     rows = training_features(_history(spark, data_dir))
@@ -58,7 +63,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares model's errors for each site in each of the ten random holdouts."""
-    marked = holdout.trainable(holdout.random_holdouts(_history(spark, data_dir)))
+    marked = checkpoint(holdout.trainable(holdout.random_holdouts(_history(spark, data_dir))))
     return comparison.linear_metrics(marked, holdout.DEFAULT_REPEATS, ["linear"]).drop("model_name")
 
 

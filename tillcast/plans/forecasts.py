@@ -29,6 +29,11 @@ def exports_to_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.exports_to_forecast(data, new_workspace(spark), FORECAST_AS_OF)
 
 
+def csv_handover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest and forecast days from stages that share only a training table in CSV and saved models."""
+    return forecasting.csv_handover(Inputs(spark, data_dir), new_workspace(spark), FORECAST_AS_OF)
+
+
 def hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly predictions behind each site's daily forecast, for planning shifts."""
     data = Inputs(spark, data_dir)

@@ -24,6 +24,12 @@ def training_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.from_training_table(table).drop("origin")
 
 
+def workbook_training_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table as built and written from the Excel exports, in compact form."""
+    table = training.workbook_training_table(Inputs(spark, data_dir), new_workspace(spark))
+    return features.from_training_table(table).drop("origin")
+
+
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features of each site's stored hours after its warm-up, in compact form."""
     rows = features.training_features(_history(spark, data_dir))
