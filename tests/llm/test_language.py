@@ -26,7 +26,9 @@ def identified(spark, model, rows) -> list:
 
 def test_grams_are_counted_within_words_and_texts():
     counts = language.gram_counts(pa.array(["Aba, ab", None, "7"]))
-    expected = Counter(["a", "b", "a", "a", "b", " a", "ab", "ba", " a", "ab", " ab", "aba", "ba ", " ab", "ab "])
+    expected = Counter(
+        ["a", "b", "a", "a", "b", " a", "ab", "ba", " a", "ab", " ab", "aba", "ba ", " ab", "ab "]
+    )
     assert sorted(counts.row(0)[1]) == sorted(expected.values())
     assert counts.bounds[1:].tolist() == [len(expected)] * 3
 
@@ -53,7 +55,9 @@ def test_exactly_the_texts_without_letters_have_no_nearest_language(spark, model
     rows = identified(spark, model, odd_texts())
     assert len(rows) == len(odd_texts())
     blank = [row for row in rows if row.found.nearest_lang == "und"]
-    assert {(row.doc_id, row.found.similarity) for row in blank} == {(n, 0) for n in (9001, 9002, 9003, 9004, None)}
+    assert {(row.doc_id, row.found.similarity) for row in blank} == {
+        (n, 0) for n in (9001, 9002, 9003, 9004, None)
+    }
 
 
 def test_without_examples_every_text_is_undetermined(spark):

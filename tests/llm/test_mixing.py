@@ -55,7 +55,10 @@ def test_only_the_seed_decides_among_many_documents_of_one_length(spark):
     weights = frame(spark, WEIGHTS, [("hot", 1.0)])
 
     def taken(rows, seed):
-        return {row.doc_id for row in mixing.plan_mix(rows, weights, 0.25, seed=seed).where("copies = 1").collect()}
+        return {
+            row.doc_id
+            for row in mixing.plan_mix(rows, weights, 0.25, seed=seed).where("copies = 1").collect()
+        }
 
     first = taken(sizes, 1)
     assert len(first) == 5000 and first == taken(sizes.repartition(5), 1)
@@ -72,4 +75,6 @@ def test_odd_rows_are_planned_and_the_mix_has_the_planned_copies(spark):
 
     mix = mixing.mixed_documents(docs, plan)
     assert set(mix.columns) == set(docs.columns)
-    assert Counter(row.doc_id for row in mix.collect()) == Counter(2 * [key for key, size in expected if size])
+    assert Counter(row.doc_id for row in mix.collect()) == Counter(
+        2 * [key for key, size in expected if size]
+    )

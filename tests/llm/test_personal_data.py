@@ -27,7 +27,9 @@ BASE = {
     "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
 }
-FRAGMENTS = ["a@b.c", "@", "_x", ".", "0255.1.", "25.", "256", "4111", "1111", "+1", " ", "-", "(", ")", "é", "🙂", "\n"]
+FRAGMENTS = [
+    "a@b.c", "@", "_x", ".", "0255.1.", "25.", "256", "4111", "1111", "+1", " ", "-", "(", ")", "é", "🙂", "\n"
+]
 
 
 def by_regex(text: str) -> list[tuple]:
@@ -50,7 +52,9 @@ def redactions(spark, texts: list) -> dict:
 def test_base_spans_are_those_of_the_regular_expressions(spark):
     rows = [(n, "".join(random.Random(n).choices(FRAGMENTS, k=n % 120))) for n in range(1200)]
     rows += [(-1, "é 1.2.3.4, " * 5000), (-2, "1 " * 50_000), (-3, "a@b" + ".c" * 50_000)]
-    expected = [(doc_id, by_regex(text)) for doc_id, text in rows] + [(doc_id, []) for doc_id, _ in odd_texts()]
+    expected = [(doc_id, by_regex(text)) for doc_id, text in rows] + [
+        (doc_id, []) for doc_id, _ in odd_texts()
+    ]
     assert {kind for _, listed in expected for kind, _, _ in listed} == set(BASE)
     long_runs = (-4, "x" * 200_000 + " @ " + "7" * 200_000)
     found = personal_data.find_personal_data(documents(spark, [*rows, *odd_texts(), long_runs])).collect()
@@ -61,7 +65,9 @@ def test_base_spans_are_those_of_the_regular_expressions(spark):
 def test_accuracies_are_recovered_from_the_votes_alone():
     generator, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.55])
     truth = generator.choice([-1, 1], (40_000, 1))
-    votes = np.where(generator.random((40_000, 4)) < accuracies, truth, -truth) * (generator.random((40_000, 4)) < 0.7)
+    votes = np.where(generator.random((40_000, 4)) < accuracies, truth, -truth) * (
+        generator.random((40_000, 4)) < 0.7
+    )
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     estimated = personal_data.estimate_accuracies(np.zeros(len(patterns)), patterns, counts)
     np.testing.assert_allclose(estimated, accuracies, atol=0.02)
@@ -70,20 +76,32 @@ def test_accuracies_are_recovered_from_the_votes_alone():
 def test_further_kinds_are_added_and_lookalikes_left_alone(spark):
     cases = {
         "Dear Zorbin Quell, write to zq@example.org.": "Dear [NAME], write to [EMAIL].",
-        "María García, born 12.03.1985, lives at 12 Elm Street": "[NAME], born [BIRTH_DATE], lives at [STREET]",
+        "María García, born 12.03.1985": "[NAME], born [BIRTH_DATE]",
+        "lives at 12 Elm Street": "lives at [STREET]",
         "ssn 219-09-9999, call (202) 555-0143": "ssn [NATIONAL_ID], call [LOCAL_PHONE]",
         "🙂 +1 (202) 555-0143 or 4111 1111 1111 1111": "🙂 [PHONE] or [CARD]",
         "iban DE89 3704 0044 0532 0130 00, account 9807915762804491": "iban [IBAN], account [ACCOUNT]",
     }
-    harmless = ["the General Public License of 2007-06-29", "order 9807915762804", "The The End", "000-00-0000", "", None]
+    harmless = [
+        "the General Public License of 2007-06-29",
+        "order 9807915762804",
+        "The The End",
+        "000-00-0000",
+        "",
+        None,
+    ]
     assert redactions(spark, [*cases, *harmless]) == cases | dict(zip(harmless, harmless))
 
 
 def test_the_classifier_learns_a_cue_that_no_labeler_knows(spark):
-    known = [f"{prose(n, 5)} witness {GIVEN_NAMES[n % 50].title()} {SURNAMES[n % 30].title()}" for n in range(200)]
+    known = [
+        f"{prose(n, 5)} witness {GIVEN_NAMES[n % 50].title()} {SURNAMES[n % 30].title()}" for n in range(200)
+    ]
     things = [f"{prose(n, 5)} near Central Park" for n in range(400)]
     found = redactions(spark, [*known, *things, "witness Zorbin Quell", "near Zorbin Quell"])
-    assert (found["witness Zorbin Quell"], found["near Zorbin Quell"]) == ("witness [NAME]", "near Zorbin Quell")
+    assert (found["witness Zorbin Quell"], found["near Zorbin Quell"]) == (
+        "witness [NAME]", "near Zorbin Quell"
+    )
 
 
 def test_no_python_runs_on_the_texts(spark, capsys):

@@ -37,9 +37,13 @@ def test_urls_give_their_host_and_first_folder(spark):
 def test_unseen_junk_is_told_from_prose_and_odd_rows_get_a_score(spark):
     rows = [example(number) for number in range(600)]
     docs = documents(spark, [*(row[:2] for row in rows), *odd_texts()])
-    labels = [(doc_id, label, None) for doc_id, _, label in rows[:300]] + [(9001, 0, 0), (None, 1, 0), (400, None, 0)]
+    labels = [(doc_id, label, None) for doc_id, _, label in rows[:300]] + [
+        (9001, 0, 0), (None, 1, 0), (400, None, 0)
+    ]
     classifier = quality.fit_text_classifier(docs, frame(spark, SCHEMAS["labels"], labels), max_examples=200)
-    found = quality.score_quality(docs.withColumnsRenamed({"source": "host", "lang": "path"}), classifier).collect()
+    found = quality.score_quality(
+        docs.withColumnsRenamed({"source": "host", "lang": "path"}), classifier
+    ).collect()
     assert len(found) == docs.count() and all(0 <= row.score <= 1 for row in found)
     is_good = {row.doc_id: row.score >= 0.5 for row in found}
     assert all(is_good[doc_id] == label for doc_id, _, label in rows[300:])
@@ -51,16 +55,26 @@ def test_sites_improve_on_weak_evidence_from_the_text(spark):
     paths = generator.integers(240, size=12_000)
     is_good = generator.random(len(paths)) < rates[paths]
     evidence = 2 * generator.normal(2 * is_good - 1)
-    rows = [(n, f"h{path // 4}", f"p{path % 4}", value) for n, (path, value) in enumerate(zip(paths, evidence))]
+    rows = [
+        (n, f"h{path // 4}", f"p{path % 4}", value) for n, (path, value) in enumerate(zip(paths, evidence))
+    ]
     found = to_pandas(quality.pool_by_site(frame(spark, JUDGED, rows))).sort_values("doc_id")
     assert np.mean((found.score - is_good) ** 2) < 0.8 * np.mean((found.text_score - is_good) ** 2)
-    assert np.corrcoef(found.path_rate, rates[paths])[0, 1] > np.corrcoef(found.host_rate, rates[paths])[0, 1] > 0.8
+    assert (
+        np.corrcoef(found.path_rate, rates[paths])[0, 1]
+        > np.corrcoef(found.host_rate, rates[paths])[0, 1]
+        > 0.8
+    )
 
 
 def test_sparse_sites_shrink_to_the_corpus_and_a_row_never_vouches_for_itself(spark):
     shares = {f"h{n}": (100, 40 + 5 * n) for n in range(9)} | {"large": (400, 0), "small": (3, 0)}
     shares |= {"lone_good": (1, 1), "lone_bad": (1, 0)}
-    rows = [(n, host, None, 9.0 if n < good else -9.0) for host, (size, good) in shares.items() for n in range(size)]
+    rows = [
+        (n, host, None, 9.0 if n < good else -9.0)
+        for host, (size, good) in shares.items()
+        for n in range(size)
+    ]
     rate = to_pandas(quality.pool_by_site(frame(spark, JUDGED, rows))).groupby("host").path_rate.mean()
     assert rate.large < 0.02 < rate.small < rate.lone_bad == pytest.approx(rate.lone_good)
     assert 0.4 < rate.lone_good < 0.6

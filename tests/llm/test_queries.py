@@ -31,7 +31,9 @@ QUERIES = [
 def held_out(spark, query, folder: str, table: str, fold: int, folds: int) -> pd.DataFrame:
     """A query's held-out rows beside those of the table that has the truth."""
     found = to_pandas(query(spark, folder))
-    assert found.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % folds == fold for doc_id in found.doc_id]
+    assert found.held_out.tolist() == [
+        zlib.crc32(str(doc_id).encode()) % folds == fold for doc_id in found.doc_id
+    ]
     return found[found.held_out].merge(pd.read_parquet(f"{folder}/{table}.parquet"))
 
 
@@ -47,7 +49,8 @@ def test_held_out_sample_documents_get_their_language(spark, sample_dir):
 
 def test_held_out_sample_documents_get_their_toxicity(spark, sample_dir):
     found = held_out(spark, queries.toxicity_scores, sample_dir, "labels", 1, 3)
-    assert found.predicted[found.toxic == 1].mean() >= 0.5 and found.predicted[found.toxic == 0].mean() <= 0.02
+    assert found.predicted[found.toxic == 1].mean() >= 0.5
+    assert found.predicted[found.toxic == 0].mean() <= 0.02
 
 
 def test_held_out_sample_documents_get_their_quality(spark, sample_dir):
@@ -67,7 +70,9 @@ def test_most_sample_pages_are_kept_but_not_all(spark, sample_dir):
 
 def test_spans_are_counted_listed_and_digested(spark, tmp_path):
     # The key and the address are made up for the test.
-    folder = write_corpus(tmp_path, documents=document_rows([(1, "é token=0123456789abcdef a@b.org"), (2, None)]))
+    folder = write_corpus(
+        tmp_path, documents=document_rows([(1, "é token=0123456789abcdef a@b.org"), (2, None)])
+    )
     secrets, nothing = "assign:2:24,hex:8:24", hashlib.sha256(b"").hexdigest()
     assert sorted(queries.secret_spans(spark, folder).collect()) == [
         (1, 1, 0, 1, hashlib.sha256(secrets.encode()).hexdigest(), secrets),
@@ -102,4 +107,5 @@ def test_each_stage_acts_on_its_own_cases_and_on_no_other(spark, tmp_path):
     for (name, stage), rows in zip(corpus_pipeline.STAGES, expected, strict=True):
         assert docs.dtypes == original.dtypes
         docs = stored(stage(spark, docs, folder))
-        assert in_any_order(docs.select(original.columns[:5]).collect()) == in_any_order(document_rows(rows)), name
+        found = docs.select(original.columns[:5]).collect()
+        assert in_any_order(found) == in_any_order(document_rows(rows)), name

@@ -14,11 +14,33 @@ from tillcast.llm.automaton import compile_patterns
 
 # Each base kind with its pattern, the group that must be long enough, and that length.
 BASE = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    (
+        "assign",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        12,
+    ),
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]+", 0, 16),
 ]
-FRAGMENTS = ["Token", "secret", "API_KEY", "passwd", "=", "=", ":", " ", '"', "'", "AKIA", "01234567", "dead", "é", "🙂", "\n"]
+FRAGMENTS = [
+    "Token",
+    "secret",
+    "API_KEY",
+    "passwd",
+    "=",
+    "=",
+    ":",
+    " ",
+    '"',
+    "'",
+    "AKIA",
+    "01234567",
+    "dead",
+    "é",
+    "🙂",
+    "\n",
+]
 PATTERNS = [r"a(b|cb)*c", r"(?i:ab){2,3}", r"[^a]\d?.c{2}", r"a[bc]+1"]
 
 
@@ -39,7 +61,9 @@ def test_the_backward_automaton_marks_where_each_pattern_matches(text, stretch):
     automaton = compile_patterns(PATTERNS, anchored=False, backwards=True)
     marks = automaton.accepts[automaton.run(np.frombuffer(data, np.uint8)[::-1])[::-1]]
     compiled = [re.compile(pattern.encode()) for pattern in PATTERNS]
-    assert marks.tolist() == [[bool(pattern.match(data, at)) for pattern in compiled] for at in range(len(data))]
+    assert marks.tolist() == [
+        [bool(pattern.match(data, at)) for pattern in compiled] for at in range(len(data))
+    ]
 
 
 def test_equivalent_patterns_minimise_to_the_same_size():
@@ -54,8 +78,15 @@ def test_rules_that_no_small_automaton_can_scan_are_refused(pattern):
 
 
 def test_spans_are_those_of_the_regular_expressions(spark):
-    rows = [(n, "".join(random.Random(n).choices(FRAGMENTS, [1] * 11 + [5, 2, 1, 1, 1], k=n % 200))) for n in range(1500)]
-    rows += [*odd_texts(), (-1, "token=secret = abcdefghijklmnop"), (-2, "é token" + " " * 5000 + "=" + "f" * 100_000)]
+    rows = [
+        (n, "".join(random.Random(n).choices(FRAGMENTS, [1] * 11 + [5, 2, 1, 1, 1], k=n % 200)))
+        for n in range(1500)
+    ]
+    rows += [
+        *odd_texts(),
+        (-1, "token=secret = abcdefghijklmnop"),
+        (-2, "é token" + " " * 5000 + "=" + "f" * 100_000),
+    ]
     found = documents(spark, rows).select("doc_id", secret_scan.compile_rules().spans("text")).collect()
     expected = [(doc_id, by_regex(text)) for doc_id, text in rows]
     assert {kind for _, spans in expected for kind, _, _ in spans} == {"assign", "access", "hex"}

@@ -19,7 +19,9 @@ def test_words_get_equal_hashes_exactly_when_they_are_equal(rows):
 
 
 def test_a_hash_does_not_depend_on_the_rest_of_the_piece():
-    alone, among = (texts.split_words(pa.array([t]), texts.alphanumeric) for t in ("Über", "x" * 5000 + ", über!"))
+    alone, among = (
+        texts.split_words(pa.array([t]), texts.alphanumeric) for t in ("Über", "x" * 5000 + ", über!")
+    )
     assert alone.hashes[0] == among.hashes[1]
 
 

@@ -142,7 +142,9 @@ class _Positions:
         raise ValueError(f"An automaton cannot express {str(kind).lower()}")
 
 
-def _subset_construction(positions: _Positions, lasts: list[int], anchored: bool, max_states: int) -> Automaton:
+def _subset_construction(
+    positions: _Positions, lasts: list[int], anchored: bool, max_states: int
+) -> Automaton:
     by_byte = [
         sum(1 << position for position, matched in enumerate(positions.byte_sets) if byte in matched)
         for byte in range(256)

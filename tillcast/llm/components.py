@@ -13,7 +13,9 @@ from tillcast.llm.tables import join_lookup, stored
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that points down has that one edge and no other."""
     ends = edges.selectExpr("inline(array(struct(high AS node, 1 AS down), struct(low AS node, 0 AS down)))")
-    return ends.groupBy("node").agg((F.max("down") * F.count("*")).alias("edges")).where("edges > 1").isEmpty()
+    return (
+        ends.groupBy("node").agg((F.max("down") * F.count("*")).alias("edges")).where("edges > 1").isEmpty()
+    )
 
 
 def _with_least_neighbour(edges: DataFrame, end: str, other_end: str) -> DataFrame:

@@ -6,7 +6,7 @@
 3. Two blocks that share a bucket are a tile, the unit of work. Within a tile, signatures are compared
    a step at a time, and a pair is dropped once its posterior probability of reaching the threshold is
    below the tolerance (Satuluri and Parthasarathy, "Bayesian locality sensitive hashing", 2012).
-4. The rest are verified exactly. Only their texts are shuffled.
+4. The rest are verified exactly, for which only their texts are split into shingles again.
 
 Pairs never become rows: a tile reports each text's number of links and one edge towards its class.
 """
@@ -14,6 +14,7 @@ Pairs never become rows: a tile reports each text's number of links and one edge
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from tillcast.llm.shingles import HASHES, ShingleSets
 from tillcast.llm.tables import join_lookup, stored
 from tillcast.llm.texts import bounds_from, pieces
 from tillcast.operators.joins import salted_join
-from tillcast.runtime import checkpoint, spread
+from tillcast.runtime import broadcast_if_small, checkpoint, spread
 
 
 @dataclass(frozen=True)
@@ -70,18 +71,23 @@ def _sign(docs: DataFrame, width: int) -> DataFrame:
             )
 
     rows = docs.select(F.col("doc_id").cast("long"), _row_key(), "text")
-    return stored(rows.mapInArrow(sign, "doc_id long, row_key long, size long, fingerprint long, signature binary"))
+    return stored(
+        rows.mapInArrow(sign, "doc_id long, row_key long, size long, fingerprint long, signature binary")
+    )
 
 
 def _blocks_and_tiles(texts: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
-    """The ``block`` of each ``fingerprint`` that shares a bucket, and the blocks that meet (``left``, ``right``)."""
+    """The ``block`` of each ``fingerprint`` that shares a bucket, and the tiles."""
     step = settings.band_hashes
-    bands = [F.xxhash64(F.lit(at), F.substring("signature", at, step)) for at in range(1, HASHES - step + 2, step)]
+    bands = [
+        F.xxhash64(F.lit(at), F.substring("signature", at, step)) for at in range(1, HASHES - step + 2, step)
+    ]
     entries = texts.select("fingerprint", "size", F.explode(F.array(bands)).alias("bucket"))
     shared = stored(entries.groupBy("bucket").count().where("count > 1"))
     members = stored(join_lookup(entries, shared, ["bucket"], "fingerprint"))
 
-    homes = stored(members.groupBy("fingerprint", "size").agg(F.max(F.struct("count", "bucket")).bucket.alias("home")))
+    largest_bucket = F.max(F.struct("count", "bucket")).bucket
+    homes = stored(members.groupBy("fingerprint", "size").agg(largest_bucket.alias("home")))
     fullness = F.greatest(F.count("*") / settings.block_texts, F.sum("size") / settings.block_shingles)
     crowded = stored(homes.groupBy("home").agg(F.ceil(fullness).alias("parts")).where("parts > 1"))
     block = F.xxhash64("home", F.pmod("fingerprint", "parts")).alias("block")
@@ -96,39 +102,49 @@ def _blocks_and_tiles(texts: DataFrame, settings: JoinSettings) -> tuple[DataFra
 def _with_blocks(tiles: DataFrame, packed: DataFrame) -> DataFrame:
     """Attach both sides' rows of ``packed``, as ``left_block`` and ``right_block``."""
     for side in ("left", "right"):
-        contents = packed.select(F.col("block").alias(side), F.struct(*packed.columns[1:]).alias(f"{side}_block"))
+        contents = packed.select(
+            F.col("block").alias(side), F.struct(*packed.columns[1:]).alias(f"{side}_block")
+        )
         tiles = spread(tiles, side).join(contents.hint("merge"), side)
     return tiles
 
 
-def _signed_blocks(blocks: pa.StructArray) -> Iterator[list[np.ndarray]]:
-    """The fingerprints, sizes and signatures of each block in a column."""
+class _SignedBlock(NamedTuple):
+    ids: np.ndarray
+    sizes: np.ndarray
+    signatures: np.ndarray
+
+
+def _signed_blocks(blocks: pa.StructArray) -> Iterator[_SignedBlock]:
     lists = blocks.field("texts")
     fingerprints, sizes, signatures = lists.flatten().flatten()
     signatures = np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, HASHES)
     columns = fingerprints.to_numpy(), sizes.to_numpy(), signatures
     for start, end in pairwise(bounds_from(lists.value_lengths().to_numpy()).tolist()):
-        yield [column[start:end] for column in columns]
+        yield _SignedBlock(*(column[start:end] for column in columns))
+
+
+def _prune_tile(left: _SignedBlock, right: _SignedBlock, threshold: float, needed: list[int]) -> dict:
+    """The texts of a tile that are in a surviving pair, and one bit for each pair of those."""
+    ceiling = np.minimum.outer(left.sizes, right.sizes) / np.maximum.outer(left.sizes, right.sizes)
+    is_open = (ceiling >= threshold) & np.not_equal.outer(left.ids, right.ids)
+    survives = shingles.surviving_pairs(left.signatures, right.signatures, is_open, needed)
+    rows, columns = survives.any(axis=1), survives.any(axis=0)
+    bits = np.packbits(survives[rows][:, columns]).tobytes()
+    return {"left_ids": left.ids[rows], "right_ids": right.ids[columns], "bits": bits}
 
 
 def _prune(texts: DataFrame, blocks: DataFrame, tiles: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The tiles with surviving pairs: the texts that these involve, and one bit for each pair of them."""
+    """The tiles in which some pair survives, with what ``_prune_tile`` says of them."""
     needed, threshold = shingles.least_matches(settings.threshold, settings.tolerance), settings.threshold
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, names = [], batch.select(["left", "right"]).to_pylist()
-            for tile, left, right in zip(names, *(_signed_blocks(batch[f"{s}_block"]) for s in ("left", "right"))):
-                (left_ids, left_sizes, left_bytes), (right_ids, right_sizes, right_bytes) = left, right
-                ceiling = np.minimum.outer(left_sizes, right_sizes) / np.maximum.outer(left_sizes, right_sizes)
-                is_open = (ceiling >= threshold) & np.not_equal.outer(left_ids, right_ids)
-                survives = shingles.surviving_pairs(left_bytes, right_bytes, is_open, needed)
-                rows, columns = survives.any(axis=1), survives.any(axis=0)
-                if rows.any():
-                    bits = np.packbits(survives[rows][:, columns]).tobytes()
-                    found.append({**tile, "left_ids": left_ids[rows], "right_ids": right_ids[columns], "bits": bits})
-            if found:
-                yield pa.RecordBatch.from_pylist(found)
+            names = batch.select(["left", "right"]).to_pylist()
+            sides = zip(_signed_blocks(batch["left_block"]), _signed_blocks(batch["right_block"]))
+            pruned = (name | _prune_tile(*pair, threshold, needed) for name, pair in zip(names, sides))
+            if surviving := [tile for tile in pruned if tile["bits"]]:
+                yield pa.RecordBatch.from_pylist(surviving)
 
     listed = F.sort_array(F.collect_list(F.struct("fingerprint", "size", "signature"))).alias("texts")
     packed = checkpoint(texts.join(blocks, "fingerprint").groupBy("block").agg(listed))
@@ -148,14 +164,18 @@ def _shingle_blocks(docs: DataFrame, texts: DataFrame, candidates: DataFrame, wi
                 "ids": [table["fingerprint"].to_numpy()],
                 "copies": [table["copies"].to_numpy()],
                 "sizes": [np.concatenate([sets.sizes() for sets in parts])],
-                "hashes": [pa.compress(np.concatenate([sets.hashes for sets in parts]), "zstd", asbytes=True)],
+                "hashes": [
+                    pa.compress(np.concatenate([sets.hashes for sets in parts]), "zstd", asbytes=True)
+                ],
             }
         )
 
-    sides = [candidates.select(F.col(side).alias("block"), F.explode(f"{side}_ids")) for side in ("left", "right")]
+    sides = [
+        candidates.select(F.col(side).alias("block"), F.explode(f"{side}_ids")) for side in ("left", "right")
+    ]
     survivors = sides[0].union(sides[1]).toDF("block", "fingerprint").distinct()
     wanted = stored(survivors.join(texts, "fingerprint").select("row_key", "block", "fingerprint", "copies"))
-    fetched = join_lookup(docs.select(_row_key(), "text"), wanted, ["row_key"], "row_key").distinct()
+    fetched = docs.select(_row_key(), "text").join(broadcast_if_small(wanted), "row_key").distinct()
     layout = "block long, ids array<long>, copies array<long>, sizes array<long>, hashes binary"
     return checkpoint(fetched.groupBy("block").applyInArrow(pack, layout))
 
@@ -169,12 +189,13 @@ def _unpacked(block: pa.StructScalar, ids: np.ndarray) -> tuple[ShingleSets, np.
 
 
 def _verify_tile(tile: pa.StructScalar, threshold: float) -> np.ndarray:
-    """For each text of a tile: its fingerprint, the documents it is linked to there, and its least relative."""
+    """For each text of a tile: its fingerprint, its number of links there, and its least relative."""
     left_ids, right_ids = (tile[name].values.to_numpy() for name in ("left_ids", "right_ids"))
     left, left_copies = _unpacked(tile["left_block"], left_ids)
     right, right_copies = _unpacked(tile["right_block"], right_ids)
-    bits = np.unpackbits(np.frombuffer(tile["bits"].as_buffer(), np.uint8), count=len(left_ids) * len(right_ids))
-    is_linked = bits.view(bool).reshape(len(left_ids), -1) & (shingles.jaccard_matrix(left, right) >= threshold)
+    is_similar = shingles.jaccard_matrix(left, right) >= threshold
+    survived = np.unpackbits(np.frombuffer(tile["bits"].as_buffer(), np.uint8), count=is_similar.size)
+    is_linked = is_similar & survived.view(bool).reshape(is_similar.shape)
     roots = shingles.least_linked(left_ids, right_ids, is_linked | np.equal.outer(left_ids, right_ids))
     sides = [left_ids, is_linked @ right_copies, roots[0]], [right_ids, left_copies @ is_linked, roots[1]]
     return np.hstack(sides[:1] if tile["left"] == tile["right"] else sides)
@@ -197,8 +218,9 @@ def _links(docs: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFra
 def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Every row, with ``component``, ``class_id``, ``class_size`` and ``n_links`` if it is linked to any."""
     rows = _sign(docs, settings.width)
-    first_rows = F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.count("*").alias("copies")
-    texts = stored(rows.where("size > 0").groupBy("fingerprint", "size", "signature").agg(*first_rows))
+    equal_rows = rows.where("size > 0").groupBy("fingerprint", "size", "signature")
+    least = (F.min(name).alias(name) for name in ("doc_id", "row_key"))
+    texts = stored(equal_rows.agg(*least, F.count("*").alias("copies")))
     links = _links(docs, texts, settings)
     components = connected_components(links.select("fingerprint", "root")).toDF("fingerprint", "component")
     linked = stored(
@@ -214,12 +236,14 @@ def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         )
     )
     totals = F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size")
-    classes = join_lookup(linked, stored(linked.groupBy("component").agg(*totals)), ["component"], "fingerprint")
+    classes = join_lookup(
+        linked, stored(linked.groupBy("component").agg(*totals)), ["component"], "fingerprint"
+    )
     return join_lookup(rows, stored(classes.drop("first_id", "copies")), ["fingerprint"], "row_key", "left")
 
 
 def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """For each row of ``docs`` (integer ``doc_id``, ``text``): ``doc_id``, ``class_id``, ``n_links``, ``class_size``.
+    """The integer ``doc_id`` of each row, with its ``class_id``, ``n_links`` and ``class_size``.
 
     ``n_links`` counts the other rows that are at least as similar as the threshold, copies and repeated
     rows included. A class is what links connect, and is named by its least non-null ``doc_id``. A null or
@@ -236,14 +260,16 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of each of the ``similarity_classes``, that with the least ``doc_id``, with all its columns."""
     contested = _classified(docs, settings).where("class_size > 1")
-    keepers = contested.where("doc_id <=> class_id").groupBy("component").agg(F.min("row_key").alias("row_key"))
+    keepers = (
+        contested.where("doc_id <=> class_id").groupBy("component").agg(F.min("row_key").alias("row_key"))
+    )
     judged = contested.groupBy("row_key").count().join(keepers, "row_key", "left")
     # The rows that go, and the keepers that occur more than once.
     surplus = stored(judged.where("component IS NULL OR count > 1").select("row_key", "component"))
     rows = docs.select(_row_key(), F.struct("*").alias("row"))
-    kept = join_lookup(rows, surplus, ["row_key"], "row_key", "left_anti")
+    kept = rows.join(broadcast_if_small(surplus), "row_key", "left_anti")
     repeated = surplus.where("component IS NOT NULL")
     if not repeated.isEmpty():
-        once = join_lookup(rows, repeated, ["row_key"], "row_key", "left_semi").dropDuplicates(["row_key"])
+        once = rows.join(broadcast_if_small(repeated), "row_key", "left_semi").dropDuplicates(["row_key"])
         kept = kept.union(once)
     return kept.select("row.*")

@@ -159,7 +159,9 @@ def fit_languages(
         raise ValueError(f"The examples have more than {MAX_LANGUAGES} languages")
     idf = _inverse_document_frequencies(examples, sum(counts.values()))
     if not counts:
-        return LanguageModel([UNDETERMINED], idf, np.zeros((_WIDTH, 1), np.float32), np.zeros((1, GRAM_BITS + 2)))
+        return LanguageModel(
+            [UNDETERMINED], idf, np.zeros((_WIDTH, 1), np.float32), np.zeros((1, GRAM_BITS + 2))
+        )
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -180,4 +182,6 @@ def fit_languages(
         .collect()
     )
     centroids = np.hstack([np.frombuffer(row.centroids, np.float32).reshape(_WIDTH, -1) for row in fitted])
-    return LanguageModel([row.lang for row in fitted], idf, centroids, np.array([row.radii for row in fitted]))
+    return LanguageModel(
+        [row.lang for row in fitted], idf, centroids, np.array([row.radii for row in fitted])
+    )

@@ -144,7 +144,8 @@ def plan_mix(
         .groupBy("source_key")
         .applyInArrow(choose, "source_key string, size long, chosen long")
     )
-    in_earlier_slices = F.sum("count").over(Window.partitionBy(*same_length).orderBy("slice")) - F.col("count")
+    by_slice = Window.partitionBy(*same_length).orderBy("slice")
+    in_earlier_slices = F.sum("count").over(by_slice) - F.col("count")
     quotas = slices.join(chosen, same_length).select(
         *same_slice, (F.col("chosen") - in_earlier_slices).alias("quota")
     )

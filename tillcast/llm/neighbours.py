@@ -67,7 +67,13 @@ class _Search:
         return self.stretch * (2 - 2 * score + _ROUNDING)
 
     def nearest(
-        self, index: PointIndex, ids: np.ndarray, units: np.ndarray, own_id: int, query: np.ndarray, floor: float
+        self,
+        index: PointIndex,
+        ids: np.ndarray,
+        units: np.ndarray,
+        own_id: int,
+        query: np.ndarray,
+        floor: float,
     ) -> list[tuple[int, float]]:
         """A query's best ids and scores among the indexed rows, leaving out those below ``floor``."""
         best: dict[int, float] = {}
@@ -88,10 +94,13 @@ class _Search:
         found = []
         if len(queries) and len(rows):
             rows = rows.sort_by("vec_id")
-            units, asked = (_unit_vectors(side["embedding"], len(self.directions)) for side in (rows, queries))
+            units = _unit_vectors(rows["embedding"], len(self.directions))
+            asked = _unit_vectors(queries["embedding"], len(self.directions))
             index, ids = PointIndex(units @ self.directions), rows["vec_id"].to_numpy()
-            for query_id, query, floor in zip(queries["query_id"].to_pylist(), asked, queries["floor"].to_pylist()):
-                found += [(query_id, *pair) for pair in self.nearest(index, ids, units, query_id, query, floor)]
+            query_ids, floors = queries["query_id"].to_pylist(), queries["floor"].to_pylist()
+            for query_id, query, floor in zip(query_ids, asked, floors):
+                nearest = self.nearest(index, ids, units, query_id, query, floor)
+                found += [(query_id, vec_id, score) for vec_id, score in nearest]
         layout = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
         return pa.Table.from_struct_array(pa.array(found, layout))
 
@@ -187,11 +196,15 @@ def nearest_neighbours(
     cell = F.arrow_udf(own_cell, "long")("embedding").alias("cell")
     rows = stored(rows.select(cell, "vec_id", "embedding"))
     parts = rows.groupBy("cell").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
-    asked = stored(_usable(queries).where(has_length).select(cell, F.col("vec_id").alias("query_id"), "embedding"))
+    asked = stored(
+        _usable(queries).where(has_length).select(cell, F.col("vec_id").alias("query_id"), "embedding")
+    )
 
     at_home = stored(_best(_search_cells(asked.withColumn("floor", F.lit(-np.inf)), rows, parts, search), k))
     floors = at_home.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-    bounded = asked.withColumnRenamed("cell", "home").join(floors, "query_id", "left").na.fill(-np.inf, "floor")
+    bounded = (
+        asked.withColumnRenamed("cell", "home").join(floors, "query_id", "left").na.fill(-np.inf, "floor")
+    )
     reached = F.explode(F.arrow_udf(cells_in_reach, "array<long>")("embedding", "floor"))
     elsewhere = _search_cells(bounded.withColumn("cell", reached).where("cell <> home"), rows, parts, search)
     return _best(at_home.drop("rank").union(elsewhere), k)

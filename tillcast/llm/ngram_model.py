@@ -53,7 +53,8 @@ class _Vocabulary:
     def trigrams(self, texts: pa.Array) -> list[np.ndarray]:
         """For each token: its text, the word before it, the one before that, and itself."""
         words = split_words(texts, spaced_ascii_case)
-        predicted, bounds = np.insert(self._ids(words.hashes), words.bounds[1:], END), bounds_from(words.sizes() + 1)
+        predicted = np.insert(self._ids(words.hashes), words.bounds[1:], END)
+        bounds = bounds_from(words.sizes() + 1)
         near = np.roll(predicted, 1)
         near[bounds[:-1]] = START
         far = np.roll(near, 1)
@@ -106,7 +107,9 @@ def _shard_layout(counts: np.ndarray, shard_tokens: int) -> tuple[np.ndarray, np
     return np.where(own > 0, bounds_from(own)[:-1], shared), np.maximum(own, 1)
 
 
-def _count_tries(counted: DataFrame, routes: DataFrame, order: int, folder: str, chunk_tokens: int) -> DataFrame:
+def _count_tries(
+    counted: DataFrame, routes: DataFrame, order: int, folder: str, chunk_tokens: int
+) -> DataFrame:
     """Add up packets of n-gram counts into one trie for each of ``routes``, also where none arrives."""
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +126,11 @@ def _count_tries(counted: DataFrame, routes: DataFrame, order: int, folder: str,
 
     nothing = F.lit(packets.pack(np.empty(0)))
     complete = spread(counted.union(routes.select("route", F.array(nothing, nothing))), "route")
-    return stored(complete.groupBy("route").applyInArrow(build, "route long, path string, tokens long, once long, twice long"))
+    return stored(
+        complete.groupBy("route").applyInArrow(
+            build, "route long, path string, tokens long, once long, twice long"
+        )
+    )
 
 
 def _discount(tries: DataFrame) -> float:
@@ -145,7 +152,8 @@ def _build_shards(texts: DataFrame, vocabulary: _Vocabulary, shard_tokens: int)
         keys = ([join_ids(vocabulary.trigrams(piece["text"])[1:])] for piece in pieces(batches))
         for (chunk,) in packets.in_chunks(keys, shard_tokens):
             grams, counts = np.unique(chunk, return_counts=True)
-            yield packets.to_packets(vocabulary.shards_of(*ngram_shards.split_ids(grams >> ID_BITS, 2)), grams, counts)
+            near, far, _ = ngram_shards.split_ids(grams, 3)
+            yield packets.to_packets(vocabulary.shards_of(near, far), grams, counts)
 
     def count_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,7 +163,9 @@ def _build_shards(texts: DataFrame, vocabulary: _Vocabulary, shard_tokens: int)
 
     trigrams = _count_tries(texts.mapInArrow(count_trigrams, PACKET_COLUMNS), layout, 3, folder, shard_tokens)
     listed = trigrams.join(layout, "route")
-    continued = spread(listed.select("route", "home", "path"), "route").mapInArrow(count_continuations, PACKET_COLUMNS)
+    continued = spread(listed.select("route", "home", "path"), "route").mapInArrow(
+        count_continuations, PACKET_COLUMNS
+    )
     bigrams = _count_tries(continued, layout.where("route = home"), 2, folder, shard_tokens)
     discounts, unigrams = (_discount(bigrams), _discount(trigrams)), vocabulary.unigrams
 
@@ -167,10 +177,16 @@ def _build_shards(texts: DataFrame, vocabulary: _Vocabulary, shard_tokens: int)
 
     both = listed.join(bigrams.selectExpr("route AS home", "path AS bigrams"), "home")
     both = spread(both.selectExpr("route", "tokens", "bigrams", "path AS trigrams"), "route")
-    return stored(both.mapInArrow(smooth, "route long, tokens long, bigrams string, trigrams string, probabilities string"))
+    return stored(
+        both.mapInArrow(
+            smooth, "route long, tokens long, bigrams string, trigrams string, probabilities string"
+        )
+    )
 
 
-def fit_ngram_model(docs: DataFrame, vocabulary_size: int = 1 << 18, shard_tokens: int = 1 << 20) -> NgramModel:
+def fit_ngram_model(
+    docs: DataFrame, vocabulary_size: int = 1 << 18, shard_tokens: int = 1 << 20
+) -> NgramModel:
     """Learn from every ``text``. A null text is empty, and a repeated row counts as often as it occurs.
 
     ``vocabulary_size`` words get ids, which bounds what is sent to all tasks. A task works on about
@@ -187,7 +203,9 @@ def fit_ngram_model(docs: DataFrame, vocabulary_size: int = 1 << 18, shard_token
     for _, smallest, words, tokens in sorted(classes, reverse=True):
         least = smallest if n_words < vocabulary_size else least
         n_tokens, n_words = n_tokens + tokens, n_words + words
-    frequent = word_counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(vocabulary_size).toArrow()
+    frequent = (
+        word_counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(vocabulary_size).toArrow()
+    )
 
     n_types, counts = n_words + (n_texts > 0), frequent["n"].to_numpy()
     rare_tokens = n_tokens - n_texts - counts.sum()
@@ -201,7 +219,7 @@ def fit_ngram_model(docs: DataFrame, vocabulary_size: int = 1 << 18, shard_token
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Each different row once, with its ``copies`` and a unique ``key``: its id, unless that is null or shared."""
+    """Each different row once, with its ``copies`` and a unique ``key``: its id, where that will do."""
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("id_hash"))
     counted = rows.groupBy("doc_id", "id_hash").count()
     unclear = stored(counted.where("count > 1 OR doc_id IS NULL").select("id_hash"))
@@ -224,7 +242,8 @@ def _trigram_costs(texts: DataFrame, model: NgramModel, n_texts: int, n_tokens:
             rows, *words = vocabulary.trigrams(piece["text"])
             return [piece["key"].to_numpy()[rows], *words]
 
-        for keys, near, far, predicted in packets.in_chunks(map(keyed_trigrams, pieces(batches)), chunk_tokens):
+        trigrams = map(keyed_trigrams, pieces(batches))
+        for keys, near, far, predicted in packets.in_chunks(trigrams, chunk_tokens):
             yield packets.to_packets(vocabulary.shards_of(near, far), keys, near, far, predicted)
 
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,14 +253,20 @@ def _trigram_costs(texts: DataFrame, model: NgramModel, n_texts: int, n_tokens:
             yield packets.to_packets(scramble(keys >> _KEY_RUN_BITS) % collectors, keys, costs)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch(list(packets.running_sums(packets.from_packets(batches), chunk_tokens)), ["key", "cost"])
+        yield pa.record_batch(
+            list(packets.running_sums(packets.from_packets(batches), chunk_tokens)), ["key", "cost"]
+        )
 
     expected_chunks = F.col("tokens") * (n_tokens / max(model.n_tokens, 1) / chunk_tokens)
     reader = F.pmod(F.xxhash64(F.col("arrays")[0]), 1 + F.floor(expected_chunks / 2))
     group = "bigrams", "trigrams", "probabilities", "reader"
     questions = texts.select("key", "text").mapInArrow(ask, PACKET_COLUMNS)
     addressed = join_lookup(questions, model.shards, ["route"], "arrays").withColumn("reader", reader)
-    answers = spread(addressed.select(*group, "arrays"), *group).groupBy(*group).applyInArrow(answer, PACKET_COLUMNS)
+    answers = (
+        spread(addressed.select(*group, "arrays"), *group)
+        .groupBy(*group)
+        .applyInArrow(answer, PACKET_COLUMNS)
+    )
     return answers.groupBy("route").applyInArrow(add_up, "key long, cost long")
 
 
@@ -253,12 +278,16 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     probabilities are rounded to one byte). A null text is empty, and so is just its end token.
     """
     texts = _keyed(docs)
-    terms = per_text(model.vocabulary.unigram_terms, "n_tokens long, frequent double, rare array<long>", "text")
+    terms = per_text(
+        model.vocabulary.unigram_terms, "n_tokens long, frequent double, rare array<long>", "text"
+    )
     rows = stored(texts.withColumn("terms", terms).select("key", "doc_id", "copies", "terms.*"))
     n_texts, n_tokens = rows.agg(F.count("*"), F.sum("n_tokens")).first()
 
     rare_words = rows.select("key", F.explode("rare").alias("word")).join(model.word_counts, "word")
-    known = rare_words.groupBy("key").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
+    known = rare_words.groupBy("key").agg(
+        F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("logs")
+    )
     n_rare = F.col("n_rare")
     rare_score = F.col("logs") - n_rare * math.log10(model.n_tokens + model.n_types + 1)
     within_rare = rare_score - n_rare * math.log10(model.vocabulary.unigrams[RARE])

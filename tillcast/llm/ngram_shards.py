@@ -5,16 +5,15 @@ of bigrams, and one byte per node for the smoothed probabilities and back-off we
 with the nearest word of the context, goes on to the farther one, and ends with the predicted word.
 """
 
-import re
 import uuid
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from tillcast.llm.elias_fano import EliasFano, Trie, encode, encode_trie
 from tillcast.llm.texts import bounds_from, owners
+from tillcast.sources.files import arrow_location
 
 ID_BITS = 21
 # The byte c stands for a log10 probability of -c * c * COST_UNIT: from 0 to -14, finest near 0.
@@ -36,25 +35,21 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return np.sqrt(-np.log10(probabilities.clip(max=1)) / COST_UNIT).round().clip(max=255).astype(np.uint8)
 
 
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """A mounted folder is mapped into memory; from an object store the one file is read."""
-    system, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
-    return fs.LocalFileSystem(use_mmap=True) if isinstance(system, fs.LocalFileSystem) else system, path
-
-
 def write_buffers(folder: str, buffers: Sequence[bytes]) -> str:
     """Write an Arrow file and return its path. The name is new, so a repeated task overwrites nothing."""
-    system, local_folder = _file_system(folder)
+    system, local_folder = arrow_location(folder)
     system.create_dir(local_folder)
-    name, batch = f"{uuid.uuid4().hex}.arrow", pa.record_batch({"buffer": pa.array(buffers, pa.large_binary())})
-    with system.open_output_stream(f"{local_folder}/{name}") as file, pa.ipc.new_file(file, batch.schema) as out:
-        out.write_batch(batch)
+    name = f"{uuid.uuid4().hex}.arrow"
+    batch = pa.record_batch({"buffer": pa.array(buffers, pa.large_binary())})
+    with system.open_output_stream(f"{local_folder}/{name}") as file:
+        with pa.ipc.new_file(file, batch.schema) as writer:
+            writer.write_batch(batch)
     return f"{folder}/{name}"
 
 
 def map_buffers(path: str) -> list[memoryview]:
-    """The buffers of a file, without copying them."""
-    system, local_path = _file_system(path)
+    """The buffers of a file: mapped from a mounted folder, or read from an object store."""
+    system, local_path = arrow_location(path)
     batch = pa.ipc.open_file(system.open_input_file(local_path)).get_batch(0)
     return [memoryview(buffer.as_buffer()) for buffer in batch["buffer"]]
 
@@ -82,7 +77,8 @@ def write_probabilities(
     folder: str, bigram_path: str, trigram_path: str, unigrams: np.ndarray, discounts: tuple[float, float]
 ) -> str:
     """Write the interpolated Kneser-Ney probabilities and back-off weights of both orders."""
-    (*bigram_levels, bigram_totals), (*trigram_levels, trigram_totals) = map(map_buffers, (bigram_path, trigram_path))
+    *bigram_levels, bigram_totals = map_buffers(bigram_path)
+    *trigram_levels, trigram_totals = map_buffers(trigram_path)
     bigrams, trigrams = Trie(bigram_levels), Trie(trigram_levels)
     pairs, (near, _, predicted) = bigrams.paths(), trigrams.paths()
     second = _interpolated(bigrams, EliasFano(bigram_totals).decode(), discounts[0], unigrams[pairs[1]])
@@ -94,7 +90,9 @@ def write_probabilities(
 class Shard:
     """A shard opened for scoring."""
 
-    def __init__(self, bigram_path: str, trigram_path: str, probability_path: str, unigrams: np.ndarray) -> None:
+    def __init__(
+        self, bigram_path: str, trigram_path: str, probability_path: str, unigrams: np.ndarray
+    ) -> None:
         codes = [np.frombuffer(buffer, np.uint8) for buffer in map_buffers(probability_path)]
         tries = [Trie(map_buffers(path)[:-1]) for path in (trigram_path, bigram_path)]
         self.orders = list(zip(tries, codes[0::2], codes[1::2]))
@@ -104,7 +102,8 @@ class Shard:
         """Minus the log10 probability of each predicted word, in whole ``COST_UNIT``s."""
         pending = np.argsort(join_ids([near, far, predicted]))
         costs = np.zeros(len(pending), np.int64)
-        for (trie, probabilities, back_offs), path in zip(self.orders, ([near, far, predicted], [near, predicted])):
+        paths = [near, far, predicted], [near, predicted]
+        for (trie, probabilities, back_offs), path in zip(self.orders, paths):
             *_, contexts, grams = trie.walk([words[pending] for words in path])
             is_known, backs_off = grams >= 0, (grams < 0) & (contexts >= 0)
             costs[pending[is_known]] += probabilities[grams[is_known]].astype(np.int64) ** 2

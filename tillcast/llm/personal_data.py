@@ -29,9 +29,13 @@ def _proposals(text: Column, has_digit: Column, number: int, kind: Kind) -> Colu
 
     def described(span: Column) -> Column:
         is_valid = kind.is_valid(span.value) if kind.is_valid else F.lit(None).cast("boolean")
-        return span.withField("kind_no", F.lit(number)).withField("kind", F.lit(kind.name)).withField("is_valid", is_valid)
+        return (
+            span.withField("kind_no", F.lit(number))
+            .withField("kind", F.lit(kind.name))
+            .withField("is_valid", is_valid)
+        )
 
-    may_match = has_digit if kind.needs_digit else text.contains("@" if "@" in kind.pattern else " ")
+    may_match = text.contains(kind.must_contain) if kind.must_contain else has_digit
     found = F.transform(F.when(may_match, matches(text, kind.pattern)), described)
     return F.filter(found, lambda span: ~span.is_valid.eqNullSafe(False)) if kind in BASE_KINDS else found
 
@@ -80,7 +84,9 @@ def estimate_accuracies(prior_log_odds: np.ndarray, votes: np.ndarray, counts: n
     return accuracies
 
 
-def _train(columns: np.ndarray, values: np.ndarray, labels: np.ndarray, counts: np.ndarray, start: np.ndarray) -> np.ndarray:
+def _train(
+    columns: np.ndarray, values: np.ndarray, labels: np.ndarray, counts: np.ndarray, start: np.ndarray
+) -> np.ndarray:
     """Logistic regression on soft labels by block coordinate descent, with a ridge penalty about ``start``.
 
     Example ``i`` has the feature ``columns[i, j]`` with the value ``values[i, j]``.
@@ -115,7 +121,9 @@ class SpanClassifier:
             F.zip_with(span.votes, _lookup(self.vote_weights), lambda vote, weight: vote * weight),
             F.transform(span.contexts, lambda context: _lookup(self.context_weights)[context]),
         )
-        log_odds = F.aggregate(terms, _lookup(self.kind_weights)[span.kind_no], lambda total, term: total + term)
+        log_odds = F.aggregate(
+            terms, _lookup(self.kind_weights)[span.kind_no], lambda total, term: total + term
+        )
         return F.struct(
             F.lit([kind.name for kind in KINDS])[span.kind_no].alias("kind"),
             span.start.alias("start"),
@@ -135,7 +143,9 @@ class SpanClassifier:
 
         def outermost(spans: Column) -> Column:
             def reaching_further(ends: Column) -> Column:
-                return F.filter(spans, lambda span, at: is_base(span) | ~ends[at].eqNullSafe(F.get(ends, at - 1)))
+                return F.filter(
+                    spans, lambda span, at: is_base(span) | ~ends[at].eqNullSafe(F.get(ends, at - 1))
+                )
 
             return let(running(spans.end, F.greatest), reaching_further)
 
@@ -147,6 +157,11 @@ def _matrix(rows: list, field: str, width: int) -> np.ndarray:
     return np.array([row[field] for row in rows], np.int64).reshape(-1, width)
 
 
+def _counted_votes(rows: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    kinds, counts = (_matrix(rows, field, 1).ravel() for field in ("kind_no", "count"))
+    return kinds, _matrix(rows, "votes", len(LABELERS)), counts
+
+
 def fit_span_classifier(found: DataFrame, max_examples: int = 50_000) -> SpanClassifier:
     """Learn from a stored column of ``candidates``, without any labels.
 
@@ -159,13 +174,10 @@ def fit_span_classifier(found: DataFrame, max_examples: int = 50_000) -> SpanCla
     patterns = sorted(combinations.groupBy("kind_no", "votes").agg(F.sum("count").alias("count")).collect())
     examples = combinations.orderBy(F.desc("count"), *combinations.columns).limit(max_examples).collect()
 
-    def as_arrays(rows: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return _matrix(rows, "kind_no", 1)[:, 0], _matrix(rows, "votes", len(LABELERS)), _matrix(rows, "count", 1)[:, 0]
-
-    kinds, votes, counts = as_arrays(patterns)
+    kinds, votes, counts = _counted_votes(patterns)
     accuracies = estimate_accuracies(_PRIOR_LOG_ODDS[kinds], votes, counts)
     reliabilities = np.log(accuracies / (1 - accuracies))
-    kinds, votes, counts = as_arrays(examples)
+    kinds, votes, counts = _counted_votes(examples)
     labels = _probability(_PRIOR_LOG_ODDS[kinds] + votes @ reliabilities)
 
     # The weights: contexts, votes, kinds, and kinds where the votes are hidden.

@@ -25,17 +25,22 @@ IMPERSONAL_WORDS = """
     hospital hotel inc institute island license ltd museum park policy public republic road school
     service software states street university version
 """.split()
-INTRODUCERS = "Call Contact Dear Dr Frau Hello Herr Hi Madame Miss Monsieur Mr Mrs Ms Prof Señor Señora".split()
+INTRODUCERS = """
+    Call Contact Dear Dr Frau Hello Herr Hi Madame Miss Monsieur Mr Mrs Ms Prof Señor Señora
+""".split()
 
 
 class Kind(NamedTuple):
-    """Candidates of one kind: where they are, what share are real before any vote, and their format check."""
+    """Candidates of one kind: where they are, what share are real before any vote, and their format check.
+
+    A text is searched only if it has what a match ``must_contain``, by default a digit.
+    """
 
     name: str
     pattern: str
     prior: float
     is_valid: Callable[[Column], Column] | None = None
-    needs_digit: bool = True
+    must_contain: str | None = None
 
 
 def _digits(value: Column) -> Column:
@@ -48,12 +53,13 @@ def _is_address(value: Column) -> Column:
 
 def _is_card(value: Column) -> Column:
     """12 to 19 digits that pass Luhn's check, in which every second digit from the right is doubled."""
+
+    def term(digit: Column, at: Column) -> Column:
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(at % 2 == 1, doubled).otherwise(digit).cast("int")
+
     digits = _digits(value)
-    doubled = F.transform(
-        F.split(F.reverse(digits), ""),
-        lambda digit, at: F.when(at % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit),
-    )
-    total = F.aggregate(doubled, F.lit(0), lambda so_far, digit: so_far + digit.cast("int"))
+    total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), term), F.lit(0), lambda a, b: a + b)
     return F.when(F.length(digits).between(12, 19), total % 10 == 0).otherwise(False)
 
 
@@ -79,20 +85,32 @@ _MAILBOX = "[A-Za-z0-9._%+-]"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 # The look-behinds and possessive repeats do not change what matches. They keep the search linear in
 # long runs of letters or digits, and off the regex engine's stack.
+_EMAIL = rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+_NAME = (
+    r"(?=\p{Lu})(?<![\p{L}\p{N}])"
+    rf"(?!(?:{'|'.join(INTRODUCERS)}) ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}"
+)
+_STREET = rf"[0-9]{{1,5}} (?:{_CAPITALISED} ){{1,3}}(?:Street|St|Avenue|Ave|Road|Rd|Lane)\b"
+
+
+def _whole_number(pattern: str) -> str:
+    return f"(?<![0-9])(?:{pattern})(?![0-9])"
+
+
 BASE_KINDS = (
-    Kind("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", 0.8, None, False),
+    Kind("email", _EMAIL, 0.8, must_contain="@"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.5, _is_address),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", 0.5, _is_card),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, _is_phone),
 )
 FURTHER_KINDS = (
-    Kind("account", r"(?<![0-9])(?:[0-9]{4}(?:[\x20-][0-9]{4}){3}|[0-9]{12,19})(?![0-9])", 0.2),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", 0.2, _is_iban),
-    Kind("national_id", r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])", 0.2, _is_issued_id),
-    Kind("local_phone", r"(?<![0-9])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])", 0.15),
-    Kind("birth_date", r"(?<![0-9])(?:[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})(?![0-9])", 0.25),
-    Kind("street", rf"(?<![0-9])[0-9]{{1,5}}\x20(?:{_CAPITALISED}\x20){{1,3}}(?:Street|St|Avenue|Ave|Road|Rd|Lane)\b", 0.4),
-    Kind("name", rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!(?:{'|'.join(INTRODUCERS)})\x20){_CAPITALISED}(?:\x20{_CAPITALISED}){{1,2}}", 0.25, None, False),
+    Kind("account", _whole_number(r"\d{4}(?:[ -]\d{4}){3}|\d{12,19}"), 0.2),
+    Kind("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", 0.2, _is_iban),
+    Kind("national_id", _whole_number(r"\d{3}-\d{2}-\d{4}"), 0.2, _is_issued_id),
+    Kind("local_phone", _whole_number(r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"), 0.15),
+    Kind("birth_date", _whole_number(r"\d{1,2}[./]\d{1,2}[./]\d{4}|\d{4}-\d{2}-\d{2}"), 0.25),
+    Kind("street", _whole_number(_STREET), 0.4),
+    Kind("name", _NAME, 0.25, must_contain=" "),
 )
 KINDS = (*BASE_KINDS, *FURTHER_KINDS)
 
@@ -106,7 +124,10 @@ def _if_found(vote: int, field: str, patterns: Mapping[str, str]) -> Callable[[C
     """A labeler that votes if the pattern for the span's kind occurs in a field. Keys list kinds."""
 
     def labeler(span: Column) -> Column:
-        found = [F.when(span.kind.isin(kinds.split()), span[field].rlike(pattern)) for kinds, pattern in patterns.items()]
+        found = [
+            F.when(span.kind.isin(kinds.split()), span[field].rlike(pattern))
+            for kinds, pattern in patterns.items()
+        ]
         return F.when(F.coalesce(*found), vote).otherwise(0)
 
     return labeler
@@ -123,7 +144,17 @@ def _if_listed(vote: int, words: list[str]) -> Callable[[Column], Column]:
     return labeler
 
 
+_BEFORE_A_NAME = [*INTRODUCERS, "name is", "name", "patient", "regards", "signed"]
 _NUMBERS = "ip card phone account iban national_id local_phone street"
+
+
+def _stands_alone(span: Column) -> Column:
+    """Against anything that is part of a longer token, and for a number that is not."""
+    follows_token = span.before.rlike(r"[\p{L}\p{N}_/]\z|[0-9][.-]\z")
+    runs_on = span.after.rlike(r"^[\p{L}\p{N}_/]|^[.-][0-9]")
+    return F.when(follows_token | runs_on, -1).otherwise(span.kind.isin(_NUMBERS.split()).cast("int"))
+
+
 LABELERS: dict[str, Callable[[Column], Column]] = {
     # Regular expressions and check digits.
     "format_check": lambda span: F.coalesce(2 * span.is_valid.cast("int") - 1, F.lit(0)),
@@ -138,7 +169,9 @@ LABELERS: dict[str, Callable[[Column], Column]] = {
         },
     ),
     "placeholder": _if_found(
-        -1, "value", {_NUMBERS: r"^[^0-9]*+([0-9])(?:\1|[^0-9])*+$|1234567", "name": r"(?<!\S)(\S++) \1(?!\S)"}
+        -1,
+        "value",
+        {_NUMBERS: r"^[^0-9]*+([0-9])(?:\1|[^0-9])*+$|1234567", "name": r"(?<!\S)(\S++) \1(?!\S)"},
     ),
     # Gazetteers.
     "given_name": _if_listed(1, GIVEN_NAMES),
@@ -170,13 +203,13 @@ LABELERS: dict[str, Callable[[Column], Column]] = {
             "national_id": _any_word("security ssn taxpayer"),
             "birth_date": _any_word("birth birthday born dob geboren nacid[ao] née?"),
             "street": _any_word("address deliver lives? resides?"),
-            "name": _any_word([*INTRODUCERS, "name is", "name", "patient", "regards", "signed"]) + r"[\s.,:]*$",
+            "name": _any_word(_BEFORE_A_NAME) + r"[\s.,:]*$",
         },
     ),
     "counter_cue": _if_found(
-        -1, "before", {_NUMBERS: _any_word("build invoice isbn order section serial sku version") + r"[^0-9]{0,12}$"}
+        -1,
+        "before",
+        {_NUMBERS: _any_word("build invoice isbn order section serial sku version") + r"[^0-9]{0,12}$"},
     ),
-    "stands_alone": lambda span: F.when(
-        span.before.rlike(r"[\p{L}\p{N}_/]\z|[0-9][.-]\z") | span.after.rlike(r"^[\p{L}\p{N}_/]|^[.-][0-9]"), -1
-    ).otherwise(span.kind.isin(_NUMBERS.split()).cast("int")),
+    "stands_alone": _stands_alone,
 }

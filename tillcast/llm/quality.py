@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.sparse import count_cells
 from tillcast.llm.tables import draw, group_key, join_lookup, stored
-from tillcast.llm.texts import GOLDEN, Words, code_points, owners, per_text, scramble, spaced, split_words, translate
+from tillcast.llm.texts import (
+    GOLDEN,
+    Words,
+    code_points,
+    owners,
+    per_text,
+    scramble,
+    spaced,
+    split_words,
+    translate,
+)
 
 STATISTICS = (
     "log_words",
@@ -63,7 +73,8 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     points, bounds = code_points(texts)
     cells = owners(bounds) * (_SYMBOL + 1) + translate(points, _character_class, np.uint8)[:-1]
     classes = np.bincount(cells, minlength=len(texts) * (_SYMBOL + 1)).reshape(len(texts), -1)
-    words, lines = split_words(texts, spaced), split_words(texts, lambda character: ord(character) ^ ord("\n"))
+    words = split_words(texts, spaced)
+    lines = split_words(texts, lambda character: ord(character) ^ ord("\n"))
     n_characters, n_words, rows = np.diff(bounds), words.sizes() + 1, owners(words.bounds)
     places = np.arange(len(rows)) - words.bounds[rows]
     previous, earlier = (np.where(places >= back, np.roll(words.hashes, back), 0) for back in (1, 2))
@@ -134,8 +145,9 @@ def fit_text_classifier(
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
     verdicts = known.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("is_good"))
     chosen = F.broadcast(verdicts.orderBy(draw(seed, "doc_id")).limit(max_examples))
-    described = docs.select("doc_id", "text").join(chosen, "doc_id")
-    described = stored(described.select("doc_id", per_text(listed, "array<double>", "text").alias("values"), "is_good"))
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
+    values = per_text(listed, "array<double>", "text").alias("values")
+    described = stored(labelled.select("doc_id", values, "is_good"))
     examples = described.orderBy(draw(seed, "doc_id"), "values").limit(max_examples).toArrow()
 
     statistics = pc.list_flatten(examples["values"]).to_numpy().reshape(-1, len(STATISTICS))
@@ -147,7 +159,7 @@ def fit_text_classifier(
 
 
 def site_of(url: Column | str) -> tuple[Column, Column]:
-    """A URL's ``host``, in lower case and without ``www.``, and ``path``, its first folder. Null if it has none."""
+    """A URL's ``host``, in lower case and without ``www.``, and its first folder as ``path``, or nulls."""
     host = F.regexp_extract(F.lower(url), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?([^/?#:]+)", 1)
     path = F.regexp_extract(url, r"//[^/?#]*/([^/?#]+)/", 1)
     return F.nullif(host, F.lit("")).alias("host"), F.nullif(path, F.lit("")).alias("path")
@@ -201,7 +213,9 @@ def pool_by_site(judged: DataFrame, base_log_odds: float = 0.0) -> DataFrame:
     host_variance = _excess_variance(hosts, [], noise)
     discount = 1 + host_variance * weight
     (global_rate,) = hosts.agg(F.sum(good / discount) / F.sum(weight / discount)).first()
-    sites = stored(join_lookup(paths, hosts.toDF("host_key", "host_weight", "host_good"), site[:1], "path_key"))
+    sites = stored(
+        join_lookup(paths, hosts.toDF("host_key", "host_weight", "host_good"), site[:1], "path_key")
+    )
 
     others, others_good = weight - 1, good - text_score
     host_weight = F.col("host_weight") - credited(weight, weight) + credited(others, others)
@@ -211,11 +225,13 @@ def pool_by_site(judged: DataFrame, base_log_odds: float = 0.0) -> DataFrame:
     prior = F.least(F.greatest("path_rate", F.lit(1 - PRIOR_LIMIT)), F.lit(PRIOR_LIMIT))
     score = _logistic(F.col("evidence") + F.log(prior / (1 - prior)))
     pooled = join_lookup(keyed, sites, site, "doc_id").withColumn("host_rate", host_rate)
-    return pooled.withColumn("path_rate", path_rate).select(*rows.columns, "host_rate", "path_rate", score.alias("score"))
+    return pooled.withColumn("path_rate", path_rate).select(
+        *rows.columns, "host_rate", "path_rate", score.alias("score")
+    )
 
 
 def score_quality(docs: DataFrame, classifier: TextClassifier) -> DataFrame:
-    """One row for each row of ``docs`` (``doc_id``, ``text``, ``host``, ``path``), as ``pool_by_site`` gives it.
+    """One row for each row of ``docs`` (``doc_id``, ``text``, ``host``, ``path``); see ``pool_by_site``.
 
     A null text is empty. A null host or path is a site like any other, and a repeated row counts for
     its site as often as it occurs. An empty table gives no rows.

@@ -130,7 +130,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, 5)
     classifier = quality.fit_text_classifier(docs, read_table(spark, folder, "labels").where(~held_out))
-    scores = quality.score_quality(docs.selectExpr("doc_id", "text", "source AS host", "lang AS path"), classifier)
+    scores = quality.score_quality(
+        docs.selectExpr("doc_id", "text", "source AS host", "lang AS path"), classifier
+    )
     return scores.withColumns({"held_out": held_out, "keep": F.col("score") >= GOOD_SCORE})
 
 
@@ -139,7 +141,9 @@ def page_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels, pages = (read_table(spark, folder, name) for name in ("documents", "labels", "pages"))
     markup = r"(?is)<(head|script|style|nav)\b.*?(?:</\1>|\z)|<[^<>]*+>"
     texts = pages.select(
-        F.col("page_id").alias("doc_id"), F.regexp_replace("html", markup, "\n").alias("text"), *quality.site_of("url")
+        F.col("page_id").alias("doc_id"),
+        F.regexp_replace("html", markup, "\n").alias("text"),
+        *quality.site_of("url"),
     )
     scores = quality.score_quality(texts, quality.fit_text_classifier(docs, labels))
     return scores.withColumnRenamed("doc_id", "page_id").withColumn("keep", F.col("score") >= GOOD_SCORE)

@@ -83,7 +83,9 @@ class SecretScanner:
 
     def redacted(self, text: Column | str, placeholder: str = "[SECRET]") -> Column:
         """The text with ``placeholder`` for each secret, or run of overlapping ones. Null stays null."""
-        return per_text(lambda texts: self._redacted(texts, placeholder.encode()), "string", text, _PIECE_BYTES)
+        return per_text(
+            lambda texts: self._redacted(texts, placeholder.encode()), "string", text, _PIECE_BYTES
+        )
 
     def _read(self, data: bytes, start: int, rule: int) -> tuple[int, int]:
         """Where the secret starts and ends in the longest match of a rule from ``start``."""
@@ -126,7 +128,9 @@ class SecretScanner:
 
         encoded = utf8(texts)
         found = zip(encoded, self._scan(encoded))
-        return pa.array([matches and list(in_code_points(text, matches)) for text, matches in found], _SPAN_LISTS)
+        return pa.array(
+            [matches and list(in_code_points(text, matches)) for text, matches in found], _SPAN_LISTS
+        )
 
     def _redacted(self, texts: pa.Array, placeholder: bytes) -> pa.Array:
         def outside_secrets(text: bytes, matches: list[_Match]) -> Iterator[bytes]:

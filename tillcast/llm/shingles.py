@@ -36,12 +36,14 @@ class ShingleSets(NamedTuple):
         """``HASHES`` bytes for each set, none of which may be empty."""
         values = self.hashes.astype(np.uint32)
         multipliers = scramble(np.arange(1, HASHES + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | 1
-        least = np.stack([np.minimum.reduceat(values * factor, self.bounds[:-1]) for factor in multipliers], 1)
+        least = np.stack(
+            [np.minimum.reduceat(values * factor, self.bounds[:-1]) for factor in multipliers], 1
+        )
         return scramble(least).astype(np.uint8)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
-    """Each text's runs of ``width`` words, ignoring case. A shorter text is one shingle, unless it is empty."""
+    """Each text's runs of ``width`` words, ignoring case. A text of fewer words, if any, is one."""
     words = split_words(texts, spaced)
     missing = np.where(words.sizes() > 0, np.maximum(width - words.sizes(), 0), 0)
     padded = np.insert(words.hashes, np.repeat(words.bounds[1:], missing), 0)
@@ -76,7 +78,9 @@ def least_matches(threshold: float, tolerance: float) -> list[int]:
     return needed
 
 
-def surviving_pairs(left: np.ndarray, right: np.ndarray, is_open: np.ndarray, needed: list[int]) -> np.ndarray:
+def surviving_pairs(
+    left: np.ndarray, right: np.ndarray, is_open: np.ndarray, needed: list[int]
+) -> np.ndarray:
     """Compare the signatures of the open pairs step by step, closing those with too few equal bytes."""
     rows, columns = np.nonzero(is_open)
     matches = np.zeros(len(rows), np.uint64)
@@ -99,7 +103,10 @@ def jaccard_matrix(left: ShingleSets, right: ShingleSets) -> np.ndarray:
     numbers = np.split(numbers, [len(left.hashes)])
     is_shared = np.logical_and(*(np.bincount(own, minlength=len(distinct)) for own in numbers))
     column_of = np.where(is_shared, np.cumsum(is_shared) - 1, -1)
-    sides = [(owners(sets.bounds), column_of[own], len(sets.bounds) - 1) for sets, own in zip((left, right), numbers)]
+    sides = [
+        (owners(sets.bounds), column_of[own], len(sets.bounds) - 1)
+        for sets, own in zip((left, right), numbers)
+    ]
 
     def incidence(rows: np.ndarray, columns: np.ndarray, n_rows: int, start: int, end: int) -> np.ndarray:
         matrix, is_inside = np.zeros((n_rows, end - start), np.float32), (start <= columns) & (columns < end)

@@ -19,9 +19,15 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widened(partial: Column, step: Column) -> Column:
         reach = F.pow(2, step).cast("int")
-        return F.transform(partial, lambda value, at: combine(value, F.coalesce(F.get(partial, at - reach), F.lit(0))))
+        return F.transform(
+            partial, lambda value, at: combine(value, F.coalesce(F.get(partial, at - reach), F.lit(0)))
+        )
+
+    def scanned(numbers: Column) -> Column:
+        steps = F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int"))
+        return F.aggregate(steps, numbers, widened)
 
-    return let(values, lambda all_: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(all_) + 1).cast("int")), all_, widened))
+    return let(values, scanned)
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -61,7 +67,9 @@ def redacted(text: Column | str, spans: Column | str) -> Column:
 
         def up_to(span: Column, at: Column) -> Column:
             gap = F.substring(text, covered(at) + 1, span.start - covered(at))
-            return F.when(span.start >= covered(at), F.concat(gap, F.lit("["), F.upper(span.kind), F.lit("]")))
+            return F.when(
+                span.start >= covered(at), F.concat(gap, F.lit("["), F.upper(span.kind), F.lit("]"))
+            )
 
         rest = F.substr(text, covered(F.size(found.ends)) + 1)
         return F.concat(F.array_join(F.transform(found.spans, up_to), ""), rest)
