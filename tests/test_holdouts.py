@@ -144,7 +144,8 @@ def test_all_seven_models_are_compared_as_their_own_holdouts_fit_them(spark, sam
     assert set(compared.groupby("site_id").size()) == {7}
     assert np.isfinite(compared.drop(columns="model_name")).all().all()
     errors = compared.groupby("model_name").hourly_test_mse.sum()
-    assert (errors.drop("mean") <= 0.4 * errors["mean"]).all() and errors["histogram_boosting"] < errors["linear"]
+    assert (errors.drop("mean") <= 0.4 * errors["mean"]).all()
+    assert errors["histogram_boosting"] < errors["linear"]
     for name, query in zip(trees.ENSEMBLES, FULL_SIZE_QUERIES, strict=True):
         expected = [
             {"site_id": site_id, "model_name": name, "n_repeats": 1, **plain.holdout_metrics(site)}
@@ -164,8 +165,13 @@ def test_the_ready_made_comparison_asks_for_ten_repeats_of_the_full_ensembles(sp
     fitting.model_comparison_job(spark, small_dir)
     forest = asked.pop("forest")
     assert (asked.pop("repeats"), forest.getNumTrees(), forest.getMaxDepth()) == (10, 100, 6)
-    sizes = {name: (e.settings["maxIter"] - 1, e.settings["maxDepth"], 2 * e.settings["stepSize"]) for name, e in asked.items()}
-    assert sizes == {"boosted_trees": (100, 6, 0.3), "slow_boosting": (150, 4, 0.06), "histogram_boosting": (100, 5, 0.1)}
+    sizes = {
+        name: (e.settings["maxIter"] - 1, e.settings["maxDepth"], 2 * e.settings["stepSize"])
+        for name, e in asked.items()
+    }
+    assert sizes == {
+        "boosted_trees": (100, 6, 0.3), "slow_boosting": (150, 4, 0.06), "histogram_boosting": (100, 5, 0.1)
+    }
 
 
 @pytest.mark.parametrize("depth", [2, 6])
@@ -174,14 +180,20 @@ def test_boosting_equals_shrunken_trees_on_the_residuals_of_the_mean(spark, dept
         "id", *(f"pmod(hash(id, {n}), 8) AS x{n}" for n in range(3)), "x0 * x1 - x2 + sin(id) + 500 AS label"
     )
     examples = checkpoint(VectorAssembler(inputCols=["x0", "x1", "x2"], outputCol="features").transform(rows))
-    boosted = trees.Boosting(trees=3, depth=depth, learning_rate=0.3).estimator().fit(examples).transform(examples)
+    boosted = (
+        trees.Boosting(trees=3, depth=depth, learning_rate=0.3).estimator().fit(examples).transform(examples)
+    )
 
     stepwise = examples.withColumn("total", F.lit(examples.agg(F.avg("label")).first()[0]))
     for _ in range(3):
         residuals = stepwise.withColumn("residual", F.expr("label - total"))
-        stepped = DecisionTreeRegressor(labelCol="residual", maxDepth=depth).fit(residuals).transform(residuals)
+        stepped = (
+            DecisionTreeRegressor(labelCol="residual", maxDepth=depth).fit(residuals).transform(residuals)
+        )
         stepwise = stepped.withColumn("total", F.expr("total + 0.3 * prediction")).drop("prediction")
-    assert_same(boosted.select("id", "prediction"), stepwise.selectExpr("id", "total AS prediction"), atol=1e-4)
+    assert_same(
+        boosted.select("id", "prediction"), stepwise.selectExpr("id", "total AS prediction"), atol=1e-4
+    )
 
 
 def test_trees_are_the_same_whatever_the_repeats_and_the_parallelism(spark, odd_dir, monkeypatch):
@@ -199,7 +211,9 @@ def test_trees_are_the_same_whatever_the_repeats_and_the_parallelism(spark, odd_
 
 
 def test_a_forest_takes_about_one_job_per_level(spark, odd_dir):
-    (examples,) = trees.to_examples(holdout.first_holdout(Inputs(spark, odd_dir)["site_history"]), [F.lit(False)])
+    (examples,) = trees.to_examples(
+        holdout.first_holdout(Inputs(spark, odd_dir)["site_history"]), [F.lit(False)]
+    )
 
     def fit() -> None:
         spark.sparkContext.setJobGroup("forest", "a forest's fit")
@@ -227,7 +241,11 @@ def test_each_site_is_forecast_by_the_model_that_tested_better(spark, sample_dir
     assert plain.mse(followed.sales, followed.prediction) <= 0.5 * plain.mse(followed.sales, means)
 
     lines = linear.fit_models(features.training_features(training.known_by(data["site_history"], AS_OF)))
-    by_line = to_pandas(forecast.hourly_forecast(horizon.ForecastSources(*data.checked(*horizon.FORECAST_TABLES)), lines, AS_OF))
+    by_line = to_pandas(
+        forecast.hourly_forecast(
+            horizon.ForecastSources(*data.checked(*horizon.FORECAST_TABLES)), lines, AS_OF
+        )
+    )
     linear_rows = found[found.model_name == "linear"][[*KEY, "prediction"]]
     assert_same(linear_rows, linear_rows[KEY].merge(by_line)[[*KEY, "prediction"]], atol=1e-5)
     days = stored(spark, f"{forecasting.folder_for(str(tmp_path), AS_OF)}/best_daily_forecast")

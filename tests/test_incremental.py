@@ -214,12 +214,16 @@ def test_a_refresh_survives_a_stop_and_removes_what_no_longer_qualifies(data, od
 
 def test_a_refresh_marks_what_it_did_to_each_row(spark, sample_dir):
     data, cut = Inputs(spark, sample_dir), utc("2025-11-01")
-    arrivals = {"export_rows": "received_at", "station_readings": "fetched_at", "search_interest": "fetched_at"}
+    arrivals = {
+        "export_rows": "received_at", "station_readings": "fetched_at", "search_interest": "fetched_at"
+    }
     early = {name: data[name].where(F.col(column) < cut).toArrow() for name, column in arrivals.items()}
     first, final = (
         run_sql(sample_dir, history_sql.TRAINING_TABLE_JOB, **tables).set_index(features.HOUR_KEY)
         for tables in (early, {})
     )
     change = (final - first.reindex(final.index)).abs().max(axis=1)
-    final["change_kind"] = (change > 1e-6).map({True: "updated", False: "unchanged"}).mask(change.isna(), "inserted")
+    final["change_kind"] = (
+        (change > 1e-6).map({True: "updated", False: "unchanged"}).mask(change.isna(), "inserted")
+    )
     assert_same(to_pandas(replays.training_table_refresh_job(spark, sample_dir)), final.reset_index())

@@ -28,7 +28,11 @@ def rows_of(spark, tmp_path_factory):
     runs = [(MORNING, 120, centre, 293.15), (MORNING, 120, edge, 273.15), (NOON, 40, edge, 278.15)]
     coefficients = [("temp_vals", 0.5), ("trend", 0.1), ("pr_promo", 3.0), ("k_open", 4.0), ("const", -2.0)]
     tables = {
-        "sites": [(1, "a", 10, "24,60,25,61", "pie"), (2, "b", 20, "24.6,60,25,61", "new"), (3, None, None, "", None)],
+        "sites": [
+            (1, "a", 10, "24,60,25,61", "pie"),
+            (2, "b", 20, "24.6,60,25,61", "new"),
+            (3, None, None, "", None),
+        ],
         "site_history": [
             (site_id, times, 3, 10.0, 0.0, 7.0, 0, 0, 0, 0, 0, 0)
             for site_id, count in ((1, 178), (2, 168))
@@ -71,7 +75,9 @@ def rows_of(spark, tmp_path_factory):
 
     def rounded_rows(query, *columns: str, where: str = "true") -> list[tuple]:
         found = tuples(query(spark, folder).where(where).select(*columns or "*"))
-        return [tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in found]
+        return [
+            tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in found
+        ]
 
     return rounded_rows
 
@@ -88,7 +94,9 @@ def test_each_request_gets_the_run_and_trend_of_its_own_time(rows_of):
 
 
 def test_future_windows_reach_back_into_the_history(rows_of):
-    columns = "site_id", "utc_hour", "hours_open", "trend", "temp_vals", "temp_lag1", "temp_roll4", "rain_roll8"
+    columns = (
+        "site_id", "utc_hour", "hours_open", "trend", "temp_vals", "temp_lag1", "temp_roll4", "rain_roll8"
+    )
     assert rows_of(forecasts.future_features, *columns, where="hours_open IN (168, 169, 263, 264)") == [
         (1, 10, 263, 50, 20, 20, 20, 1),
         (1, 11, 168, 50, 20, 10, 10, 0),
@@ -136,7 +144,9 @@ def test_export_rows_are_accounted_for(rows_of):
         ("first_Details", 2, 0, datetime(2025, 10, 10, 13, 5), 1),
         ("later_Details", 4, 1, datetime(2025, 10, 10, 14, 10), 2),
     ]
-    assert rows_of(sales.demand_reconciliation) == [(1, 6, 5, 1, 1, 5), (2, 0, 0, 0, 0, 0), (3, 0, 0, 0, 0, 0)]
+    assert rows_of(sales.demand_reconciliation) == [
+        (1, 6, 5, 1, 1, 5), (2, 0, 0, 0, 0, 0), (3, 0, 0, 0, 0, 0)
+    ]
     assert rows_of(covariates.alignment_losses) == [(1, 5, 0, 4, 5, 5, 5, 5, 5)]
 
 

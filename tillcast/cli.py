@@ -69,7 +69,7 @@ _OPTIONS = {
     "csv": {"action": "store_true", "help": "write the training table as CSV"},
     "stations": {"type": int, "nargs": "+", "help": "only these weather stations"},
     "keywords": {"nargs": "+", "help": "only these search terms"},
-    "boxes": {"nargs": "+", "help": "forecast these boxes, each lon_min,lat_min,lon_max,lat_max, not the sites"},
+    "boxes": {"nargs": "+", "help": "boxes lon_min,lat_min,lon_max,lat_max to use instead of the sites"},
     "workbook_folder": {"help": "read the sales exports from the .xlsx files in this folder"},
     "table_path": {"metavar": "PATH", "help": "read this training table, not the site history"},
     "location": {"help": "regular expression for the site's till locations"},

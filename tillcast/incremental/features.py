@@ -31,11 +31,14 @@ def _first_hours(hours: DataFrame) -> DataFrame:
 def _in_reach_of_news(hours: DataFrame, news: DataFrame) -> DataFrame:
     """The keys of those ``hours`` that are among ``news`` or have one of them within their windows."""
     marks = hours.select(*HOUR_KEY, F.lit(False).alias("is_new")).union(news.select(*HOUR_KEY, F.lit(True)))
-    marked = split_hot_sites(marks.groupBy(*HOUR_KEY).agg(F.max("is_new").alias("is_new")), features.WARM_UP_ROWS)
+    distinct = marks.groupBy(*HOUR_KEY).agg(F.max("is_new").alias("is_new"))
+    marked = split_hot_sites(distinct, features.WARM_UP_ROWS)
     in_order = Window.partitionBy(*segment_key(marked)).orderBy("times")
     counted = marked.withColumn("so_far", F.count_if("is_new").over(in_order))
     is_reached = F.col("so_far") > F.lag("so_far", features.WARM_UP_ROWS + 1, 0).over(in_order)
-    return counted.withColumn("is_reached", is_reached).where("is_reached AND NOT is_overlap").select(*HOUR_KEY)
+    return (
+        counted.withColumn("is_reached", is_reached).where("is_reached AND NOT is_overlap").select(*HOUR_KEY)
+    )
 
 
 class FeatureStore(ABC):
@@ -50,7 +53,9 @@ class FeatureStore(ABC):
 
     def __init__(self, spark: SparkSession, path: str, table: StoredTable) -> None:
         self.table = table
-        self.ledger = StoredTable(spark, f"{path}/hours", INPUT_SCHEMAS["site_history"], part=by_days("times", 7))
+        self.ledger = StoredTable(
+            spark, f"{path}/hours", INPUT_SCHEMAS["site_history"], part=by_days("times", 7)
+        )
         self.tails = StoredTable(spark, f"{path}/tails", self.ledger.schema, key=["site_id"])
 
     @abstractmethod
@@ -105,17 +110,22 @@ class FeatureStore(ABC):
         return checkpoint(context)
 
     def _around(self, late: DataFrame) -> DataFrame:
-        """Each site's stored hours from ``TAIL_ROWS`` before its ``first_time`` to as many after its ``last_time``."""
-        since, until = clock.plus_hours("first_time", -NEARBY_HOURS), clock.plus_hours("last_time", NEARBY_HOURS)
+        """Each site's stored hours from ``TAIL_ROWS`` before its new ones to as many after them."""
+        since = clock.plus_hours("first_time", -NEARBY_HOURS)
+        until = clock.plus_hours("last_time", NEARBY_HOURS)
         days = F.sequence(clock.epoch_hour(since), clock.epoch_hour(until) + 24, F.lit(24))
-        period = late.select(F.explode(days).alias("hour")).select(clock.from_epoch_hour(F.col("hour")).alias("times"))
+        period = late.select(F.explode(F.transform(days, clock.from_epoch_hour)).alias("times"))
         nearby = join_site_lookup(self.ledger.read(period), late).where(F.col("times").between(since, until))
         has_start = (F.expr("count_if(times < first_time)") >= TAIL_ROWS) | (F.col("origin") >= since)
         has_end = (F.expr("count_if(times > last_time)") >= TAIL_ROWS) | (F.col("newest") <= until)
         is_enough = has_start & has_end & (F.expr("origin < first_time") | F.lit(not self.counts_from_origin))
-        short = checkpoint(nearby.groupBy(*late.columns).agg(is_enough.alias("is_enough")).where("NOT is_enough"))
+        short = checkpoint(
+            nearby.groupBy(*late.columns).agg(is_enough.alias("is_enough")).where("NOT is_enough")
+        )
         nearby = nearby.select(*self.ledger.schema.names)
-        return nearby if short.isEmpty() else nearby.union(join_site_lookup(self.ledger.read(), short, "left_semi"))
+        if short.isEmpty():
+            return nearby
+        return nearby.union(join_site_lookup(self.ledger.read(), short, "left_semi"))
 
 
 class TrainingTableStore(FeatureStore):

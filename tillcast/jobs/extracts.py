@@ -26,7 +26,9 @@ def station_weather(
 ) -> DataFrame:
     """Write each station's recent temperature and precipitation, and report its time span."""
     (readings,) = inputs.checked("station_readings")
-    recent = weather.used_readings(weather.recent_readings(_only(readings, "station_id", stations), end, days))
+    recent = weather.used_readings(
+        weather.recent_readings(_only(readings, "station_id", stations), end, days)
+    )
     # Rebalancing gives a station one file, and splits it only if that would be very large.
     observations = weather.station_observations(recent).hint("rebalance", "station_id")
     in_order = observations.sortWithinPartitions("station_id", "times")

@@ -17,7 +17,7 @@ _FULL_CIRCLE = 360
 
 
 def _radii(cells: DataFrame) -> Iterator[float]:
-    """Growing search radii: from about two grid spacings, judged by the middle half of the cells, to no limit."""
+    """Search radii from about two grid spacings, judged by the middle half of the cells, to no limit."""
     middle = [f"approx_percentile({axis}, 0.75) - approx_percentile({axis}, 0.25)" for axis in _AXES]
     spacing = f"try_divide(2 * greatest({', '.join(middle)}), sqrt(count(DISTINCT lat, lon)))"
     radius = max(SMALLEST_TILE, 2 * (cells.selectExpr(spacing).first()[0] or 0))
@@ -29,7 +29,9 @@ def _radii(cells: DataFrame) -> Iterator[float]:
 
 def _searches(cells: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per box and layer whose extents overlap: the overlap, and its point nearest to the centre."""
-    extents = [f"{end}({axis}) AS {axis}_{name}" for axis in _AXES for end, name in (("min", "low"), ("max", "high"))]
+    extents = [
+        f"{end}({axis}) AS {axis}_{name}" for axis in _AXES for end, name in (("min", "low"), ("max", "high"))
+    ]
     layers = cells.groupBy("layer").agg(*map(F.expr, extents)).agg(F.collect_list(F.struct("*"))).scalar()
     boxes = sites.select("bbox").distinct().withColumns({**geo.box_edges(F.col("bbox")), "layers": layers})
     searches = boxes.where("lat_min IS NOT NULL").select("bbox", *geo.BOX_EDGES, F.inline("layers"))
@@ -59,7 +61,7 @@ def _search_within(cells: DataFrame, searches: DataFrame, radius: float) -> Data
 
 
 def nearest_in_boxes(cells: DataFrame, sites: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """For each distinct ``bbox``, the row of ``cells`` within it that is nearest to its centre, with ``dist2``.
+    """For each distinct ``bbox``, the row of ``cells`` in it that is nearest its centre, with ``dist2``.
 
     Cells that agree on ``by``, such as those of one run, are a layer, and each layer gives its own row.
     Ties go to the lowest ``grid_row`` and ``grid_col``. The search starts with a few cells around the

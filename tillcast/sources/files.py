@@ -51,7 +51,8 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
 def write_new(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file that readers see whole or not at all."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    system, draft = target.getFileSystem(spark._jsc.hadoopConfiguration()), target.suffix(f".{uuid.uuid4().hex}")
+    system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    draft = target.suffix(f".{uuid.uuid4().hex}")
     with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())
     if not system.rename(draft, target):
@@ -71,7 +72,7 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path by which a task opens what Spark calls ``uri``. Local files are memory-mapped."""
+    """How a task opens what Spark calls ``uri``. Local files are memory-mapped."""
     system, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
     return fs.LocalFileSystem(use_mmap=True) if isinstance(system, fs.LocalFileSystem) else system, path
 
@@ -92,7 +93,9 @@ def _own_columns(uri: str, is_csv: bool) -> list[str]:
         return []
 
 
-def require_columns_in_each(spark: SparkSession, uris: Sequence[str], schema: StructType, is_csv: bool) -> None:
+def require_columns_in_each(
+    spark: SparkSession, uris: Sequence[str], schema: StructType, is_csv: bool
+) -> None:
     """Stop if any one of the files lacks a declared column. Spark itself looks at only one file's columns.
 
     Tasks read the headers or footers. Spark's reader then has the last word on each file that they could

@@ -20,7 +20,9 @@ def _declared(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()
+) -> DataFrame:
     """Read a table with a declared schema.
 
     A path that ends in ``.parquet`` or ``.csv`` is a file, a folder of files or a glob in that format.
@@ -42,7 +44,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str, key: Se
     return stored.read()
 
 
-def read_checked(spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()) -> DataFrame:
+def read_checked(
+    spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()
+) -> DataFrame:
     """Like ``read_table``, but also look into every Parquet file and stop if one lacks a column."""
     rows = read_table(spark, path, schema, key)
     if path.rstrip("/").endswith(".parquet"):
@@ -102,7 +106,11 @@ class Inputs:
         # A stream takes a folder or a glob. This glob matches the path, even if it is one file.
         pattern = f"{path[:-1]}[{path[-1]}]"
         is_csv = path.endswith(".csv")
-        rows = reader.options(**files.csv_read_options(schema)).csv(pattern) if is_csv else reader.parquet(pattern)
+        rows = (
+            reader.options(**files.csv_read_options(schema)).csv(pattern)
+            if is_csv
+            else reader.parquet(pattern)
+        )
         return rows.withColumn(_FILE_COLUMN, F.struct("_metadata.file_path", F.lit(is_csv).alias("is_csv")))
 
 

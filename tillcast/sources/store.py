@@ -93,10 +93,12 @@ class StoredTable:
             self._write(rows.selectExpr(*self.schema.names), number, "full")
 
     def append(self, rows: DataFrame, number: int | None = None, removed: DataFrame | None = None) -> None:
-        """Add rows, or with a key upsert them and hide those of ``removed``. ``number`` is as in ``replace``."""
+        """Add or upsert rows, and hide the keys in ``removed``. ``number`` is as in ``replace``."""
         last, rows = self.last_commit(), rows.selectExpr(*self.schema.names)
         if removed is not None:
-            rows = rows.unionByName(removed.select(*self.key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
+            rows = rows.unionByName(
+                removed.select(*self.key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True
+            )
         if (number := number or last + 1) > last:
             self._write(rows, number, f"since{number}")
 
