@@ -18,13 +18,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm import shingles
 from tillcast.llm.components import connected_components
 from tillcast.llm.shingles import HASHES, ShingleSets
-from tillcast.llm.tables import join_lookup, stored
+from tillcast.llm.tables import join_lookup, row_key, stored
 from tillcast.llm.texts import bounds_from, pieces
 from tillcast.operators.joins import salted_join
 from tillcast.runtime import broadcast_if_small, checkpoint, spread
@@ -47,11 +47,6 @@ class JoinSettings:
     block_shingles: int = 1 << 18
 
 
-def _row_key() -> Column:
-    """Tells rows apart even where ids are null or repeated."""
-    return F.xxhash64("doc_id", "text").alias("row_key")
-
-
 def _sign(docs: DataFrame, width: int) -> DataFrame:
     """Each row's number of shingles, and if it has any, their ``fingerprint`` and ``signature``."""
 
@@ -70,7 +65,7 @@ def _sign(docs: DataFrame, width: int) -> DataFrame:
                 }
             )
 
-    rows = docs.select(F.col("doc_id").cast("long"), _row_key(), "text")
+    rows = docs.select(F.col("doc_id").cast("long"), row_key(), "text")
     return stored(
         rows.mapInArrow(sign, "doc_id long, row_key long, size long, fingerprint long, signature binary")
     )
@@ -175,7 +170,7 @@ def _shingle_blocks(docs: DataFrame, texts: DataFrame, candidates: DataFrame, wi
     ]
     survivors = sides[0].union(sides[1]).toDF("block", "fingerprint").distinct()
     wanted = stored(survivors.join(texts, "fingerprint").select("row_key", "block", "fingerprint", "copies"))
-    fetched = docs.select(_row_key(), "text").join(broadcast_if_small(wanted), "row_key").distinct()
+    fetched = docs.select(row_key(), "text").join(broadcast_if_small(wanted), "row_key").distinct()
     layout = "block long, ids array<long>, copies array<long>, sizes array<long>, hashes binary"
     return checkpoint(fetched.groupBy("block").applyInArrow(pack, layout))
 
@@ -266,7 +261,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     judged = contested.groupBy("row_key").count().join(keepers, "row_key", "left")
     # The rows that go, and the keepers that occur more than once.
     surplus = stored(judged.where("component IS NULL OR count > 1").select("row_key", "component"))
-    rows = docs.select(_row_key(), F.struct("*").alias("row"))
+    rows = docs.select(row_key(), F.struct("*").alias("row"))
     kept = rows.join(broadcast_if_small(surplus), "row_key", "left_anti")
     repeated = surplus.where("component IS NOT NULL")
     if not repeated.isEmpty():

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.tables import draw, group_key, join_lookup, numbered, stored
+from tillcast.llm.tables import draw, group_key, join_lookup, numbered, row_key, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents of one source and length are ranked in this many separate slices of their draws.
@@ -21,9 +21,9 @@ DRAW_SLICES = 4096
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """Store each row's ``doc_id``, ``source`` and ``size`` in words. A null text has none."""
+    """Store each row's ``doc_id``, ``row_key``, ``source`` and ``size`` in words. A null text has none."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return stored(docs.select("doc_id", "source", size.alias("size")))
+    return stored(docs.select("doc_id", row_key(), "source", size.alias("size")))
 
 
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -119,13 +119,13 @@ def plan_mix(
     """Decide how many ``copies`` of each row of ``document_sizes`` the mix takes.
 
     The sources share ``budget_share`` of all words by ``weights`` (``source``, ``weight``), and no
-    document is taken more than ``max_repeats`` times. Returns ``doc_id``, ``source``, ``size``,
-    ``source_size``, ``target`` and ``copies``, the same for any partitioning.
+    document is taken more than ``max_repeats`` times. Adds the source's ``source_size`` and ``target``
+    as well. The result is the same for any partitioning.
 
     Null is a source like any other. A source without a positive weight and a document without
     words get no copies. Every row counts, also a repeated one. No rows give no rows.
     """
-    drawn = sizes.withColumns({"source_key": group_key("source"), "draw": draw(seed, "doc_id")})
+    drawn = sizes.withColumns({"source_key": group_key("source"), "draw": draw(seed, "row_key")})
     drawn = drawn.withColumn("slice", F.floor(F.col("draw") * DRAW_SLICES))
     targets = _source_targets(drawn, weights, budget_share, max_repeats)
     goal = F.round("target").cast("long")
@@ -157,22 +157,23 @@ def plan_mix(
         join_lookup(drawn, targets, ["source_key"], "draw")
         .join(quotas, same_slice, "left")
         .withColumn("rank", rank)
-        .select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
+        .select(*sizes.columns, "source_size", "target", copies.cast("int").alias("copies"))
     )
 
 
 def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: every document as often as ``plan`` takes it, numbered from 1 in ``copy_no``.
 
-    A ``copy_no`` in ``docs`` is replaced. Rows that share their ``doc_id`` and ``source`` are one
-    document, which is written as often as they are taken together, with one of their texts.
+    A ``copy_no`` in ``docs`` is replaced. Rows with the same ``doc_id``, ``text`` and ``source`` are one
+    document, which is written as often as they are taken together.
     """
-    identity = F.struct("doc_id", "source").alias("identity")
+    identity = F.struct("doc_id", "row_key", "source").alias("identity")
     taken = plan.where("copies > 0").groupBy(identity).agg(F.sum("copies").cast("int").alias("copies"))
-    rows = docs.drop("copy_no").select(identity, F.struct("*").alias("row"))
-    repeat = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64("row.text")))
+    keyed = docs.drop("copy_no").select("doc_id", row_key(), "source", F.struct("*").alias("row"))
+    repeat = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
     return (
-        rows.withColumn("repeat", repeat)
+        keyed.select(identity, "row")
+        .withColumn("repeat", repeat)
         .where("repeat = 1")
         .join(taken, "identity")
         .select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))

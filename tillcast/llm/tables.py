@@ -36,6 +36,11 @@ def group_key(name: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(name)), F.lit(""))
 
 
+def row_key() -> Column:
+    """A 64-bit hash of ``doc_id`` and ``text``, which tells rows apart even where ids are null or shared."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def draw(seed: int, *columns: Column | str) -> Column:
     """A uniform number from 0 up to 1 that depends only on the seed and the columns' values."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(1 << 53)
