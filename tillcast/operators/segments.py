@@ -57,9 +57,10 @@ def join_by_site(rows: DataFrame, per_site: DataFrame) -> DataFrame:
 
     The small side is repeated for each segment and sent to the rows, which stay where they are.
     Without the hint, Spark may take well-compressed history for the small side and broadcast it.
+    A merge join can spill, and windowed rows are already in its order.
     """
     if "segment" in rows.columns:
         last = rows.where("segment > 0").groupBy("site_id").agg(F.max("segment").alias("segment"))
         every_segment = F.expr("explode(sequence(0, coalesce(segment, 0)))")
         per_site = per_site.join(last, "site_id", "left").withColumn("segment", every_segment)
-    return rows.join(per_site.hint("shuffle_hash"), segment_key(rows))
+    return rows.join(per_site.hint("merge"), segment_key(rows))
