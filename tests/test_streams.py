@@ -6,9 +6,11 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.odd_tables import odd_tables
+from tests.odd_tables import AS_OF, odd_tables
 from tests.stops import stopped_at
 from tests.support import arrow_table, assert_same, run_sql, tuples, utc
+from tillcast.incremental.features import WeatherWindowStore
+from tillcast.jobs.training import known_by
 from tillcast.plans import replays_sql as sql
 from tillcast.sources.inputs import Inputs
 from tillcast.streaming import feeds
@@ -51,6 +53,17 @@ def test_shuffled_files_with_a_stop(spark, odd_dir, tmp_path, feed, source, resu
     assert_same(run(), run_sql(odd_dir, expected))
 
 
+def test_live_requests_can_be_answered_from_the_stored_tails(spark, odd_dir, tmp_path):
+    windows, history = WeatherWindowStore(spark, str(tmp_path)), Inputs(spark, odd_dir)["site_history"]
+    for moment in (utc("2025-10-20"), AS_OF):
+        windows.merge(known_by(history, moment))
+    requests = arrow_table("forecast_requests", [(site_id, site_id, AS_OF) for site_id in (1, 2, 3, 8, -5)])
+    pq.write_table(requests, tmp_path / "live.parquet")
+    live = {"forecast_requests": f"{tmp_path}/live.parquet", "site_history": windows.tails.path}
+    answers = feeds.request_answers(Inputs(spark, odd_dir, live), f"{tmp_path}/out").catch_up()
+    assert_same(answers, run_sql(odd_dir, sql.STREAM_REQUEST_FORECASTS, forecast_requests=requests))
+
+
 def test_a_running_stream_picks_up_csv_files(spark, tmp_path):
     inbox = tmp_path / "inbox.csv"
     inbox.mkdir()
