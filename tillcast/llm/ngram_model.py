@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 from tillcast.llm import ngram_shards, packets
 from tillcast.llm.ngram_shards import COST_UNIT, ID_BITS, Shard, join_ids
 from tillcast.llm.packets import PACKET_COLUMNS
-from tillcast.llm.tables import join_lookup, stored
+from tillcast.llm.tables import stored
 from tillcast.llm.texts import bounds_from, owners, per_text, pieces, scramble, spaced_ascii_case, split_words
-from tillcast.runtime import broadcast_if_small, new_workspace, spread
+from tillcast.runtime import broadcast_if_small, new_workspace
 
 START, END, RARE, FIRST_WORD = range(4)
 # Texts with neighbouring keys are added up together, which keeps the differences in a packet small.
 _KEY_RUN_BITS = 10
+_TRIE_COLUMNS = "route int, path string, tokens long, once long, twice long"
+_SHARD_COLUMNS = "route int, tokens long, bigrams string, trigrams string, probabilities string"
 
 
 @dataclass(frozen=True)
@@ -107,16 +109,14 @@ def _shard_layout(counts: np.ndarray, shard_tokens: int) -> tuple[np.ndarray, np
     return np.where(own > 0, bounds_from(own)[:-1], shared), np.maximum(own, 1)
 
 
-def _count_tries(
-    counted: DataFrame, routes: DataFrame, order: int, folder: str, chunk_tokens: int
-) -> DataFrame:
-    """Add up packets of n-gram counts into one trie for each of ``routes``, also where none arrives."""
+def _count_tries(counted: DataFrame, n_shards: int, order: int, folder: str, chunk_tokens: int) -> DataFrame:
+    """Add up packets of n-gram counts into one trie per shard, also where none arrives."""
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts = packets.running_sums(packets.from_packets(batches), chunk_tokens)
         yield pa.record_batch(
             {
-                "route": [key[0].as_py()],
+                "route": pa.array(key),
                 "path": [ngram_shards.write_counts(folder, grams, counts, order)],
                 "tokens": [counts.sum()],
                 "once": [np.count_nonzero(counts == 1)],
@@ -125,12 +125,9 @@ def _count_tries(
         )
 
     nothing = F.lit(packets.pack(np.empty(0)))
-    complete = spread(counted.union(routes.select("route", F.array(nothing, nothing))), "route")
-    return stored(
-        complete.groupBy("route").applyInArrow(
-            build, "route long, path string, tokens long, once long, twice long"
-        )
-    )
+    blanks = counted.sparkSession.range(n_shards).select(F.col("id").cast("int"), F.array(nothing, nothing))
+    by_shard = counted.union(blanks).repartitionById(n_shards, "route").groupBy("route")
+    return stored(by_shard.applyInArrow(build, _TRIE_COLUMNS))
 
 
 def _discount(tries: DataFrame) -> float:
@@ -146,7 +143,8 @@ def _build_shards(texts: DataFrame, vocabulary: _Vocabulary, shard_tokens: int)
     # The shards of one frequent word share the bigram trie of the first, their home.
     homes = np.unique(vocabulary.first_shard)
     home_of = np.repeat(homes, np.diff(homes, append=(vocabulary.first_shard + vocabulary.n_shards).max()))
-    layout = spark.createDataFrame(pa.table({"route": np.arange(len(home_of)), "home": home_of}))
+    n_shards = len(home_of)
+    layout = spark.createDataFrame(pa.table({"route": np.arange(n_shards, dtype=np.int32), "home": home_of}))
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = ([join_ids(vocabulary.trigrams(piece["text"])[1:])] for piece in pieces(batches))
@@ -157,16 +155,14 @@ def _build_shards(texts: DataFrame, vocabulary: _Vocabulary, shard_tokens: int)
 
     def count_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for home, paths in batch.to_pandas().groupby("home")["path"]:
-                grams, counts = packets.running_sums(map(ngram_shards.continuations, paths), shard_tokens)
+            for home, path in zip(batch["home"].to_pylist(), batch["path"].to_pylist()):
+                grams, counts = ngram_shards.continuations(path)
                 yield packets.to_packets(np.full(len(grams), home), grams, counts)
 
-    trigrams = _count_tries(texts.mapInArrow(count_trigrams, PACKET_COLUMNS), layout, 3, folder, shard_tokens)
-    listed = trigrams.join(layout, "route")
-    continued = spread(listed.select("route", "home", "path"), "route").mapInArrow(
-        count_continuations, PACKET_COLUMNS
-    )
-    bigrams = _count_tries(continued, layout.where("route = home"), 2, folder, shard_tokens)
+    counted = texts.mapInArrow(count_trigrams, PACKET_COLUMNS)
+    trigrams = _count_tries(counted, n_shards, 3, folder, shard_tokens).join(layout, "route")
+    continued = trigrams.repartitionById(n_shards, "route").mapInArrow(count_continuations, PACKET_COLUMNS)
+    bigrams = _count_tries(continued, n_shards, 2, folder, shard_tokens)
     discounts, unigrams = (_discount(bigrams), _discount(trigrams)), vocabulary.unigrams
 
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,12 +171,11 @@ def _build_shards(texts: DataFrame, vocabulary: _Vocabulary, shard_tokens: int)
             paths = [ngram_shards.write_probabilities(folder, *pair, unigrams, discounts) for pair in tries]
             yield batch.append_column("probabilities", pa.array(paths, pa.string()))
 
-    both = listed.join(bigrams.selectExpr("route AS home", "path AS bigrams"), "home")
-    both = spread(both.selectExpr("route", "tokens", "bigrams", "path AS trigrams"), "route")
     return stored(
-        both.mapInArrow(
-            smooth, "route long, tokens long, bigrams string, trigrams string, probabilities string"
-        )
+        trigrams.join(bigrams.selectExpr("route AS home", "path AS bigrams"), "home")
+        .selectExpr("route", "tokens", "bigrams", "path AS trigrams")
+        .repartitionById(n_shards, "route")
+        .mapInArrow(smooth, _SHARD_COLUMNS)
     )
 
 
@@ -235,7 +230,10 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _trigram_costs(texts: DataFrame, model: NgramModel, n_texts: int, n_tokens: int) -> DataFrame:
     """The ``cost`` of each ``key``'s text: whole numbers, so the order of adding does not matter."""
     vocabulary, unigrams, chunk_tokens = model.vocabulary, model.vocabulary.unigrams, model.shard_tokens
-    collectors = max(texts.sparkSession.sparkContext.defaultParallelism, n_texts // chunk_tokens)
+    # A shard is expected to get the same share of these tokens as of those in training.
+    shares = model.shards.select("route", "tokens").toArrow().sort_by("route")["tokens"].to_numpy()
+    n_readers = 1 + (shares / max(model.n_tokens, 1) * n_tokens / (2 * chunk_tokens)).astype(np.int64)
+    first_reader, collectors = bounds_from(n_readers), 1 + n_tokens // (8 * chunk_tokens)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def keyed_trigrams(piece: pa.RecordBatch) -> list[np.ndarray]:
@@ -244,30 +242,35 @@ def _trigram_costs(texts: DataFrame, model: NgramModel, n_texts: int, n_tokens:
 
         trigrams = map(keyed_trigrams, pieces(batches))
         for keys, near, far, predicted in packets.in_chunks(trigrams, chunk_tokens):
-            yield packets.to_packets(vocabulary.shards_of(near, far), keys, near, far, predicted)
+            shards = vocabulary.shards_of(near, far)
+            readers = first_reader[shards] + scramble(keys).view(np.int64) % n_readers[shards]
+            yield packets.to_packets(readers, keys, near, far, predicted)
 
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = Shard(*(path.as_py() for path in key[:3]), unigrams)
+        shard = Shard(*(path.as_py() for path in key[1:]), unigrams)
         for keys, *words in packets.in_chunks(packets.from_packets(batches), chunk_tokens // 2):
             keys, costs = packets.sum_by_key(keys, shard.costs(*words))
             yield packets.to_packets(scramble(keys >> _KEY_RUN_BITS) % collectors, keys, costs)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch(
-            list(packets.running_sums(packets.from_packets(batches), chunk_tokens)), ["key", "cost"]
-        )
+        keys, costs = packets.running_sums(packets.from_packets(batches), chunk_tokens)
+        yield pa.record_batch({"key": keys, "cost": costs})
 
-    expected_chunks = F.col("tokens") * (n_tokens / max(model.n_tokens, 1) / chunk_tokens)
-    reader = F.pmod(F.xxhash64(F.col("arrays")[0]), 1 + F.floor(expected_chunks / 2))
-    group = "bigrams", "trigrams", "probabilities", "reader"
-    questions = texts.select("key", "text").mapInArrow(ask, PACKET_COLUMNS)
-    addressed = join_lookup(questions, model.shards, ["route"], "arrays").withColumn("reader", reader)
-    answers = (
-        spread(addressed.select(*group, "arrays"), *group)
-        .groupBy(*group)
+    shard_of = owners(first_reader)
+    readers = pa.table({"reader": np.arange(len(shard_of), dtype=np.int32), "route": shard_of})
+    files = texts.sparkSession.createDataFrame(readers).join(model.shards, "route")
+    files = files.selectExpr("reader AS route", "bigrams", "trigrams", "probabilities")
+    return (
+        texts.select("key", "text")
+        .mapInArrow(ask, PACKET_COLUMNS)
+        .repartitionById(len(shard_of), "route")
+        .join(broadcast_if_small(files), "route")
+        .groupBy(*files.columns)
         .applyInArrow(answer, PACKET_COLUMNS)
+        .repartitionById(collectors, "route")
+        .groupBy("route")
+        .applyInArrow(add_up, "key long, cost long")
     )
-    return answers.groupBy("route").applyInArrow(add_up, "key long, cost long")
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:

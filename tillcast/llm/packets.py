@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from tillcast.llm.texts import run_starts
 
-PACKET_COLUMNS = "route long, arrays array<binary>"
+PACKET_COLUMNS = "route int, arrays array<binary>"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -40,7 +40,7 @@ def to_packets(routes: np.ndarray, keys: np.ndarray, *others: np.ndarray) -> pa.
         [pack(np.diff(keys[rows], prepend=0)), *(pack(values[rows]) for values in others)]
         for rows in np.split(order, starts)[1:]
     ]
-    columns = [pa.array(routes[order[starts]], pa.int64()), pa.array(arrays, pa.list_(pa.binary()))]
+    columns = [pa.array(routes[order[starts]], pa.int32()), pa.array(arrays, pa.list_(pa.binary()))]
     return pa.record_batch(columns, ["route", "arrays"])
 
 
