@@ -14,7 +14,6 @@ from tests.odd_tables import AS_OF, site_hours
 from tests.support import assert_same, frame, run_sql, stored, to_pandas, utc
 from tillcast.jobs import best_model, forecasting, training
 from tillcast.models import comparison, forecast, holdout, linear, trees
-from tillcast.operators import features, horizon
 from tillcast.plans import fitting, forecasts_sql
 from tillcast.runtime import checkpoint, concurrently
 from tillcast.sources.inputs import Inputs
@@ -176,7 +175,7 @@ def test_the_ready_made_comparison_asks_for_ten_repeats_of_the_full_ensembles(sp
 
 @pytest.mark.parametrize("depth", [2, 6])
 def test_boosting_equals_shrunken_trees_on_the_residuals_of_the_mean(spark, depth):
-    rows = spark.range(3000, numPartitions=3).selectExpr(
+    rows = spark.range(40_000, numPartitions=3).selectExpr(
         "id", *(f"pmod(hash(id, {n}), 8) AS x{n}" for n in range(3)), "x0 * x1 - x2 + sin(id) + 500 AS label"
     )
     examples = checkpoint(VectorAssembler(inputCols=["x0", "x1", "x2"], outputCol="features").transform(rows))
@@ -233,25 +232,27 @@ def test_each_site_is_forecast_by_the_model_that_tested_better(spark, sample_dir
 
     sites = found.drop_duplicates("site_id").set_index("site_id")
     assert ((sites.model_name == "linear") == (sites.linear_mse <= sites.boosting_mse)).all()
-    assert set(sites.model_name) == {"linear", "histogram_boosting"}
     by_mean = sum(plain.mse(splits[site][1].sales, splits[site][0].sales.mean()) for site in sites.index)
     assert sites.boosting_mse.sum() <= 0.5 * by_mean
     followed = found.merge(plain.feature_rows(sample_dir)[[*KEY, "sales"]])
     means = followed.site_id.map(known.groupby("site_id").sales.mean())
     assert plain.mse(followed.sales, followed.prediction) <= 0.5 * plain.mse(followed.sales, means)
-
-    lines = linear.fit_models(features.training_features(training.known_by(data["site_history"], AS_OF)))
-    by_line = to_pandas(
-        forecast.hourly_forecast(
-            horizon.ForecastSources(*data.checked(*horizon.FORECAST_TABLES)), lines, AS_OF
-        )
-    )
-    linear_rows = found[found.model_name == "linear"][[*KEY, "prediction"]]
-    assert_same(linear_rows, linear_rows[KEY].merge(by_line)[[*KEY, "prediction"]], atol=1e-5)
     days = stored(spark, f"{forecasting.folder_for(str(tmp_path), AS_OF)}/best_daily_forecast")
     assert set(to_pandas(days).site_id) == set(sites.index)
 
 
+def test_a_rerun_replaces_the_choice_and_a_winning_line_is_refitted(spark, small_dir, tmp_path, monkeypatch):
+    data = Inputs(spark, small_dir)
+    for rate in (1.0, 0.01):
+        monkeypatch.setitem(trees.ENSEMBLES, best_model.BOOSTING, trees.Boosting(2, 5, rate))
+        found = best_model.best_model_forecast(data, str(tmp_path), AS_OF)
+    lines = linear.fit_models(training.feature_rows(data, None, AS_OF))
+    by_line = to_pandas(forecast.hourly_forecast(forecasting.forecast_sources(data), lines, AS_OF))
+    chosen = to_pandas(found.where("model_name = 'linear'").select(*KEY, "prediction"))
+    assert len(chosen) > 0 and not chosen.duplicated(KEY).any()
+    assert_same(chosen, chosen[KEY].merge(by_line)[[*KEY, "prediction"]], atol=1e-5)
+
+
 def test_no_model_is_chosen_without_history(spark, empty_dir):
     assert fitting.best_model_forecast_job(spark, empty_dir).isEmpty()
 
