@@ -22,6 +22,7 @@ from tillcast.llm import (
     toxicity,
 )
 from tillcast.llm.personal_labelers import BASE_KINDS
+from tillcast.llm.texts import limit_batches
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC_SCORE = 0.7
@@ -30,7 +31,8 @@ QUERY_EVERY = 50
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the corpus tables."""
+    """One of the corpus tables, in a session that is set up for long texts."""
+    limit_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -11,9 +11,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES = 1 << 22
 PIECE_BYTES = 1 << 18
 # Every text counts as this many bytes more, which bounds the rows of a piece as well.
 _ROW_BYTES = 64
@@ -57,6 +58,16 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python ``BATCH_BYTES`` at a time, unless the session names another size.
+
+    The JVM and the Python worker each hold several batches outside the heap, and Spark's are large.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def piece_slices(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> list[slice]:
     """Consecutive slices of about ``piece_bytes`` each. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
