@@ -1,4 +1,4 @@
-"""Judge a document's quality from its text and from the company it keeps.
+"""Rate a document's quality from its text and from the company it keeps.
 
 A classifier turns statistics of the text into evidence, a log likelihood ratio. The prior comes from
 a hierarchy: a path's share of good documents varies about its host's, and a host's about the
@@ -143,8 +143,8 @@ def fit_text_classifier(
         return pa.array(list(text_statistics(texts)), pa.list_(pa.float64()))
 
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
-    verdicts = known.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("is_good"))
-    chosen = F.broadcast(verdicts.orderBy(draw(seed, "doc_id")).limit(max_examples))
+    per_id = known.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("is_good"))
+    chosen = F.broadcast(per_id.orderBy(draw(seed, "doc_id")).limit(max_examples))
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
     values = per_text(listed, "array<double>", "text").alias("values")
     described = stored(labelled.select("doc_id", values, "is_good"))

@@ -6,7 +6,6 @@ of them non-zero, and only those travel to the scoring tasks.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -132,8 +131,8 @@ def fit_toxicity(
     examples every text scores 0.5.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
-    verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    chosen = F.broadcast(verdicts.orderBy(draw(seed, "doc_id")).limit(max_examples))
+    per_id = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    chosen = F.broadcast(per_id.orderBy(draw(seed, "doc_id")).limit(max_examples))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "toxic")
     examples = stored(texts.agg(F.max("text").alias("text")).withColumn("turn", draw(seed + 1, "doc_id")))
     n_toxic, n_examples, n_bytes = examples.agg(
