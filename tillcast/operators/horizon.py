@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tillcast.functions.flags import BASE_SCENARIO
 from tillcast.functions.values import all_present
 from tillcast.operators import features, grid, trends
 from tillcast.operators.weather import WEATHER_COLUMNS
-from tillcast.runtime import concurrently, spread
+from tillcast.runtime import checkpoint, concurrently, spread
 
 HORIZON_HOURS = 96
 
@@ -71,24 +72,41 @@ def weather_ahead(sources: ForecastSources, as_of: datetime) -> DataFrame:
     return forecast.where(in_horizon & all_present(WEATHER_COLUMNS))
 
 
-def history_tails(sources: ForecastSources, as_of: datetime) -> DataFrame:
-    """Each site's last hours by ``as_of``, as many as a window can reach back to."""
-    return features.latest_hours(sources.history, sources.sites, clock.instant(as_of), features.WARM_UP_ROWS)
+class Outlook(NamedTuple):
+    """What is known of each site at one time: its last hours, its weather ahead and its ``fresh_trend``."""
 
+    tails: DataFrame
+    weather: DataFrame
+    trend: DataFrame
 
-def future_hours(sources: ForecastSources, as_of: datetime, tails: DataFrame | None = None) -> DataFrame:
-    """Each site's hours after ``as_of`` to the end of the horizon, with covariates and windows.
+    def hours(self) -> DataFrame:
+        """The hours ahead with their covariates and windows."""
+        return continue_series(self.tails, self.weather.join(self.trend, "site_id"), ["site_id"])
 
-    Only history, runs and fetches that existed at ``as_of`` are used. A caller who has stored the
-    ``history_tails`` passes them, and the history is not read again.
+
+def outlook(sources: ForecastSources, as_of: datetime, store_tails: bool = False) -> Outlook:
+    """Use only the history, runs and fetches that existed at ``as_of``.
+
+    With ``store_tails`` the history is read once, now, however often the tails are used.
     """
-    weather, past, trend = concurrently(
+
+    def tails() -> DataFrame:
+        until = clock.instant(as_of)
+        latest = features.latest_hours(sources.history, sources.sites, until, features.WARM_UP_ROWS)
+        return checkpoint(latest) if store_tails else latest
+
+    parts = concurrently(
         sources.sites.sparkSession,
+        tails,
         lambda: weather_ahead(sources, as_of),
-        lambda: history_tails(sources, as_of) if tails is None else tails,
         lambda: trends.site_fresh_trends(sources.sites, sources.interest, as_of, sources.trend_period),
     )
-    return continue_series(past, weather.join(trend, "site_id"), ["site_id"])
+    return Outlook(*parts)
+
+
+def future_hours(sources: ForecastSources, as_of: datetime) -> DataFrame:
+    """Each site's hours after ``as_of`` to the end of the horizon, from the ``outlook`` of that time."""
+    return outlook(sources, as_of).hours()
 
 
 def future_features(sources: ForecastSources, as_of: datetime) -> DataFrame:

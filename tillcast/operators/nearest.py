@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import geo
 from tillcast.operators.ranges import SMALLEST_TILE, range_join
-from tillcast.runtime import checkpoint
+from tillcast.runtime import checkpoint, concurrently
 
 _AXES = {"lat": ("lat_from", "lat_to"), "lon": ("lon_from", "lon_to")}
 _WIDENING = 4
@@ -34,7 +34,7 @@ def _searches(cells: DataFrame, sites: DataFrame) -> DataFrame:
     ]
     layers = cells.groupBy("layer").agg(*map(F.expr, extents)).agg(F.collect_list(F.struct("*"))).scalar()
     boxes = sites.select("bbox").distinct().withColumns({**geo.box_edges(F.col("bbox")), "layers": layers})
-    searches = boxes.where("lat_min IS NOT NULL").select("bbox", *geo.BOX_EDGES, F.inline("layers"))
+    searches = boxes.select("bbox", *geo.BOX_EDGES, F.inline(F.when(F.isnotnull("lat_min"), F.col("layers"))))
     for axis in _AXES:
         low, high = F.greatest(f"{axis}_low", f"{axis}_min"), F.least(f"{axis}_high", f"{axis}_max")
         start = F.least(F.greatest(geo.box_centre(axis), low), high)
@@ -68,8 +68,11 @@ def nearest_in_boxes(cells: DataFrame, sites: DataFrame, by: Sequence[str] = ())
     centre and widens only for the boxes where a nearer cell could still lie outside.
     """
     cells = checkpoint(cells.withColumn("layer", F.xxhash64(F.lit(0), *by)))
-    searches, found = _searches(cells, sites), []
-    for radius in _radii(cells):
+    searches, radii = concurrently(
+        cells.sparkSession, lambda: checkpoint(_searches(cells, sites)), lambda: list(_radii(cells))
+    )
+    found = []
+    for radius in radii:
         searched = checkpoint(_search_within(cells, searches, radius))
         found.append(searched.where("is_final AND cell IS NOT NULL").select("bbox", "cell.*"))
         searches = searched.where("NOT is_final").drop("cell", "is_final")

@@ -80,11 +80,11 @@ def _situate(calls: DataFrame, steps: DataFrame, sources: ForecastSources) -> Da
         *grid.RUN_CELL,
         "fresh_trend",
     )
-    return (
-        _choose_cells(calls, steps)
-        .join(_choose_trends(calls, sources), "request_id", "left")
-        .select("request_id", "site_id", situation.alias("situation"))
+    cells, fresh = concurrently(
+        calls.sparkSession, lambda: _choose_cells(calls, steps), lambda: _choose_trends(calls, sources)
     )
+    chosen = cells.join(fresh, "request_id", "left")
+    return chosen.select("request_id", "site_id", situation.alias("situation"))
 
 
 def _valid_until_replaced(rows: DataFrame, key: Sequence[str], since: str, by_row: int = 1) -> DataFrame:

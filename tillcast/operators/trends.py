@@ -104,22 +104,17 @@ def latest_trend(
     period: Period = TREND_PERIOD,
 ) -> DataFrame:
     """The trend that each site forecasts with: ``fresh``, else from its ``history``, else ``none``."""
-    stored = (
-        history.where(F.col("times") <= clock.instant(as_of))
-        .groupBy("site_id")
-        .agg(F.max_by("trend", "times").alias("stored_trend"))
-    )
+    past = history.where(F.col("times") <= clock.instant(as_of))
+    return with_fallback(site_fresh_trends(sites, interest, as_of, period), past)
+
+
+def with_fallback(fresh: DataFrame, past: DataFrame) -> DataFrame:
+    """``latest_trend`` from the ``site_fresh_trends`` and the ``past`` hours, of which the last will do."""
+    stored = past.groupBy("site_id").agg(F.max_by("trend", "times").alias("stored_trend"))
     source = (
         F.when(F.col("fresh_trend").isNotNull(), "fresh")
         .when(F.col("stored_trend").isNotNull(), "history")
         .otherwise("none")
     )
-    return (
-        site_fresh_trends(sites, interest, as_of, period)
-        .join(stored, "site_id", "left")
-        .select(
-            "site_id",
-            F.coalesce("fresh_trend", "stored_trend").alias("trend"),
-            source.alias("trend_source"),
-        )
-    )
+    trend = F.coalesce("fresh_trend", "stored_trend").alias("trend")
+    return fresh.join(stored, "site_id", "left").select("site_id", trend, source.alias("trend_source"))
