@@ -167,7 +167,8 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     A ``copy_no`` in ``docs`` is replaced. Rows with the same ``doc_id``, ``text`` and ``source`` are one
     document, which is written as often as they are taken together.
     """
-    identity = F.struct("doc_id", "row_key", "source").alias("identity")
+    # With one plain key, the window and the join share a single shuffle of the texts.
+    identity = F.concat_ws(" ", "row_key", "doc_id", group_key("source")).alias("identity")
     taken = plan.where("copies > 0").groupBy(identity).agg(F.sum("copies").cast("int").alias("copies"))
     keyed = docs.drop("copy_no").select("doc_id", row_key(), "source", F.struct("*").alias("row"))
     repeat = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
