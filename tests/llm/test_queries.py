@@ -49,7 +49,7 @@ def test_held_out_sample_documents_get_their_language(spark, sample_dir):
 
 def test_held_out_sample_documents_get_their_toxicity(spark, sample_dir):
     found = held_out(spark, queries.toxicity_scores, sample_dir, "labels", 1, 3)
-    assert found.predicted[found.toxic == 1].mean() >= 0.5
+    assert found.predicted[found.toxic == 1].mean() >= 0.7
     assert found.predicted[found.toxic == 0].mean() <= 0.02
 
 

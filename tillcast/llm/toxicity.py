@@ -3,6 +3,9 @@
 The learner is that of McMahan et al., "Ad click prediction: a view from the trenches" (2013). Shards
 of the labelled texts are learned side by side and their weights averaged. The L1 penalty leaves few
 of them non-zero, and only those travel to the scoring tasks.
+
+While learning, each gram is scaled by its log-count ratio (Wang and Manning, "Baselines and bigrams",
+2012). An insult then passes the penalty after few labels, and a word common to both classes hardly does.
 """
 
 import math
@@ -26,6 +29,10 @@ STEM_LENGTH = 5
 MAX_SKIP = 2
 # Every text counts as this many words longer, so that one word cannot decide a very short text.
 PADDING_WORDS = 50
+# Every gram counts as seen in this many more texts, shared between the classes by their sizes.
+PRIOR_TEXTS = 10
+# A gram that both classes hold equally often keeps this scale, since its frequency may still tell.
+LEAST_SCALE = 0.1
 
 _HALF = 1 << (COLUMN_BITS - 1)
 
@@ -96,14 +103,33 @@ class ToxicityModel:
         return pa.array(_probability(self.intercept + features.row_sums(terms)))
 
 
-def learn_shard(examples: pa.Table, ftrl: Ftrl, intercept: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pass over ``text`` and ``toxic`` in the given order. Returns the non-zero columns and weights."""
+def gram_scales(examples: pa.Table, toxic_share: float) -> np.ndarray:
+    """For each column, how far its presence in a ``text`` moves the log odds of ``toxic``, either way."""
+    counts = np.zeros((2, 1 << COLUMN_BITS), np.float32)
+    for piece in pieces(examples.to_batches()):
+        features = gram_features(piece["text"])
+        for number, is_toxic in enumerate(piece["toxic"].to_pylist()):
+            counts[int(is_toxic), features.row(number)[0]] += 1
+    counts /= np.array([[1 - toxic_share], [toxic_share]], np.float32) * PRIOR_TEXTS
+    clean, ratios = np.log1p(counts, out=counts)
+    ratios -= clean
+    return np.abs(ratios, out=ratios).clip(min=LEAST_SCALE, out=ratios).astype(np.float16)
+
+
+def learn_shard(
+    examples: pa.Table, ftrl: Ftrl, intercept: float, scales: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pass over ``text`` and ``toxic`` in the given order, with each column multiplied by its scale.
+
+    Returns the non-zero columns, and their weights for features that are not scaled.
+    """
     state = np.zeros((1 << COLUMN_BITS, 2), np.float32)
     for _ in range(ftrl.epochs):
         for piece in pieces(examples.to_batches()):
             features = gram_features(piece["text"])
             for number, is_toxic in enumerate(piece["toxic"].to_pylist()):
                 columns, values = features.row(number)
+                values = values * scales.take(columns)
                 z, root = state.take(columns, axis=0).T
                 weights = ftrl.weights(z, root)
                 error = float(_probability(intercept + weights @ values)) - is_toxic
@@ -112,7 +138,7 @@ def learn_shard(examples: pa.Table, ftrl: Ftrl, intercept: float) -> tuple[np.nd
                 state[columns, 0] = z + gradient - (new_root - root) / ftrl.alpha * weights
                 state[columns, 1] = new_root
     columns = np.flatnonzero((state[:, 0] > ftrl.l1) | (state[:, 0] < -ftrl.l1))
-    return columns, ftrl.weights(*state[columns].T).astype(np.float64)
+    return columns, ftrl.weights(*state[columns].T).astype(np.float64) * scales[columns]
 
 
 def fit_toxicity(
@@ -138,12 +164,14 @@ def fit_toxicity(
     n_toxic, n_examples, n_bytes = examples.agg(
         F.count_if("toxic"), F.count("*"), F.sum(F.octet_length("text"))
     ).first()
+    toxic_share = (n_toxic + 1) / (n_examples + 2)
     # The prior log odds. Frequent words act as a further intercept for texts that have words.
-    intercept = math.log((n_toxic + 1) / (n_examples - n_toxic + 1))
+    intercept = math.log(toxic_share / (1 - toxic_share))
     shards = 1 + (n_bytes or 0) // shard_bytes
 
     def learn(shard: pa.Table) -> pa.Table:
-        columns, weights = learn_shard(shard.sort_by("turn"), ftrl, intercept)
+        scales = gram_scales(shard, toxic_share)
+        columns, weights = learn_shard(shard.sort_by("turn"), ftrl, intercept, scales)
         return pa.table({"column": columns, "weight": weights})
 
     averaged = (
