@@ -22,6 +22,12 @@ def at(clock: str) -> datetime:
     return utc(f"2025-10-10 {clock}")
 
 
+def rounded(rows) -> list[tuple]:
+    return [
+        tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in tuples(rows)
+    ]
+
+
 @pytest.fixture(scope="module")
 def rows_of(spark, tmp_path_factory):
     centre, edge = (0, 0, 60.5, 24.5), (0, 1, 60.5, 24.9)
@@ -74,10 +80,7 @@ def rows_of(spark, tmp_path_factory):
     folder = write_tables(tmp_path_factory.mktemp("world"), tables)
 
     def rounded_rows(query, *columns: str, where: str = "true") -> list[tuple]:
-        found = tuples(query(spark, folder).where(where).select(*columns or "*"))
-        return [
-            tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in found
-        ]
+        return rounded(query(spark, folder).where(where).select(*columns or "*"))
 
     return rounded_rows
 
@@ -175,3 +178,73 @@ def test_a_later_fetch_replaces_a_whole_series(rows_of):
         ("soup", utc("2025-10-19"), 20, 40, True),
         ("soup", utc("2025-10-26"), 100, None, True),
     ]
+
+
+def test_the_grid_holds_the_remaining_steps_of_the_run_issued_by_then(rows_of):
+    found = rows_of(covariates.latest_run_grid)
+    assert found == [
+        (0, grid_col, times, MORNING, 60.5, lon, celsius, 1)
+        for grid_col, lon, celsius in ((0, 24.5, 20), (1, 24.9, 0))
+        for times in hours(utc("2025-10-24 11:00"), 115)
+    ]
+
+
+def test_hours_without_rain_readings_and_without_any_form_one_gap(rows_of):
+    assert rows_of(covariates.weather_gaps) == [(10, at("11:00"), at("13:00"), 3, 1)]
+
+
+def test_a_week_without_recorded_flags_differs_wherever_the_rules_set_one(rows_of):
+    assert rows_of(covariates.rule_flag_mismatches, where="site_id = 2") == [
+        (2, "const", 168, 0, 0),
+        (2, "g_open", 168, 0, 7 * 12),
+        (2, "ha_promo", 168, 0, 0),
+        (2, "k_open", 168, 0, 7 * 16),
+        (2, "pr_promo", 168, 0, 168),
+        (2, "si_promo", 168, 0, 168),
+    ]
+
+
+def test_only_the_site_with_a_model_is_covered_and_scored(rows_of):
+    assert rows_of(forecasts.forecast_coverage) == [
+        (1, "ok", 0, 96, 96), (2, "no_model", 0, 96, 0), (3, "no_model", 168, 0, 0)
+    ]
+    # The model says 6.7 for each of ten hours that sold 3, as they did a week earlier.
+    assert rows_of(forecasts.saved_model_skill) == [(1, 10, 13.69, 0, None)]
+
+
+def test_patterns_are_upper_cased_but_locations_are_not(spark, tmp_path):
+    sold = [(1, "JA-01"), (1, "JA-01"), (2, "JA-01"), (3, "ja-03"), (4, "WEB"), (5, "A-WEB"), (6, None)]
+    rows = [("Details", EARLY, receipt_no, "no date", apd, 10.0, None) for receipt_no, apd in sold]
+    summary = ("Summary", EARLY, 7, "no date", "JA-09", 10.0, None)
+    folder = write_tables(tmp_path, {"export_rows": [*rows, summary]})
+    assert tuples(sales.location_filter(spark, folder)) == [
+        ("", "-1", 1),
+        ("", "A-WEB", 1),
+        ("", "JA-01", 2),
+        ("", "WEB", 1),
+        ("", "ja-03", 1),
+        ("^web|-0[23]", "WEB", 1),
+        ("^web|-0[23]", "ja-03", 1),
+        ("ja", "JA-01", 2),
+    ]
+
+
+def test_weather_errors_are_grouped_by_whole_days_since_the_forecast(spark, tmp_path):
+    observed = {"24 11": (18.0, 0.0), "24 12": (0.0, None), "25 10": (24.0, 3.0), "25 11": (19.0, 1.0)}
+    tables = {
+        "sites": [(1, "a", 10, "24,60,25,61", None), (2, "b", None, "24,60,25,61", None)],
+        "forecast_grid": [
+            (MORNING, times, *parameter, 0, 0, 60.5, 24.5, value)
+            for times in hours(MORNING, 48)
+            for parameter, value in ((TEMPERATURE, 293.15), (RAIN, 1.0))
+        ],
+        "station_readings": [
+            (10, utc(f"2025-10-{hour}:00"), name, reading, utc("2025-10-26"))
+            for hour, readings in observed.items()
+            for name, reading in zip(("Air temperature", "Precipitation intensity"), readings)
+        ],
+    }
+    assert rounded(covariates.weather_forecast_error(spark, write_tables(tmp_path, tables))) == [
+        (1, 0, 2, -1, 3, -0.5, 1.5),
+        (1, 1, 1, 1, 1, 0, 0),
+    ]
