@@ -29,6 +29,8 @@ from tillcast.llm.texts import bounds_from, owners, per_text, pieces, scramble,
 from tillcast.runtime import broadcast_if_small, new_workspace
 
 START, END, RARE, FIRST_WORD = range(4)
+# The least and the most tokens that a task works on at a time by default, at some 150 bytes each.
+MIN_SHARD_TOKENS, MAX_SHARD_TOKENS = 1 << 20, 1 << 23
 # Texts with neighbouring keys are added up together, which keeps the differences in a packet small.
 _KEY_RUN_BITS = 10
 _TRIE_COLUMNS = "route int, path string, tokens long, once long, twice long"
@@ -102,6 +104,11 @@ def _count_words(texts: DataFrame, chunk_tokens: int) -> DataFrame:
     return stored(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def shard_size(n_tokens: int) -> int:
+    """Tokens per shard, such that a chunk of as many sends about a hundred to each shard, memory allowing."""
+    return min(max(10 * math.isqrt(n_tokens), MIN_SHARD_TOKENS), MAX_SHARD_TOKENS)
+
+
 def _shard_layout(counts: np.ndarray, shard_tokens: int) -> tuple[np.ndarray, np.ndarray]:
     """Each id's first shard and number of shards. Frequent ids get their own, and the others share."""
     own = np.where(2 * counts > shard_tokens, -(-counts // shard_tokens), 0)
@@ -180,18 +187,17 @@ def _build_shards(texts: DataFrame, vocabulary: _Vocabulary, shard_tokens: int)
 
 
 def fit_ngram_model(
-    docs: DataFrame, vocabulary_size: int = 1 << 18, shard_tokens: int = 1 << 20
+    docs: DataFrame, vocabulary_size: int = 1 << 18, shard_tokens: int | None = None
 ) -> NgramModel:
     """Learn from every ``text``. A null text is empty, and a repeated row counts as often as it occurs.
 
     ``vocabulary_size`` words get ids, which bounds what is sent to all tasks. A task works on about
-    ``shard_tokens`` tokens at a time, at some 150 bytes each. Scores do not depend on that setting;
-    raise it with the corpus, to about ten times the square root of its tokens, to keep packets full.
+    ``shard_tokens`` tokens at a time, by default the corpus's ``shard_size``. Scores do not depend on it.
     """
     if vocabulary_size + FIRST_WORD > 1 << ID_BITS:
         raise ValueError(f"Word ids have {ID_BITS} bits")
     texts = docs.select("text")
-    n_texts, word_counts = texts.count(), _count_words(texts, shard_tokens)
+    n_texts, word_counts = texts.count(), _count_words(texts, shard_tokens or MIN_SHARD_TOKENS)
     # Words by the bit length of their count: at most 64 rows, which show how frequent an id's word must be.
     classes = word_counts.groupBy(F.floor(F.log2("n"))).agg(F.min("n"), F.count("*"), F.sum("n")).collect()
     n_tokens, n_words, least = n_texts, 0, 0
@@ -208,6 +214,7 @@ def fit_ngram_model(
     shares = np.concatenate([[1, n_texts + 1, rare_tokens + n_words - len(counts) + 1], counts + 1])
     as_context = np.concatenate([[n_texts, 0, rare_tokens], counts])
     unigrams = shares / (n_tokens + n_types + 1)
+    shard_tokens = shard_tokens or shard_size(n_tokens)
     vocabulary = _Vocabulary(frequent["word"].to_numpy(), unigrams, *_shard_layout(as_context, shard_tokens))
     shards = _build_shards(texts, vocabulary, shard_tokens)
     return NgramModel(vocabulary, word_counts, shards, n_tokens, n_types, shard_tokens)
