@@ -5,9 +5,9 @@ broadcast holds all of it. It is sharded by the word before the predicted one, w
 and all that it backs off to in one place. Scoring sends each trigram to its shard and adds up what
 comes back. A very frequent word has several shards, and a very busy shard several readers.
 
-Tokens are the runs between ASCII white space, with A to Z in lower case, and one end per text. The
-most frequent words have ids of their own. All others share one id in the n-grams, and divide its
-probability by their exact counts, which stay in a table.
+Tokens are the runs between ASCII white space, with A to Z in lower case, and one end per text. Every
+training word has an id of its own. The most frequent words travel with the tasks, and the others are
+looked up in files in the shared folder, which tasks write and map into memory as they do the tries.
 """
 
 import math
@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm import ngram_shards, packets
-from tillcast.llm.ngram_shards import COST_UNIT, ID_BITS, Shard, join_ids
+from tillcast.llm.ngram_shards import COST_UNIT, ID_BITS, Shard, join_ids, split_ids, sum_by_gram
 from tillcast.llm.packets import PACKET_COLUMNS
 from tillcast.llm.tables import stored
 from tillcast.llm.texts import bounds_from, owners, per_text, pieces, scramble, spaced_ascii_case, split_words
 from tillcast.runtime import broadcast_if_small, new_workspace
 
-START, END, RARE, FIRST_WORD = range(4)
+START, END, UNSEEN, FIRST_WORD = range(4)
 # The least and the most tokens that a task works on at a time by default, at some 150 bytes each.
 MIN_SHARD_TOKENS, MAX_SHARD_TOKENS = 1 << 20, 1 << 23
 # Texts with neighbouring keys are added up together, which keeps the differences in a packet small.
@@ -39,10 +39,16 @@ _SHARD_COLUMNS = "route int, tokens long, bigrams string, trigrams string, proba
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """What every task holds: the frequent ``words``, and by id the add-one probability and the shards."""
+    """What every task holds: the frequent ``words``, their ``counts`` by id, and the other words' files.
+
+    A rare word's hash chooses its file, and the files take turns at the ids after the frequent ones.
+    ``first_shard`` and ``n_shards`` have an entry per frequent id, and then one per bucket of rare ids.
+    """
 
     words: np.ndarray
-    unigrams: np.ndarray
+    counts: np.ndarray
+    rare_paths: list[str]
+    add_one_total: int
     first_shard: np.ndarray
     n_shards: np.ndarray
 
@@ -50,9 +56,39 @@ class _Vocabulary:
     def _index(self) -> pd.Index:
         return pd.Index(self.words)
 
+    @cached_property
+    def _rare_files(self) -> list[list[np.ndarray]]:
+        files = map(ngram_shards.map_buffers, self.rare_paths)
+        return [[np.frombuffer(buffer, np.int64) for buffer in buffers] for buffers in files]
+
+    def _by_file(self, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each file that the remainder of some value chooses, and the places of those values."""
+        files = values % len(self.rare_paths)
+        order = np.lexsort((values, files))
+        numbers, starts = np.unique(files[order], return_index=True)
+        return zip(numbers.tolist(), np.split(order, starts[1:]))
+
     def _ids(self, hashes: np.ndarray) -> np.ndarray:
-        places = self._index.get_indexer(hashes.view(np.int64))
-        return np.where(places < 0, RARE, places + FIRST_WORD).astype(np.int32)
+        hashes = hashes.view(np.int64)
+        places = self._index.get_indexer(hashes)
+        ids, rare = np.where(places < 0, UNSEEN, places + FIRST_WORD), np.flatnonzero(places < 0)
+        for file, rows in self._by_file(hashes[rare]):
+            words, wanted = self._rare_files[file][0], hashes[rare[rows]]
+            if len(words):
+                ranks = words.searchsorted(wanted)
+                own = len(self.counts) + ranks * len(self.rare_paths) + file
+                ids[rare[rows]] = np.where(words.take(ranks, mode="clip") == wanted, own, UNSEEN)
+        return ids.astype(np.int32)
+
+    def _counts_of(self, ids: np.ndarray) -> np.ndarray:
+        counts, rare = self.counts.take(ids, mode="clip"), np.flatnonzero(ids >= len(self.counts))
+        numbers = ids[rare] - len(self.counts)
+        for file, rows in self._by_file(numbers):
+            counts[rare[rows]] = self._rare_files[file][1][numbers[rows] // len(self.rare_paths)]
+        return counts
+
+    def unigrams(self, ids: np.ndarray) -> np.ndarray:
+        return (self._counts_of(ids) + 1) / self.add_one_total
 
     def trigrams(self, texts: pa.Array) -> list[np.ndarray]:
         """For each token: its text, the word before it, the one before that, and itself."""
@@ -66,29 +102,27 @@ class _Vocabulary:
         return [owners(bounds), near, far, predicted]
 
     def shards_of(self, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-        return self.first_shard[near] + far % self.n_shards[near]
+        n_frequent, n_buckets = len(self.counts), len(self.n_shards) - len(self.counts)
+        entries = np.where(near < n_frequent, near, n_frequent + near % n_buckets)
+        return self.first_shard[entries] + far % self.n_shards[entries]
 
     def unigram_terms(self, texts: pa.Array) -> pa.Array:
-        """Each text's tokens, the log10 probability of those with an id, and the rare words' hashes."""
-        words = split_words(texts, spaced_ascii_case)
-        ids, rows = self._ids(words.hashes), owners(words.bounds)
-        is_rare = ids == RARE
-        frequent = np.bincount(rows[~is_rare], np.log10(self.unigrams[ids[~is_rare]]), len(texts))
-        rare_bounds = pa.array(bounds_from(np.bincount(rows[is_rare], minlength=len(texts))), pa.int32())
+        """Each text's tokens, how many of them were seen in training, and their log10 probability."""
+        rows, _, _, ids = self.trigrams(texts)
+        counts = self._counts_of(ids)
         columns = {
-            "n_tokens": words.sizes() + 1,
-            "frequent": frequent + np.log10(self.unigrams[END]),
-            "rare": pa.ListArray.from_arrays(rare_bounds, words.hashes[is_rare].view(np.int64)),
+            "n_tokens": np.bincount(rows),
+            "n_known": np.bincount(rows[counts > 0], minlength=len(texts)),
+            "unigram_score": np.bincount(rows, np.log10((counts + 1) / self.add_one_total)),
         }
         return pa.record_batch(columns).to_struct_array()
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A fitted model. ``word_counts`` and ``shards``, which lists the tries' files, are stored tables."""
+    """A fitted model. ``shards`` is a stored table that lists the tries' files."""
 
     vocabulary: _Vocabulary
-    word_counts: DataFrame
     shards: DataFrame
     n_tokens: int
     n_types: int
@@ -104,6 +138,25 @@ def _count_words(texts: DataFrame, chunk_tokens: int) -> DataFrame:
     return stored(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def _write_words(word_counts: DataFrame, n_files: int, first_id: int) -> list[str]:
+    """Deal words by their hash into files of sorted words and their counts, also where none arrives."""
+    spark = word_counts.sparkSession
+    folder = new_workspace(spark)
+
+    def write(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.drop_null().sort_by("word")
+        if first_id + len(rows) * n_files > 1 << ID_BITS:
+            raise ValueError(f"Word ids have {ID_BITS} bits")
+        path = ngram_shards.write_buffers(folder, [rows[name].to_numpy().tobytes() for name in ("word", "n")])
+        return pa.table({"file": pa.array(key), "path": [path]})
+
+    dealt = word_counts.withColumn("file", F.pmod("word", F.lit(n_files)).cast("int"))
+    blanks = spark.range(n_files).select(F.col("id").cast("int").alias("file"))
+    by_file = dealt.unionByName(blanks, allowMissingColumns=True).repartitionById(n_files, "file")
+    written = by_file.groupBy("file").applyInArrow(write, "file int, path string")
+    return [path for _, path in sorted(written.collect())]
+
+
 def shard_size(n_tokens: int) -> int:
     """Tokens per shard, such that a chunk of as many sends about a hundred to each shard, memory allowing."""
     return min(max(10 * math.isqrt(n_tokens), MIN_SHARD_TOKENS), MAX_SHARD_TOKENS)
@@ -120,19 +173,22 @@ def _count_tries(counted: DataFrame, n_shards: int, order: int, folder: str, chu
     """Add up packets of n-gram counts into one trie per shard, also where none arrives."""
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = packets.running_sums(packets.from_packets(batches), chunk_tokens)
+        totals = [np.empty(0, np.int64)] * 3
+        for chunk in packets.in_chunks(packets.from_packets(batches), chunk_tokens):
+            totals = sum_by_gram(*map(np.concatenate, zip(totals, chunk)))
+        *grams, counts = totals
         yield pa.record_batch(
             {
                 "route": pa.array(key),
-                "path": [ngram_shards.write_counts(folder, grams, counts, order)],
+                "path": [ngram_shards.write_counts(folder, *grams, counts, order)],
                 "tokens": [counts.sum()],
                 "once": [np.count_nonzero(counts == 1)],
                 "twice": [np.count_nonzero(counts == 2)],
             }
         )
 
-    nothing = F.lit(packets.pack(np.empty(0)))
-    blanks = counted.sparkSession.range(n_shards).select(F.col("id").cast("int"), F.array(nothing, nothing))
+    nothing = F.array_repeat(F.lit(packets.pack(np.empty(0))), 3)
+    blanks = counted.sparkSession.range(n_shards).select(F.col("id").cast("int"), nothing)
     by_shard = counted.union(blanks).repartitionById(n_shards, "route").groupBy("route")
     return stored(by_shard.applyInArrow(build, _TRIE_COLUMNS))
 
@@ -154,17 +210,16 @@ def _build_shards(texts: DataFrame, vocabulary: _Vocabulary, shard_tokens: int)
     layout = spark.createDataFrame(pa.table({"route": np.arange(n_shards, dtype=np.int32), "home": home_of}))
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = ([join_ids(vocabulary.trigrams(piece["text"])[1:])] for piece in pieces(batches))
-        for (chunk,) in packets.in_chunks(keys, shard_tokens):
-            grams, counts = np.unique(chunk, return_counts=True)
-            near, far, _ = ngram_shards.split_ids(grams, 3)
-            yield packets.to_packets(vocabulary.shards_of(near, far), grams, counts)
+        words = (vocabulary.trigrams(piece["text"])[1:] for piece in pieces(batches))
+        for near, far, predicted in packets.in_chunks(words, shard_tokens):
+            contexts, *counted = sum_by_gram(join_ids([near, far]), predicted)
+            yield packets.to_packets(vocabulary.shards_of(*split_ids(contexts, 2)), contexts, *counted)
 
     def count_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for home, path in zip(batch["home"].to_pylist(), batch["path"].to_pylist()):
-                grams, counts = ngram_shards.continuations(path)
-                yield packets.to_packets(np.full(len(grams), home), grams, counts)
+                *grams, counts = ngram_shards.continuations(path)
+                yield packets.to_packets(np.full(len(counts), home), *grams, counts)
 
     counted = texts.mapInArrow(count_trigrams, PACKET_COLUMNS)
     trigrams = _count_tries(counted, n_shards, 3, folder, shard_tokens).join(layout, "route")
@@ -191,11 +246,9 @@ def fit_ngram_model(
 ) -> NgramModel:
     """Learn from every ``text``. A null text is empty, and a repeated row counts as often as it occurs.
 
-    ``vocabulary_size`` words get ids, which bounds what is sent to all tasks. A task works on about
-    ``shard_tokens`` tokens at a time, by default the corpus's ``shard_size``. Scores do not depend on it.
+    ``vocabulary_size`` words are sent to all tasks, which look the others up. A task works on about
+    ``shard_tokens`` tokens at a time, by default the corpus's ``shard_size``. Scores depend on neither.
     """
-    if vocabulary_size + FIRST_WORD > 1 << ID_BITS:
-        raise ValueError(f"Word ids have {ID_BITS} bits")
     texts = docs.select("text")
     n_texts, word_counts = texts.count(), _count_words(texts, shard_tokens or MIN_SHARD_TOKENS)
     # Words by the bit length of their count: at most 64 rows, which show how frequent an id's word must be.
@@ -210,14 +263,23 @@ def fit_ngram_model(
 
     n_types, counts = n_words + (n_texts > 0), frequent["n"].to_numpy()
     rare_tokens = n_tokens - n_texts - counts.sum()
-    # The rare id stands for every rare word, each with its count plus one, and for one unseen word.
-    shares = np.concatenate([[1, n_texts + 1, rare_tokens + n_words - len(counts) + 1], counts + 1])
-    as_context = np.concatenate([[n_texts, 0, rare_tokens], counts])
-    unigrams = shares / (n_tokens + n_types + 1)
     shard_tokens = shard_tokens or shard_size(n_tokens)
-    vocabulary = _Vocabulary(frequent["word"].to_numpy(), unigrams, *_shard_layout(as_context, shard_tokens))
+    rare = word_counts
+    if len(counts):
+        last, n = frequent.slice(len(counts) - 1).to_pylist()[0], F.col("n")
+        rare = rare.where((n < last["n"]) | (n == last["n"]) & (F.col("word") > last["word"]))
+    # Several buckets of rare words make up a shard, and several files hold as many words as it has tokens.
+    n_buckets, n_files = (1 + 4 * size // shard_tokens for size in (rare_tokens, n_words - len(counts)))
+    as_context = np.concatenate([[n_texts, 0, 0], counts, np.full(n_buckets, rare_tokens // n_buckets)])
+    vocabulary = _Vocabulary(
+        frequent["word"].to_numpy(),
+        np.concatenate([[0, n_texts, 0], counts]),
+        _write_words(rare, n_files, FIRST_WORD + len(counts)),
+        n_tokens + n_types + 1,
+        *_shard_layout(as_context, shard_tokens),
+    )
     shards = _build_shards(texts, vocabulary, shard_tokens)
-    return NgramModel(vocabulary, word_counts, shards, n_tokens, n_types, shard_tokens)
+    return NgramModel(vocabulary, shards, n_tokens, n_types, shard_tokens)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -249,8 +311,10 @@ def _trigram_costs(texts: DataFrame, model: NgramModel, n_texts: int, n_tokens:
 
         trigrams = map(keyed_trigrams, pieces(batches))
         for keys, near, far, predicted in packets.in_chunks(trigrams, chunk_tokens):
-            shards = vocabulary.shards_of(near, far)
-            readers = first_reader[shards] + scramble(keys).view(np.int64) % n_readers[shards]
+            draws = scramble(keys).view(np.int64)
+            # No trie holds an unseen word, so any shard can answer for the word that follows it.
+            shards = np.where(near == UNSEEN, draws % len(n_readers), vocabulary.shards_of(near, far))
+            readers = first_reader[shards] + draws % n_readers[shards]
             yield packets.to_packets(readers, keys, near, far, predicted)
 
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,30 +353,12 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     """
     texts = _keyed(docs)
     terms = per_text(
-        model.vocabulary.unigram_terms, "n_tokens long, frequent double, rare array<long>", "text"
+        model.vocabulary.unigram_terms, "n_tokens long, n_known long, unigram_score double", "text"
     )
     rows = stored(texts.withColumn("terms", terms).select("key", "doc_id", "copies", "terms.*"))
     n_texts, n_tokens = rows.agg(F.count("*"), F.sum("n_tokens")).first()
-
-    rare_words = rows.select("key", F.explode("rare").alias("word")).join(model.word_counts, "word")
-    known = rare_words.groupBy("key").agg(
-        F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("logs")
-    )
-    n_rare = F.col("n_rare")
-    rare_score = F.col("logs") - n_rare * math.log10(model.n_tokens + model.n_types + 1)
-    within_rare = rare_score - n_rare * math.log10(model.vocabulary.unigrams[RARE])
     return (
-        rows.withColumn("n_rare", F.size("rare"))
-        .join(_trigram_costs(texts, model, n_texts, n_tokens or 0), "key")
-        .join(known, "key", "left")
-        .na.fill(0, ["known", "logs"])
+        rows.join(_trigram_costs(texts, model, n_texts, n_tokens or 0), "key")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select(
-            "doc_id",
-            "n_tokens",
-            # The end of a text is known to any model that has seen one.
-            (F.col("n_tokens") - int(model.n_tokens == 0) - n_rare + F.col("known")).alias("n_known"),
-            (F.col("frequent") + rare_score).alias("unigram_score"),
-            (within_rare - F.col("cost") * COST_UNIT).alias("score"),
-        )
+        .select("doc_id", "n_tokens", "n_known", "unigram_score", (-F.col("cost") * COST_UNIT).alias("score"))
     )

@@ -6,22 +6,26 @@ with the nearest word of the context, goes on to the farther one, and ends with
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from tillcast.llm.elias_fano import EliasFano, Trie, encode, encode_trie
+from tillcast.llm.packets import sum_by_key
 from tillcast.llm.texts import bounds_from, owners
 from tillcast.sources.files import arrow_location
 
-ID_BITS = 21
+ID_BITS = 31
 # The byte c stands for a log10 probability of -c * c * COST_UNIT: from 0 to -14, finest near 0.
 COST_UNIT = 14 / 255**2
 
+# Gives the add-one probability of each word id.
+Unigrams = Callable[[np.ndarray], np.ndarray]
+
 
 def join_ids(paths: Sequence[np.ndarray]) -> np.ndarray:
-    """Paths of word ids as single keys that sort as the paths do."""
+    """Paths of one or two word ids as single keys that sort as the paths do."""
     return sum(words.astype(np.int64) << ID_BITS * place for place, words in enumerate(reversed(paths)))
 
 
@@ -30,6 +34,22 @@ def split_ids(keys: np.ndarray, order: int) -> list[np.ndarray]:
     return [keys >> ID_BITS * place & (1 << ID_BITS) - 1 for place in reversed(range(order))]
 
 
+def gram_keys(contexts: np.ndarray, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct contexts, and keys of each one's rank and predicted word. Three ids would not fit."""
+    distinct, ranks = np.unique(contexts, return_inverse=True)
+    return distinct, join_ids([ranks, predicted])
+
+
+def sum_by_gram(
+    contexts: np.ndarray, predicted: np.ndarray, counts: np.ndarray | None = None
+) -> list[np.ndarray]:
+    """The distinct n-grams in order: their contexts, words and summed ``counts``, by default of one each."""
+    distinct, keys = gram_keys(contexts, predicted)
+    keys, counts = np.unique(keys, return_counts=True) if counts is None else sum_by_key(keys, counts)
+    ranks, predicted = split_ids(keys, 2)
+    return [distinct[ranks], predicted, counts]
+
+
 def quantise(probabilities: np.ndarray) -> np.ndarray:
     """One byte for each probability."""
     return np.sqrt(-np.log10(probabilities.clip(max=1)) / COST_UNIT).round().clip(max=255).astype(np.uint8)
@@ -54,15 +74,17 @@ def map_buffers(path: str) -> list[memoryview]:
     return [memoryview(buffer.as_buffer()) for buffer in batch["buffer"]]
 
 
-def write_counts(folder: str, keys: np.ndarray, counts: np.ndarray, order: int) -> str:
+def write_counts(folder: str, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, order: int) -> str:
     """Write sorted n-grams as a trie, followed by the running total of their counts."""
-    return write_buffers(folder, [*encode_trie(split_ids(keys, order)), encode(bounds_from(counts))])
+    levels = encode_trie([*split_ids(contexts, order - 1), words])
+    return write_buffers(folder, [*levels, encode(bounds_from(counts))])
 
 
-def continuations(trigram_path: str) -> tuple[np.ndarray, np.ndarray]:
+def continuations(trigram_path: str) -> list[np.ndarray]:
     """The bigrams that end a shard's trigrams, and how many different words precede each."""
     near, _, predicted = Trie(map_buffers(trigram_path)[:-1]).paths()
-    return np.unique(join_ids([near, predicted]), return_counts=True)
+    keys, counts = np.unique(join_ids([near, predicted]), return_counts=True)
+    return [*split_ids(keys, 2), counts]
 
 
 def _interpolated(trie: Trie, totals: np.ndarray, discount: float, lower: np.ndarray) -> list[np.ndarray]:
@@ -74,14 +96,14 @@ def _interpolated(trie: Trie, totals: np.ndarray, discount: float, lower: np.nda
 
 
 def write_probabilities(
-    folder: str, bigram_path: str, trigram_path: str, unigrams: np.ndarray, discounts: tuple[float, float]
+    folder: str, bigram_path: str, trigram_path: str, unigrams: Unigrams, discounts: tuple[float, float]
 ) -> str:
     """Write the interpolated Kneser-Ney probabilities and back-off weights of both orders."""
     *bigram_levels, bigram_totals = map_buffers(bigram_path)
     *trigram_levels, trigram_totals = map_buffers(trigram_path)
     bigrams, trigrams = Trie(bigram_levels), Trie(trigram_levels)
     pairs, (near, _, predicted) = bigrams.paths(), trigrams.paths()
-    second = _interpolated(bigrams, EliasFano(bigram_totals).decode(), discounts[0], unigrams[pairs[1]])
+    second = _interpolated(bigrams, EliasFano(bigram_totals).decode(), discounts[0], unigrams(pairs[1]))
     lower = second[0][join_ids(pairs).searchsorted(join_ids([near, predicted]))]
     third = _interpolated(trigrams, EliasFano(trigram_totals).decode(), discounts[1], lower)
     return write_buffers(folder, [quantise(values).tobytes() for values in (*third, *second)])
@@ -90,17 +112,15 @@ def write_probabilities(
 class Shard:
     """A shard opened for scoring."""
 
-    def __init__(
-        self, bigram_path: str, trigram_path: str, probability_path: str, unigrams: np.ndarray
-    ) -> None:
+    def __init__(self, bigram_path: str, trigram_path: str, probability_path: str, unigrams: Unigrams) -> None:
         codes = [np.frombuffer(buffer, np.uint8) for buffer in map_buffers(probability_path)]
         tries = [Trie(map_buffers(path)[:-1]) for path in (trigram_path, bigram_path)]
         self.orders = list(zip(tries, codes[0::2], codes[1::2]))
-        self.unigram_codes = quantise(unigrams)
+        self.unigrams = unigrams
 
     def costs(self, near: np.ndarray, far: np.ndarray, predicted: np.ndarray) -> np.ndarray:
         """Minus the log10 probability of each predicted word, in whole ``COST_UNIT``s."""
-        pending = np.argsort(join_ids([near, far, predicted]))
+        pending = np.argsort(gram_keys(join_ids([near, far]), predicted)[1])
         costs = np.zeros(len(pending), np.int64)
         paths = [near, far, predicted], [near, predicted]
         for (trie, probabilities, back_offs), path in zip(self.orders, paths):
@@ -109,5 +129,5 @@ class Shard:
             costs[pending[is_known]] += probabilities[grams[is_known]].astype(np.int64) ** 2
             costs[pending[backs_off]] += back_offs[contexts[backs_off]].astype(np.int64) ** 2
             pending = pending[~is_known]
-        costs[pending] += self.unigram_codes[predicted[pending]].astype(np.int64) ** 2
+        costs[pending] += quantise(self.unigrams(predicted[pending])).astype(np.int64) ** 2
         return costs
