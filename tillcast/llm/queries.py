@@ -87,7 +87,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document that holds a copy or paraphrase of a benchmark item, once for each such item."""
+    """Every document that holds a copy, paraphrase or excerpt of a benchmark item, once for each item."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     return decontamination.find_leaks(docs, benchmark)
 
