@@ -83,3 +83,14 @@ def write_corpus(folder: Path, **tables: Iterable[tuple]) -> str:
 
 def in_any_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
+
+
+def awkward_texts(count: int) -> list[str]:
+    """Mixtures of all that a tokenizer may join or part: spaces of every kind, contractions, rare characters."""
+    parts = [
+        *"ab Z7'.,\n\r\t\x00\x1c\x85\xa0 　́éß語𠜎🙂€«",
+        *["  ", "   ", " ", " ", "'s", "'re", "'ll", "the", " the", "ing", "123", "...", "<s>", "<unk>", "<0x41>"],
+    ]
+    pick = random.Random(count)
+    mixed = ["".join(pick.choices(parts, k=pick.randint(1, 40))) for _ in range(count)]
+    return [*mixed, "one <|endoftext|> two<|endoftext|>", "a lower ▁ block", " ", "end \n "]

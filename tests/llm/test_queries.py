@@ -24,6 +24,8 @@ QUERIES = [
     queries.document_quality,
     queries.page_quality,
     queries.personal_data_spans,
+    queries.tokenizer_alignment,
+    queries.token_file_contents,
     corpus_pipeline.run,
 ]
 

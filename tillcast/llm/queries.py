@@ -2,6 +2,7 @@
 
 They read ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
 ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+Tokenizers are read from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from collections.abc import Sequence
@@ -19,15 +20,22 @@ from tillcast.llm import (
     personal_data,
     quality,
     secret_scan,
+    token_alignment,
+    token_files,
     toxicity,
 )
 from tillcast.llm.personal_labelers import BASE_KINDS
+from tillcast.llm.subwords import tokenizer_file
 from tillcast.llm.texts import limit_batches
+from tillcast.runtime import new_workspace
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC_SCORE = 0.7
 GOOD_SCORE = 0.5
 QUERY_EVERY = 50
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+END_OF_DOCUMENT = 0
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -155,3 +163,22 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data."""
     found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
     return _span_report(found, [kind.name for kind in BASE_KINDS])
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its pieces, and how usual those links are."""
+    tokenizers = map(tokenizer_file, (BYTE_LEVEL_TOKENIZER, PIECE_TOKENIZER))
+    aligned = token_alignment.align_texts(read_table(spark, folder, "documents"), *tokenizers)
+    support = token_alignment.link_support(aligned, token_alignment.link_counts(aligned))
+    listed = aligned.select("row_no", token_alignment.groups_as_text("alignment").alias("groups"))
+    digests = listed.selectExpr("row_no", "IF(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+    return support.join(digests, "row_no").drop("row_no")
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place, length and checksum, as read back from the corpus's token files."""
+    docs, files = read_table(spark, folder, "documents"), new_workspace(spark)
+    token_files.write_token_files(docs, files, tokenizer_file(BYTE_LEVEL_TOKENIZER), END_OF_DOCUMENT)
+    return token_files.read_token_files(spark, files, packed=True).selectExpr(
+        "doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
+    )

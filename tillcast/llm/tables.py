@@ -14,11 +14,11 @@ from tillcast.runtime import is_small, new_workspace
 _SUM_BLOCK = 1 << 14
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
     path = new_workspace(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
