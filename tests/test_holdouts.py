@@ -1,19 +1,19 @@
 """Random holdouts, and the models that are tested on them."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests import brute_force as plain
 from tests.odd_tables import AS_OF, site_hours
 from tests.support import assert_same, frame, run_sql, stored, to_pandas, utc
 from tillcast.jobs import best_model, forecasting, training
-from tillcast.models import comparison, forecast, holdout, linear, trees
+from tillcast.models import comparison, forecast, holdout, linear, pooled, site_trees
+from tillcast.models.boosting import BoostingFromMean
+from tillcast.models.ensembles import ENSEMBLES, Boosting, Forest
 from tillcast.plans import fitting, forecasts_sql
 from tillcast.runtime import checkpoint, concurrently
 from tillcast.sources.inputs import Inputs
@@ -111,18 +111,15 @@ def test_the_loss_curve_starts_at_the_mean_and_falls(ensembles, sample_dir):
 def test_held_out_sales_never_reach_a_fit(spark, odd_dir):
     marked = holdout.first_holdout(Inputs(spark, odd_dir)["site_history"])
     spoiled = marked.withColumn("sales", F.expr("IF(is_test, 1000000L, sales)"))
-    estimators = {
-        name: replace(trees.ENSEMBLES[name], trees=2, depth=3).estimator()
-        for name in ("forest", "slow_boosting")
-    }
-    honest, other = (trees.predict_holdout(rows, estimators) for rows in (marked, spoiled))
-    assert_same(other.drop("sales"), honest.drop("sales"))
+    estimators = {"forest": RandomForestRegressor(numTrees=2, seed=1), "boosting": BoostingFromMean(2, 3, 0.06)}
+    for predict, learners in ((site_trees.predict_holdout, ENSEMBLES), (pooled.predict_holdout, estimators)):
+        honest, other = (predict(rows, learners) for rows in (marked, spoiled))
+        assert_same(other.drop("sales"), honest.drop("sales"))
 
 
 def test_trees_can_be_fitted_on_a_single_row(spark):
     history = frame(spark, "site_history", site_hours(1, utc("2025-10-01 12:00"), 170))
-    estimators = {name: replace(e, trees=2).estimator() for name, e in trees.ENSEMBLES.items()}
-    scored = to_pandas(trees.predict_holdout(holdout.first_holdout(history), estimators))
+    scored = to_pandas(site_trees.predict_holdout(holdout.first_holdout(history), ENSEMBLES))
     assert len(scored) == 8 and np.isfinite(scored.prediction).all()
 
 
@@ -130,7 +127,7 @@ def test_any_mllib_regressor_can_be_compared(spark, odd_dir):
     history = Inputs(spark, odd_dir)["site_history"]
     tree = {"tree": DecisionTreeRegressor(maxDepth=2)}
     compared = comparison.compare_models(holdout.random_holdouts(history, 1), 1, [], tree)
-    scored = to_pandas(trees.predict_holdout(holdout.first_holdout(history), tree))
+    scored = to_pandas(pooled.predict_holdout(holdout.first_holdout(history), tree))
     expected = [
         {"site_id": site_id, "model_name": "tree", "n_repeats": 1, **plain.holdout_metrics(site)}
         for site_id, site in scored.groupby("site_id")
@@ -145,7 +142,7 @@ def test_all_seven_models_are_compared_as_their_own_holdouts_fit_them(spark, sam
     errors = compared.groupby("model_name").hourly_test_mse.sum()
     assert (errors.drop("mean") <= 0.4 * errors["mean"]).all()
     assert errors["histogram_boosting"] < errors["linear"]
-    for name, query in zip(trees.ENSEMBLES, FULL_SIZE_QUERIES, strict=True):
+    for name, query in zip(ENSEMBLES, FULL_SIZE_QUERIES, strict=True):
         expected = [
             {"site_id": site_id, "model_name": name, "n_repeats": 1, **plain.holdout_metrics(site)}
             for site_id, site in ensembles[query].groupby("site_id")
@@ -153,24 +150,20 @@ def test_all_seven_models_are_compared_as_their_own_holdouts_fit_them(spark, sam
         assert_same(compared[compared.model_name == name], pd.DataFrame(expected), rtol=1e-6)
 
 
-def test_the_ready_made_comparison_asks_for_ten_repeats_of_the_full_ensembles(spark, small_dir, monkeypatch):
-    asked = {}
-
-    def record(marked, repeats, kinds, estimators):
-        asked.update(estimators, repeats=repeats)
-        return spark.range(0)
-
-    monkeypatch.setattr(comparison, "compare_models", record)
-    fitting.model_comparison_job(spark, small_dir)
-    forest = asked.pop("forest")
-    assert (asked.pop("repeats"), forest.getNumTrees(), forest.getMaxDepth()) == (10, 100, 6)
-    sizes = {
-        name: (e.settings["maxIter"] - 1, e.settings["maxDepth"], 2 * e.settings["stepSize"])
-        for name, e in asked.items()
-    }
-    assert sizes == {
-        "boosted_trees": (100, 6, 0.3), "slow_boosting": (150, 4, 0.06), "histogram_boosting": (100, 5, 0.1)
+def test_the_ready_made_comparison_runs_ten_repeats_of_the_full_ensembles(spark, small_dir):
+    assert {name: (ensemble.trees, ensemble.depth) for name, ensemble in ENSEMBLES.items()} == {
+        "forest": (100, 12), "boosted_trees": (100, 6), "slow_boosting": (1000, 6), "histogram_boosting": (100, 5)
     }
+    compared = to_pandas(fitting.model_comparison_job(spark, small_dir)).set_index(["site_id", "model_name"])
+    assert set(compared.n_repeats) == {10} and np.isfinite(compared).all().all()
+    assert (compared.filter(like="mse") >= 0).all().all() and (compared.filter(like="r2") <= 1).all().all()
+    trained, tested = compared.hourly_train_mse.unstack(), compared.hourly_test_mse.unstack().sum()
+    assert set(trained) == set(comparison.MODEL_NAMES)
+    assert (trained.linear <= trained.ridge).all() and (trained.ridge <= trained["mean"]).all()
+    assert (tested.drop("mean") <= 0.7 * tested["mean"]).all()
+    lines = to_pandas(fitting.linear_holdout_metrics(spark, small_dir)).groupby("site_id").mean()
+    metrics = list(compared.columns[1:])
+    assert_same(compared.xs("linear", level=1)[metrics].reset_index(), lines[metrics].reset_index())
 
 
 @pytest.mark.parametrize("depth", [2, 6])
@@ -179,9 +172,7 @@ def test_boosting_equals_shrunken_trees_on_the_residuals_of_the_mean(spark, dept
         "id", *(f"pmod(hash(id, {n}), 8) AS x{n}" for n in range(3)), "x0 * x1 - x2 + sin(id) + 500 AS label"
     )
     examples = checkpoint(VectorAssembler(inputCols=["x0", "x1", "x2"], outputCol="features").transform(rows))
-    boosted = (
-        trees.Boosting(trees=3, depth=depth, learning_rate=0.3).estimator().fit(examples).transform(examples)
-    )
+    boosted = BoostingFromMean(trees=3, depth=depth, learning_rate=0.3).fit(examples).transform(examples)
 
     stepwise = examples.withColumn("total", F.lit(examples.agg(F.avg("label")).first()[0]))
     for _ in range(3):
@@ -196,27 +187,29 @@ def test_boosting_equals_shrunken_trees_on_the_residuals_of_the_mean(spark, dept
 
 
 def test_trees_are_the_same_whatever_the_repeats_and_the_parallelism(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(trees, "MIN_TASK_ROWS", 300)
+    monkeypatch.setattr(pooled, "MIN_TASK_ROWS", 300)
 
     def first_repeat(repeats: int, partitions: int):
         session = spark.newSession()
         session.conf.set("spark.sql.shuffle.partitions", partitions)
         history = Inputs(session, odd_dir)["site_history"].repartition(partitions)
         marked = holdout.trainable(holdout.random_holdouts(history, repeats))
-        examples, *_ = trees.to_examples(marked, [holdout.is_held_out(no + 1) for no in range(repeats)])
-        return trees.fit_and_predict(examples, trees.Forest(trees=6, depth=4).estimator())
+        examples, *_ = pooled.to_examples(marked, [holdout.is_held_out(no + 1) for no in range(repeats)])
+        shared = pooled.fit_and_predict(examples, RandomForestRegressor(numTrees=6, maxDepth=4, seed=1))
+        own = site_trees.predict_holdout(marked.withColumn("is_test", holdout.is_held_out(1)), {"own": Forest(6)})
+        return shared.withColumn("model_name", F.lit("shared")).union(own)
 
     assert_same(first_repeat(1, 2), first_repeat(10, 7))
 
 
-def test_a_forest_takes_about_one_job_per_level(spark, odd_dir):
-    (examples,) = trees.to_examples(
+def test_a_pooled_forest_takes_about_one_job_per_level(spark, odd_dir):
+    (examples,) = pooled.to_examples(
         holdout.first_holdout(Inputs(spark, odd_dir)["site_history"]), [F.lit(False)]
     )
 
     def fit() -> None:
         spark.sparkContext.setJobGroup("forest", "a forest's fit")
-        trees.ENSEMBLES["forest"].estimator().fit(examples)
+        RandomForestRegressor(numTrees=100, maxDepth=6, featureSubsetStrategy="all").fit(examples)
 
     concurrently(spark, fit)
     assert 6 <= len(spark.sparkContext.statusTracker().getJobIdsForGroup("forest")) <= 6 + 4
@@ -244,7 +237,7 @@ def test_each_site_is_forecast_by_the_model_that_tested_better(spark, sample_dir
 def test_a_rerun_replaces_the_choice_and_a_winning_line_is_refitted(spark, small_dir, tmp_path, monkeypatch):
     data = Inputs(spark, small_dir)
     for rate in (1.0, 0.01):
-        monkeypatch.setitem(trees.ENSEMBLES, best_model.BOOSTING, trees.Boosting(2, 5, rate))
+        monkeypatch.setitem(ENSEMBLES, best_model.BOOSTING, Boosting(2, 5, rate))
         found = best_model.best_model_forecast(data, str(tmp_path), AS_OF)
     lines = linear.fit_models(training.feature_rows(data, None, AS_OF))
     by_line = to_pandas(forecast.hourly_forecast(forecasting.forecast_sources(data), lines, AS_OF))

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from tillcast.jobs import best_model, extracts, forecasting, ingest, single_site, training, updates
+from tillcast.jobs import best_model, extracts, forecasting, ingest, single_site, training, tuning, updates
 from tillcast.models.comparison import MODEL_NAMES
 from tillcast.operators.sales import SalesRules
 from tillcast.runtime import build_session
@@ -28,6 +28,8 @@ JOBS = {
     "training-csv": training.training_csv,
     "train": training.train_and_save,
     "compare-models": training.compare_models,
+    "tune-trees": tuning.tune_trees,
+    "forecast-with-tuned": tuning.forecast_with_tuned,
     "forecast": forecasting.daily_forecast,
     "explain-forecast": forecasting.explain_forecast,
     "backtest": forecasting.recent_backtest,
@@ -53,6 +55,11 @@ STREAMS = {
     "stream-requests": feeds.request_answers,
 }
 
+
+def _depth(text: str) -> int | None:
+    return None if text == "full" else int(text)
+
+
 # How each parameter of a job is given on the command line. Defaults stay with the job.
 _OPTIONS = {
     "as_of": {"type": datetime.fromisoformat, "help": "use what was known then; UTC without an offset"},
@@ -63,9 +70,13 @@ _OPTIONS = {
     "hours_ahead": {"type": int, "help": "length of the weather forecast"},
     "rows": {"type": int, "help": "number of latest hours per site"},
     "max_age_hours": {"type": int, "help": "age beyond which a model is refitted"},
+    "late_hours": {"type": int, "help": "how late an hour of history may still be handed in"},
     "models": {"nargs": "+", "choices": MODEL_NAMES, "help": "models to compare"},
     "repeats": {"type": int, "help": "number of random holdouts"},
     "seed": {"type": int, "help": "seed of the holdouts and ensembles"},
+    "depths": {"type": _depth, "nargs": "+", "help": "depth limits of the forests; full for none"},
+    "rates": {"type": float, "nargs": "+", "help": "learning rates of the boosted models"},
+    "max_rounds": {"type": int, "help": "most rounds of boosting"},
     "csv": {"action": "store_true", "help": "write the training table as CSV"},
     "stations": {"type": int, "nargs": "+", "help": "only these weather stations"},
     "keywords": {"nargs": "+", "help": "only these search terms"},

@@ -7,12 +7,21 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models import holdout, linear, summaries, trees
+from tillcast.models import holdout, linear, pooled, site_trees, summaries
+from tillcast.models.ensembles import ENSEMBLES, Ensemble
 from tillcast.models.metrics import HOLDOUT_METRICS, holdout_metrics
+from tillcast.operators.features import FEATURE_ROW_COLUMNS
+from tillcast.operators.joins import join_site_lookup
 from tillcast.operators.segments import join_by_site
-from tillcast.runtime import checkpoint, concurrently
+from tillcast.runtime import checkpoint, concurrently, new_workspace
+from tillcast.sources.store import StoredTable
 
-MODEL_NAMES = (*linear.LINEAR_MODELS, *trees.ENSEMBLES)
+MODEL_NAMES = (*linear.LINEAR_MODELS, *ENSEMBLES)
+
+_PER_REPEAT = ["site_id", "model_name", *HOLDOUT_METRICS]
+_KEPT_FITS = "site_id bigint, fingerprint bigint, model_name string, " + ", ".join(
+    f"{metric} double" for metric in HOLDOUT_METRICS
+)
 
 
 def linear_metrics(marked: DataFrame, repeats: int, kinds: Sequence[str]) -> DataFrame:
@@ -27,28 +36,78 @@ def linear_metrics(marked: DataFrame, repeats: int, kinds: Sequence[str]) -> Dat
     return holdout_metrics(scored, ["site_id", "model_name", "repeat_no"])
 
 
-def compare_models(
-    marked: DataFrame, repeats: int, kinds: Sequence[str], estimators: Mapping[str, Estimator]
+def _fingerprints(marked: DataFrame, repeats: int, settings: str) -> DataFrame:
+    """Per site, a hash for each repeat of all that its fits depend on: rows, split and settings."""
+    hashed = marked.select("site_id", "held_out", F.xxhash64(*FEATURE_ROW_COLUMNS).alias("content"))
+    contents = (F.bit_xor(F.xxhash64("content", holdout.is_held_out(no + 1))) for no in range(repeats))
+    fingerprints = F.array(*(F.xxhash64(content, F.lit(settings)) for content in contents))
+    return hashed.groupBy("site_id").agg(fingerprints.alias("fingerprints"))
+
+
+def ensemble_metrics(
+    marked: DataFrame, repeats: int, ensembles: Mapping[str, Ensemble], seed: int, folder: str
 ) -> DataFrame:
-    """Per site and model, the mean of each holdout metric over the repeats of ``marked``.
+    """Holdout metrics per site, ensemble and repeat. One pass per repeat fits all ensembles of all sites.
 
-    ``kinds`` names linear models; ``estimators`` may be any MLlib regressors. All fits read one stored
-    copy of the rows. They run side by side, since one leaves the cluster idle between its many short jobs.
+    Each repeat's results are kept under ``folder`` as soon as it ends. A later call fits only the sites and
+    repeats that are missing there, or whose rows, split or settings have changed.
     """
-    if not kinds and not estimators:
-        raise ValueError("There is no model to compare")
-    rows = checkpoint(holdout.trainable(marked))
+    spark = marked.sparkSession
+    fingerprints = checkpoint(_fingerprints(marked, repeats, repr((sorted(ensembles.items()), seed))))
+
+    def evaluate(repeat_no: int) -> DataFrame:
+        kept = StoredTable(spark, f"{folder}/repeat_{repeat_no}", _KEPT_FITS, key=["site_id"])
+        wanted = fingerprints.select("site_id", F.get("fingerprints", repeat_no - 1).alias("fingerprint"))
+        rows = marked.withColumn("is_test", holdout.is_held_out(repeat_no))
+        if kept.last_commit():
+            missing = checkpoint(wanted.join(kept.read(), wanted.columns, "left_anti"))
+            rows = join_site_lookup(rows, missing, "left_semi")
+        metrics = holdout_metrics(site_trees.predict_holdout(rows, ensembles, seed), ["site_id", "model_name"])
+        kept.append(metrics.join(wanted, "site_id"))
+        kept.fold()
+        return kept.read().join(wanted, wanted.columns, "left_semi").withColumn("repeat_no", F.lit(repeat_no))
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(evaluate, no + 1) for no in range(repeats))))
+
+
+def pooled_metrics(marked: DataFrame, repeats: int, estimators: Mapping[str, Estimator]) -> DataFrame:
+    """Holdout metrics per site, MLlib regressor and repeat. The fits run side by side on one copy of the rows."""
 
     def evaluate(name: str, repeat_no: int, examples: DataFrame) -> DataFrame:
-        metrics = holdout_metrics(trees.fit_and_predict(examples, estimators[name]), ["site_id"])
+        metrics = holdout_metrics(pooled.fit_and_predict(examples, estimators[name]), ["site_id"])
         return checkpoint(metrics).withColumns({"model_name": F.lit(name), "repeat_no": F.lit(repeat_no)})
 
-    evaluations = [lambda: checkpoint(linear_metrics(rows, repeats, kinds))] if kinds else []
-    if estimators:
-        views = trees.to_examples(rows, [holdout.is_held_out(no + 1) for no in range(repeats)])
-        evaluations += [partial(evaluate, name, *view) for name in estimators for view in enumerate(views, 1)]
+    views = pooled.to_examples(marked, [holdout.is_held_out(no + 1) for no in range(repeats)])
+    fits = (partial(evaluate, name, *view) for name in estimators for view in enumerate(views, 1))
+    return reduce(DataFrame.union, concurrently(marked.sparkSession, *fits))
+
 
-    per_repeat = reduce(DataFrame.unionByName, concurrently(rows.sparkSession, *evaluations))
+def compare_models(
+    marked: DataFrame,
+    repeats: int,
+    kinds: Sequence[str],
+    learners: Mapping[str, Ensemble | Estimator],
+    seed: int = holdout.DEFAULT_SEED,
+    folder: str | None = None,
+) -> DataFrame:
+    """Per site and model, the mean of each holdout metric over the repeats of ``marked``.
+
+    ``kinds`` names linear models. ``learners`` are ensembles, which are fitted to each site and kept under
+    ``folder`` for a restart, or any MLlib regressors, which are fitted to all sites together.
+    """
+    if not kinds and not learners:
+        raise ValueError("There is no model to compare")
+    rows = checkpoint(holdout.trainable(marked))
+    ensembles = {name: learner for name, learner in learners.items() if isinstance(learner, Ensemble)}
+    estimators = {name: learner for name, learner in learners.items() if name not in ensembles}
+    folder = folder or new_workspace(rows.sparkSession)
+    families = [
+        (kinds, lambda: checkpoint(linear_metrics(rows, repeats, kinds))),
+        (ensembles, lambda: ensemble_metrics(rows, repeats, ensembles, seed, folder)),
+        (estimators, lambda: pooled_metrics(rows, repeats, estimators)),
+    ]
+    results = concurrently(rows.sparkSession, *(evaluate for models, evaluate in families if models))
+    per_repeat = reduce(DataFrame.union, (metrics.select(*_PER_REPEAT) for metrics in results))
     return per_repeat.groupBy("site_id", "model_name").agg(
         F.count("*").cast("int").alias("n_repeats"),
         *(F.avg(metric).alias(metric) for metric in HOLDOUT_METRICS),

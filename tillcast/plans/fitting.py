@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.jobs import best_model, training
-from tillcast.models import backtest, comparison, holdout, linear, selection, trees
+from tillcast.jobs import best_model, training, tuning
+from tillcast.models import backtest, comparison, holdout, linear, pooled, selection, site_trees
+from tillcast.models.boosting import BoostingFromMean
+from tillcast.models.ensembles import ENSEMBLES
 from tillcast.operators.features import training_features
 from tillcast.plans.dates import FORECAST_AS_OF, RETRAINING_MONDAYS
 from tillcast.runtime import checkpoint, new_workspace
@@ -17,7 +19,7 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ensemble_holdout(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     marked = holdout.first_holdout(_history(spark, data_dir))
-    return trees.predict_holdout(marked, {name: trees.ENSEMBLES[name].estimator()}).drop("model_name")
+    return site_trees.predict_holdout(marked, {name: ENSEMBLES[name]}).drop("model_name")
 
 
 def train_and_save_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,18 @@ def model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.compare_models(Inputs(spark, data_dir), new_workspace(spark))
 
 
+def tree_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour as predicted by three forests and two boosted models, of which validation chose one each."""
+    return tuning.tune_trees(Inputs(spark, data_dir), new_workspace(spark))
+
+
+def tuned_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's daily forecasts by the forest and the boosted model that were tuned on its past."""
+    data, output = Inputs(spark, data_dir), new_workspace(spark)
+    tuning.tune_trees(data, output, as_of=FORECAST_AS_OF)
+    return tuning.forecast_with_tuned(data, output, FORECAST_AS_OF)
+
+
 def best_model_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's hours ahead, predicted by least squares or boosted trees, whichever tested better."""
     return best_model.best_model_forecast(Inputs(spark, data_dir), new_workspace(spark), FORECAST_AS_OF)
@@ -69,7 +83,7 @@ def linear_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_baseline_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour with its site's training mean, the prediction that a model has to beat."""
-    marked = trees.with_training_mean(holdout.first_holdout(_history(spark, data_dir)))
+    marked = pooled.with_training_mean(holdout.first_holdout(_history(spark, data_dir)))
     return marked.selectExpr("site_id", "times", "sales", "is_test", "training_mean AS prediction")
 
 
@@ -94,9 +108,10 @@ def histogram_boosting_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A boosted model's errors after each tree, tested on every site's latest hours."""
+    """The errors after each tree of one boosted model for all sites, tested on every site's latest hours."""
     marked = holdout.latest_holdout(_history(spark, data_dir))
-    return trees.loss_curve(marked, trees.ENSEMBLES["boosted_trees"])
+    settings = ENSEMBLES["boosted_trees"]
+    return pooled.loss_curve(marked, BoostingFromMean(settings.trees, settings.depth, settings.learning_rate))
 
 
 def best_model_per_site(spark: SparkSession, data_dir: str) -> DataFrame:

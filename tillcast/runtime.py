@@ -66,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _own_temporary_folder() -> str:
@@ -117,17 +117,17 @@ def in_range_of(rows: DataFrame, column: str) -> Column:
     return F.col(column).between(*bounds_of(rows, column))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, times: int = 1) -> DataFrame:
     """Hash rows over all shuffle partitions before a step that multiplies them or is slow per row.
 
     Adaptive execution sizes tasks by their input, and would give a small table to one task.
-    If the session sets no number of partitions, every core gets one.
+    If the session sets no number of partitions, every core gets one. ``times`` multiplies that number.
     """
     spark = rows.sparkSession
     configured = [spark.conf.get(setting, None) for setting in _PARTITION_SETTINGS]
     cores = spark.sparkContext.defaultParallelism
     fallback = cores if _is_local(spark) else max(cores, _SPARK_DEFAULT_PARTITIONS)
-    return rows.repartition(int(next(filter(None, configured), fallback)), *keys)
+    return rows.repartition(times * int(next(filter(None, configured), fallback)), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
