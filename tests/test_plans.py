@@ -11,6 +11,7 @@ from tillcast.operators import demand, features, grid
 from tillcast.plans import covariates, forecasts, history, sales
 from tillcast.runtime import in_range_of
 from tillcast.sources.inputs import Inputs
+from tillcast.sources.store import StoredTable
 
 
 @pytest.fixture
@@ -81,3 +82,14 @@ def test_no_pairwise_join_python_step_or_global_window(spark, small_dir, plan_of
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InArrow|InPandas", plan)
     # A window without a partition has an ordering or a frame as its first argument.
     assert not re.search(r"windowspecdefinition\((\w+#\d+L? (ASC|DESC)|specifiedwindowframe)", plan)
+
+
+def test_spark_prunes_the_parts_of_a_stored_table(spark, plan_of, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", key=["id"], part="id div 10")
+    table.replace(spark.range(100))
+    for first in (20, 80):
+        table.append(spark.range(0), removed=spark.range(first, first + 5))
+    near = table.read(spark.range(25, 35))
+    plan = plan_of(near)
+    assert len(re.findall(r"PartitionFilters: \[part#\d+L IN \((?:2,3|3,2)\)", plan)) == count(plan, "Scan")
+    assert sorted(row.id for row in near.collect()) == list(range(25, 40))

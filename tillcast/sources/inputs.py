@@ -37,10 +37,12 @@ def read_table(
     if not (commits := stored.commits()):
         raise FileNotFoundError(f"{path} holds no finished table")
     newest = files.escape_glob(commits[-1].folder)
+    uris = files.data_files(spark, newest)
     # A table in CSV is only ever replaced, so its newest commit is all of it.
-    if any(uri.endswith(".csv") for uri in files.data_files(spark, newest)):
+    if any(uri.endswith(".csv") for uri in uris):
         return files.read_csv(spark, newest, schema)
-    files.require_columns(path, schema, spark.read.parquet(newest).columns)
+    if uris:
+        files.require_columns(path, schema, spark.read.parquet(newest).columns)
     return stored.read()
 
 

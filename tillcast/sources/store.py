@@ -50,8 +50,8 @@ class StoredTable:
 
     With a ``key``, a commit's rows replace all earlier rows that have the same key.
 
-    ``part`` is SQL for a whole number, such as a row's day. Each commit then has a subfolder for every
-    value, and a reader who wants only some of them opens no others.
+    ``part`` is SQL for a whole number that follows from the key, such as a row's day. It is written as an
+    ordinary partition column, so Spark opens no files of the parts that a reader does not ask for.
     """
 
     def __init__(
@@ -114,19 +114,21 @@ class StoredTable:
             span *= FOLD_SIZE
         due = [commit for commit in later if commit.number > later[-1].number - span]
         if len(due) > 1:
-            self._write(self._newest_rows(due), due[-1].number, f"since{due[0].since}")
+            self._write(self._newest_rows(self._scan(due)), due[-1].number, f"since{due[0].since}")
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows, or those in the parts where ``near`` has rows. Later commits do not show."""
-        commits = self.commits()
+        commits, is_wanted = self.commits(), F.lit(True)
         if self.part and near is not None:
-            commits = self._parts(commits, near)
+            # There are at most as many parts as calendar days.
+            is_wanted = F.col("part").isin([part for (part,) in near.selectExpr(self.part).distinct().collect()])
         first, later = commits[:1], commits[1:]
-        if self.key and later and not self.part:
-            # The first commit is only filtered by the later keys; it is not sorted along with them.
-            kept = self._newest_rows(first).join(self._scan(later).select(*self.key), self.key, "left_anti")
-            return self._shown(self._newest_rows(later).unionByName(kept))
-        return self._shown(self._newest_rows(commits))
+        if not (self.key and later):
+            return self._shown(self._scan(commits).where(is_wanted))
+        # The first commit is only filtered by the later keys; it is not sorted along with them.
+        base, changes = (self._scan(some).where(is_wanted) for some in (first, later))
+        newest = self._newest_rows(changes) if len(later) > 1 else changes
+        return self._shown(newest).union(self._shown(base.join(changes, self.key, "left_anti")))
 
     def written(self, after: int = 0) -> DataFrame:
         """The rows of the commits later than ``after``, including any that were replaced since."""
@@ -135,16 +137,6 @@ class StoredTable:
     def _shown(self, rows: DataFrame) -> DataFrame:
         return (rows.where(F.isnull(_REMOVED)) if self.key else rows).selectExpr(*self.schema.names)
 
-    def _parts(self, commits: Sequence[Commit], near: DataFrame) -> list[Commit]:
-        """The commits' subfolders for the parts of some rows. There are at most as many as calendar days."""
-        wanted = {f"part={part}" for (part,) in near.selectExpr(self.part).distinct().collect()}
-        return [
-            commit._replace(folder=folder)
-            for commit in commits
-            for folder in files.find(self.spark, f"{files.escape_glob(commit.folder)}/part=*")
-            if folder.rpartition("/")[2] in wanted
-        ]
-
     def _live_from_newest(self) -> Iterator[Commit]:
         """The commits that no other one stands for. The folders of the others are not opened."""
         folders = files.find(self.spark, f"{files.escape_glob(self.path)}/commit_no=*")
@@ -184,9 +176,8 @@ class StoredTable:
         name = f"_manifest-{number:010d}-{time.time_ns()}.json"
         files.write_new(self.spark, f"{self.path}/{name}", json.dumps(manifest))
 
-    def _newest_rows(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = self._scan(commits)
-        if self.key and len(commits) > 1:
+    def _newest_rows(self, rows: DataFrame) -> DataFrame:
+        if self.key:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit_no"))
             rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
         return rows.selectExpr(*self.schema.names, *([_REMOVED] if self.key else []))
@@ -195,6 +186,8 @@ class StoredTable:
         schema = StructType(list(self.schema)).add("commit_no", "long")
         if self.key:
             schema.add(_REMOVED, "boolean")
+        if self.part:
+            schema.add("part", "long")
         if not commits:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
