@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import AS_OF, site_hours
 from tests.stops import stopped_at
-from tests.support import assert_same, frame, run_sql, to_pandas, tuples, utc
+from tests.support import assert_same, damage, day_no, frame, run_sql, to_pandas, tuples, utc
 from tillcast.incremental import lookups
 from tillcast.incremental.demand import DemandStore
 from tillcast.incremental.features import DailyErrorStore, TrainingTableStore, WeatherWindowStore
@@ -38,17 +38,6 @@ def thirds(rows):
     return [rows.where(part == number) for number in range(3)]
 
 
-def damage(folder, but_for=()) -> None:
-    """Spoil a table's files, but for those of some parts, so that a test fails if they are opened."""
-    for file in folder.rglob("*.parquet"):
-        if file.parent.name not in {f"part={part}" for part in but_for}:
-            file.write_bytes(b"damaged")
-
-
-def day_no(text: str) -> int:
-    return (utc(text) - utc("1970-01-01")).days
-
-
 @pytest.mark.parametrize("is_small", [True, False])
 def test_unseen_rows_are_found_with_and_without_a_broadcast(spark, tmp_path, monkeypatch, is_small):
     monkeypatch.setattr(lookups, "is_small", lambda hashes: is_small)

@@ -6,10 +6,11 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.odd_tables import AS_OF, odd_tables
+from tests.odd_tables import AS_OF, HOUR, odd_tables, site_hours
 from tests.stops import stopped_at
-from tests.support import arrow_table, assert_same, run_sql, tuples, utc
+from tests.support import arrow_table, assert_same, day_no, frame, run_sql, tuples, utc
 from tillcast.incremental.features import WeatherWindowStore
+from tillcast.incremental.tails import HistoryTails
 from tillcast.jobs.training import known_by
 from tillcast.plans import replays_sql as sql
 from tillcast.sources.inputs import Inputs
@@ -64,6 +65,52 @@ def test_live_requests_can_be_answered_from_the_stored_tails(spark, odd_dir, tmp
     assert_same(answers, run_sql(odd_dir, sql.STREAM_REQUEST_FORECASTS, forecast_requests=requests))
 
 
+def test_live_requests_read_no_old_history_and_late_ones_stay_right(spark, odd_dir, tmp_path):
+    # Site 2 stopped months ago, and site 8 has so many gaps that its windows reach back for weeks.
+    history = [
+        *site_hours(1, utc("2025-08-01"), 2_100),
+        *site_hours(2, utc("2025-03-01"), 900),
+        *site_hours(8, utc("2025-06-01"), 400, gap_share=0.9),
+    ]
+    folders = {name: tmp_path / f"{name}.parquet" for name in ("site_history", "forecast_requests")}
+    inputs, requests = Inputs(spark, odd_dir, {name: str(folder) for name, folder in folders.items()}), []
+
+    def write(table: str, name: str, rows: list[tuple]) -> None:
+        folders[table].mkdir(exist_ok=True)
+        pq.write_table(arrow_table(table, rows), folders[table] / f"{name}.parquet")
+
+    def ask(hours: int) -> None:
+        batch = [(100 * hours + site_id, site_id, AS_OF + hours * HOUR) for site_id in (1, 2, 8)]
+        requests.extend(batch)
+        write("forecast_requests", f"after{hours}", batch)
+        answers = feeds.request_answers(inputs, f"{tmp_path}/out", late_hours=2).catch_up()
+        tables = {"site_history": history, "forecast_requests": requests}
+        expected = run_sql(odd_dir, sql.STREAM_REQUEST_FORECASTS, **{n: arrow_table(n, t) for n, t in tables.items()})
+        assert_same(answers, expected)
+        assert expected[expected.request_id // 100 == hours].n_days.sum() > 0
+        assert tuples(state.read().groupBy("site_id").count()) == [(1, 168), (2, 168), (8, 168)]
+
+    state = HistoryTails(spark, f"{tmp_path}/out").table
+    write("site_history", "hours", history)
+    ask(0)
+    first_cutoff = state.last_commit()
+    write("site_history", "hours", [row for row in history if row[1] > AS_OF - 3 * HOUR])
+    ask(1)
+    ask(26)
+    assert state.last_commit() == first_cutoff + 26
+    write("site_history", "hours", history)
+    ask(3)
+
+
+def test_a_wrong_clock_does_not_move_the_cutoff_beyond_the_history(spark, tmp_path):
+    history = frame(spark, "site_history", site_hours(1, utc("2025-01-01"), 24 * 30))
+    tails = HistoryTails(spark, str(tmp_path), late_hours=23)
+    tails.advance(history, frame(spark, "forecast_requests", [(1, 1, utc("2205-01-01"))]))
+    assert tails.table.last_commit() == 24 * day_no("2025-01-30")
+    live = tails.history_for(history, frame(spark, "forecast_requests", [(2, 1, utc("2025-01-31"))]))
+    assert live.count() == 168 + 23
+
+
 def test_a_running_stream_picks_up_csv_files(spark, tmp_path):
     inbox = tmp_path / "inbox.csv"
     inbox.mkdir()

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillcast.incremental.demand import DemandStore, SalesLedger
 from tillcast.incremental.features import DailyErrorStore, WeatherWindowStore
 from tillcast.incremental.lookups import unseen
+from tillcast.incremental.tails import LATE_HISTORY_HOURS, HistoryTails
 from tillcast.incremental.weather import PointForecastStore, WeatherStore
 from tillcast.models import forecast, linear
 from tillcast.operators.horizon import FORECAST_TABLES, ForecastSources
@@ -91,14 +92,23 @@ def daily_error(inputs: Inputs, output: str) -> Feed:
     return Feed(inputs.stream("site_history"), output, store.merge, store.table.read)
 
 
-def request_answers(inputs: Inputs, output: str, trend_period: Period = TREND_PERIOD) -> Feed:
-    """Append one plain-text forecast per request. Each batch reads the other tables afresh."""
+def request_answers(
+    inputs: Inputs, output: str, trend_period: Period = TREND_PERIOD, late_hours: int = LATE_HISTORY_HOURS
+) -> Feed:
+    """Append one plain-text forecast per request.
+
+    Each batch reads the other tables afresh, but of the history only the last ``late_hours``. What it needs
+    from before then is kept as ``HistoryTails``.
+    """
+    tails = HistoryTails(inputs.spark, output, late_hours)
     schema = "request_id bigint, site_id bigint, n_days int, report string"
     answers = StoredTable(inputs.spark, f"{output}/answers", schema)
 
     def answer(batch: DataFrame) -> None:
         requests = checkpoint(unseen(answers, batch, ["request_id"], near="request_id"))
-        sources = ForecastSources(*(inputs[name] for name in FORECAST_TABLES), trend_period)
+        history, *others = (inputs[name] for name in FORECAST_TABLES)
+        tails.advance(history, requests)
+        sources = ForecastSources(tails.history_for(history, requests), *others, trend_period)
         models = linear.from_saved(inputs["saved_models"])
         answers.append(forecast.answer_requests(requests, sources, models))
         answers.fold()
