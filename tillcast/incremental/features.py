@@ -2,17 +2,17 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions import clock
+from tillcast.incremental.intervals import in_reach_of
 from tillcast.incremental.lookups import by_days, unseen
 from tillcast.models import linear
 from tillcast.operators import features
 from tillcast.operators.features import HOUR_KEY
 from tillcast.operators.joins import join_site_lookup
 from tillcast.operators.ordering import last_rows
-from tillcast.operators.segments import segment_key, split_hot_sites
 from tillcast.operators.spine import time_spans
 from tillcast.runtime import checkpoint, concurrently
 from tillcast.sources.schemas import INPUT_SCHEMAS
@@ -28,19 +28,6 @@ def _first_hours(hours: DataFrame) -> DataFrame:
     return hours.join(hours.groupBy("site_id").agg(F.min("times").alias("times")), HOUR_KEY)
 
 
-def _in_reach_of_news(hours: DataFrame, news: DataFrame) -> DataFrame:
-    """The keys of those ``hours`` that are among ``news`` or have one of them within their windows."""
-    marks = hours.select(*HOUR_KEY, F.lit(False).alias("is_new")).union(news.select(*HOUR_KEY, F.lit(True)))
-    distinct = marks.groupBy(*HOUR_KEY).agg(F.max("is_new").alias("is_new"))
-    marked = split_hot_sites(distinct, features.WARM_UP_ROWS)
-    in_order = Window.partitionBy(*segment_key(marked)).orderBy("times")
-    counted = marked.withColumn("so_far", F.count_if("is_new").over(in_order))
-    is_reached = F.col("so_far") > F.lag("so_far", features.WARM_UP_ROWS + 1, 0).over(in_order)
-    return (
-        counted.withColumn("is_reached", is_reached).where("is_reached AND NOT is_overlap").select(*HOUR_KEY)
-    )
-
-
 class FeatureStore(ABC):
     """Recomputes the feature rows that new hours can change: their own, and the 168 after each.
 
@@ -95,7 +82,7 @@ class FeatureStore(ABC):
         if self.counts_from_origin:
             moved = checkpoint(_first_hours(context).join(news, HOUR_KEY, "left_semi").select("site_id"))
             news = news.unionByName(join_site_lookup(context, moved, "left_semi"))
-        return _in_reach_of_news(context, news)
+        return in_reach_of(context, news)
 
     def _with_context(self, arrived: DataFrame) -> DataFrame:
         """The arrived hours with their sites' tails, and with the stored hours around any late ones."""
