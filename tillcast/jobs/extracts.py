@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.flags import CONSTRUCTION_RULE, OPENING_RULES, PROMOTION_RULES
-from tillcast.operators import calendars, grid, trends, weather
+from tillcast.operators import calendars, grid, grid_payloads, station_payloads, trends, weather
 from tillcast.operators.spine import time_spans
 from tillcast.runtime import concurrently
-from tillcast.sources.inputs import Inputs
+from tillcast.sources.inputs import Inputs, read_checked
 from tillcast.sources.store import publish
 
 WEATHER_HISTORY_DAYS = 300
@@ -26,14 +26,29 @@ def station_weather(
 ) -> DataFrame:
     """Write each station's recent temperature and precipitation, and report its time span."""
     (readings,) = inputs.checked("station_readings")
-    recent = weather.used_readings(
-        weather.recent_readings(_only(readings, "station_id", stations), end, days)
+    return _write_station_files(_only(readings, "station_id", stations), output, end, days)
+
+
+def payload_weather(
+    inputs: Inputs, output: str, payloads: str, end: datetime, days: int = WEATHER_HISTORY_DAYS
+) -> DataFrame:
+    """Write each station's recent weather from the provider's nested downloads, and quarantine faulty ones."""
+    nested = read_checked(inputs.spark, payloads, station_payloads.PAYLOAD_SCHEMA)
+    written, _ = concurrently(
+        inputs.spark,
+        lambda: _write_station_files(station_payloads.payload_readings(nested), output, end, days),
+        lambda: publish(station_payloads.rejected_payloads(nested), f"{output}/rejected_payloads", csv=True),
     )
+    return written
+
+
+def _write_station_files(readings: DataFrame, output: str, end: datetime, days: int) -> DataFrame:
+    recent = weather.used_readings(weather.recent_readings(readings, end, days))
     # Rebalancing gives a station one file, and splits it only if that would be very large.
     observations = weather.station_observations(recent).hint("rebalance", "station_id")
     in_order = observations.sortWithinPartitions("station_id", "times")
     written, _ = concurrently(
-        inputs.spark,
+        readings.sparkSession,
         lambda: publish(in_order, f"{output}/station_weather", csv=True, partition_by=["station_id"]),
         lambda: publish(time_spans(recent, "station_id"), f"{output}/station_spans", csv=True),
     )
@@ -74,6 +89,16 @@ def point_forecast(
     return written.read()
 
 
+def payload_forecast(
+    inputs: Inputs, output: str, payloads: str, as_of: datetime, hours_ahead: int = grid.WEATHER_HOURS
+) -> DataFrame:
+    """Write each site's weather forecast and grid point from the provider's nested runs."""
+    nested = read_checked(inputs.spark, payloads, grid_payloads.PAYLOAD_SCHEMA)
+    forecast = grid_payloads.point_forecast(nested, *inputs.checked("sites"), as_of, hours_ahead)
+    in_order = forecast.repartition("site_id").sortWithinPartitions("site_id", "times")
+    return publish(in_order, f"{output}/weather_forecast", csv=True).read()
+
+
 def search_trend(
     inputs: Inputs,
     output: str,
