@@ -37,29 +37,33 @@ def to_sites(per_code: DataFrame, sites: DataFrame, rows_per_code: int = 1) -> D
     return salted_join(site_codes(sites), per_code, ["code"], "site_id", fan_out=rows_per_code).drop("code")
 
 
-def match_codes(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """Pair the distinct locations in ``rows`` with every distinct site ``code`` that is in them.
-
-    A join on ``contains`` would compare every location with every code. Instead each location
-    lists its substrings, only of the few lengths that codes have, and these are equi-joined to
-    the codes. An empty code matches everything. Many sites may share a code, so callers add up by
-    code before they hand the totals ``to_sites``.
+def locations_holding(rows: DataFrame, texts: DataFrame, column: str) -> DataFrame:
+    """Pair the distinct locations in ``rows`` with every distinct text of a ``column`` that is in them.
 
-    The pairs are computed at once and measured, so that sales can be joined to them in place.
+    A join on ``contains`` would compare every location with every text. Instead each location
+    lists its substrings, only of the few lengths that the texts have, and these are equi-joined to
+    the texts. An empty text is in every location.
     """
-    codes = site_codes(sites)
-    code_lengths = codes.agg(F.collect_set(F.length("code"))).scalar()
+    lengths = texts.agg(F.collect_set(F.length(column))).scalar()
     substrings = "transform(sequence(1, length(apd) - size + 1), at -> substring(apd, at, size))"
-    pairs = (
+    return (
         rows.select("apd")
         .distinct()
-        .select("apd", code_lengths.alias("sizes"))
+        .select("apd", lengths.alias("sizes"))
         .select("apd", F.explode("sizes").alias("size"))
         .where("size <= length(apd)")
-        .selectExpr("apd", f"explode(array_distinct({substrings})) AS code")
-        .join(broadcast_if_small(codes.select("code")), "code", "left_semi")
+        .selectExpr("apd", f"explode(array_distinct({substrings})) AS {column}")
+        .join(broadcast_if_small(texts.select(column)), column, "left_semi")
     )
-    return broadcast_if_small(checkpoint(pairs))
+
+
+def match_codes(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """Pair the distinct locations in ``rows`` with every distinct site ``code`` that is in them.
+
+    Many sites may share a code, so callers add up by code before they hand the totals ``to_sites``.
+    The pairs are computed at once and measured, so that sales can be joined to them in place.
+    """
+    return broadcast_if_small(checkpoint(locations_holding(rows, site_codes(sites), "code")))
 
 
 def location_map(sales: DataFrame, sites: DataFrame) -> DataFrame:

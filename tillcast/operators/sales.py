@@ -23,12 +23,15 @@ class SalesRules:
 
     A large sale stands for a group that is served one after another: it gives one unit at its
     own time and one more, ``unit_minutes`` later each, for every step that its price exceeds.
+
+    With ``all_columns``, the cells of a workbook under any further headers also tell its sales apart.
     """
 
     name_part: str = "Details"
     zone: str = clock.LOCAL_ZONE
     price_steps: tuple[float, ...] = (15, 25, 35, 45, 55, 65, 75, 85, 95)
     unit_minutes: int = 3
+    all_columns: bool = False
 
     def __post_init__(self) -> None:
         if self.unit_minutes < 1 or len(self.price_steps) * self.unit_minutes > 60:
@@ -57,7 +60,8 @@ def filled_exports(rows: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFr
 
 def distinct_sales(rows: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
     """Each sale once. Rows that are equal in all export columns are one sale, in whatever file."""
-    return filled_exports(rows, rules).select(*EXPORT_COLUMNS).distinct()
+    further = [name for name in rows.columns if name == "other_cells"]
+    return filled_exports(rows, rules).select(*EXPORT_COLUMNS, *further).distinct()
 
 
 def merge_exports(rows: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:

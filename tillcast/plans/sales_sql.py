@@ -32,7 +32,8 @@ def _with_times(rows: str) -> str:
         FROM ({rows})""")
 
 
-def _filled(export_rows: str) -> str:
+def filled_exports_of(export_rows: str) -> str:
+    """SQL for the rows of the sales exports, with stand-ins for missing values."""
     return f"""
     SELECT file_name, coalesce(receipt_no, -1) AS receipt_no, coalesce(date_text, '-1') AS date_text,
            coalesce(apd, '-1') AS apd, if(price IS NULL OR isnan(price), -1, price) AS price,
@@ -44,7 +45,7 @@ def _sales(export_rows: str) -> str:
     return _with_times(f"""
         SELECT {_SALE}, count(*) AS n_copies, count(DISTINCT file_name) AS n_files,
                min(file_name) AS first_file
-        FROM ({_filled(export_rows)}) GROUP BY ALL""")
+        FROM ({filled_exports_of(export_rows)}) GROUP BY ALL""")
 
 
 def _units(export_rows: str) -> str:
@@ -55,12 +56,12 @@ def _units(export_rows: str) -> str:
     WHERE s.times IS NOT NULL"""
 
 
-def hourly_demand_of(export_rows: str) -> str:
-    """SQL for the gap-free hourly units that follow from some export rows."""
+def hourly_demand_of(export_rows: str, sites: str = "sites ON contains(apd, upper(apd_code))") -> str:
+    """SQL for the gap-free hourly units that follow from some export rows, joined to ``sites``."""
     return f"""
     WITH sold AS (
         SELECT site_id, date_trunc('hour', times) AS times, count(*) AS sales
-        FROM ({_units(export_rows)}) JOIN sites ON contains(apd, upper(apd_code)) GROUP BY ALL
+        FROM ({_units(export_rows)}) JOIN {sites} GROUP BY ALL
     ), all_hours AS (
         SELECT site_id, unnest(generate_series(min(times), max(times), INTERVAL 1 HOUR)) AS times
         FROM sold GROUP BY site_id

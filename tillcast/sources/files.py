@@ -128,19 +128,29 @@ def csv_read_options(schema: StructType) -> dict[str, str]:
     return options
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in one of the CSV files of a path."""
+    return spark.read.options(**_CSV_DIALECT).csv(path).columns
+
+
+def scan_csv(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
+    """Read CSV files that have just these columns in this order."""
+    return spark.read.schema(layout).options(**csv_read_options(layout)).csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files that share a header, whose columns may come in any order.
 
     Time text without a zone is UTC. A column that any file lacks stops the job at once; an unreadable
     value, or an empty one in a ``NOT NULL`` column, stops it when that value is read.
     """
-    header = spark.read.options(**_CSV_DIALECT).csv(path).columns
+    header = csv_header(spark, path)
     require_columns(path, schema, header)
     require_columns_in_each(spark, data_files(spark, path), schema, is_csv=True)
     layout = StructType(
         [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
     )
-    rows = spark.read.schema(layout).options(**csv_read_options(layout)).csv(path)
+    rows = scan_csv(spark, path, layout)
     required = {
         field.name: F.coalesce(field.name, F.raise_error(f"{path} has an empty {field.name}"))
         for field in schema

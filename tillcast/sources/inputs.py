@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillcast.runtime import concurrently
 from tillcast.sources import files
@@ -20,6 +20,12 @@ def _declared(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def _folders(table: StoredTable) -> list[str]:
+    if not (commits := table.commits()):
+        raise FileNotFoundError(f"{table.path} holds no finished table")
+    return [files.escape_glob(commit.folder) for commit in commits]
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()
 ) -> DataFrame:
@@ -34,9 +40,7 @@ def read_table(
     if path.endswith(".csv"):
         return files.read_csv(spark, path, schema)
     stored = StoredTable(spark, path, schema, key)
-    if not (commits := stored.commits()):
-        raise FileNotFoundError(f"{path} holds no finished table")
-    newest = files.escape_glob(commits[-1].folder)
+    newest = _folders(stored)[-1]
     uris = files.data_files(spark, newest)
     # A table in CSV is only ever replaced, so its newest commit is all of it.
     if any(uri.endswith(".csv") for uri in uris):
@@ -46,6 +50,20 @@ def read_table(
     return stored.read()
 
 
+def read_as_found(spark: SparkSession, path: str, known: StructType | str) -> DataFrame:
+    """Read a table, named as for ``read_table``, with whatever columns any of its files has.
+
+    CSV files must share their header, and their columns are text unless ``known`` gives them a type.
+    """
+    path = path.rstrip("/")
+    if path.endswith(".csv"):
+        kinds = {field.name: field.dataType for field in _declared(known)}
+        typed = (StructField(name, kinds.get(name.strip().lower(), StringType())) for name in files.csv_header(spark, path))
+        return files.scan_csv(spark, path, StructType(list(typed)))
+    folders = [path] if path.endswith(".parquet") else _folders(StoredTable(spark, path, known))
+    return spark.read.option("mergeSchema", "true").parquet(*folders)
+
+
 def read_checked(
     spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()
 ) -> DataFrame:

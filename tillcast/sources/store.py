@@ -67,6 +67,7 @@ class StoredTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._columns = [f"`{name.replace('`', '``')}`" for name in self.schema.names]
         self.key = list(key)
         self.csv = csv
         self.partition_by = [*partition_by, "part"] if part else list(partition_by)
@@ -90,11 +91,11 @@ class StoredTable:
         """Make ``rows`` the whole table. Naming a ``number`` that is already committed does nothing."""
         last = self.last_commit()
         if (number := number or last + 1) > last:
-            self._write(rows.selectExpr(*self.schema.names), number, "full")
+            self._write(rows.selectExpr(*self._columns), number, "full")
 
     def append(self, rows: DataFrame, number: int | None = None, removed: DataFrame | None = None) -> None:
         """Add or upsert rows, and hide the keys in ``removed``. ``number`` is as in ``replace``."""
-        last, rows = self.last_commit(), rows.selectExpr(*self.schema.names)
+        last, rows = self.last_commit(), rows.selectExpr(*self._columns)
         if removed is not None:
             rows = rows.unionByName(
                 removed.select(*self.key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True
@@ -135,7 +136,7 @@ class StoredTable:
         return self._shown(self._scan([commit for commit in self.commits() if commit.number > after]))
 
     def _shown(self, rows: DataFrame) -> DataFrame:
-        return (rows.where(F.isnull(_REMOVED)) if self.key else rows).selectExpr(*self.schema.names)
+        return (rows.where(F.isnull(_REMOVED)) if self.key else rows).selectExpr(*self._columns)
 
     def _live_from_newest(self) -> Iterator[Commit]:
         """The commits that no other one stands for. The folders of the others are not opened."""
@@ -180,7 +181,7 @@ class StoredTable:
         if self.key:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit_no"))
             rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
-        return rows.selectExpr(*self.schema.names, *([_REMOVED] if self.key else []))
+        return rows.selectExpr(*self._columns, *([_REMOVED] if self.key else []))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType(list(self.schema)).add("commit_no", "long")
