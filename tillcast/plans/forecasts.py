@@ -34,6 +34,11 @@ def csv_handover_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.csv_handover(Inputs(spark, data_dir), new_workspace(spark), FORECAST_AS_OF)
 
 
+def forecast_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each site's forecast rests on weather, promotions or months unlike those of its training hours."""
+    return forecasting.input_drift(Inputs(spark, data_dir), new_workspace(spark), FORECAST_AS_OF)
+
+
 def hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly predictions behind each site's daily forecast, for planning shifts."""
     data = Inputs(spark, data_dir)

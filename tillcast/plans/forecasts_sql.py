@@ -9,7 +9,7 @@ from tillcast.plans.covariates_sql import (
     latest_trend_for,
     point_forecast_for,
 )
-from tillcast.plans.history_sql import HISTORY_FEATURES, INDICATOR_LEVELS, WINDOWS, features_of
+from tillcast.plans.history_sql import HISTORY_FEATURES, INDICATOR_LEVELS, INDICATORS, WINDOWS, features_of
 from tillcast.plans.sales_sql import local_time
 
 # Every feature in model order, with its value in a row that is joined to its saved model.
@@ -79,6 +79,25 @@ _FUTURE = _future_features_for(DAILY_CALLS)
 
 FUTURE_FEATURES = f"SELECT * EXCLUDE (call_id) FROM ({_FUTURE})"
 
+
+def _by_feature(rows: str) -> str:
+    return f"""
+    UNPIVOT (SELECT site_id, {", ".join(f"{name}::DOUBLE AS {name}" for name in _FEATURE_VALUES)}
+             FROM (SELECT *, {INDICATORS} FROM ({rows})))
+    ON COLUMNS(* EXCLUDE site_id) INTO NAME feature VALUE x"""
+
+
+FORECAST_INPUT_DRIFT = f"""
+SELECT site_id, feature, past_min, past_max, past_mean, avg(x) AS future_mean,
+       if(past_max - past_min > 1e-6, (avg(x) - past_mean) / deviation, NULL) AS mean_shift,
+       count(*)::INTEGER AS n_future,
+       (count(*) FILTER (x < past_min - 1e-6 OR x > past_max + 1e-6))::INTEGER AS n_outside
+FROM (SELECT site_id, feature, min(x) AS past_min, max(x) AS past_max, avg(x) AS past_mean,
+             stddev_pop(x) AS deviation
+      FROM ({_by_feature(f"FROM ({HISTORY_FEATURES}) WHERE times <= {AS_OF}")}) GROUP BY ALL)
+JOIN ({_by_feature(FUTURE_FEATURES)}) USING (site_id, feature)
+GROUP BY site_id, feature, past_min, past_max, past_mean, deviation"""
+
 HOURLY_FORECAST = f"SELECT site_id, times, prediction FROM ({_scored(_FUTURE)})"
 
 DAILY_FORECAST_JOB = f"SELECT * EXCLUDE (call_id) FROM ({_daily(_scored(_FUTURE))})"
