@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.crossJoin.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Half an hour off UTC and with clock changes of its own, so that anything that
             # depends on the session's zone fails.
             "spark.sql.session.timeZone": "America/St_Johns",

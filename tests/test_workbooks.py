@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import AS_OF, hours
-from tests.support import arrow_table, assert_same, frame, run_sql, stored, to_pandas, tuples, utc
+from tests.support import arrow_table, assert_same, frame, run_sql, stored, to_pandas, tuples, utc, write_tables
+from tillcast import cli
 from tillcast.jobs import ingest, single_site, training
 from tillcast.plans import covariates_sql, history, history_sql, sales, sales_sql
 from tillcast.sources import workbooks
@@ -206,3 +207,24 @@ def test_one_site_from_a_folder_of_loose_files(spark, tmp_path):
         (utc("2025-05-08 00:00"), 1, 60, 1, 7.5),
         (utc("2025-05-08 01:00"), 2, 60, 1, 7.5),
     ]
+
+
+def test_further_columns_tell_sales_apart_when_asked_to(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+
+    def export(headers: list[str], *rows: str) -> bytes:
+        sale = f"{text_cells('1/2/2025, 1:30:00 PM', 'JA-01')}<c><v>9</v></c>"
+        lines = [text_cells("Date", "APD", "Price", *headers), *(sale + cells for cells in rows)]
+        return workbook("".join(f"<row>{line}</row>" for line in lines))
+
+    two, minus_one = "<c><v>2</v></c>", "<c><v>-1</v></c>"
+    exports = [
+        export([], ""),
+        export([" Seat "], "", minus_one, two, "<c><v>3</v></c>"),
+        export(["Channel", "Seat"], f"{text_cells('')}<c><v>2.0</v></c>", text_cells("web") + two),
+    ]
+    files = [(f"Details {no}", AS_OF, content) for no, content in enumerate(exports)]
+    folder = write_tables(tmp_path / "in", {"export_workbooks": files, "sites": [(1, "ja", None, None, None)]})
+    for options, units in (([], 1), (["--all-columns"], 4)):
+        cli.main(["workbook-demand", "--input", folder, "--output", f"{tmp_path}/out", *options])
+        assert tuples(stored(spark, f"{tmp_path}/out/hourly_demand")) == [(1, utc("2025-01-02 11:00"), units)]

@@ -4,9 +4,20 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
-from tillcast.jobs import best_model, extracts, forecasting, ingest, single_site, training, tuning, updates
+from tillcast.jobs import (
+    best_model,
+    bucketed,
+    extracts,
+    forecasting,
+    ingest,
+    single_site,
+    training,
+    tuning,
+    updates,
+)
 from tillcast.models.comparison import MODEL_NAMES
 from tillcast.operators.sales import SalesRules
 from tillcast.runtime import build_session
@@ -16,12 +27,20 @@ from tillcast.streaming import feeds
 JOBS = {
     "station-weather": extracts.station_weather,
     "point-forecast": extracts.point_forecast,
+    "payload-weather": extracts.payload_weather,
+    "payload-forecast": extracts.payload_forecast,
     "search-trend": extracts.search_trend,
     "rule-calendars": extracts.rule_calendars,
     "validate-exports": ingest.validate_exports,
     "read-workbooks": ingest.read_workbooks,
     "hourly-demand": ingest.hourly_demand,
     "workbook-demand": ingest.workbook_demand,
+    "pattern-demand": ingest.pattern_demand,
+    "merge-exports": ingest.merge_exports,
+    "merged-demand": ingest.merged_demand,
+    "bucket-demand": bucketed.bucket_demand,
+    "bucket-covariates": bucketed.bucket_covariates,
+    "bucketed-training-table": bucketed.training_table,
     "training-table": training.training_table,
     "workbook-training-table": training.workbook_training_table,
     "site-training-table": single_site.training_table,
@@ -32,6 +51,7 @@ JOBS = {
     "forecast-with-tuned": tuning.forecast_with_tuned,
     "forecast": forecasting.daily_forecast,
     "explain-forecast": forecasting.explain_forecast,
+    "input-drift": forecasting.input_drift,
     "backtest": forecasting.recent_backtest,
     "exports-to-forecast": forecasting.exports_to_forecast,
     "csv-handover": forecasting.csv_handover,
@@ -82,6 +102,10 @@ _OPTIONS = {
     "keywords": {"nargs": "+", "help": "only these search terms"},
     "boxes": {"nargs": "+", "help": "boxes lon_min,lat_min,lon_max,lat_max to use instead of the sites"},
     "workbook_folder": {"help": "read the sales exports from the .xlsx files in this folder"},
+    "payloads": {"metavar": "PATH", "help": "the provider's nested downloads"},
+    "site_patterns": {"metavar": "PATH", "help": "table of site_id and pattern, a regular expression"},
+    "deliveries": {"metavar": "PATH", "nargs": "+", "help": "exports with any columns"},
+    "buckets": {"type": int, "help": "number of buckets; the same for demand and covariates"},
     "table_path": {"metavar": "PATH", "help": "read this training table, not the site history"},
     "location": {"help": "regular expression for the site's till locations"},
     "site_id": {"type": int, "help": "number to give the site"},
@@ -115,6 +139,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             default=argparse.SUPPRESS,
             **_OPTIONS[parameter.name],
         )
+    if function is single_site.training_table or any(p.name == "workbook_folder" for p in parameters):
+        command.add_argument("--all-columns", action="store_true", help="tell workbook sales apart by every column")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -137,6 +163,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillcast").setLevel(logging.INFO)
     command, output = options.pop("command"), options.pop("output")
     inputs = Inputs(build_session(), options.pop("input"), dict(options.pop("table")))
+    if options.pop("all_columns", False):
+        options["rules"] = replace(options.get("rules", SalesRules()), all_columns=True)
     if command in STREAMS:
         every = options.pop("every")
         STREAMS[command](inputs, output, **options).start(every).awaitTermination()

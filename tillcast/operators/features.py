@@ -112,10 +112,11 @@ def is_warmed_up() -> Column:
     return F.col(f"temp_lag{WARM_UP_ROWS}").isNotNull()
 
 
-def windowed_hours(history: DataFrame) -> DataFrame:
+def windowed_hours(history: DataFrame, is_clustered: bool = False) -> DataFrame:
     """Every distinct hour with its weather windows and its site's first hour as ``origin``.
 
-    One shuffle and one sort serve to drop copies and to compute all windows.
+    One shuffle and one sort serve to drop copies and to compute all windows. A history that ``is_clustered``
+    by site, as a bucketed table is, stays where it is unless it has a hot site.
     """
     hours = split_hot_sites(history, WARM_UP_ROWS)
     key = segment_key(hours)
@@ -123,7 +124,7 @@ def windowed_hours(history: DataFrame) -> DataFrame:
     first_hour = F.min("times").over(
         in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    ordered = spread(hours, *key).withColumns(
+    ordered = (hours if is_clustered else spread(hours, *key)).withColumns(
         {"previous": F.lag("times").over(in_order), "origin": F.coalesce("site_start", first_hour)}
     )
     windowed = with_weather_windows(ordered.where("NOT times <=> previous"), key)
@@ -132,9 +133,9 @@ def windowed_hours(history: DataFrame) -> DataFrame:
     )
 
 
-def training_features(history: DataFrame) -> DataFrame:
+def training_features(history: DataFrame, is_clustered: bool = False) -> DataFrame:
     """Compact feature rows, with ``origin``, for each site's hours after its warm-up."""
-    hours = with_time_features(windowed_hours(history).where(is_warmed_up()))
+    hours = with_time_features(windowed_hours(history, is_clustered).where(is_warmed_up()))
     return hours.selectExpr(*FEATURE_ROW_COLUMNS, "origin", *segment_key(hours)[1:])
 
 

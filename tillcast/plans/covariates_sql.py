@@ -72,41 +72,41 @@ FROM (SELECT *, times - to_hours(row_number() OVER (PARTITION BY station_id ORDE
       FROM ({HOURLY_WEATHER}) WHERE temp_vals IS NULL OR precip_vals IS NULL) gaps
 GROUP BY station_id, run"""
 
-_GRID = """
+GRID = """
 SELECT * REPLACE (run_time AT TIME ZONE 'UTC' AS run_time, times AT TIME ZONE 'UTC' AS times,
                   if(isnan(grid_value), NULL, grid_value) AS grid_value)
 FROM forecast_grid"""
-_MEASURES = """
+MEASURES = """
 max(grid_value) FILTER (level_m = 2 AND param_name = '2 metre temperature') - 273.15 AS temp_vals,
 max(grid_value) FILTER (level_m = 10
     AND param_name = 'surface precipitation amount, rain, convective') AS precip_vals"""
 _NUMBER = r" *[+-]?(\d+\.?\d*|\.\d+) *"
-_BOXES = f"""
+BOXES = f"""
 SELECT site_id, box, (box[2] + box[4]) / 2 AS centre_lat, (box[1] + box[3]) / 2 AS centre_lon
 FROM (SELECT site_id, CASE WHEN regexp_full_match(bbox, '{",".join([_NUMBER] * 4)}')
                            THEN try_cast(string_split(bbox, ',') AS DOUBLE[]) END AS box
       FROM sites)"""
-_IN_BOX = "lon BETWEEN box[1] AND box[3] AND lat BETWEEN box[2] AND box[4]"
-_DIST2 = "(lat - centre_lat) * (lat - centre_lat) + (lon - centre_lon) * (lon - centre_lon)"
+IN_BOX = "lon BETWEEN box[1] AND box[3] AND lat BETWEEN box[2] AND box[4]"
+DIST2 = "(lat - centre_lat) * (lat - centre_lat) + (lon - centre_lon) * (lon - centre_lon)"
 _AHEAD = "run_time <= as_of AND times BETWEEN as_of AND as_of + INTERVAL 120 HOUR"
 
 
 def point_forecast_for(calls: str, usable: str = _AHEAD) -> str:
     """SQL for each call's weather, from the grid rows that are ``usable`` for it."""
     return f"""
-    SELECT call_id, site_id, as_of, times, run_time, {_MEASURES}
-    FROM (FROM ({calls}) JOIN ({_BOXES}) USING (site_id) JOIN ({_GRID}) ON {_IN_BOX}
+    SELECT call_id, site_id, as_of, times, run_time, {MEASURES}
+    FROM (FROM ({calls}) JOIN ({BOXES}) USING (site_id) JOIN ({GRID}) ON {IN_BOX}
           WHERE {usable}
           QUALIFY rank() OVER (PARTITION BY call_id
-                               ORDER BY run_time DESC, {_DIST2}, grid_row, grid_col) = 1)
+                               ORDER BY run_time DESC, {DIST2}, grid_row, grid_col) = 1)
     GROUP BY ALL"""
 
 
 POINT_FORECAST_JOB = f"SELECT * EXCLUDE (call_id, as_of) FROM ({point_forecast_for(DAILY_CALLS)})"
 
 LATEST_RUN_GRID = f"""
-SELECT grid_row, grid_col, times, run_time, min(lat) AS lat, min(lon) AS lon, {_MEASURES}
-FROM (FROM (SELECT *, {AS_OF} AS as_of FROM ({_GRID})) WHERE {_AHEAD}
+SELECT grid_row, grid_col, times, run_time, min(lat) AS lat, min(lon) AS lon, {MEASURES}
+FROM (FROM (SELECT *, {AS_OF} AS as_of FROM ({GRID})) WHERE {_AHEAD}
       QUALIFY run_time = max(run_time) OVER ())
 GROUP BY ALL"""
 
@@ -114,9 +114,9 @@ NEAREST_GRID_CELL = f"""
 SELECT site_id,
        CASE WHEN box IS NULL THEN 'bad_box' WHEN lat IS NULL THEN 'no_cell' ELSE 'ok' END
            AS box_status,
-       centre_lat, centre_lon, grid_row, grid_col, {_DIST2} AS dist2
-FROM ({_BOXES})
-LEFT JOIN (SELECT DISTINCT grid_row, grid_col, lat, lon FROM forecast_grid) ON {_IN_BOX}
+       centre_lat, centre_lon, grid_row, grid_col, {DIST2} AS dist2
+FROM ({BOXES})
+LEFT JOIN (SELECT DISTINCT grid_row, grid_col, lat, lon FROM forecast_grid) ON {IN_BOX}
 QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY dist2, grid_row, grid_col) = 1"""
 
 WEATHER_FORECAST_ERROR = f"""

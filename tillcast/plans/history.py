@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.clock import LOCAL_ZONE, UTC
-from tillcast.jobs import training
+from tillcast.jobs import bucketed, training
 from tillcast.operators import features, profiles
-from tillcast.runtime import new_workspace
+from tillcast.runtime import concurrently, new_workspace
 from tillcast.sources.inputs import Inputs
 
 
@@ -24,6 +24,13 @@ def training_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.from_training_table(table).drop("origin")
 
 
+def bucketed_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows from demand and covariates that are stored in buckets by site, and so need no shuffle."""
+    data, output = Inputs(spark, data_dir), new_workspace(spark)
+    concurrently(spark, lambda: bucketed.bucket_demand(data, output), lambda: bucketed.bucket_covariates(data, output))
+    return bucketed.bucketed_features(data, output).select(*features.FEATURE_ROW_COLUMNS)
+
+
 def workbook_training_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table as built and written from the Excel exports, in compact form."""
     table = training.workbook_training_table(Inputs(spark, data_dir), new_workspace(spark))

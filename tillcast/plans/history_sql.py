@@ -49,6 +49,8 @@ HISTORY_FEATURES = features_of(SITE_HOURS)
 
 TRAINING_TABLE_JOB = features_of(ALIGNED_HOURS)
 
+BUCKETED_TRAINING_FEATURES = TRAINING_TABLE_JOB
+
 CALENDAR_INDICATORS = f"""
 SELECT site_id, times, week(times)::INTEGER AS iso_week, {_HOURS_OPEN}, {INDICATORS}
 {_OVER_SITE_HOURS}"""

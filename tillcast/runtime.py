@@ -117,17 +117,20 @@ def in_range_of(rows: DataFrame, column: str) -> Column:
     return F.col(column).between(*bounds_of(rows, column))
 
 
+def partition_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. If it sets none, every core gets one."""
+    configured = [spark.conf.get(setting, None) for setting in _PARTITION_SETTINGS]
+    cores = spark.sparkContext.defaultParallelism
+    fallback = cores if _is_local(spark) else max(cores, _SPARK_DEFAULT_PARTITIONS)
+    return int(next(filter(None, configured), fallback))
+
+
 def spread(rows: DataFrame, *keys: str, times: int = 1) -> DataFrame:
-    """Hash rows over all shuffle partitions before a step that multiplies them or is slow per row.
+    """Hash rows over all shuffle partitions, or ``times`` as many, before a step that multiplies them or is slow.
 
     Adaptive execution sizes tasks by their input, and would give a small table to one task.
-    If the session sets no number of partitions, every core gets one. ``times`` multiplies that number.
     """
-    spark = rows.sparkSession
-    configured = [spark.conf.get(setting, None) for setting in _PARTITION_SETTINGS]
-    cores = spark.sparkContext.defaultParallelism
-    fallback = cores if _is_local(spark) else max(cores, _SPARK_DEFAULT_PARTITIONS)
-    return rows.repartition(times * int(next(filter(None, configured), fallback)), *keys)
+    return rows.repartition(times * partition_count(rows.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
