@@ -25,6 +25,14 @@ def test_a_hash_does_not_depend_on_the_rest_of_the_piece():
     assert alone.hashes[0] == among.hashes[1]
 
 
+def test_long_patterned_words_have_hashes_of_their_own():
+    one, other = ("".join(letters[n.bit_count() % 2] for n in range(1024)) for letters in ("ab", "ba"))
+    edge = ["c" * size for size in (63, 64, 65)]
+    rows = [" ".join([one, other, *edge]), (" " * 99).join([one.upper(), other, *edge, ""])]
+    hashes = texts.split_words(pa.array(rows), texts.spaced).hashes.tolist()
+    assert len(set(hashes)) == 5 and hashes[:5] == hashes[5:]
+
+
 def test_stems_ignore_endings():
     stems = texts.split_words(pa.array(["idiots idiotic idiom idio"]), texts.alphanumeric, 5).hashes
     assert stems[0] == stems[1] and len(set(stems)) == 3

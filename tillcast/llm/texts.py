@@ -4,6 +4,7 @@ Batches are cut into pieces of whole texts, so a task's working memory follows t
 its longest text, whichever is larger.
 """
 
+import hashlib
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
@@ -22,6 +23,8 @@ _SPACES = " \t\n\v\f\r"
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+# Long patterned words, such as Thue-Morse strings, collide under every polynomial modulo 2 ** 64.
+_POLYNOMIAL_LENGTH = 64
 
 
 class Words(NamedTuple):
@@ -159,4 +162,9 @@ def split_words(texts: pa.Array, rule: Callable[[str], int], stem_length: int |
     powers = _powers(len(codes))
     sums = np.add.reduceat(codes * powers, starts) * powers[::-1][starts]
     hashes = scramble(sums * pow(int(powers[-1]), -1, 1 << 64))
+    ends = np.append(starts[1:], len(codes))
+    for number in np.flatnonzero(ends - starts > _POLYNOMIAL_LENGTH).tolist():
+        stretch = codes[starts[number] : ends[number]]
+        if len(word := stretch[stretch != 0]) > _POLYNOMIAL_LENGTH:
+            hashes[number] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest())
     return Words(hashes, np.searchsorted(starts, text_bounds))
