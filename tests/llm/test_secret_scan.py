@@ -99,6 +99,7 @@ def test_redaction_replaces_the_secrets_and_nothing_else(spark):
         "use ghp_" + "Zy9" * 12 + ".": "use [SECRET].",
         "at https://user:hunter22@example.org": "at https://[SECRET]example.org",
         "Bearer " + "Qx" * 15 + " eyJ" + ".".join(["Zq" * 8] * 3): "Bearer [SECRET] [SECRET]",
+        "pi is 3.14159265358979323846, token=1234567890123456": "pi is 3.14159265358979323846, token=[SECRET]",
         "token = short": "token = short",
         "": "",
         None: None,

@@ -67,7 +67,8 @@ class SecretScanner:
     """Column expressions for the rules that ``compile_rules`` was given.
 
     Each rule takes its leftmost longest matches that do not overlap, and then drops those that are
-    too short. Matches of different rules may overlap. Every row is scanned whole and on its own.
+    too short. Matches of different rules may overlap. Every row is scanned whole and on its own, so repeated
+    rows get the same answer, other columns play no part, and an empty table stays empty.
     """
 
     rules: tuple[Rule, ...]
@@ -82,7 +83,10 @@ class SecretScanner:
         return per_text(self._spans, _SPANS, text, _PIECE_BYTES)
 
     def redacted(self, text: Column | str, placeholder: str = "[SECRET]") -> Column:
-        """The text with ``placeholder`` for each secret, or run of overlapping ones. Null stays null."""
+        """The text with ``placeholder`` for each secret, or run of overlapping ones. Null stays null.
+
+        A match of digits alone, such as an order number or the decimals of pi, is a number and stays.
+        """
         return per_text(
             lambda texts: self._redacted(texts, placeholder.encode()), "string", text, _PIECE_BYTES
         )
@@ -135,7 +139,8 @@ class SecretScanner:
     def _redacted(self, texts: pa.Array, placeholder: bytes) -> pa.Array:
         def outside_secrets(text: bytes, matches: list[_Match]) -> Iterator[bytes]:
             covered = 0
-            for start, end in sorted((match.secret_start, match.end) for match in matches):
+            secrets = (match for match in matches if not text[match.start : match.end].isdigit())
+            for start, end in sorted((match.secret_start, match.end) for match in secrets):
                 if start >= covered:
                     yield text[covered:start]
                 covered = max(covered, end)
