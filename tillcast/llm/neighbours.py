@@ -11,6 +11,7 @@ query first searches its own cell, and then only the cells that the same test ca
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -153,36 +154,15 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def nearest_neighbours(
-    queries: DataFrame,
-    vectors: DataFrame,
-    k: int = 5,
-    projections: int = 16,
-    confidence: float = 0.97,
-    part_rows: int = 8192,
-    sample_rows: int = 100_000,
-    seed: int = 0,
+def _search_all(
+    queries: DataFrame, vectors: DataFrame, search: _Search, part_rows: int, sample_rows: int, seed: int
 ) -> DataFrame:
-    """Each query's ``k`` nearest ``vectors`` found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
-
-    Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. A true neighbour
-    is found with at least the probability ``confidence``. Scores are exact cosines in double precision,
-    and ties go to the smaller id. Cells are cut on a sample of ``sample_rows``, but all rows are searched.
-
-    Rows take no part if their id is null, or their vector is null, zero, not of the commonest length or
-    has a null or non-finite component. A repeated id counts once, by its nearest vector. With fewer
-    than ``k`` candidates a query gets them all, so an empty table gives no rows.
-    """
-    vectors = _usable(vectors)
-    dimensions = vectors.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
-    has_length = F.size("embedding") == dimensions
-    directions = np.random.default_rng(seed).standard_normal((dimensions, projections))
-    search = _Search(directions, chi_square_quantile(confidence, projections), k)
-
+    """The best finds of every query in each cell that it has to visit. All vectors have the same length."""
+    k = search.k
     # Of equal vectors, only those with the k + 1 smallest ids can be in any answer. Spark applies this
     # limit in every task before the shuffle, so a vector with very many copies overloads none.
     copy_no = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    rows = stored(vectors.where(has_length).withColumn("copy", copy_no).where(F.col("copy") <= k + 1))
+    rows = stored(vectors.withColumn("copy", copy_no).where(F.col("copy") <= k + 1))
     cells = _cells(rows, search, part_rows, sample_rows, seed)
 
     def own_cell(embeddings: pa.Array) -> pa.Array:
@@ -196,9 +176,7 @@ def nearest_neighbours(
     cell = F.arrow_udf(own_cell, "long")("embedding").alias("cell")
     rows = stored(rows.select(cell, "vec_id", "embedding"))
     parts = rows.groupBy("cell").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
-    asked = stored(
-        _usable(queries).where(has_length).select(cell, F.col("vec_id").alias("query_id"), "embedding")
-    )
+    asked = stored(queries.select(cell, F.col("vec_id").alias("query_id"), "embedding"))
 
     at_home = stored(_best(_search_cells(asked.withColumn("floor", F.lit(-np.inf)), rows, parts, search), k))
     floors = at_home.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
@@ -207,4 +185,37 @@ def nearest_neighbours(
     )
     reached = F.explode(F.arrow_udf(cells_in_reach, "array<long>")("embedding", "floor"))
     elsewhere = _search_cells(bounded.withColumn("cell", reached).where("cell <> home"), rows, parts, search)
-    return _best(at_home.drop("rank").union(elsewhere), k)
+    return at_home.drop("rank").union(elsewhere)
+
+
+def nearest_neighbours(
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int = 5,
+    projections: int = 16,
+    confidence: float = 0.97,
+    part_rows: int = 8192,
+    sample_rows: int = 100_000,
+    seed: int = 0,
+) -> DataFrame:
+    """Each query's ``k`` nearest ``vectors`` found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
+
+    Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. A true neighbour
+    is found with at least the probability ``confidence``. Scores are exact cosines in double precision,
+    and ties go to the smaller id. Cells are cut on a sample of ``sample_rows``, but all rows are searched.
+
+    Rows take no part if their id is null, or their vector is null, zero or has a null or non-finite component.
+    Vectors of different lengths have no cosine, so each length is searched on its own. A repeated id counts
+    once, by its nearest vector, and other columns are ignored. With fewer than ``k`` candidates a query gets
+    them all, so an empty table gives no rows.
+    """
+    queries, vectors, size = _usable(queries), _usable(vectors), F.size("embedding")
+
+    def of_length(dimensions: int) -> DataFrame:
+        directions = np.random.default_rng(seed).standard_normal((dimensions, projections))
+        search = _Search(directions, chi_square_quantile(confidence, projections), k)
+        asked, rows = (table.where(size == dimensions) for table in (queries, vectors))
+        return _search_all(asked, rows, search, part_rows, sample_rows, seed)
+
+    lengths = [length for (length,) in queries.select(size).distinct().collect()]
+    return _best(reduce(DataFrame.union, map(of_length, lengths or [1])), k)
