@@ -6,6 +6,8 @@ of them non-zero, and only those travel to the scoring tasks.
 
 While learning, each gram is scaled by its log-count ratio (Wang and Manning, "Baselines and bigrams",
 2012). An insult then passes the penalty after few labels, and a word common to both classes hardly does.
+
+A text is scored whole and in overlapping windows, so that clean text cannot dilute a toxic passage.
 """
 
 import math
@@ -19,7 +21,16 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.sparse import SparseRows, count_cells
 from tillcast.llm.tables import draw, stored
-from tillcast.llm.texts import GOLDEN, alphanumeric, owners, per_text, pieces, scramble, split_words
+from tillcast.llm.texts import (
+    GOLDEN,
+    alphanumeric,
+    bounds_from,
+    owners,
+    per_text,
+    pieces,
+    scramble,
+    split_words,
+)
 
 # Words have the lower half of the columns and word pairs the upper, so no pair takes a word's weight.
 COLUMN_BITS = 23
@@ -33,6 +44,11 @@ PADDING_WORDS = 50
 PRIOR_TEXTS = 10
 # A gram that both classes hold equally often keeps this scale, since its frequency may still tell.
 LEAST_SCALE = 0.1
+# A window is two consecutive blocks of this many words, so neighbouring windows overlap by half.
+BLOCK_WORDS = 64
+# The more windows a text has, the likelier one looks toxic by chance. So a window's log odds are lowered by
+# this much for each factor of e by which the text is longer than a window.
+WINDOW_DISCOUNT = 0.4
 
 _HALF = 1 << (COLUMN_BITS - 1)
 
@@ -57,28 +73,36 @@ def _probability(logit: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logit)
 
 
-def gram_features(texts: pa.Array, is_used: np.ndarray | None = None) -> SparseRows:
-    """The square root of each gram's frequency per word, which does not grow with the text's length.
-
-    ``is_used`` marks the columns that are wanted, if not all are.
-    """
+def _grams(texts: pa.Array, is_used: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bounds among all their words, and the last word and the column of each wanted gram."""
     words = split_words(texts, alphanumeric)
     rows, shift = owners(words.bounds), 64 - (COLUMN_BITS - 1)
     stems = scramble(split_words(texts, alphanumeric, STEM_LENGTH).hashes)
-    grams = [(rows, hashes >> shift, np.full(len(rows), True)) for hashes in (words.hashes, stems)]
+    grams = [(0, hashes >> shift, np.full(len(rows), True)) for hashes in (words.hashes, stems)]
     for gap in range(1, MAX_SKIP + 2):
         pairs = scramble(words.hashes[:-gap] * GOLDEN + words.hashes[gap:] + (gap > 1))
-        grams.append((rows[gap:], (pairs >> shift) + _HALF, rows[gap:] == rows[:-gap]))
-    cells = []
-    for row, column, is_gram in grams:
+        grams.append((gap, (pairs >> shift) + _HALF, rows[gap:] == rows[:-gap]))
+    places, columns = [], []
+    for gap, column, is_gram in grams:
         column = column.view(np.int64)
-        keep = is_gram if is_used is None else is_gram & is_used.take(column)
-        cells.append(row[keep] << COLUMN_BITS | column[keep])
-    counts = count_cells(np.concatenate(cells), len(texts), COLUMN_BITS)
-    lengths = np.repeat((words.sizes() + PADDING_WORDS).astype(np.float32), np.diff(counts.bounds))
+        kept = np.flatnonzero(is_gram if is_used is None else is_gram & is_used.take(column))
+        places.append(kept + gap)
+        columns.append(column[kept])
+    return words.bounds, np.concatenate(places), np.concatenate(columns)
+
+
+def _frequencies(rows: np.ndarray, columns: np.ndarray, n_words: np.ndarray) -> SparseRows:
+    counts = count_cells(rows << COLUMN_BITS | columns, len(n_words), COLUMN_BITS)
+    lengths = np.repeat((n_words + PADDING_WORDS).astype(np.float32), np.diff(counts.bounds))
     return counts._replace(values=np.sqrt(counts.values / lengths))
 
 
+def gram_features(texts: pa.Array) -> SparseRows:
+    """The square root of each gram's frequency per word, which does not grow with the text's length."""
+    bounds, places, columns = _grams(texts, None)
+    return _frequencies(owners(bounds)[places], columns, np.diff(bounds))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The non-zero ``weights`` with their ``columns``; there are never more than ``2 ** COLUMN_BITS``."""
@@ -88,7 +112,11 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is toxic. A null or empty text gets the intercept's."""
+        """The probability that a text is toxic: that of all of it or of its worst window, whichever is higher.
+
+        A null or empty text gets the intercept's. Texts of any length are covered to their end. Equal texts get
+        equal scores, no other column plays a part, and an empty table stays empty.
+        """
         return per_text(self._score, "double", text)
 
     @cached_property
@@ -97,10 +125,24 @@ class ToxicityModel:
         is_used[self.columns] = True
         return is_used
 
-    def _score(self, texts: pa.Array) -> pa.Array:
-        features = gram_features(texts, self._is_used)
+    def _log_odds(self, rows: np.ndarray, columns: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        features = _frequencies(rows, columns, n_words)
         terms = features.values * self.weights[np.searchsorted(self.columns, features.columns)]
-        return pa.array(_probability(self.intercept + features.row_sums(terms)))
+        return self.intercept + features.row_sums(terms)
+
+    def _score(self, texts: pa.Array) -> pa.Array:
+        bounds, places, columns = _grams(texts, self._is_used)
+        rows, n_words = owners(bounds)[places], np.diff(bounds)
+        first_windows = bounds_from(np.maximum((n_words - 1) // BLOCK_WORDS, 1))
+        texts_of = owners(first_windows)
+        words_left = n_words[texts_of] - (np.arange(len(texts_of)) - first_windows[texts_of]) * BLOCK_WORDS
+        # A gram lies in the window that starts with its block and in the one before, if its text has those.
+        windows = first_windows[rows] + (places - bounds[rows]) // BLOCK_WORDS - np.array([[0], [1]])
+        exists = (first_windows[rows] <= windows) & (windows < first_windows[rows + 1])
+        in_windows = windows[exists], np.stack([columns, columns])[exists], words_left.clip(max=2 * BLOCK_WORDS)
+        worst = np.maximum.reduceat(self._log_odds(*in_windows), first_windows[:-1])
+        worst -= WINDOW_DISCOUNT * np.log(np.maximum(n_words / (2 * BLOCK_WORDS), 1))
+        return pa.array(_probability(np.maximum(self._log_odds(rows, columns, n_words), worst)))
 
 
 def gram_scales(examples: pa.Table, toxic_share: float) -> np.ndarray:
