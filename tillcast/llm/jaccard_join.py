@@ -3,6 +3,8 @@
 1. Documents with the same shingles collapse into one text, however many they are.
 2. Texts that share a band of their MinHash signatures with another are put into blocks, by their
    largest band bucket, so similar texts lie together. A large bucket makes several blocks.
+   A common template crowds buckets with texts that are not near copies. The texts of crowded buckets
+   are therefore filed under their rarest shingles instead, one of which any two near copies share.
 3. Two blocks that share a bucket are a tile, the unit of work. Within a tile, signatures are compared
    a step at a time, and a pair is dropped once its posterior probability of reaching the threshold is
    below the tolerance (Satuluri and Parthasarathy, "Bayesian locality sensitive hashing", 2012).
@@ -18,14 +20,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm import shingles
 from tillcast.llm.components import connected_components
 from tillcast.llm.shingles import HASHES, ShingleSets
 from tillcast.llm.tables import join_lookup, row_key, stored
-from tillcast.llm.texts import bounds_from, pieces
+from tillcast.llm.texts import bounds_from, per_text, pieces
 from tillcast.operators.joins import salted_join
 from tillcast.runtime import broadcast_if_small, checkpoint, spread
 
@@ -36,7 +38,8 @@ class JoinSettings:
 
     With bands of six, a pair at exactly 0.8 shares none with probability 6e-5, and one at 0.85 with
     3e-7; lower thresholds need shorter bands. Pruning drops such a pair with a probability of a few
-    dozen times ``tolerance``. A block has about ``block_texts`` texts or ``block_shingles`` at most.
+    dozen times ``tolerance``. A block has about ``block_texts`` texts or ``block_shingles`` at most,
+    and a bucket with more texts than a block is crowded.
     """
 
     threshold: float = 0.8
@@ -47,7 +50,7 @@ class JoinSettings:
     block_shingles: int = 1 << 18
 
 
-def _sign(docs: DataFrame, width: int) -> DataFrame:
+def _sign(docs: DataFrame, width: int, band_hashes: int) -> DataFrame:
     """Each row's number of shingles, and if it has any, their ``fingerprint`` and ``signature``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +64,7 @@ def _sign(docs: DataFrame, width: int) -> DataFrame:
                     "row_key": piece["row_key"],
                     "size": sets.sizes(),
                     "fingerprint": pa.array(filled.fingerprints()).take(place),
-                    "signature": pa.array(map(bytes, filled.signatures()), pa.binary()).take(place),
+                    "signature": pa.array(map(bytes, filled.signatures(band_hashes)), pa.binary()).take(place),
                 }
             )
 
@@ -71,15 +74,45 @@ def _sign(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _blocks_and_tiles(texts: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries whose ``bucket`` has others, with its ``count``."""
+    shared = stored(entries.groupBy("bucket").count().where("count > 1"))
+    return join_lookup(entries, shared, ["bucket"], "fingerprint")
+
+
+def _with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    return docs.select(row_key(), "text").join(broadcast_if_small(stored(wanted)), "row_key").distinct()
+
+
+def _rarest_shingles(docs: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each text under so many of its rarest shingles that the others are too few to reach the threshold."""
+    width = settings.width
+
+    def listed(piece: pa.Array) -> pa.Array:
+        sets = shingles.shingle_sets(piece, width)
+        return pa.ListArray.from_arrays(sets.bounds, sets.hashes.view(np.int64))
+
+    fetched = _with_texts(docs, texts.select("row_key", "fingerprint", "size"))
+    held = stored(fetched.select("fingerprint", "size", per_text(listed, "array<long>", "text").alias("shingles")))
+    counted = _in_shared_buckets(held.selectExpr("fingerprint", "size", "explode(shingles) AS bucket"))
+    commonest_first = F.row_number().over(Window.partitionBy("fingerprint").orderBy(F.desc("count"), "bucket"))
+    is_rare = commonest_first >= F.floor(settings.threshold * F.col("size"))
+    return stored(counted.withColumn("is_rare", is_rare).where("is_rare").select("fingerprint", "size", "bucket"))
+
+
+def _blocks_and_tiles(docs: DataFrame, texts: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
     """The ``block`` of each ``fingerprint`` that shares a bucket, and the tiles."""
     step = settings.band_hashes
     bands = [
-        F.xxhash64(F.lit(at), F.substring("signature", at, step)) for at in range(1, HASHES - step + 2, step)
+        f"xxhash64({no}, substr(signature, {no * step + 1}, {step}), substr(signature, {HASHES + 2 * no + 1}, 2))"
+        for no in range(HASHES // step)
     ]
-    entries = texts.select("fingerprint", "size", F.explode(F.array(bands)).alias("bucket"))
-    shared = stored(entries.groupBy("bucket").count().where("count > 1"))
-    members = stored(join_lookup(entries, shared, ["bucket"], "fingerprint"))
+    entries = texts.selectExpr("fingerprint", "size", f"explode(array({', '.join(bands)})) AS bucket")
+    members, is_crowded = stored(_in_shared_buckets(entries)), F.col("count") > settings.block_texts
+    if not members.where(is_crowded).isEmpty():
+        crowd = texts.join(members.where(is_crowded), "fingerprint", "left_semi")
+        refiled = _in_shared_buckets(_rarest_shingles(docs, crowd, settings))
+        members = members.where(~is_crowded).unionByName(refiled)
 
     largest_bucket = F.max(F.struct("count", "bucket")).bucket
     homes = stored(members.groupBy("fingerprint", "size").agg(largest_bucket.alias("home")))
@@ -94,13 +127,17 @@ def _blocks_and_tiles(texts: DataFrame, settings: JoinSettings) -> tuple[DataFra
     return blocks, meetings.where("left <= right").select("left", "right").distinct()
 
 
-def _with_blocks(tiles: DataFrame, packed: DataFrame) -> DataFrame:
-    """Attach both sides' rows of ``packed``, as ``left_block`` and ``right_block``."""
-    for side in ("left", "right"):
+def _with_blocks(tiles: DataFrame, packed: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Attach both sides' rows of ``packed``, as ``left_block`` and ``right_block``.
+
+    A block that lies in many tiles is copied to several tasks.
+    """
+    for side, other in (("left", "right"), ("right", "left")):
         contents = packed.select(
             F.col("block").alias(side), F.struct(*packed.columns[1:]).alias(f"{side}_block")
         )
-        tiles = spread(tiles, side).join(contents.hint("merge"), side)
+        dealt = spread(contents, side).hint("merge")
+        tiles = salted_join(tiles, dealt, [side], other, fan_out=settings.block_shingles)
     return tiles
 
 
@@ -141,10 +178,11 @@ def _prune(texts: DataFrame, blocks: DataFrame, tiles: DataFrame, settings: Join
             if surviving := [tile for tile in pruned if tile["bits"]]:
                 yield pa.RecordBatch.from_pylist(surviving)
 
-    listed = F.sort_array(F.collect_list(F.struct("fingerprint", "size", "signature"))).alias("texts")
+    signed = F.struct("fingerprint", "size", F.substring("signature", 1, HASHES).alias("signature"))
+    listed = F.sort_array(F.collect_list(signed)).alias("texts")
     packed = checkpoint(texts.join(blocks, "fingerprint").groupBy("block").agg(listed))
     layout = "left long, right long, left_ids array<long>, right_ids array<long>, bits binary"
-    return stored(_with_blocks(tiles, packed).mapInArrow(prune, layout))
+    return stored(_with_blocks(tiles, packed, settings).mapInArrow(prune, layout))
 
 
 def _shingle_blocks(docs: DataFrame, texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
@@ -169,8 +207,8 @@ def _shingle_blocks(docs: DataFrame, texts: DataFrame, candidates: DataFrame, wi
         candidates.select(F.col(side).alias("block"), F.explode(f"{side}_ids")) for side in ("left", "right")
     ]
     survivors = sides[0].union(sides[1]).toDF("block", "fingerprint").distinct()
-    wanted = stored(survivors.join(texts, "fingerprint").select("row_key", "block", "fingerprint", "copies"))
-    fetched = docs.select(row_key(), "text").join(broadcast_if_small(wanted), "row_key").distinct()
+    wanted = survivors.join(texts, "fingerprint").select("row_key", "block", "fingerprint", "copies")
+    fetched = _with_texts(docs, wanted)
     layout = "block long, ids array<long>, copies array<long>, sizes array<long>, hashes binary"
     return checkpoint(fetched.groupBy("block").applyInArrow(pack, layout))
 
@@ -205,14 +243,14 @@ def _links(docs: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFra
             found = np.hstack([_verify_tile(tile, threshold) for tile in batch.to_struct_array()])
             yield pa.record_batch(list(found), ["fingerprint", "links", "root"])
 
-    candidates = _prune(texts, *_blocks_and_tiles(texts, settings), settings)
-    tiles = _with_blocks(candidates, _shingle_blocks(docs, texts, candidates, settings.width))
+    candidates = _prune(texts, *_blocks_and_tiles(docs, texts, settings), settings)
+    tiles = _with_blocks(candidates, _shingle_blocks(docs, texts, candidates, settings.width), settings)
     return stored(tiles.mapInArrow(verify, "fingerprint long, links long, root long").where("links > 0"))
 
 
 def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Every row, with ``component``, ``class_id``, ``class_size`` and ``n_links`` if it is linked to any."""
-    rows = _sign(docs, settings.width)
+    rows = _sign(docs, settings.width, settings.band_hashes)
     equal_rows = rows.where("size > 0").groupBy("fingerprint", "size", "signature")
     least = (F.min(name).alias(name) for name in ("doc_id", "row_key"))
     texts = stored(equal_rows.agg(*least, F.count("*").alias("copies")))
@@ -242,7 +280,8 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
     ``n_links`` counts the other rows that are at least as similar as the threshold, copies and repeated
     rows included. A class is what links connect, and is named by its least non-null ``doc_id``. A null or
-    blank text is linked to nothing. An empty table gives no rows.
+    blank text is linked to nothing, a very long one is compared whole, and a pair exactly at the threshold is
+    linked. Other columns are ignored. An empty table gives no rows.
     """
     return _classified(docs, settings).selectExpr(
         "doc_id",

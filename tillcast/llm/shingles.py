@@ -32,14 +32,22 @@ class ShingleSets(NamedTuple):
         """One 64-bit hash of each set, none of which may be empty."""
         return np.add.reduceat(self.hashes, self.bounds[:-1]).view(np.int64)
 
-    def signatures(self) -> np.ndarray:
-        """``HASHES`` bytes for each set, none of which may be empty."""
+    def signatures(self, band_hashes: int | None = None) -> np.ndarray:
+        """``HASHES`` bytes for each set, none of which may be empty.
+
+        With ``band_hashes``, two check bytes follow for each band of so many minimums. Without them, a band
+        would now and then equal another that differs in a minimum.
+        """
         values = self.hashes.astype(np.uint32)
         multipliers = scramble(np.arange(1, HASHES + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | 1
         least = np.stack(
             [np.minimum.reduceat(values * factor, self.bounds[:-1]) for factor in multipliers], 1
         )
-        return scramble(least).astype(np.uint8)
+        mixed = scramble(least)
+        if not band_hashes:
+            return mixed.astype(np.uint8)
+        checks = np.add.reduceat(mixed >> 8, np.arange(0, HASHES, band_hashes), axis=1).astype("<u2")
+        return np.hstack([mixed.astype(np.uint8), checks.view(np.uint8)])
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
