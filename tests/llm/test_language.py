@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -39,6 +41,45 @@ def test_unseen_texts_get_their_language(spark, model):
     assert all(row.found.lang == row.lang and 0 < row.found.similarity <= 1 for row in rows)
 
 
+def test_cosines_are_those_of_dense_unhashed_vectors(spark):
+    def grams(text: str) -> Counter:
+        padded = [f" {word} " for word in text.split()]
+        places = ((word, at) for word in padded for at in range(1, len(word) - 1))
+        return Counter(gram for w, at in places for gram in (w[at], w[at - 1 : at + 1], w[at - 1 : at + 2]))
+
+    def unit(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.div(np.linalg.norm(rows, axis=1), axis=0)
+
+    known, unseen = labelled(range(90)), labelled(range(90, 150))
+    counts = pd.DataFrame([grams(text) for _, text, _ in known + unseen])
+    vectors = unit(((1 + np.log(counts)) * (1 + np.log(91 / (1 + counts[:90].count())))).fillna(0))
+    cosines = vectors[90:] @ unit(vectors[:90].groupby(np.array([lang for *_, lang in known])).sum()).T
+    fitted = language.fit_languages(documents(spark, known), centroids_per_language=1)
+    found = sorted(identified(spark, fitted, unseen))
+    assert [row.found.nearest_lang for row in found] == cosines.idxmax(axis=1).tolist()
+    # A few grams share a hash.
+    np.testing.assert_allclose([row.found.similarity for row in found], cosines.max(axis=1), atol=0.01)
+
+
+def test_each_centroid_is_the_mean_direction_of_the_texts_nearest_to_it():
+    idf = np.ones(1 << language.GRAM_BITS, np.float32)
+    vectors = language.tf_idf(pa.array([text for _, text, _ in labelled(range(60))]), idf)
+    dense = np.zeros((60, len(idf)))
+    for number, row in enumerate(dense):
+        np.put(row, *vectors.row(number))
+    centroids = language.spherical_kmeans(vectors, 4)
+    for cluster in set(nearest := (dense @ centroids).argmax(axis=1)):
+        total = dense[nearest == cluster].sum(axis=0)
+        np.testing.assert_allclose(centroids[:, cluster], total / np.linalg.norm(total), atol=1e-6)
+
+
+def test_a_tie_goes_to_the_first_language_and_too_many_languages_are_refused(spark):
+    twins = language.fit_languages(documents(spark, [(1, "same words", "zz"), (2, "same words", "aa")]))
+    assert [row.found.lang for row in identified(spark, twins, [(3, "same words")])] == ["aa"]
+    with pytest.raises(ValueError, match="more than 256"):
+        language.fit_languages(documents(spark, [(n, "word", f"l{n}") for n in range(257)]))
+
+
 def test_texts_of_other_languages_are_rejected(spark, model):
     foreign = [(1, "kyllä täällä myydään pyykkiä " * 10), (2, "это совсем другой язык"), (3, "qqq www kkk")]
     for row in identified(spark, model, foreign):

@@ -4,9 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import SCHEMAS, documents, odd_texts, words
+from tests.llm.corpus import SCHEMAS, document_rows, documents, odd_texts, words, write_corpus
 from tests.support import frame, to_pandas
-from tillcast.llm import quality
+from tillcast.llm import quality, queries
 
 JUDGED = "doc_id bigint, host string, path string, evidence double"
 
@@ -78,3 +78,48 @@ def test_sparse_sites_shrink_to_the_corpus_and_a_row_never_vouches_for_itself(sp
     rate = to_pandas(quality.pool_by_site(frame(spark, JUDGED, rows))).groupby("host").path_rate.mean()
     assert rate.large < 0.02 < rate.small < rate.lone_bad == pytest.approx(rate.lone_good)
     assert 0.4 < rate.lone_good < 0.6
+
+
+def test_a_paths_rate_is_the_posterior_mean_given_all_other_rows(spark):
+    generator = np.random.default_rng(1)
+    hosts, paths = generator.geometric(0.2, 300), generator.integers(4, size=300)
+    evidence = 2 * np.sin(3 * hosts) + np.sin(hosts * (paths + 1)) + generator.normal(size=300)
+    rows = zip(range(300), map(str, hosts), map(str, paths), evidence)
+    found = to_pandas(quality.pool_by_site(frame(spark, JUDGED, rows))).sort_values("doc_id", ignore_index=True)
+
+    def variance_between(families, noise: float) -> float:
+        excess = sum(w @ (m - np.average(m, weights=w)) ** 2 / noise - len(w) + 1 for w, m in families)
+        return excess / sum(w.sum() - w @ w / w.sum() for w, _ in families)
+
+    scores, by_path = found.text_score.to_numpy(), found.groupby(["host", "path"]).text_score
+    noise = np.square(scores - by_path.transform("mean")).sum() / (300 - by_path.ngroups)
+    families = [site.to_numpy().T for _, site in by_path.agg(["size", "mean"]).groupby("host")]
+    path_variance = variance_between(families, noise)
+    credited = [(sizes / (1 + path_variance * sizes), means) for sizes, means in families]
+    host_variance = variance_between([np.array([(w.sum(), np.average(m, weights=w)) for w, m in credited]).T], noise)
+
+    shared = np.equal.outer(hosts, hosts) * (host_variance + path_variance * np.equal.outer(paths, paths))
+    mean = np.average(scores, weights=np.linalg.solve(shared + np.eye(300), np.ones(300)))
+    for row, others in enumerate(~np.eye(300, dtype=bool)):
+        weights = np.linalg.solve(shared[others][:, others] + np.eye(299), shared[row, others])
+        assert found.path_rate[row] == pytest.approx(mean + weights @ (scores[others] - mean))
+    odds = np.exp(evidence) * found.path_rate / (1 - found.path_rate)
+    np.testing.assert_allclose(found.score, odds / (1 + odds))
+
+
+def test_the_same_doubtful_page_is_kept_on_a_good_host_only(spark, tmp_path):
+    rows, doubtful = [example(number) for number in range(240)], "ONE 2 ONE 2 ?"
+    rows += [(1000 + number, doubtful, number % 2) for number in range(40)]
+    pages = [(n, f"https://{['junk', 'prose'][good]}.example/a/{n}", f"<p>{text}</p>") for n, text, good in rows[:240]]
+    pages += [(2000, "https://junk.example/a/1", doubtful), (2001, "https://prose.example/a/1", doubtful)]
+    # The broken markup is made up for the test.
+    pages += [(3000, None, None), (3001, "no url", "<script>never closed"), (3002, "//h", "<p <b>a < b</i")]
+    folder = write_corpus(
+        tmp_path,
+        documents=document_rows(row[:2] for row in rows),
+        labels=[(doc_id, good, None) for doc_id, _, good in rows],
+        pages=pages,
+    )
+    kept = dict(queries.page_quality(spark, folder).select("page_id", "keep").collect())
+    assert len(kept) == len(pages) and None not in kept.values()
+    assert (kept[2000], kept[2001]) == (False, True)

@@ -44,6 +44,21 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
+def test_the_sample_mix_meets_targets_that_are_shared_out_one_by_one(spark, sample_dir):
+    docs = pd.read_parquet(f"{sample_dir}/documents.parquet").fillna({"text": "", "source": "\U0010ffff"})
+    docs["n_words"] = [len(text.encode().split()) for text in docs.text]
+    limits = 3 * docs.groupby("source").n_words.sum()
+    weights, targets = pd.Series([(5, 2, 1)[n % 3] for n in range(len(limits))], limits.index), 0.0 * limits
+    while (unshared := docs.n_words.sum() - targets.sum()) > 1e-6:
+        open_weights = weights * (targets < limits)
+        targets = (targets + unshared * open_weights / open_weights.sum()).clip(upper=limits)
+    found = to_pandas(queries.source_mix(spark, sample_dir).drop("source")).merge(docs)
+    assert len(found) == len(docs) and (found["size"] == found.n_words).all()
+    assert found.target.tolist() == pytest.approx(found.source.map(targets).tolist())
+    assert (found.taken <= 3 * found.n_words).all()
+    assert (found.groupby("source").taken.sum() - targets).abs().max() <= 1
+
+
 def test_held_out_sample_documents_get_their_language(spark, sample_dir):
     found = held_out(spark, queries.document_languages, sample_dir, "documents", 2, 4)
     assert (found.lang_pred == found.lang).mean() >= 0.98

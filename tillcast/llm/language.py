@@ -99,7 +99,8 @@ class LanguageModel:
 
         ``lang`` is ``nearest_lang``, or ``und`` for a rejected text. Both are ``und``, at similarity
         0, for a null text, one without letters, or a model without languages. Ties go to the first
-        language in code point order.
+        language in code point order. Texts of any length are read whole, no other column plays a part,
+        and an empty table stays empty.
         """
         return per_text(self._identify, _RESULT, text)
 
@@ -151,7 +152,8 @@ def fit_languages(
     Document frequencies are counted over all examples. Centroids and radii are fitted, one task per
     language, on at most ``rows_per_language`` whole texts. A text is rejected when its cosine falls
     more than the share ``tolerance`` below what is typical. Rows without a language or a letter are
-    not examples, and repeated rows count as often as they occur.
+    not examples, and repeated rows count as often as they occur. More than ``MAX_LANGUAGES`` languages
+    raise ``ValueError``.
     """
     examples = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = dict(examples.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())

@@ -21,7 +21,10 @@ DRAW_SLICES = 4096
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """Store each row's ``doc_id``, ``row_key``, ``source`` and ``size`` in words. A null text has none."""
+    """Store each row's ``doc_id``, ``row_key``, ``source`` and ``size`` in words, and no other column.
+
+    A null text has no words.
+    """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     return stored(docs.select("doc_id", row_key(), "source", size.alias("size")))
 
@@ -123,7 +126,8 @@ def plan_mix(
     as well. The result is the same for any partitioning.
 
     Null is a source like any other. A source without a positive weight and a document without
-    words get no copies. Every row counts, also a repeated one. No rows give no rows.
+    words get no copies. Every row counts, also a repeated one; of rows with equal draws, the smaller
+    ``doc_id`` is taken first. A very long document is taken whole or not at all. No rows give no rows.
     """
     drawn = sizes.withColumns({"source_key": group_key("source"), "draw": draw(seed, "row_key")})
     drawn = drawn.withColumn("slice", F.floor(F.col("draw") * DRAW_SLICES))

@@ -349,7 +349,8 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``unigram_score`` (log10
     probability under add-one word frequencies) and ``score`` (under the trigram model, whose stored
-    probabilities are rounded to one byte). A null text is empty, and so is just its end token.
+    probabilities are rounded to one byte). A null text is empty, and so is just its end token. Very long
+    texts are scored whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = _keyed(docs)
     terms = per_text(

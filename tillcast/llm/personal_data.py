@@ -196,7 +196,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``doc_id`` and ``spans`` for each row of ``docs``, from a classifier learned on all of them.
 
     The texts are read once and never shuffled. A null or empty text has no spans, a repeated row is
-    answered as often as it occurs, and an empty table gives no rows.
+    answered as often as it occurs, very long texts are read whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     found = stored(docs.select("doc_id", candidates("text").alias("candidates")))
     return found.select("doc_id", fit_span_classifier(found).spans("candidates", threshold).alias("spans"))

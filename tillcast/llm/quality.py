@@ -234,7 +234,8 @@ def score_quality(docs: DataFrame, classifier: TextClassifier) -> DataFrame:
     """One row for each row of ``docs`` (``doc_id``, ``text``, ``host``, ``path``); see ``pool_by_site``.
 
     A null text is empty. A null host or path is a site like any other, and a repeated row counts for
-    its site as often as it occurs. An empty table gives no rows.
+    its site as often as it occurs. Very long texts are read whole, and equal texts of one site get equal
+    scores. Other columns are ignored. An empty table gives no rows.
     """
     judged = stored(docs.select("doc_id", "host", "path", classifier.evidence("text").alias("evidence")))
     return pool_by_site(judged, classifier.base_log_odds)
