@@ -31,6 +31,8 @@ from tillcast.llm.texts import bounds_from, per_text, pieces
 from tillcast.operators.joins import salted_join
 from tillcast.runtime import broadcast_if_small, checkpoint, spread
 
+_TILES_PER_COPY = 8
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -124,20 +126,23 @@ def _blocks_and_tiles(docs: DataFrame, texts: DataFrame, settings: JoinSettings)
     present = stored(members.join(blocks, "fingerprint").select("bucket", "block").distinct())
     sides = present.toDF("bucket", "left"), present.toDF("bucket", "right")
     meetings = salted_join(*sides, ["bucket"], "left", fan_out=1000)
-    return blocks, meetings.where("left <= right").select("left", "right").distinct()
+    return blocks, stored(meetings.where("left <= right").select("left", "right").distinct())
 
 
-def _with_blocks(tiles: DataFrame, packed: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Attach both sides' rows of ``packed``, as ``left_block`` and ``right_block``.
+def _with_blocks(tiles: DataFrame, packed: DataFrame) -> DataFrame:
+    """Attach both sides' rows of ``packed`` to stored tiles, as ``left_block`` and ``right_block``.
 
     A block that lies in many tiles is copied to several tasks.
     """
+    uses = tiles.selectExpr("explode(array(left, right)) AS block").groupBy("block").count()
+    busy = stored(uses.selectExpr("block", f"ceil(count / {_TILES_PER_COPY}) AS parts").where("parts > 1"))
+    busy, parts = broadcast_if_small(busy), F.coalesce("parts", F.lit(1))
+    part = F.explode(F.sequence(F.lit(0), parts - 1))
+    copies = packed.join(busy, "block", "left").select("block", part, F.struct(*packed.columns[1:]))
     for side, other in (("left", "right"), ("right", "left")):
-        contents = packed.select(
-            F.col("block").alias(side), F.struct(*packed.columns[1:]).alias(f"{side}_block")
-        )
-        dealt = spread(contents, side).hint("merge")
-        tiles = salted_join(tiles, dealt, [side], other, fan_out=settings.block_shingles)
+        salted = tiles.join(busy.toDF(side, "parts"), side, "left").withColumn("part", F.pmod(other, parts))
+        contents = copies.toDF(side, "part", f"{side}_block").hint("merge")
+        tiles = spread(salted, side, "part").join(contents, [side, "part"]).drop("part", "parts")
     return tiles
 
 
@@ -182,7 +187,7 @@ def _prune(texts: DataFrame, blocks: DataFrame, tiles: DataFrame, settings: Join
     listed = F.sort_array(F.collect_list(signed)).alias("texts")
     packed = checkpoint(texts.join(blocks, "fingerprint").groupBy("block").agg(listed))
     layout = "left long, right long, left_ids array<long>, right_ids array<long>, bits binary"
-    return stored(_with_blocks(tiles, packed, settings).mapInArrow(prune, layout))
+    return stored(_with_blocks(tiles, packed).mapInArrow(prune, layout))
 
 
 def _shingle_blocks(docs: DataFrame, texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
@@ -244,7 +249,7 @@ def _links(docs: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFra
             yield pa.record_batch(list(found), ["fingerprint", "links", "root"])
 
     candidates = _prune(texts, *_blocks_and_tiles(docs, texts, settings), settings)
-    tiles = _with_blocks(candidates, _shingle_blocks(docs, texts, candidates, settings.width), settings)
+    tiles = _with_blocks(candidates, _shingle_blocks(docs, texts, candidates, settings.width))
     return stored(tiles.mapInArrow(verify, "fingerprint long, links long, root long").where("links > 0"))
 
 
