@@ -58,8 +58,9 @@ def read_as_found(spark: SparkSession, path: str, known: StructType | str) -> Da
     path = path.rstrip("/")
     if path.endswith(".csv"):
         kinds = {field.name: field.dataType for field in _declared(known)}
-        typed = (StructField(name, kinds.get(name.strip().lower(), StringType())) for name in files.csv_header(spark, path))
-        return files.scan_csv(spark, path, StructType(list(typed)))
+        header = files.csv_header(spark, path)
+        layout = StructType([StructField(name, kinds.get(name.strip().lower(), StringType())) for name in header])
+        return files.scan_csv(spark, path, layout)
     folders = [path] if path.endswith(".parquet") else _folders(StoredTable(spark, path, known))
     return spark.read.option("mergeSchema", "true").parquet(*folders)
 
