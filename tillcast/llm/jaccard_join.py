@@ -20,18 +20,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm import shingles
 from tillcast.llm.components import connected_components
 from tillcast.llm.shingles import HASHES, ShingleSets
-from tillcast.llm.tables import join_lookup, row_key, stored
-from tillcast.llm.texts import bounds_from, per_text, pieces
+from tillcast.llm.tables import join_lookup, row_key, stored, summed
+from tillcast.llm.texts import bounds_from, owners, per_text, pieces
 from tillcast.operators.joins import salted_join
 from tillcast.runtime import broadcast_if_small, checkpoint, spread
 
 _TILES_PER_COPY = 8
+_SHINGLE_SLOTS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -87,19 +88,32 @@ def _with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _rarest_shingles(docs: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each text under so many of its rarest shingles that the others are too few to reach the threshold."""
-    width = settings.width
+    """Each text under so many of its rarest shingles that the others are too few to reach the threshold.
 
-    def listed(piece: pa.Array) -> pa.Array:
+    That loses no pair under any order that all texts share. So shingles are ordered by a table of counts
+    of a fixed size, in which several share a slot, and only the chosen ones become rows.
+    """
+    width, threshold = settings.width, settings.threshold
+    fetched = stored(_with_texts(docs, texts.select("row_key", "fingerprint", "size")))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros(_SHINGLE_SLOTS)
+        for piece in pieces(batches):
+            np.add.at(counts, shingles.shingle_sets(piece["text"], width).hashes % _SHINGLE_SLOTS, 1.0)
+        return counts
+
+    frequencies = summed(fetched.select("text"), count, (_SHINGLE_SLOTS,))
+
+    def rarest(piece: pa.Array) -> pa.Array:
         sets = shingles.shingle_sets(piece, width)
-        return pa.ListArray.from_arrays(sets.bounds, sets.hashes.view(np.int64))
-
-    fetched = _with_texts(docs, texts.select("row_key", "fingerprint", "size"))
-    held = stored(fetched.select("fingerprint", "size", per_text(listed, "array<long>", "text").alias("shingles")))
-    counted = _in_shared_buckets(held.selectExpr("fingerprint", "size", "explode(shingles) AS bucket"))
-    commonest_first = F.row_number().over(Window.partitionBy("fingerprint").orderBy(F.desc("count"), "bucket"))
-    is_rare = commonest_first >= F.floor(settings.threshold * F.col("size"))
-    return stored(counted.withColumn("is_rare", is_rare).where("is_rare").select("fingerprint", "size", "bucket"))
+        rows, sizes = owners(sets.bounds), sets.sizes()
+        ordered = sets.hashes[np.lexsort((sets.hashes, frequencies[sets.hashes % _SHINGLE_SLOTS], rows))]
+        needed = np.minimum(sizes - (threshold * sizes).astype(np.int64) + 1, sizes)
+        is_needed = np.arange(len(rows)) < (sets.bounds[:-1] + needed)[rows]
+        return pa.ListArray.from_arrays(bounds_from(needed), ordered[is_needed].view(np.int64))
+
+    buckets = F.explode(per_text(rarest, "array<long>", "text"))
+    return stored(fetched.select("fingerprint", "size", buckets.alias("bucket")))
 
 
 def _blocks_and_tiles(docs: DataFrame, texts: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
