@@ -24,6 +24,11 @@ _WORDS_PER_CALL = 2048
 # Gives each word's tokens as little-endian unsigned 32-bit numbers.
 WordEncoder = Callable[[list[bytes]], list[bytes]]
 
+# A byte-level vocabulary writes these bytes as themselves, and the others as the characters from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_HIDDEN = [byte for byte in range(256) if byte not in _PRINTABLE]
+BYTE_ALPHABET = "".join(chr(byte if byte in _PRINTABLE else 0x100 + _HIDDEN.index(byte)) for byte in range(256))
+
 _SPACE = ord(" ")
 # In UTF-8, every white-space character starts with one of these bytes.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])

@@ -6,6 +6,8 @@ over the corpus is needed beforehand. A manifest lists the shards in order with
 Files that it does not list, such as those of a task that was lost, are never read.
 """
 
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -29,6 +31,8 @@ SHARD_TOKENS = 1 << 23
 BLOCK_TOKENS = 1 << 15
 READ_TOKENS = 1 << 22
 
+# The byte-level pattern never splits such a word.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]*")
 _SHARD_FIELDS = """file string, n_documents bigint, n_tokens bigint, n_bytes bigint,
                    first_doc_id bigint, last_doc_id bigint, start bigint"""
 
@@ -40,22 +44,37 @@ def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
     return subwords.packed_runs(np.array(encoded.ids), sizes)
 
 
+def _encode_byte_level(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """Plain words go straight to the tokenizer's model, which spares the library's tracking of offsets."""
+    tokenize, alphabet = tokenizer.model.tokenize, subwords.BYTE_ALPHABET
+    is_plain = [bool(_PLAIN_WORD.fullmatch(word.decode(errors="replace"))) for word in words]
+    others = iter(_encode_words(tokenizer, [word for word, plain in zip(words, is_plain) if not plain]))
+    return [
+        array("I", [token.id for token in tokenize(word.decode("latin-1").translate(alphabet))]).tobytes()
+        if plain
+        else next(others)
+        for word, plain in zip(words, is_plain)
+    ]
+
+
 def _token_ids(texts: pa.Array, worker: dict) -> tuple[np.ndarray, np.ndarray]:
     """All ids of some texts and each text's bounds. ``worker`` outlives the task, and keeps the tokenizer."""
-    if "tokenizer" not in worker:
+    if "encode" not in worker:
         tokenizer = Tokenizer.from_buffer(worker["definition"])
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = worker["special_as_text"]
-        worker.update(tokenizer=tokenizer, cache={}, may_cut=subwords.splits_at_words(worker["definition"]))
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        may_cut = subwords.splits_at_words(worker["definition"])
+        encode = _encode_byte_level if may_cut and not any(map(_PLAIN_WORD.fullmatch, added)) else _encode_words
+        worker.update(encode=partial(encode, tokenizer), added=added, may_cut=may_cut, cache={})
     data, bounds = subwords.unpack(texts, "u1")
     is_cut = (subwords.word_starts(data, bounds) | subwords.letter_ends(data)) & worker["may_cut"]
     # An added token may reach across words, so a text that holds one is encoded in one piece.
-    for added in worker["tokenizer"].get_added_tokens_decoder().values():
-        for number in pc.indices_nonzero(pc.match_substring(texts, added.content)).to_pylist():
+    for content in worker["added"]:
+        for number in pc.indices_nonzero(pc.match_substring(texts, content)).to_pylist():
             is_cut[bounds[number] : bounds[number + 1]] = False
-    encode = partial(_encode_words, worker["tokenizer"])
-    return subwords.unpack(subwords.encode_by_word(data, bounds, is_cut, encode, worker["cache"]))
+    return subwords.unpack(subwords.encode_by_word(data, bounds, is_cut, worker["encode"], worker["cache"]))
 
 
 def _shard_contents(parts: Iterable[tuple], shard_tokens: int) -> Iterator[tuple]:

@@ -21,8 +21,6 @@ from tillcast.llm.texts import bounds_from
 # Stands for the tokens of a word that one of the tokenizers does not give back unchanged.
 LOSSY = 0xFFFFFFFF
 _SPACE_MARK = "▁"
-# The bytes that stand for themselves in a byte-level vocabulary. The others follow from U+0100 on.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 class Spans(NamedTuple):
@@ -43,8 +41,7 @@ class Spans(NamedTuple):
 
 
 def _byte_level_entries(tokenizer: Tokenizer) -> pa.Array:
-    hidden = sorted(set(range(256)) - set(_PRINTABLE))
-    to_byte = {0x100 + place: byte for place, byte in enumerate(hidden)}
+    to_byte = {ord(character): byte for byte, character in enumerate(subwords.BYTE_ALPHABET)}
     entries = (tokenizer.id_to_token(number) or "" for number in range(max(tokenizer.get_vocab().values()) + 1))
     return pa.array((entry.translate(to_byte).encode("latin-1", "replace") for entry in entries), pa.binary())
 
