@@ -44,7 +44,7 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
-def test_the_sample_mix_meets_targets_that_are_shared_out_one_by_one(spark, sample_dir):
+def test_the_sample_mix_comes_as_near_to_its_targets_as_any_subset(spark, sample_dir):
     docs = pd.read_parquet(f"{sample_dir}/documents.parquet").fillna({"text": "", "source": "\U0010ffff"})
     docs["n_words"] = [len(text.encode().split()) for text in docs.text]
     limits = 3 * docs.groupby("source").n_words.sum()
@@ -56,7 +56,12 @@ def test_the_sample_mix_meets_targets_that_are_shared_out_one_by_one(spark, samp
     assert len(found) == len(docs) and (found["size"] == found.n_words).all()
     assert found.target.tolist() == pytest.approx(found.source.map(targets).tolist())
     assert (found.taken <= 3 * found.n_words).all()
-    assert (found.groupby("source").taken.sum() - targets).abs().max() <= 1
+    for source, own in found.groupby("source"):
+        goal = round(targets[source])
+        totals = {goal - goal % own.n_words.sum()}
+        for size in own.n_words:
+            totals |= {total + size for total in totals}
+        assert abs(own.taken.sum() - goal) == min(abs(total - goal) for total in totals)
 
 
 def test_held_out_sample_documents_get_their_language(spark, sample_dir):
