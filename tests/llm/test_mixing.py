@@ -33,6 +33,26 @@ def test_a_huge_budget_is_met_exactly_and_keeps_the_lengths_in_proportion():
     np.testing.assert_allclose(np.divide(chosen, counts), 1 / 3, rtol=1e-3)
 
 
+@pytest.mark.parametrize("per_length", [4, 40, 4_000, 4_000_000])
+def test_small_and_large_sources_alike_keep_their_lengths_in_proportion(per_length):
+    lengths = list(range(120, 20, -1))
+    budget = sum(lengths) * per_length // 4 + 7
+    chosen = mixing.fit_budget(lengths, [per_length] * len(lengths), budget, 1 << 16, seed=0)
+    assert np.dot(lengths, chosen) == budget
+    surplus_from_each_length_up = np.cumsum(np.subtract(chosen, per_length // 4))
+    assert np.abs(surplus_from_each_length_up).max() <= 3
+
+
+@given(st.dictionaries(st.integers(1, 40), st.integers(1, 4), min_size=1, max_size=4), st.integers(0, 600))
+def test_a_budget_is_fitted_as_nearly_as_by_any_subset(histogram, words):
+    lengths, counts = list(histogram), list(histogram.values())
+    budget = words % int(np.dot(lengths, counts))
+    chosen = mixing.fit_budget(lengths, counts, budget, 1 << 16, seed=1)
+    sums = (np.dot(lengths, taken) for taken in product(*(range(count + 1) for count in counts)))
+    assert all(0 <= taken <= count for taken, count in zip(chosen, counts))
+    assert np.dot(lengths, chosen) == min(sums, key=lambda total: (abs(total - budget), total))
+
+
 def test_sources_take_the_weights_in_code_point_order_with_null_last(spark):
     sizes = frame(spark, "source string", [(name,) for name in ("é", None, "b", "B", "", "a10", "a2", "b")])
     expected = {"": 5, "B": 2, "a10": 1, "a2": 5, "b": 2, "é": 1, None: 5}

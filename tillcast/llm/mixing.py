@@ -56,9 +56,13 @@ def _source_targets(sizes: DataFrame, weights: DataFrame, budget_share: float, m
     return sources.select("source_key", "source_size", target.alias("target"))
 
 
+def _words(lengths: Sequence[int], counts: Sequence[int]) -> int:
+    return sum(length * count for length, count in zip(lengths, counts))
+
+
 def proportional_counts(lengths: Sequence[int], counts: Sequence[int], budget: int) -> list[int]:
     """Take the same share of every length, falling short of ``budget`` by less than the longest."""
-    total = sum(length * count for length, count in zip(lengths, counts))
+    total = _words(lengths, counts)
     chosen, seen, used = [], 0, 0
     for length, count in zip(lengths, counts):
         seen += length * count
@@ -101,14 +105,24 @@ def knapsack_counts(lengths: Sequence[int], counts: Sequence[int], budget: int,
 def fit_budget(
     lengths: Sequence[int], counts: Sequence[int], budget: int, knapsack_words: int, seed: int
 ) -> list[int]:
-    """Spend all but ``knapsack_words`` of the budget in proportion, and what remains by knapsack.
+    """Spend the budget in proportion, but for the least reserve with which the knapsack comes nearest to it.
 
-    The first part keeps the distribution of lengths and bounds the knapsack's table.
+    The reserve doubles from nothing until the budget is met, so a source of any size keeps its distribution
+    of lengths as far as the fit allows. ``knapsack_words`` bounds the reserve, and with it the knapsack's table.
     """
-    bulk = proportional_counts(lengths, counts, max(0, budget - knapsack_words))
-    remaining = budget - sum(length * count for length, count in zip(lengths, bulk))
-    unused = [count - taken for count, taken in zip(counts, bulk)]
-    return [taken + more for taken, more in zip(bulk, knapsack_counts(lengths, unused, remaining, seed))]
+
+    def miss(chosen: Sequence[int]) -> tuple[int, int]:
+        return abs(_words(lengths, chosen) - budget), _words(lengths, chosen)
+
+    largest, fits = min(budget, knapsack_words), []
+    for halvings in range(largest.bit_length(), -1, -1):
+        bulk = proportional_counts(lengths, counts, budget - (largest >> halvings))
+        unused = [count - taken for count, taken in zip(counts, bulk)]
+        rest = knapsack_counts(lengths, unused, budget - _words(lengths, bulk), seed)
+        fits.append([taken + more for taken, more in zip(bulk, rest)])
+        if _words(lengths, fits[-1]) == budget:
+            break
+    return min(fits, key=miss)
 
 
 def plan_mix(
