@@ -5,6 +5,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import csv
 
 from tests.odd_tables import AS_OF, HOUR, odd_tables, site_hours
 from tests.stops import stopped_at
@@ -102,6 +103,67 @@ def test_live_requests_read_no_old_history_and_late_ones_stay_right(spark, odd_d
     ask(3)
 
 
+def test_hours_delivered_behind_the_cutoff_reach_later_answers(spark, odd_dir, tmp_path):
+    # Site 1 is silent for ten days and site 2 unknown while site 8 moves the cutoff past their hours.
+    first = site_hours(1, utc("2025-08-01"), 2_100)
+    on_time = [row for row in first if row[1] < AS_OF - 240 * HOUR]
+    overdue = [row for row in first if AS_OF - 240 * HOUR <= row[1] < AS_OF - 150 * HOUR]
+    overdue += site_hours(2, utc("2025-03-01"), 900)
+    folders = {name: tmp_path / f"{name}.parquet" for name in ("site_history", "forecast_requests")}
+    inputs = Inputs(spark, odd_dir, {name: str(folder) for name, folder in folders.items()})
+
+    def deliver(table: str, name: str, rows: list[tuple]) -> None:
+        folders[table].mkdir(exist_ok=True)
+        pq.write_table(arrow_table(table, rows), folders[table] / f"{name}.parquet")
+
+    def run():
+        return feeds.request_answers(inputs, f"{tmp_path}/out", late_hours=2).catch_up()
+
+    deliver("site_history", "current", site_hours(8, utc("2025-10-23"), 48))
+    deliver("site_history", "on_time", on_time)
+    deliver("forecast_requests", "before", [(0, 1, AS_OF)])
+    run()
+    requests = [(site_id, site_id, AS_OF) for site_id in (1, 2)]
+    deliver("site_history", "on_time", [])
+    deliver("site_history", "overdue", overdue)
+    deliver("forecast_requests", "after", requests)
+    with stopped_at("backfilled_hours", after_writing=True):
+        run()
+    answers = run()
+    tables = {"site_history": on_time + overdue, "forecast_requests": requests}
+    expected = run_sql(odd_dir, sql.STREAM_REQUEST_FORECASTS, **{n: arrow_table(n, t) for n, t in tables.items()})
+    assert_same(answers.where("request_id > 0"), expected)
+    assert expected.n_days.min() > 0 and answers.select("report").distinct().count() == 3
+
+
+@pytest.mark.parametrize(("kind", "write"), [("parquet", pq.write_table), ("csv", csv.write_csv)])
+def test_each_arriving_file_is_read_once(spark, tmp_path, kind, write):
+    inbox, seen = tmp_path / f"new hours.{kind}", []
+    inbox.mkdir()
+    inputs = Inputs(spark, "", {"site_history": str(inbox)})
+
+    def take_in(arrived, _batch_id) -> None:
+        seen.append(tuples(inputs.rows_of("site_history", arrived).select("site_id")))
+
+    for site_id in (1, 2):
+        hours = arrow_table("site_history", site_hours(site_id, utc("2025-01-01"), 2))
+        write(hours.select(hours.column_names[::-1]), inbox / f"site {site_id}.{kind}")
+        watch = inputs.arrivals("site_history").writeStream.foreachBatch(take_in).trigger(availableNow=True)
+        watch.start(checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    assert seen == [[(1,), (1,)], [(2,), (2,)]]
+
+
+def test_backfilled_hours_join_the_tails_when_the_cutoff_moves(spark, tmp_path):
+    hours, overdue = site_hours(1, utc("2025-01-01"), 24 * 30), site_hours(2, utc("2024-06-01"), 400)
+    tails = HistoryTails(spark, str(tmp_path), late_hours=0)
+    tails.advance(frame(spark, "site_history", hours), frame(spark, "forecast_requests", [(1, 1, utc("2025-01-20"))]))
+    tails.merge(frame(spark, "site_history", [*overdue, *overdue, hours[-1]]))
+    assert tuples(tails.backfilled.read().groupBy("site_id").count()) == [(2, 168)]
+    tails.advance(frame(spark, "site_history", hours), frame(spark, "forecast_requests", [(2, 1, utc("2025-01-25"))]))
+    assert tails.backfilled.read().isEmpty()
+    assert tuples(tails.read().where("site_id = 2").select("times")) == [row[1:2] for row in overdue[-168:]]
+
+
 def test_a_wrong_clock_does_not_move_the_cutoff_beyond_the_history(spark, tmp_path):
     history = frame(spark, "site_history", site_hours(1, utc("2025-01-01"), 24 * 30))
     tails = HistoryTails(spark, str(tmp_path), late_hours=23)

@@ -7,6 +7,7 @@ from tillcast.functions import clock
 from tillcast.operators import features
 from tillcast.operators.horizon import HISTORY_COLUMNS
 from tillcast.operators.joins import join_site_lookup
+from tillcast.operators.ordering import last_rows
 from tillcast.sources.store import StoredTable
 
 LATE_HISTORY_HOURS = 14 * 24
@@ -24,8 +25,8 @@ class HistoryTails:
     A request at or after the cutoff needs only these and the history since then, however old its site is and
     however long its gaps are. An earlier request is still answered exactly, from its own site's old hours.
 
-    History up to the cutoff is taken as final. An hour that is handed in later than that can matter only to
-    a site with fewer than 168 hours since the cutoff.
+    History up to the cutoff is not looked at again, so hours that are handed in behind it must be passed to
+    ``merge``. They wait in a table of their own until the cutoff next moves.
 
     The state's commit number is the cutoff, as an hour since 1970, so that both change in one step.
     """
@@ -34,6 +35,20 @@ class HistoryTails:
         self.late_hours = late_hours
         schema = "site_id bigint, times timestamp, temp_vals double, precip_vals double, trend double"
         self.table = StoredTable(spark, f"{path}/history_tails", schema)
+        self.backfilled = StoredTable(spark, f"{path}/backfilled_hours", schema)
+
+    def merge(self, delivered: DataFrame) -> None:
+        """Keep each site's last 168 newly delivered hours behind the cutoff. Repeating it only adds copies."""
+        if not (cutoff := self.table.last_commit()):
+            return
+        behind = delivered.select(*HISTORY_COLUMNS).where(F.col("times") <= _instant(cutoff))
+        if not behind.isEmpty():
+            self.backfilled.append(last_rows(features.distinct_hours(behind), "site_id", features.WARM_UP_ROWS))
+            self.backfilled.fold()
+
+    def read(self) -> DataFrame:
+        """The hours that are remembered from up to the cutoff, a few of them twice."""
+        return self.table.read().union(self.backfilled.read())
 
     def advance(self, history: DataFrame, requests: DataFrame) -> None:
         """Move the cutoff up behind a batch. Only the first call reads old history.
@@ -49,6 +64,8 @@ class HistoryTails:
         if newest >= due:
             cutoff, sites = newest - self.late_hours, live.select("site_id").distinct()
             self.table.replace(features.latest_hours(live, sites, _instant(cutoff), features.WARM_UP_ROWS), cutoff)
+            if self.backfilled.last_commit():
+                self.backfilled.replace(live.limit(0))
 
     def history_for(self, history: DataFrame, requests: DataFrame) -> DataFrame:
         """All hours that some stored requests may look back to, a few of them twice."""
@@ -62,5 +79,5 @@ class HistoryTails:
     def _live(self, history: DataFrame) -> DataFrame:
         hours = history.select(*HISTORY_COLUMNS)
         if cutoff := self.table.last_commit():
-            return self.table.read().union(hours.where(F.col("times") > _instant(cutoff)))
+            return self.read().union(hours.where(F.col("times") > _instant(cutoff)))
         return hours

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillcast.runtime import concurrently
@@ -14,6 +15,7 @@ from tillcast.sources.schemas import INPUT_SCHEMAS, UPSERT_KEYS
 from tillcast.sources.store import StoredTable
 
 _FILE_COLUMN = "source_file"
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _declared(schema: StructType | str) -> StructType:
@@ -93,6 +95,13 @@ class Inputs:
         """The path of a table."""
         return self.locations.get(name, f"{self.folder}/{name}.parquet").rstrip("/")
 
+    def last_commit(self, name: str) -> int | None:
+        """The newest commit of a table that a job has stored, or None for a table of plain files."""
+        path = self.location(name)
+        if path.endswith((".parquet", ".csv")):
+            return None
+        return StoredTable(self.spark, path, INPUT_SCHEMAS[name]).last_commit()
+
     def with_tables(self, **locations: str) -> "Inputs":
         """The same inputs with some tables read from elsewhere."""
         return replace(self, locations={**self.locations, **locations})
@@ -118,14 +127,28 @@ class Inputs:
         reads = (partial(read_checked, *self._source(name)) for name in names)
         return concurrently(self.spark, *reads)
 
+    def _watching(self, name: str) -> tuple[DataStreamReader, str]:
+        path = self.location(name)
+        # By default Spark skips a file whose time stamp is a week older than the newest one's.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        # A stream takes a folder or a glob. This glob matches the path, even if it is one file.
+        return reader, f"{path[:-1]}[{path[-1]}]"
+
+    def arrivals(self, name: str, max_batch_files: int = 10_000) -> DataFrame:
+        """Name a table's files as they arrive, for ``rows_of``. No file is opened."""
+        reader, pattern = self._watching(name)
+        reader = reader.options(maxFilesPerTrigger=max_batch_files, recursiveFileLookup=True)
+        return reader.load(pattern, "binaryFile", _FILE_LISTING).select("_metadata.file_path")
+
+    def rows_of(self, name: str, arrived: DataFrame) -> DataFrame:
+        """A table's rows in one batch of its ``arrivals``. Spark does not scan the other files."""
+        return self[name].where(F.col("_metadata.file_path").isin([path for (path,) in arrived.collect()]))
+
     def stream(self, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
         """Read a table's files as they arrive, for ``checked_batch``. A backlog comes in bounded batches."""
         path, schema = self.location(name), _declared(INPUT_SCHEMAS[name])
-        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
-        # By default Spark skips a file whose time stamp is a week older than the newest one's.
-        reader = reader.option("maxFileAge", "36500d")
-        # A stream takes a folder or a glob. This glob matches the path, even if it is one file.
-        pattern = f"{path[:-1]}[{path[-1]}]"
+        reader, pattern = self._watching(name)
+        reader = reader.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
         is_csv = path.endswith(".csv")
         rows = (
             reader.options(**files.csv_read_options(schema)).csv(pattern)

@@ -92,20 +92,38 @@ def daily_error(inputs: Inputs, output: str) -> Feed:
     return Feed(inputs.stream("site_history"), output, store.merge, store.table.read)
 
 
+def _current_tails(inputs: Inputs, output: str, late_hours: int) -> HistoryTails:
+    """The tails of the history as it is now, however old the hours that were added since the last call.
+
+    A second file stream finds the new files, and only those are read. A stored table may also have had rows
+    changed or removed, so each of its commits gets tails of its own.
+    """
+    if (commit := inputs.last_commit("site_history")) is not None:
+        return HistoryTails(inputs.spark, f"{output}/history_commit_{commit}", late_hours)
+    tails = HistoryTails(inputs.spark, output, late_hours)
+
+    def take_in(arrived: DataFrame, _batch_id: int) -> None:
+        tails.merge(inputs.rows_of("site_history", arrived))
+
+    watch = inputs.arrivals("site_history").writeStream.foreachBatch(take_in).trigger(availableNow=True)
+    watch.start(checkpointLocation=f"{output}/history_progress").awaitTermination()
+    return tails
+
+
 def request_answers(
     inputs: Inputs, output: str, trend_period: Period = TREND_PERIOD, late_hours: int = LATE_HISTORY_HOURS
 ) -> Feed:
     """Append one plain-text forecast per request.
 
-    Each batch reads the other tables afresh, but of the history only the last ``late_hours``. What it needs
-    from before then is kept as ``HistoryTails``.
+    Each batch reads the other tables afresh, but of the history only the last ``late_hours`` and the files that
+    are new. What it needs from before then is kept as ``HistoryTails``.
     """
-    tails = HistoryTails(inputs.spark, output, late_hours)
     schema = "request_id bigint, site_id bigint, n_days int, report string"
     answers = StoredTable(inputs.spark, f"{output}/answers", schema)
 
     def answer(batch: DataFrame) -> None:
         requests = checkpoint(unseen(answers, batch, ["request_id"], near="request_id"))
+        tails = _current_tails(inputs, output, late_hours)
         history, *others = (inputs[name] for name in FORECAST_TABLES)
         tails.advance(history, requests)
         sources = ForecastSources(tails.history_for(history, requests), *others, trend_period)
