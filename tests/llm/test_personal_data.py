@@ -4,11 +4,13 @@ import random
 import re
 
 import numpy as np
+import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_any_order, odd_texts, prose
 from tillcast.llm import personal_data, spans
-from tillcast.llm.personal_labelers import GIVEN_NAMES, SURNAMES
+from tillcast.llm.personal_labelers import FURTHER_KINDS, GIVEN_NAMES, KINDS, SURNAMES
 from tillcast.llm.tables import stored
 
 
@@ -62,6 +64,33 @@ def test_base_spans_are_those_of_the_regular_expressions(spark):
     assert in_any_order(base) == in_any_order([*expected, (-4, [])])
 
 
+def test_added_spans_are_those_of_scoring_every_match_in_turn(spark):
+    parts = """Dear|order|born|lives at|ssn|call|iban|account|🙂|and|María García|Zorbin Quell|Central Park|12 Elm Street
+        |7 John Smith Road|12.03.1985|219-09-9999|(202) 555-0143|+1 202 555 0143|DE89 3704 0044 0532 0130 00
+        |9807915762804491|4111 1111 1111 1111|zq@example.org""".split("|")
+    texts = [", ".join(map(str.strip, random.Random(n).choices(parts, k=n % 25))) for n in range(200)]
+    docs = documents(spark, enumerate(texts))
+    found = stored(docs.select("text", personal_data.candidates("text").alias("candidates")))
+    model, kinds, fates = personal_data.fit_span_classifier(found), [kind.name for kind in KINDS], set()
+    for text, candidates, accepted in found.withColumn("accepted", model.spans("candidates")).collect():
+        evidence = {(span.start, span.kind_no, span.end): span for span in candidates}
+        further = [(kind.name, *match.span()) for kind in FURTHER_KINDS for match in regex.finditer(kind.pattern, text)]
+        matched = sorted((start, kinds.index(kind), end) for kind, start, end in by_regex(text) + further)
+        assert list(evidence) == matched
+        expected = []
+        for start, number, end in matched:
+            span, kind = evidence[start, number, end], kinds[number]
+            log_odds = model.kind_weights[number] + model.vote_weights @ span.votes
+            probability = 1 / (1 + np.exp(-log_odds - model.context_weights[span.contexts].sum()))
+            is_inside = any(end <= earlier[2] for earlier in expected)
+            fate = "base" if kind in BASE else "unlikely" if probability < 0.5 else "inside" if is_inside else "added"
+            fates.add(fate)
+            if fate in ("base", "added"):
+                expected.append((kind, start, end, pytest.approx(probability)))
+        assert list(map(tuple, accepted)) == expected
+    assert fates == {"base", "unlikely", "inside", "added"}
+
+
 def test_accuracies_are_recovered_from_the_votes_alone():
     generator, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.55])
     truth = generator.choice([-1, 1], (40_000, 1))
