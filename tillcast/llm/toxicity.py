@@ -1,8 +1,9 @@
 """Score toxicity by FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
 The learner is that of McMahan et al., "Ad click prediction: a view from the trenches" (2013). Shards
-of the labelled texts are learned side by side and their weights averaged. The L1 penalty leaves few
-of them non-zero, and only those travel to the scoring tasks.
+of the labelled texts are learned side by side, each standing in for all of them, and their states are averaged.
+That adds up every shard's gradients before the L1 penalty is applied, so evidence counts the same however it
+is spread. The penalty leaves few weights non-zero, and only those travel to the scoring tasks.
 
 While learning, each gram is scaled by its log-count ratio (Wang and Manning, "Baselines and bigrams",
 2012). An insult then passes the penalty after few labels, and a word common to both classes hardly does.
@@ -11,6 +12,7 @@ A text is scored whole and in overlapping windows, so that clean text cannot dil
 """
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -51,6 +53,8 @@ BLOCK_WORDS = 64
 WINDOW_DISCOUNT = 0.4
 
 _HALF = 1 << (COLUMN_BITS - 1)
+_BLOCK_COLUMNS = 1 << 16
+_BLOCKS = "start long, block binary"
 
 
 @dataclass(frozen=True)
@@ -145,25 +149,26 @@ class ToxicityModel:
         return pa.array(_probability(np.maximum(self._log_odds(rows, columns, n_words), worst)))
 
 
-def gram_scales(examples: pa.Table, toxic_share: float) -> np.ndarray:
-    """For each column, how far its presence in a ``text`` moves the log odds of ``toxic``, either way."""
-    counts = np.zeros((2, 1 << COLUMN_BITS), np.float32)
-    for piece in pieces(examples.to_batches()):
+def gram_counts(examples: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """For each column, how many clean and how many ``toxic`` examples have it in their ``text``."""
+    counts = np.zeros((1 << COLUMN_BITS, 2), np.float32)
+    for piece in pieces(examples):
         features = gram_features(piece["text"])
         for number, is_toxic in enumerate(piece["toxic"].to_pylist()):
-            counts[int(is_toxic), features.row(number)[0]] += 1
-    counts /= np.array([[1 - toxic_share], [toxic_share]], np.float32) * PRIOR_TEXTS
-    clean, ratios = np.log1p(counts, out=counts)
-    ratios -= clean
-    return np.abs(ratios, out=ratios).clip(min=LEAST_SCALE, out=ratios).astype(np.float16)
+            counts[features.row(number)[0], int(is_toxic)] += 1
+    return counts
 
 
-def learn_shard(
-    examples: pa.Table, ftrl: Ftrl, intercept: float, scales: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def gram_scales(counts: np.ndarray, toxic_share: float) -> np.ndarray:
+    """For each row of ``gram_counts``, how far the gram's presence moves the log odds of toxicity, either way."""
+    clean, toxic = np.log1p(counts / np.float32([1 - toxic_share, toxic_share]) / PRIOR_TEXTS).T
+    return np.abs(toxic - clean).clip(min=LEAST_SCALE).astype(np.float16)
+
+
+def learn_shard(examples: pa.Table, ftrl: Ftrl, intercept: float, scales: np.ndarray, shards: int = 1) -> np.ndarray:
     """Pass over ``text`` and ``toxic`` in the given order, with each column multiplied by its scale.
 
-    Returns the non-zero columns, and their weights for features that are not scaled.
+    Every example counts once for each of the ``shards``. Returns each column's ``z`` and ``root``.
     """
     state = np.zeros((1 << COLUMN_BITS, 2), np.float32)
     for _ in range(ftrl.epochs):
@@ -176,11 +181,37 @@ def learn_shard(
                 weights = ftrl.weights(z, root)
                 error = float(_probability(intercept + weights @ values)) - is_toxic
                 gradient = values * (error * (ftrl.toxic_weight if is_toxic else 1))
-                new_root = np.sqrt(root * root + gradient * gradient)
-                state[columns, 0] = z + gradient - (new_root - root) / ftrl.alpha * weights
+                total = shards * gradient
+                new_root = np.sqrt(root * root + total * gradient)
+                state[columns, 0] = z + total - (new_root - root) / ftrl.alpha * weights
                 state[columns, 1] = new_root
-    columns = np.flatnonzero((state[:, 0] > ftrl.l1) | (state[:, 0] < -ftrl.l1))
-    return columns, ftrl.weights(*state[columns].T).astype(np.float64) * scales[columns]
+    return state
+
+
+def _blocks(by_column: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(by_column), _BLOCK_COLUMNS):
+        yield pa.record_batch({"start": [start], "block": [by_column[start : start + _BLOCK_COLUMNS].tobytes()]})
+
+
+def _added_up(blocks: DataFrame, finish: Callable[[int, np.ndarray], dict], layout: str) -> pa.Table:
+    """Add up all tasks' ``_blocks`` of two numbers per column, and fetch what ``finish`` makes of each sum."""
+
+    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (np.frombuffer(block.as_buffer(), np.float32) for batch in batches for block in batch["block"])
+        yield pa.record_batch(finish(key[0].as_py(), sum(parts, np.zeros(2 * _BLOCK_COLUMNS)).reshape(-1, 2)))
+
+    finished = blocks.groupBy("start").applyInArrow(add, layout).toArrow()
+    return finished.sort_by(finished.column_names[0])
+
+
+def _shared_scales(examples: DataFrame, toxic_share: float) -> np.ndarray:
+    """The ``gram_scales`` of all examples together, at two bytes for each column."""
+
+    def scaled(start: int, counts: np.ndarray) -> dict:
+        return {"start": [start], "block": [gram_scales(counts, toxic_share).tobytes()]}
+
+    counted = examples.select("text", "toxic").mapInArrow(lambda batches: _blocks(gram_counts(batches)), _BLOCKS)
+    return np.frombuffer(b"".join(_added_up(counted, scaled, _BLOCKS)["block"].to_pylist()), np.float16)
 
 
 def fit_toxicity(
@@ -194,9 +225,9 @@ def fit_toxicity(
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     At most ``max_examples`` labels are used, chosen by a seeded draw. Their whole texts are dealt into
-    shards of about ``shard_bytes``, so the model does not depend on the cluster. Null ids and labels
-    are ignored. A repeated id is one example, which is toxic if any of its labels says so. Without
-    examples every text scores 0.5.
+    shards of about ``shard_bytes``, so the model does not depend on the cluster. All shards share one set of
+    scales and one L1 threshold. Null ids and labels and other columns are ignored. A repeated id is one example,
+    which is toxic if any of its labels says so. Without examples every text scores 0.5.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     per_id = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -210,20 +241,18 @@ def fit_toxicity(
     # The prior log odds. Frequent words act as a further intercept for texts that have words.
     intercept = math.log(toxic_share / (1 - toxic_share))
     shards = 1 + (n_bytes or 0) // shard_bytes
+    scales = docs.sparkSession.sparkContext.broadcast(_shared_scales(examples.coalesce(shards), toxic_share))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_turn = pa.Table.from_batches(batches).sort_by("turn")
+        yield from _blocks(learn_shard(in_turn, ftrl, intercept, scales.value, shards))
+
+    def thresholded(start: int, states: np.ndarray) -> dict:
+        weights = ftrl.weights(*states.T / shards)
+        return {"column": start + np.flatnonzero(weights), "weight": weights[weights != 0]}
 
-    def learn(shard: pa.Table) -> pa.Table:
-        scales = gram_scales(shard, toxic_share)
-        columns, weights = learn_shard(shard.sort_by("turn"), ftrl, intercept, scales)
-        return pa.table({"column": columns, "weight": weights})
-
-    averaged = (
-        examples.withColumn("shard", F.floor(F.col("turn") * shards).cast("int"))
-        .repartitionById(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(learn, "column long, weight double")
-        .groupBy("column")
-        .agg((F.sum("weight") / shards).alias("weight"))
-        .toArrow()
-        .sort_by("column")
-    )
-    return ToxicityModel(intercept, averaged["column"].to_numpy(), averaged["weight"].to_numpy())
+    dealt = examples.withColumn("shard", F.floor(F.col("turn") * shards).cast("int")).repartitionById(shards, "shard")
+    merged = _added_up(dealt.groupBy("shard").applyInArrow(learn, _BLOCKS), thresholded, "column long, weight double")
+    scales.unpersist()
+    columns, weights = (merged[name].to_numpy() for name in merged.column_names)
+    return ToxicityModel(intercept, columns, weights * scales.value[columns])
