@@ -14,6 +14,7 @@ from tillcast.jobs import (
     forecasting,
     ingest,
     single_site,
+    snapshots,
     training,
     tuning,
     updates,
@@ -64,6 +65,7 @@ JOBS = {
     "append-features": updates.append_features,
     "refresh-training-table": updates.refresh_training_table,
     "retrain": updates.retrain_models,
+    "snapshot": snapshots.snapshot,
 }
 STREAMS = {
     "stream-sales": feeds.new_sales,
@@ -108,6 +110,8 @@ _OPTIONS = {
     "buckets": {"type": int, "help": "number of buckets; the same for demand and covariates"},
     "table_path": {"metavar": "PATH", "help": "read this training table, not the site history"},
     "location": {"help": "regular expression for the site's till locations"},
+    "name": {"help": "the stored table in the input folder, such as training_table"},
+    "order_by": {"metavar": "COLUMN", "nargs": "+", "help": "columns by which the rows are sorted into files"},
     "site_id": {"type": int, "help": "number to give the site"},
     "rules": {"type": SalesRules, "metavar": "TEXT", "help": "what the names of exports contain"},
 }

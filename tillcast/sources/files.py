@@ -59,6 +59,13 @@ def write_new(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"{path} could not be written")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file, also one that Spark's readers skip for the underscore in front of its name."""
+    source = spark._jvm.org.apache.hadoop.fs.Path(path)
+    with closing(source.getFileSystem(spark._jsc.hadoopConfiguration()).open(source)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def require_columns(path: str, schema: StructType, found: Iterable[str]) -> None:
     """Stop unless every declared column is among those found."""
     missing = sorted(set(schema.names) - set(found))

@@ -34,6 +34,8 @@ log = logging.getLogger(__name__)
 FOLD_SIZE = 16
 
 _REMOVED = "is_removed"
+# What a table's folders and files show besides its own columns.
+BOOKKEEPING_COLUMNS = ("commit_no", "write", "part", _REMOVED)
 _MARKER = re.compile(r"(commit_no=(\d+)/write=(?:full|since(\d+))-\w+)/_SUCCESS$")
 
 
