@@ -1,7 +1,8 @@
 """Spark steps that several corpus operators share."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from tillcast.operators.joins import salted_join
 from tillcast.runtime import is_small, new_workspace
 
 _SUM_BLOCK = 1 << 14
+# The folders that ``stored`` has made for the running stage of ``in_stages``.
+_stage_folders: ContextVar[list[str]] = ContextVar("stage_folders")
 
 
 def stored(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -19,9 +22,30 @@ def stored(rows: DataFrame, compression: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = new_workspace(spark)
     rows.write.parquet(path, compression=compression)
+    _stage_folders.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the stored result of the one before it, and keep only the last result.
+
+    Once a result is complete, the one before it and the tables that the stage ``stored`` on its way are removed.
+    So storage peaks at one stage's input, working tables and output, however many stages there are. Only folders
+    that this call has made are removed, and a stage that fails removes nothing.
+    """
+    spark, previous = rows.sparkSession, []
+    for stage in stages:
+        token = _stage_folders.set(made := [])
+        try:
+            rows = stored(stage(rows))
+        finally:
+            _stage_folders.reset(token)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, previous + made[:-1]):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        previous = made[-1:]
+    return rows
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:
