@@ -216,3 +216,11 @@ def test_a_refresh_marks_what_it_did_to_each_row(spark, sample_dir):
         (change > 1e-6).map({True: "updated", False: "unchanged"}).mask(change.isna(), "inserted")
     )
     assert_same(to_pandas(replays.training_table_refresh_job(spark, sample_dir)), final.reset_index())
+
+
+@pytest.mark.parametrize("query", [replays.demand_upsert, replays.weather_upsert])
+def test_stored_hours_are_not_broadcast_because_their_files_are_small(spark, odd_dir, monkeypatch, capsys, query):
+    monkeypatch.setattr("tillcast.sources.store.MAX_REPLACED_BYTES", -1)
+    query(spark, odd_dir).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
