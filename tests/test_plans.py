@@ -93,3 +93,7 @@ def test_spark_prunes_the_parts_of_a_stored_table(spark, plan_of, tmp_path):
     plan = plan_of(near)
     assert len(re.findall(r"PartitionFilters: \[part#\d+L IN \((?:2,3|3,2)\)", plan)) == count(plan, "Scan")
     assert sorted(row.id for row in near.collect()) == list(range(25, 40))
+
+
+def test_copies_and_files_of_sales_are_counted_in_one_shuffle(spark, odd_dir, plan_of):
+    assert count(plan_of(sales.merged_exports(spark, odd_dir)), "Exchange") == 1

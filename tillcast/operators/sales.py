@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions import clock
 from tillcast.functions.text import parse_till_time
 from tillcast.operators.ordering import number_rows
-from tillcast.runtime import checkpoint
+from tillcast.runtime import checkpoint, grouped_near
 
 EXPORT_COLUMNS = ["receipt_no", "date_text", "apd", "price", "remark"]
 
@@ -58,6 +58,12 @@ def filled_exports(rows: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFr
     return numbers_filled.na.fill(MISSING_TEXT, ["date_text", "apd", "remark"])
 
 
+def till_day(apd: Column | str = "apd", date_text: Column | str = "date_text", receipt: Column | None = None) -> Column:
+    """A hash of a sale's location and printed day. Very busy days and undated sales are divided by ``receipt``."""
+    receipts = F.shiftright((F.col("receipt_no") if receipt is None else receipt).try_cast("bigint"), 14)
+    return F.xxhash64(apd, F.substring_index(date_text, ",", 1), receipts)
+
+
 def distinct_sales(rows: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
     """Each sale once. Rows that are equal in all export columns are one sale, in whatever file."""
     further = [name for name in rows.columns if name == "other_cells"]
@@ -66,11 +72,8 @@ def distinct_sales(rows: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFr
 
 def merge_exports(rows: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
     """Each sale once, with the number of its copies and of the files that hold them."""
-    return (
-        filled_exports(rows, rules)
-        .groupBy(*EXPORT_COLUMNS)
-        .agg(F.count("*").alias("n_copies"), F.count_distinct("file_name").alias("n_files"))
-    )
+    totals = F.count("*").alias("n_copies"), F.count_distinct("file_name").alias("n_files")
+    return grouped_near(filled_exports(rows, rules), EXPORT_COLUMNS, till_day(), *totals)
 
 
 def with_sale_times(rows: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
