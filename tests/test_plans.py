@@ -4,10 +4,12 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.odd_tables import AS_OF
 from tillcast.models import linear
 from tillcast.operators import demand, features, grid
+from tillcast.operators.sales import distinct_sales
 from tillcast.plans import covariates, forecasts, history, sales
 from tillcast.runtime import in_range_of
 from tillcast.sources.inputs import Inputs
@@ -97,3 +99,12 @@ def test_spark_prunes_the_parts_of_a_stored_table(spark, plan_of, tmp_path):
 
 def test_copies_and_files_of_sales_are_counted_in_one_shuffle(spark, odd_dir, plan_of):
     assert count(plan_of(sales.merged_exports(spark, odd_dir)), "Exchange") == 1
+
+
+def test_sales_are_told_apart_in_more_tasks_as_their_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr("tillcast.runtime.GROUPING_TASK_ROWS", 100)
+    # One till's sales without a date, each of which comes twice.
+    sale = "id div 2 * 10000 AS receipt_no", "'' AS date_text", "'JA' AS apd", "1D AS price", "'' AS remark"
+    distinct = distinct_sales(spark.range(3_000).selectExpr("'Details' AS file_name", *sale))
+    sizes = [size for _, size in distinct.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_500 and max(sizes) <= 100
