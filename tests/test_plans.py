@@ -108,3 +108,8 @@ def test_sales_are_told_apart_in_more_tasks_as_their_rows_grow(spark, monkeypatc
     distinct = distinct_sales(spark.range(3_000).selectExpr("'Details' AS file_name", *sale))
     sizes = [size for _, size in distinct.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1_500 and max(sizes) <= 100
+
+
+def test_units_need_no_table_of_all_the_sales_that_a_task_scans(spark, odd_dir, plan_of):
+    _, scanning = plan_of(sales.sale_units(spark, odd_dir), "simple").split("Exchange")
+    assert "Aggregate" not in scanning
