@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import AS_OF
 from tillcast.models import linear
-from tillcast.operators import demand, features, grid
+from tillcast.operators import demand, features, grid, layouts
 from tillcast.operators.sales import distinct_sales
 from tillcast.plans import covariates, forecasts, history, sales
 from tillcast.runtime import in_range_of
@@ -113,3 +113,11 @@ def test_sales_are_told_apart_in_more_tasks_as_their_rows_grow(spark, monkeypatc
 def test_units_need_no_table_of_all_the_sales_that_a_task_scans(spark, odd_dir, plan_of):
     _, scanning = plan_of(sales.sale_units(spark, odd_dir), "simple").split("Exchange")
     assert "Aggregate" not in scanning
+
+
+def test_deliveries_are_merged_in_one_shuffle_without_a_table_of_all_scanned_sales(spark, odd_dir, plan_of):
+    rows = Inputs(spark, odd_dir)["export_rows"]
+    merged = layouts.merge_deliveries([rows, rows.withColumn("neighbourhood", F.lit(2))])
+    _, scanning = plan_of(merged, "simple").split("Exchange")
+    assert "Aggregate" not in scanning
+    assert merged.where("neighbourhood = 2").count() == distinct_sales(rows).count() == merged.count() / 2

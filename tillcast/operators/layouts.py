@@ -19,7 +19,9 @@ from tillcast.operators.sales import (
     MISSING_TEXT,
     SalesRules,
     is_export,
+    till_day,
 )
+from tillcast.runtime import grouped_near
 
 # These say how a row arrived, not which sale it is.
 BOOKKEEPING_COLUMNS = ("file_name", "received_at", "n_copies")
@@ -97,7 +99,10 @@ def merge_deliveries(deliveries: Sequence[DataFrame], rules: SalesRules = DEFAUL
     """Each sale once, with its ``n_copies``. Rows are one sale only if they agree in every column.
 
     The order of deliveries or of their columns changes nothing. The result is itself a delivery, so later ones
-    can be merged into it. The one shuffle is on all columns, after copies were counted within each task.
+    can be merged into it. The one shuffle is by ``till_day`` or, without its columns, on all of them.
     """
     rows = stack_deliveries(deliveries, rules)
-    return rows.groupBy(*map(_column, rows.columns[:-1])).agg(F.sum("n_copies").alias("n_copies"))
+    keys = list(map(_column, rows.columns[:-1]))
+    has_tills = {("receipt_no", "bigint"), ("date_text", "string"), ("apd", "string")} <= set(rows.dtypes)
+    copies = F.sum("n_copies").alias("n_copies")
+    return grouped_near(rows, keys, till_day(), copies) if has_tills else rows.groupBy(*keys).agg(copies)
