@@ -7,7 +7,7 @@ from tests.odd_tables import AS_OF, site_hours
 from tests.stops import stopped_at
 from tests.support import assert_same, damage, day_no, frame, run_sql, to_pandas, tuples, utc
 from tillcast.incremental import lookups
-from tillcast.incremental.demand import DemandStore
+from tillcast.incremental.demand import DemandStore, SalesLedger
 from tillcast.incremental.features import DailyErrorStore, TrainingTableStore, WeatherWindowStore
 from tillcast.incremental.models import ModelStore
 from tillcast.incremental.spans import stored_spans
@@ -16,7 +16,7 @@ from tillcast.incremental.trends import TrendStore
 from tillcast.incremental.weather import WeatherStore
 from tillcast.jobs import training
 from tillcast.models import linear
-from tillcast.operators import alignment, features
+from tillcast.operators import alignment, features, sales
 from tillcast.plans import covariates_sql, forecasts_sql, history_sql, replays, sales_sql
 from tillcast.sources.inputs import Inputs
 from tillcast.sources.store import StoredTable, publish
@@ -224,3 +224,11 @@ def test_stored_hours_are_not_broadcast_because_their_files_are_small(spark, odd
     query(spark, odd_dir).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_the_ledger_of_sales_is_stored_tightly(data, tmp_path):
+    ledger = SalesLedger(data.spark, str(tmp_path))
+    ledger.merge(data["export_rows"])
+    files = (tmp_path / "sales").rglob("*.parquet")
+    assert {file.suffixes[-2] for file in files} == {".zstd"}
+    assert_same(ledger.accepted.read(), sales.accepted_sales(data["export_rows"]))
