@@ -121,3 +121,10 @@ def test_deliveries_are_merged_in_one_shuffle_without_a_table_of_all_scanned_sal
     _, scanning = plan_of(merged, "simple").split("Exchange")
     assert "Aggregate" not in scanning
     assert merged.where("neighbourhood = 2").count() == distinct_sales(rows).count() == merged.count() / 2
+
+
+def test_hours_are_not_shuffled_to_meet_the_calendars(spark, odd_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(covariates.aligned_hours(session, odd_dir))
+    assert not re.search(r"hashpartitioning\(times#\d+, \d+\)", plan)
