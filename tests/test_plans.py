@@ -128,3 +128,9 @@ def test_hours_are_not_shuffled_to_meet_the_calendars(spark, odd_dir, plan_of):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = plan_of(covariates.aligned_hours(session, odd_dir))
     assert not re.search(r"hashpartitioning\(times#\d+, \d+\)", plan)
+
+
+def test_losses_are_counted_without_shuffling_the_weather_by_keyword(spark, odd_dir, plan_of):
+    plan = plan_of(covariates.alignment_losses(spark, odd_dir))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.M)
+    assert shuffled and not any("keyword" in columns and "temp_vals" in columns for columns in shuffled)
