@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import AS_OF
 from tillcast.models import linear
-from tillcast.operators import demand, features, grid, layouts
+from tillcast.operators import alignment, demand, features, grid, layouts
 from tillcast.operators.sales import distinct_sales
 from tillcast.plans import covariates, forecasts, history, sales
 from tillcast.runtime import in_range_of
@@ -134,3 +134,9 @@ def test_losses_are_counted_without_shuffling_the_weather_by_keyword(spark, odd_
     plan = plan_of(covariates.alignment_losses(spark, odd_dir))
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.M)
     assert shuffled and not any("keyword" in columns and "temp_vals" in columns for columns in shuffled)
+
+
+def test_covariates_are_gathered_without_shuffling_the_hours_of_sites(spark, odd_dir, plan_of):
+    sources = alignment.CovariateSources(*Inputs(spark, odd_dir).checked(*alignment.COVARIATE_TABLES))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(alignment.site_covariates(sources)), re.M)
+    assert shuffled and not any("site_id" in columns and "temp_vals" in columns for columns in shuffled)

@@ -10,10 +10,10 @@ declared to the session's catalog as an external table whenever they are opened.
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.features import HOUR_KEY, distinct_hours
+from tillcast.operators.features import HOUR_KEY
 from tillcast.sources.inputs import read_table
 from tillcast.sources.store import publish
 
@@ -31,7 +31,12 @@ def write_bucketed(hours: DataFrame, path: str, buckets: int) -> DataFrame:
     """
     spark, folder = hours.sparkSession, f"buckets-{uuid.uuid4().hex}"
     location = f"{path}/{folder}"
-    writer = distinct_hours(hours).repartition(buckets, "site_id").write.format("parquet").option("path", location)
+    # The shuffle and the sort that the buckets need also serve to drop copies.
+    in_order = Window.partitionBy("site_id").orderBy("times")
+    previous, is_first = F.lag("times").over(in_order), F.row_number().over(in_order) == 1
+    dealt = hours.repartition(buckets, "site_id").withColumn("is_new", is_first | ~previous.eqNullSafe(F.col("times")))
+    distinct = dealt.where("is_new").drop("is_new")
+    writer = distinct.write.format("parquet").option("path", location)
     writer.bucketBy(buckets, "site_id").sortBy(*HOUR_KEY).saveAsTable(_table_name(location))
     layout = {"folder": folder, "buckets": buckets, "columns": hours.schema.toNullable().toDDL()}
     described = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in layout.items()))
