@@ -140,3 +140,12 @@ def test_covariates_are_gathered_without_shuffling_the_hours_of_sites(spark, odd
     sources = alignment.CovariateSources(*Inputs(spark, odd_dir).checked(*alignment.COVARIATE_TABLES))
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(alignment.site_covariates(sources)), re.M)
     assert shuffled and not any("site_id" in columns and "temp_vals" in columns for columns in shuffled)
+
+
+def test_stored_hours_before_the_appended_ones_bypass_the_join(spark, plan_of, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillcast.sources.store.MAX_REPLACED_BYTES", 0)
+    table = StoredTable(spark, str(tmp_path), "times timestamp, sales bigint", key=["times"])
+    table.replace(spark.range(10).selectExpr("timestamp_seconds(nullif(id, 0)) AS times", "id AS sales"))
+    table.append(spark.range(8, 12).selectExpr("timestamp_seconds(id) AS times", "id + 100 AS sales"))
+    assert re.search(r"Condition : .*NOT coalesce\(+times", plan_of(table.read()))
+    assert sorted(row.sales for row in table.read().collect()) == [*range(8), *range(108, 112)]

@@ -2,11 +2,11 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions import clock
-from tillcast.incremental.intervals import in_reach_of
+from tillcast.incremental.intervals import WEEK, in_reach_of
 from tillcast.incremental.lookups import by_days, unseen
 from tillcast.models import linear
 from tillcast.operators import features
@@ -14,7 +14,7 @@ from tillcast.operators.features import HOUR_KEY
 from tillcast.operators.joins import join_site_lookup
 from tillcast.operators.ordering import last_rows
 from tillcast.operators.spine import time_spans
-from tillcast.runtime import checkpoint, concurrently
+from tillcast.runtime import checkpoint, concurrently, grouped_near
 from tillcast.sources.schemas import INPUT_SCHEMAS
 from tillcast.sources.store import StoredTable
 
@@ -25,7 +25,15 @@ NEARBY_HOURS = TAIL_ROWS + 7 * 24
 
 
 def _first_hours(hours: DataFrame) -> DataFrame:
-    return hours.join(hours.groupBy("site_id").agg(F.min("times").alias("times")), HOUR_KEY)
+    """Each site's earliest row. Spark applies such a limit in every task before it shuffles."""
+    place = F.row_number().over(Window.partitionBy("site_id").orderBy("times"))
+    return hours.na.drop(subset=HOUR_KEY).withColumn("place", place).where("place = 1").drop("place")
+
+
+def _without_copies(hours: DataFrame) -> DataFrame:
+    """The distinct hours, with each site's week kept together."""
+    values = (F.first(name).alias(name) for name in features.HOUR_COLUMNS if name not in HOUR_KEY)
+    return grouped_near(hours, HOUR_KEY, F.xxhash64("site_id", F.expr(WEEK)), *values)
 
 
 class FeatureStore(ABC):
@@ -55,7 +63,7 @@ class FeatureStore(ABC):
 
     def merge(self, hours: DataFrame) -> None:
         """Take in hours. A late one takes its place and corrects the rows after it."""
-        self.ledger.append(features.distinct_hours(unseen(self.ledger, hours, HOUR_KEY)))
+        self.ledger.append(unseen(self.ledger, _without_copies(hours), HOUR_KEY))
         number = self.ledger.last_commit()
         applied = self.table.last_commit()
         # After a stop, either table may be behind the other.
