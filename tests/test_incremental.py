@@ -1,5 +1,7 @@
 """Merges can be stopped, repeated and reordered, and write only what changed."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -232,3 +234,15 @@ def test_the_ledger_of_sales_is_stored_tightly(data, tmp_path):
     files = (tmp_path / "sales").rglob("*.parquet")
     assert {file.suffixes[-2] for file in files} == {".zstd"}
     assert_same(ledger.accepted.read(), sales.accepted_sales(data["export_rows"]))
+
+
+def test_a_first_delivery_is_filed_by_day_without_a_second_shuffle(spark, tmp_path):
+    sale = "id AS receipt_no", "concat('3/', 1 + id % 4, '/2025, 6:00:00 PM') AS date_text", "concat('T', id) AS apd"
+    rows = spark.range(400).selectExpr("'Details' AS file_name", *sale, "1D AS price", "'' AS remark")
+    ledger = SalesLedger(spark, str(tmp_path))
+    with mock.patch.object(type(rows), "hint", autospec=True, side_effect=type(rows).hint) as hints:
+        ledger.merge(rows.union(rows))
+    shuffled = [call.args[0] for call in hints.call_args_list if call.args[1] == "rebalance"]
+    assert all("reason" in table.columns for table in shuffled)
+    assert ledger.accepted.read().count() == 400
+    assert len(list((tmp_path / "sales").rglob("*.parquet"))) < 4 + 8
