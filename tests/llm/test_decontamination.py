@@ -14,7 +14,7 @@ from tests.support import frame
 from tillcast.llm import decontamination
 from tillcast.llm.sparse import SPARSE_COLUMNS
 from tillcast.llm.svd import randomised_svd
-from tillcast.llm.texts import Words
+from tillcast.llm.texts import Words, alphanumeric, split_words
 
 ITEMS = [words(10_000 + number, 15 + number % 60) for number in range(300)]
 
@@ -178,3 +178,31 @@ def test_odd_rows_stay_unless_their_own_text_leaks(spark, benchmark):
 def test_an_empty_benchmark_leaks_nowhere(spark):
     docs = documents(spark, [(1, prose(1, 50))])
     assert decontamination.find_leaks(docs, frame(spark, SCHEMAS["benchmark"], [])).isEmpty()
+
+
+def test_every_passage_of_a_large_corpus_shapes_the_space(spark):
+    # Made-up words: 150,000 equal passages, and twenty texts that each have a word of their own.
+    rare = [f"rare{letter} " * 40 for letter in "abcdefghijklmnopqrst"]
+    docs = documents(spark, enumerate([*["common " * 1_616] * 1_500, *rare]))
+    space = decontamination.fit_space(docs, documents(spark, [(0, "item " * 20)]), rank=24)
+    passages = decontamination.cut_passages(split_words(pa.array(rare), alphanumeric))
+    whole_lengths = np.abs(decontamination._entries(passages.hashes(), space.idf)[1].sum(axis=1))
+    np.testing.assert_allclose(space.embed(passages)[1], whole_lengths, rtol=1e-3)
+
+
+def test_the_product_by_blocks_is_that_of_the_matrix_of_passages(spark):
+    texts = [" ".join(words(size, size)) for size in (1, 16, 33, 100)] + [None, "", "?!"]
+    random = np.random.default_rng(0)
+    idf = random.random(decontamination.IDF_BUCKETS, np.float32)
+    dense = random.random((decontamination.COLUMNS, 3), np.float32)
+    hashes = decontamination.cut_passages(split_words(pa.array(texts), alphanumeric)).hashes()
+    matrix = np.array(
+        [
+            np.bincount(columns, weights / np.linalg.norm(weights), len(dense))
+            for columns, weights in zip(*decontamination._entries(hashes, idf))
+        ]
+    )
+    blocks = decontamination._tf_idf_blocks(documents(spark, enumerate(texts)), idf, 4).toArrow()
+    (batch,) = blocks.combine_chunks().to_batches()
+    expected = matrix.T @ (matrix @ dense) / 4
+    np.testing.assert_allclose(decontamination._passage_product(batch, dense), expected, atol=1e-5)

@@ -25,15 +25,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.sparse import SPARSE_COLUMNS, SparseRows
+from tillcast.llm.sparse import SparseRows
 from tillcast.llm.svd import randomised_svd
-from tillcast.llm.tables import draw, row_key, stored, summed
+from tillcast.llm.tables import row_key, stored, summed
 from tillcast.llm.texts import (
+    BATCH_BYTES,
     GOLDEN,
     Words,
     alphanumeric,
     bounds_from,
     owners,
+    piece_slices,
     pieces,
     run_starts,
     split_words,
@@ -55,7 +57,9 @@ RUNS_PER_ANCHOR = 8
 IDF_BUCKETS = 1 << 18
 COLUMNS = 1 << 13
 
-_FIT_ROWS_PER_TASK = 20_000
+# Each task of the decomposition hands on a whole dense matrix, so it gets between these numbers of passages.
+_LEAST_FIT_ROWS, _MOST_FIT_ROWS = 20_000, 1_000_000
+_ENTRY = np.dtype([("column", "<u2"), ("weight", "<f4")])
 _BLOCKS_AT_ONCE = 64
 _PAIRS_AT_ONCE = 2048
 _SIEVE_SLOTS = 1 << 22
@@ -129,6 +133,15 @@ def _entries(hashes: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return ((hashes >> 32) & (COLUMNS - 1)).view(np.int64), signs * idf.take(_idf_buckets(hashes))
 
 
+def _block_sums(columns: np.ndarray, weights: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """The product of the blocks' entries with a dense matrix."""
+    sums = np.empty((len(columns), 1, dense.shape[1]), np.float32)
+    for start in range(0, len(columns), _BLOCKS_AT_ONCE):
+        part = slice(start, start + _BLOCKS_AT_ONCE)
+        np.matmul(weights[part, None], dense.take(columns[part], axis=0), out=sums[part])
+    return sums[:, 0]
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """Inverse passage frequencies by bucket, and the right singular vectors as columns."""
@@ -138,12 +151,8 @@ class LatentSpace:
 
     def embed(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
         """The passages' directions in the space, and their lengths."""
-        columns, weights = _entries(passages.blocks, self.idf)
-        sums = np.empty((len(columns), 1, self.basis.shape[1]), np.float32)
-        for start in range(0, len(columns), _BLOCKS_AT_ONCE):
-            part = slice(start, start + _BLOCKS_AT_ONCE)
-            np.matmul(weights[part, None], self.basis.take(columns[part], axis=0), out=sums[part])
-        vectors = sums[passages.first_blocks, 0] + sums[passages.first_blocks + 1, 0]
+        sums = _block_sums(*_entries(passages.blocks, self.idf), self.basis)
+        vectors = sums[passages.first_blocks] + sums[passages.first_blocks + 1]
         lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         vectors *= 1 / np.maximum(lengths, 1e-20)[:, None]
         return vectors, lengths
@@ -165,36 +174,58 @@ def _passage_frequencies(texts: DataFrame) -> tuple[np.ndarray, float]:
     return counts[:-1], counts[-1]
 
 
-def _tf_idf_rows(texts: DataFrame, idf: np.ndarray, length: float) -> DataFrame:
-    """The passages of ``texts`` as sparse rows of the given length."""
+def _tf_idf_blocks(texts: DataFrame, idf: np.ndarray, n_passages: float) -> DataFrame:
+    """The ``entries`` of each text's blocks, and the squared length, ``share``, that each of its passages is to have.
+
+    A word is in two passages, but is stored and multiplied once.
+    """
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            hashes = cut_passages(split_words(piece["text"], alphanumeric)).hashes()
-            bounds = bounds_from(np.count_nonzero(hashes, axis=1))
-            rows = SparseRows(bounds, *_entries(hashes[hashes != 0], idf)).normalised()
-            yield pa.record_batch(rows._replace(values=rows.values * length).to_arrow())
-
-    return texts.select("text").mapInArrow(vectorise, SPARSE_COLUMNS)
-
-
-def fit_space(
-    docs: DataFrame, benchmark: DataFrame, rank: int = 128, fit_passages: int = 50_000, seed: int = 0
-) -> LatentSpace:
-    """Count word frequencies over all passages, and decompose a matrix of passages.
-
-    The matrix holds all passages of the benchmark, and those of whole documents drawn so as to give
-    about ``fit_passages``. The two parts weigh the same, so the space keeps both what tells items
-    apart and which words go together in the corpus.
+            passages = cut_passages(split_words(piece["text"], alphanumeric))
+            entries = np.empty(passages.blocks.shape, _ENTRY)
+            entries["column"], entries["weight"] = _entries(passages.blocks, idf)
+            by_text = np.split(entries, passages.first_blocks[passages.first_words == 0])[1:]
+            yield pa.record_batch({"entries": pa.array([text.tobytes() for text in by_text], pa.binary())})
+
+    blocks = texts.select("text").mapInArrow(vectorise, "entries binary")
+    return blocks.withColumn("share", F.lit(1 / max(1.0, float(n_passages))))
+
+
+def _passage_product(batch: pa.RecordBatch, dense: np.ndarray) -> np.ndarray:
+    """``AᵀA · dense`` for the matrix ``A`` of the passages in a batch of ``_tf_idf_blocks``."""
+    total = np.zeros_like(dense)
+    for part in piece_slices(batch["entries"], 2 * BATCH_BYTES):
+        texts = batch["entries"][part].to_pylist()
+        entries = np.frombuffer(b"".join(texts), _ENTRY).reshape(-1, BLOCK_WORDS)
+        columns, weights = entries["column"].copy(), entries["weight"].copy()
+        sizes = np.array(list(map(len, texts))) // (BLOCK_WORDS * _ENTRY.itemsize)
+        # Every block but the last of its text starts a passage.
+        shares = batch["share"][part].to_numpy().repeat(sizes)
+        shares[sizes.cumsum() - 1] = 0
+        squares, sums = np.vecdot(weights, weights), _block_sums(columns, weights, dense)
+        passages = sums[:-1] + sums[1:]
+        passages *= (shares[:-1] / np.maximum(squares[:-1] + squares[1:], 1e-30)).astype(np.float32)[:, None]
+        np.add(passages[:-1], passages[1:], out=sums[1:-1])
+        sums[[0, -1]] = passages[[0, -1]]
+        blocks = SparseRows(np.arange(len(entries) + 1) * BLOCK_WORDS, columns.ravel(), weights.ravel())
+        total += blocks.transposed(COLUMNS).times(sums)
+    return total
+
+
+def fit_space(docs: DataFrame, benchmark: DataFrame, rank: int = 128, seed: int = 0) -> LatentSpace:
+    """Count word frequencies over all passages of the corpus and the benchmark, and decompose their matrix.
+
+    The two parts weigh the same, so the space keeps both what tells items apart and which words go
+    together in the corpus.
     """
     (in_corpus, n_corpus), (in_items, n_items) = map(_passage_frequencies, (docs, benchmark))
-    idf = np.log((n_corpus + n_items + 2) / (in_corpus + in_items + 1)).astype(np.float32)
-    n_drawn = max(1, min(n_corpus, fit_passages))
-    drawn = docs.where(draw(seed, "doc_id", "text") * n_corpus < n_drawn)
-    item_rows = _tf_idf_rows(benchmark, idf, max(1, n_items) ** -0.5)
-    rows = _tf_idf_rows(drawn, idf, n_drawn**-0.5).union(item_rows)
-    tasks = math.ceil((n_drawn + n_items) / _FIT_ROWS_PER_TASK)
-    _, basis = randomised_svd(stored(rows).coalesce(tasks), COLUMNS, rank, seed=seed)
+    n_passages = n_corpus + n_items
+    idf = np.log((n_passages + 2) / (in_corpus + in_items + 1)).astype(np.float32)
+    rows = stored(_tf_idf_blocks(docs, idf, n_corpus).union(_tf_idf_blocks(benchmark, idf, n_items)))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(max(1, min(cores, n_passages / _LEAST_FIT_ROWS), n_passages / _MOST_FIT_ROWS))
+    _, basis = randomised_svd(rows.coalesce(tasks), COLUMNS, rank, seed=seed, of_batch=_passage_product)
     return LatentSpace(idf, np.ascontiguousarray(basis, np.float32))
 
 

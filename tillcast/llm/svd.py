@@ -4,7 +4,7 @@ This is the subspace iteration of Halko, Martinsson and Tropp (2011). Every step
 the rows; only matrices of ``width`` by about ``rank`` are shuffled or collected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,26 +13,46 @@ from pyspark.sql import DataFrame
 from tillcast.llm import sparse
 from tillcast.llm.tables import summed
 
+GramProduct = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
-def _gram_product(rows: DataFrame, dense: np.ndarray) -> np.ndarray:
+
+def _sparse_product(batch: pa.RecordBatch, dense: np.ndarray) -> np.ndarray:
+    matrix = sparse.from_arrow(batch)
+    return matrix.transposed(len(dense)).times(matrix.times(dense))
+
+
+def _gram_product(rows: DataFrame, dense: np.ndarray, of_batch: GramProduct) -> np.ndarray:
     """``AᵀA · dense`` for the matrix ``A`` of ``rows``."""
     factor = np.ascontiguousarray(dense, np.float32)
 
     def product(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(factor.shape)
-        for matrix in map(sparse.from_arrow, batches):
-            total += matrix.transposed(len(factor)).times(matrix.times(factor))
+        for batch in batches:
+            total += of_batch(batch, factor)
         return total
 
     return summed(rows, product, dense.shape)
 
 
 def randomised_svd(
-    rows: DataFrame, width: int, rank: int, oversampling: int = 16, iterations: int = 2, seed: int = 0
+    rows: DataFrame,
+    width: int,
+    rank: int,
+    oversampling: int = 16,
+    iterations: int = 2,
+    seed: int = 0,
+    of_batch: GramProduct = _sparse_product,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ``rank`` largest singular values of stored sparse rows, and their right vectors as columns."""
-    basis = np.random.default_rng(seed).standard_normal((width, min(width, rank + oversampling)))
-    for _ in range(iterations):
-        basis = np.linalg.qr(_gram_product(rows, basis)).Q
-    squares, rotation = np.linalg.eigh(basis.T @ _gram_product(rows, basis))
-    return np.sqrt(squares[::-1][:rank].clip(0)), basis @ rotation[:, ::-1][:, :rank]
+    """The ``rank`` largest singular values of stored sparse rows, and their right vectors as columns.
+
+    For rows in another form than ``SPARSE_COLUMNS``, ``of_batch`` gives one batch's share of ``AᵀA · dense``.
+    """
+    image = np.random.default_rng(seed).standard_normal((width, min(width, rank + oversampling)))
+    for _ in range(max(1, iterations)):
+        basis = np.linalg.qr(image).Q
+        image = _gram_product(rows, basis, of_batch)
+    # The Nyström factor orders the vectors of the last image without another pass. The products have single precision.
+    squares, rotation = np.linalg.eigh(basis.T @ image)
+    factor = image @ rotation / np.sqrt(squares.clip(max(1e-7 * squares[-1], 1e-300)))
+    vectors, values, _ = np.linalg.svd(factor, full_matrices=False)
+    return values[:rank], vectors[:, :rank]
