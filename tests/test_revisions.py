@@ -1,9 +1,12 @@
 """A refresh reads and rebuilds only what its delivery reaches, and equals the batch job."""
 
 import random
+import re
 from datetime import timedelta
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.odd_tables import HOUR, hours, site_hours
@@ -15,6 +18,7 @@ from tillcast.incremental.intervals import widened_intervals
 from tillcast.incremental.revisions import RevisedFeatures
 from tillcast.incremental.training import RefreshedTrainingTable
 from tillcast.operators import alignment, demand, features, trends, weather
+from tillcast.sources.store import StoredTable
 
 START = utc("2025-04-07")
 DAY = timedelta(days=1)
@@ -141,3 +145,28 @@ def test_spans_grow_and_a_trend_that_changes_back_after_a_stop_is_restored(spark
     far_apart = sales_on([2], ["BB-1"]) + sales_on([50, 180 * 365], ["AA-1"])
     raw.merge(far_apart, interest=fetch("soup", 3, [*usual, 8.0]))
     assert_same(raw.store.table.read(), raw.expected())
+
+
+def test_feature_rows_are_written_by_the_tasks_that_compute_them(spark, tmp_path, capsys):
+    rows = site_hours(1, START, 200)
+    before, after = ({row[:2]: row for row in some} for some in (rows[:180], rows))
+    store = RevisedFeatures(spark, str(tmp_path))
+    with mock.patch.object(DataFrameWriter, "__init__", autospec=True, side_effect=DataFrameWriter.__init__) as writes:
+        store.replace(frame(spark, "site_history", before.values()))
+        revise(store, before, after)
+    for write in writes.call_args_list:
+        write.args[1].explain("formatted")
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out, re.M)
+    assert shuffled and not any("temp_roll" in columns for columns in shuffled)
+    assert store.table.written(after=1).count() == 20
+
+
+def test_current_rows_meet_the_rows_that_they_replaced_in_one_shuffle(spark, tmp_path, capsys):
+    table = StoredTable(spark, str(tmp_path), "id bigint, sales bigint", key=["id"])
+    table.replace(spark.range(4).selectExpr("id", "id AS sales"))
+    table.append(spark.range(3, 5).selectExpr("id", "id + 10 AS sales"), removed=spark.range(1, 3))
+    table.append(spark.range(2, 3).selectExpr("id", "id + 20 AS sales"))
+    current = table.read_with_previous(F.col("sales"), F.expr("id div 2"))
+    current.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(current.collect()) == [(0, 0, 1, None), (2, 22, 3, None), (3, 13, 2, 3), (4, 14, 2, None)]
