@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import AS_OF
 from tillcast.models import linear
-from tillcast.operators import alignment, demand, features, grid, layouts
+from tillcast.operators import alignment, demand, features, grid, layouts, locations
 from tillcast.operators.sales import distinct_sales
 from tillcast.plans import covariates, forecasts, history, sales
 from tillcast.runtime import in_range_of
@@ -149,3 +149,12 @@ def test_stored_hours_before_the_appended_ones_bypass_the_join(spark, plan_of, t
     table.append(spark.range(8, 12).selectExpr("timestamp_seconds(id) AS times", "id + 100 AS sales"))
     assert re.search(r"Condition : .*NOT coalesce\(+times", plan_of(table.read()))
     assert sorted(row.sales for row in table.read().collect()) == [*range(8), *range(108, 112)]
+
+
+def test_hours_are_not_shuffled_to_meet_a_few_sites(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    sites = session.range(3).selectExpr("id AS site_id", "IF(id > 0, 'ja', NULL) AS apd_code")
+    handed = locations.to_sites(session.range(4).selectExpr("IF(id < 2, 'JA', 'JB') AS code", "id AS hour"), sites)
+    assert count(plan_of(handed), "Exchange") == 0
+    assert sorted(handed.collect()) == [(1, 0), (1, 1), (2, 0), (2, 1)]

@@ -33,8 +33,12 @@ def site_codes(sites: DataFrame) -> DataFrame:
 
 
 def to_sites(per_code: DataFrame, sites: DataFrame, rows_per_code: int = 1) -> DataFrame:
-    """Hand the rows of each ``code``, about ``rows_per_code`` of them, to every site that has it."""
-    return salted_join(site_codes(sites), per_code, ["code"], "site_id", fan_out=rows_per_code).drop("code")
+    """Hand the rows of each ``code``, about ``rows_per_code`` of them, to every site that has it.
+
+    Sites that are measured as few are sent to the rows, which then stay where they are unless a code is hot.
+    """
+    codes = broadcast_if_small(site_codes(sites))
+    return salted_join(codes, per_code, ["code"], "site_id", fan_out=rows_per_code).drop("code")
 
 
 def locations_holding(rows: DataFrame, texts: DataFrame, column: str) -> DataFrame:
