@@ -1,0 +1,76 @@
+"""One boosted model for all sites: grown on cached blocks of bins, with the trees that MLlib would grow."""
+
+import numpy as np
+import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tests.support import assert_same
+from tillcast.models import boosting
+from tillcast.models.boosting import BoostingFromMean, errors_by_round
+from tillcast.runtime import checkpoint, concurrently
+
+
+def examples(spark, count: int, label: str = "10 * sin(x0) + x1 * x2 + x3 + cos(id)") -> DataFrame:
+    """Rows with a fine feature, one that is mostly zero, a flag, a coarse one and a constant."""
+    features = "hash(id) / 1e9", "greatest(hash(id, 1) / 1e8 - 10, 0)", "id % 2", "pmod(hash(id, 3), 7)", "1"
+    named = [f"{feature} AS x{no}" for no, feature in enumerate(features)]
+    rows = spark.range(count, numPartitions=2).selectExpr("id", *named, f"double({label}) AS label")
+    return checkpoint(VectorAssembler(inputCols=rows.columns[1:-1], outputCol="features").transform(rows))
+
+
+def test_a_tree_level_takes_one_stage_and_nothing_stays_cached(spark):
+    rows, context = examples(spark, 2_000), spark.sparkContext
+
+    def stages(trees: int) -> int:
+        context.setJobGroup(group := f"boosting {trees}", "a boosted model's fit")
+        BoostingFromMean(trees, 4, 0.3).fit(rows)
+        tracker = context.statusTracker()
+        ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(info.numCompletedTasks > 0 for info in filter(None, map(tracker.getStageInfo, ids)))
+
+    cached = set(context._jsc.getPersistentRDDs())
+    few, more = concurrently(spark, lambda: stages(1), lambda: stages(4))
+    assert more - few < 1.5 * 3 * 4
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+
+
+@pytest.mark.parametrize("count", [3_200, 140_000])
+def test_bins_and_cuts_are_those_of_mllib(spark, count):
+    rows = examples(spark, count)
+    copied = rows.withColumn("copy_no", F.expr("explode(sequence(0, IF(id = 0, 5, 0)))"))
+    weighted = copied.withColumn("weight", F.expr("IF(copy_no > 0, pow(2, -20), 1)"))
+    expected = DecisionTreeRegressor(maxDepth=5, weightCol="weight", seed=7).fit(weighted).transform(rows)
+    found = BoostingFromMean(1, 5, 1.0, seed=7).fit(rows).transform(rows)
+    assert_same(found.select("id", "prediction"), expected.select("id", "prediction"), atol=1e-5)
+
+
+def test_trees_do_not_depend_on_the_tasks_and_errors_are_those_of_their_predictions(spark, monkeypatch):
+    rows, estimator = examples(spark, 45_000), BoostingFromMean(5, 3, 0.3)
+    model = estimator.fit(rows)
+    monkeypatch.setattr(boosting, "_BATCHES_PER_BLOCK", 1)
+    monkeypatch.setattr(boosting, "_MAX_TASK_ROWS", 6_000)
+    monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 6_000)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 2)
+    np.testing.assert_equal(estimator.fit(rows).trees, model.trees)
+    np.testing.assert_allclose(model.training_errors, errors_by_round(model, rows))
+    (last,) = model.transform(rows).selectExpr("avg(pow(label - prediction, 2))").first()
+    assert model.training_errors[-1] == pytest.approx(last)
+
+
+def test_bins_stay_in_the_cache_if_the_shared_folder_is_not_mounted(spark, monkeypatch):
+    rows, estimator = examples(spark, 500), BoostingFromMean(2, 3, 0.3)
+    from_files = estimator.fit(rows)
+    # This address is made up for the test and never opened.
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: "s3a://bucket/checkpoints")
+    monkeypatch.delattr(boosting.Block, "save_columns")
+    np.testing.assert_equal(estimator.fit(rows).trees, from_files.trees)
+
+
+@pytest.mark.parametrize("count", [1, 50])
+def test_equal_labels_are_fitted_by_their_mean(spark, count):
+    rows = examples(spark, count, label="3")
+    model = BoostingFromMean(2, 3, 0.3).fit(rows)
+    assert model.training_errors == errors_by_round(model, rows) == [0, 0, 0]

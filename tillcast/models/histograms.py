@@ -1,0 +1,144 @@
+"""Growing one tree on the rows of all sites, which stay on the executors as cached blocks of bin numbers.
+
+A level is one Spark job. Its tasks add up residuals by node and bin, and only those totals reach the driver.
+Totals are complex numbers: the sum of residuals (real part) and the number of rows (imaginary).
+"""
+
+import math
+import os
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import starmap
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import RDD
+
+from tillcast.models.growth import Tree
+
+# Features are added up together while their bins have at most this many combinations.
+_JOINT_BINS = 1_024
+# The totals of more tasks than this are merged on the executors first.
+_MERGED_AT_ONCE = 128
+
+# A block as Spark caches it: the bytes of its columns or the path of their file, and its residuals.
+Kept = tuple[bytes | str, np.ndarray]
+
+
+class Block(NamedTuple):
+    """Some thousand rows: their bin numbers feature by feature, and what is left to explain of their labels."""
+
+    columns: np.ndarray
+    residuals: np.ndarray
+
+    @classmethod
+    def opened(cls, columns: bytes | str, residuals: np.ndarray) -> "Block":
+        """A kept block. A file is mapped, which spares Spark copying the columns to Python for every level."""
+        content = np.memmap(columns, mode="r") if isinstance(columns, str) else columns
+        return cls(np.frombuffer(content, np.uint8).reshape(-1, len(residuals)), residuals)
+
+    def save_columns(self, folder: str) -> str:
+        """Write the columns to a new file and return its path. Every executor must have the folder mounted."""
+        os.makedirs(folder, exist_ok=True)
+        self.columns.tofile(path := f"{folder}/{uuid.uuid4().hex}")
+        return path
+
+    def _marks_below(self, tree: Tree, marks: np.ndarray, node: int) -> np.ndarray:
+        if (left := tree.left[node]) == node:
+            return marks[node, ...]
+        low, high = self._marks_below(tree, marks, left), self._marks_below(tree, marks, left + 1)
+        goes_right = self.columns[tree.feature[node]] > int(tree.threshold[node])
+        return low + goes_right.view(np.uint8) * np.subtract(high, low)
+
+    def marked(self, tree: Tree, marks: np.ndarray) -> np.ndarray:
+        """The mark of each row's leaf. Comparing a column of bytes for every node is faster than following rows."""
+        marks = marks.astype(np.min_scalar_type(marks.max()))
+        return np.broadcast_to(self._marks_below(tree, marks, 0), self.residuals.shape)
+
+    def after(self, tree: Tree) -> "Block":
+        """The rows with what a tree leaves of their residuals. Its thresholds are bin numbers."""
+        return Block(self.columns, self.residuals - tree.value.take(self.marked(tree, np.arange(len(tree.left)))))
+
+
+def after_tree(blocks: RDD, tree: Tree) -> RDD:
+    """Kept blocks with what a tree leaves of their residuals."""
+    return blocks.map(lambda kept: (kept[0], Block.opened(*kept).after(tree).residuals))
+
+
+def _feature_groups(widths: Sequence[int]) -> list[dict[int, int]]:
+    """The features that are added up together, each with its number of bins."""
+    groups = [{}]
+    for feature in sorted(range(len(widths)), key=widths.__getitem__):
+        if math.prod(groups[-1].values()) * widths[feature] > _JOINT_BINS:
+            groups.append({})
+        groups[-1][feature] = widths[feature]
+    return groups
+
+
+def _bin_totals(blocks: Iterable[Kept], widths: Sequence[int], tree: Tree, leaves: np.ndarray) -> Iterator[np.ndarray]:
+    """One task's totals for some leaves, by leaf, feature and bin."""
+    groups, lines = _feature_groups(widths), np.full(len(tree.left), len(leaves))
+    lines[leaves] = np.arange(len(leaves))
+    joint = np.zeros((len(groups), len(leaves), _JOINT_BINS), complex)
+    for block in starmap(Block.opened, blocks):
+        own, (columns, residuals) = block.marked(tree, lines), block
+        if len(rows := np.flatnonzero(own < len(leaves))) < len(own):
+            own, columns, residuals = own.take(rows), columns.take(rows, axis=1), residuals.take(rows)
+        starts, counted = own * np.min_scalar_type(joint[0].size).type(_JOINT_BINS), residuals + 1j
+        for (first, *others), totals in zip(groups, joint):
+            cells = columns[first].astype(starts.dtype)
+            for feature in others:
+                cells *= widths[feature]
+                cells += columns[feature]
+            np.add.at(totals.ravel(), (cells + starts).astype(np.intp), counted)
+    by_feature = np.zeros((len(leaves), len(widths), max(widths)), complex)
+    for group, totals in zip(groups, joint):
+        totals = totals[:, : math.prod(group.values())]
+        for feature, width in group.items():
+            totals = totals.reshape(len(leaves), width, -1)
+            by_feature[:, feature, :width], totals = totals.sum(axis=2), totals.sum(axis=1)
+    yield by_feature
+
+
+def _left_totals(blocks: RDD, widths: Sequence[int], tree: Tree, leaves: np.ndarray) -> np.ndarray:
+    """Per leaf and cut, the total of all rows that go left. The last cut sends every row there."""
+    steps = 1 + int(math.log(blocks.getNumPartitions(), _MERGED_AT_ONCE))
+    per_task = blocks.mapPartitions(partial(_bin_totals, widths=widths, tree=tree, leaves=leaves))
+    return per_task.treeReduce(np.add, steps).cumsum(axis=2).reshape(len(leaves), -1)
+
+
+def _gains(lefts: np.ndarray) -> np.ndarray:
+    """By how much each cut reduces the squared error of its node."""
+    rights = lefts[:, -1:] - lefts
+    left_means, right_means = (side.real / np.maximum(side.imag, 1) for side in (lefts, rights))
+    return np.square(left_means - right_means) * (lefts.imag * rights.imag / lefts.imag[:, -1:])
+
+
+def grow_shared_tree(blocks: RDD, widths: Sequence[int], depth: int) -> tuple[Tree, np.ndarray]:
+    """The tree that fits kept blocks' residuals, and each node's number of rows. Of equal cuts, the first is made.
+
+    ``widths`` has each feature's number of bins. Only the smaller of two siblings is added up, and the other is
+    what that leaves of their parent.
+    """
+    tree, leaves = Tree(*np.zeros((3, 1), np.intp), np.zeros(1)), np.zeros(1, np.intp)
+    lefts = _left_totals(blocks, widths, tree, leaves)
+    totals = lefts[:, -1]
+    for level in range(1, depth + 1):
+        gains = _gains(lefts)
+        if not (is_cut := gains.max(axis=1) > 0).any():
+            break
+        parents, lefts, cuts = leaves[is_cut], lefts[is_cut], gains[is_cut].argmax(axis=1)
+        children = len(totals) + np.arange(2 * len(parents))
+        tree = Tree(*(np.pad(part, (0, len(children))) for part in tree))
+        tree.feature[parents], tree.threshold[parents] = np.divmod(cuts, max(widths))
+        tree.left[parents], tree.left[children] = children[::2], children
+        on_left = lefts[np.arange(len(cuts)), cuts]
+        sides = np.column_stack([on_left, lefts[:, -1] - on_left])
+        totals = np.append(totals, sides)
+        if level < depth:
+            side = sides.imag.argmin(axis=1)
+            smaller, larger = children[::2] + side, children[1::2] - side
+            of_smaller = _left_totals(blocks, widths, tree, smaller)
+            leaves, lefts = np.append(smaller, larger), np.vstack([of_smaller, lefts - of_smaller])
+    return tree._replace(value=totals.real / totals.imag), totals.imag
